@@ -1,0 +1,47 @@
+"""Small helpers for shaping DataFrames."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly columns so that each is evaluated once per row.
+
+    Catalyst copies a projected expression into every filter that it pushes past the projection,
+    but cannot push past a generator. The columns therefore go through a one-row generator.
+    """
+    kept = [name for name in rows.columns if name not in columns]
+    return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
+
+
+def explode_with_total(values: Column | str) -> Column:
+    """One row per element plus one null row, so that a count by element also counts the rows."""
+    return F.explode(F.concat(F.coalesce(values, F.array()), F.array(F.lit(None))))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` for the uses inside a ``with`` block. Lost blocks are computed again."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
+def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
+    """All rows if there are at most ``max_rows``, otherwise None."""
+    taken = rows.take(max_rows + 1)
+    return taken if len(taken) <= max_rows else None
+
+
+def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few Python rows as a table of known size that needs no Python worker to read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
