@@ -9,8 +9,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType
 
-_KEYS_PER_BUCKET = 3
-
 
 def constant(value: Any, data_type: DataType) -> Column:
     """A nested literal. It is sent as one JSON string, which Catalyst folds before the run."""
@@ -27,13 +25,14 @@ def lookup(table: Mapping[str, Any], value_type: DataType) -> Callable[[Column],
     Spark searches a map literal from end to end. An array of tiny maps, indexed by a checksum
     of the key, answers in constant time and can be used inside array functions, unlike a join.
     """
-    buckets: list[dict] = [{} for _ in range(len(table) // _KEYS_PER_BUCKET + 1)]
+    mask = (1 << (len(table) // 2).bit_length()) - 1
+    buckets: list[dict] = [{} for _ in range(mask + 1)]
     for key, value in table.items():
-        buckets[zlib.crc32(key.encode()) % len(buckets)][key] = value
+        buckets[zlib.crc32(key.encode()) & mask][key] = value
     literal = constant(buckets, ArrayType(MapType(StringType(), value_type)))
 
     def find(key: Column) -> Column:
-        bucket = (F.crc32(key.cast("binary")) % len(buckets)).cast("int")
+        bucket = F.crc32(key.cast("binary")).bitwiseAND(mask).cast("int")
         return F.try_element_at(F.get(literal, bucket), key)
 
     return find

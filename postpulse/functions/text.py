@@ -39,13 +39,17 @@ def without_mentions(text: Column | str) -> Column:
 
 def single_spaced(text: Column | str) -> Column:
     """Turn each run of Unicode white space into one space and trim both ends."""
-    return F.trim(F.regexp_replace(text, r"(?U)\s+", " "))
+    text = as_column(text)
+    may_need_it = text.contains("  ") | text.rlike("[^ -~]")
+    return F.trim(F.when(may_need_it, F.regexp_replace(text, r"(?U)\s+", " ")).otherwise(text))
 
 
 def lines(text: Column | str) -> Column:
     """The lines that a reader finds once the text has been written with a closing LF."""
-    closed = _replace(_replace(F.concat(text, F.lit("\n")), "\r\n", "\n"), "\r", "\n")
-    return F.split(F.left(closed, F.length(closed) - 1), "\n")
+    text = as_column(text)
+    # A final CR forms one line end with that LF.
+    text = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return F.split(_replace(_replace(text, "\r\n", "\n"), "\r", "\n"), "\n")
 
 
 def last_line(text: Column | str) -> Column:

@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import watched_tokens
-from postpulse.operators.filters import filter_language, filter_subscription, filter_watchlist
+from postpulse.operators.filters import filter_language, filter_subscription
 from postpulse.operators.labelled import decode_label, encode_labelled, filter_labelled
 from postpulse.operators.sentiment import Lexicon, with_sentiment
-from postpulse.operators.text import project_text, project_token_key, split_lines, tokenize
+from postpulse.operators.text import project_text, split_lines
 from postpulse.operators.topics import (
     Topics,
     about_topics,
@@ -21,6 +21,7 @@ from postpulse.operators.topics import (
     topic_key,
     union_topics,
 )
+from postpulse.operators.watch_lists import explode_watched
 from postpulse.presets import HASHTAG_BOX, KEYWORDS, LANGUAGES, WATCHED_HASHTAGS
 from postpulse.sources.tables import read_table
 
@@ -53,13 +54,16 @@ def scored_topic_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon) -> Da
 
 def watched_keys(rows: DataFrame, terms: Iterable[str], column: str = "line") -> DataFrame:
     """One key per token that equals a watched term."""
-    tokens = tokenize(split_lines(rows.select(column), column))
-    return project_token_key(filter_watchlist(tokens, terms)).select("key")
+    return explode_watched(rows, terms, column).select(F.col("term").alias("key"))
 
 
 def hashtag_keys(posts: DataFrame, hashtags: Iterable[str] = WATCHED_HASHTAGS) -> DataFrame:
     """One key per use of a watched hashtag in a subscribed post."""
-    return watched_keys(project_text(hashtag_subscription(posts)), hashtags, "text")
+    hashtags = list(hashtags)
+    # A post that has a term with a # is subscribed wherever it comes from.
+    place_matters = not all("#" in hashtag for hashtag in hashtags)
+    posts = hashtag_subscription(posts) if place_matters else filter_language(posts)
+    return watched_keys(project_text(posts), hashtags, "text")
 
 
 def keyword_keys(posts: DataFrame, keywords: Iterable[str] = KEYWORDS) -> DataFrame:

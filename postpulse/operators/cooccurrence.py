@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import distinct_hashtags
-from postpulse.operators.frames import with_computed
+from postpulse.operators.frames import join_lookup, with_computed
 from postpulse.operators.ranking import count_by_key, sum_by_key
 
 TILE_SIZE = 64
@@ -41,13 +41,10 @@ def frequent_pairs(sets: DataFrame, min_posts: int, tile_size: int = TILE_SIZE)
         .select("tag_a", F.explode("right").alias("tag_b"), "n")
         .where(F.col("tag_a") < F.col("tag_b"))
     )
-    return (
-        sum_by_key(pairs, ["tag_a", "tag_b"], ["n"])
-        .where(F.col("n") >= min_posts)
-        .join(totals.toDF("tag_a", "n_a"), "tag_a")
-        .join(totals.toDF("tag_b", "n_b"), "tag_b")
-        .select("tag_a", "tag_b", "n", "n_a", "n_b")
-    )
+    pairs = sum_by_key(pairs, ["tag_a", "tag_b"], ["n"]).where(F.col("n") >= min_posts)
+    pairs = join_lookup(pairs, totals.toDF("tag_a", "n_a"), "tag_a")
+    pairs = join_lookup(pairs, totals.toDF("tag_b", "n_b"), "tag_b")
+    return pairs.select("tag_a", "tag_b", "n", "n_a", "n_b")
 
 
 def set_members(sets: DataFrame) -> DataFrame:

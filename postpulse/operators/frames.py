@@ -20,6 +20,16 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.withColumns(columns).select(*kept, F.inline(F.array(F.struct(*columns))))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, a third of which may share one ``key``, to an aggregate on that key.
+
+    Adaptive execution splits a hot key only if both sides come straight out of a shuffle, and an
+    aggregate that is already partitioned by the key does not. Hiding that partitioning costs one
+    more shuffle of the small side, and lets the large side be split.
+    """
+    return rows.join(with_computed(lookup, **{key: F.col(key)}), key, how)
+
+
 def explode_with_total(values: Column | str) -> Column:
     """One row per element plus one null row, so that a count by element also counts the rows."""
     return F.explode(F.concat(F.coalesce(values, F.array()), F.array(F.lit(None))))

@@ -7,10 +7,10 @@ to the shared folder.
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.frames import cached, join_lookup
 from postpulse.storage.scratch import Iterations, materialize, materialize_and_measure
 
 EDGES_PER_SHARD = 1_000_000
@@ -86,7 +86,7 @@ def _least_neighbours(edges: DataFrame) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the low end of each edge to that end's own least neighbour."""
-    return edges.join(_least_neighbours(edges).toDF("low", "least"), "low", "left").select(
+    return join_lookup(edges, _least_neighbours(edges).toDF("low", "least"), "low", "left").select(
         "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
@@ -95,7 +95,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     """Keep a node's edge to its least neighbour, and hand it the node's other low neighbours."""
     is_handed_on = F.col("low") != F.col("least")
     return (
-        edges.join(_least_neighbours(edges), "high")
+        join_lookup(edges, _least_neighbours(edges), "high")
         .groupBy(
             F.when(is_handed_on, F.col("low")).otherwise(F.col("high")).alias("high"),
             F.col("least").alias("low"),
@@ -117,51 +117,46 @@ def page_rank(
     nodes, size = materialize_and_measure(_degrees(edges, edges_per_shard), "nodes", n=F.count("*"))
     n = max(size["n"], 1)
 
-    shares = materialize(_shares(edges, nodes), "shares").repartition("source", "shard")
-    shares.persist(StorageLevel.MEMORY_AND_DISK)
-    states = Iterations(edges.sparkSession, "page_rank")
     # A score is the base, which is the same for all nodes, plus the damped inflow.
-    base = 1 / n
-    inflow = nodes.select("node", "shards", F.lit(0.0).alias("inflow")).limit(0)
-    damped_inflow = damping * F.coalesce("inflow", F.lit(0.0))
-    try:
+    base, inflow = 1 / n, nodes.select("id", "shards", F.lit(0.0).alias("inflow"))
+    shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
+    passed_on = F.sum(F.col("share") * F.col("score")).alias("inflow")
+    states = Iterations(edges.sparkSession, "page_rank")
+    shares = materialize(_shares(edges, nodes), "shares")
+    with cached(shares.repartition("id", "shard").sortWithinPartitions("id", "shard")) as shares:
         for _ in range(iterations):
-            shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-            at_source = inflow.select(F.col("node").alias("source"), shard, "inflow")
-            passed_on = (
-                shares.join(at_source, ["source", "shard"], "left")
-                .groupBy(F.col("target").alias("node"), "shards")
-                .agg(F.sum(F.col("share") * (base + damped_inflow)).alias("inflow"))
-            )
-            inflow, total = states.save(passed_on, inflow=F.sum("inflow"))
+            scores = inflow.select("id", shard, (base + damping * F.col("inflow")).alias("score"))
+            received = shares.join(scores, ["id", "shard"]).groupBy("target", "shards").agg(passed_on)
+            inflow, total = states.save(received.toDF(*inflow.columns), inflow=F.sum("inflow"))
             base = (1 - damping * (total["inflow"] or 0.0)) / n
-    finally:
-        shares.unpersist()
-    return nodes.join(inflow.drop("shards"), "node", "left").select(
-        "node", (base + damped_inflow).alias("score"), "in_degree"
-    )
+    score = (base + damping * F.col("inflow")).alias("score")
+    return nodes.join(inflow, "id").select("node", score, "in_degree")
 
 
 def _degrees(edges: DataFrame, edges_per_shard: int) -> DataFrame:
+    """Each node's degrees, and a numeric ``id`` that is fixed once the table is written."""
     ends = edges.select(F.col("source").alias("node"), "weight").union(
         edges.select("target", F.lit(None))
     )
-    return ends.groupBy("node").agg(
+    degrees = ends.groupBy("node").agg(
         F.sum("weight").alias("out_weight"),
         (F.floor(F.count("weight") / edges_per_shard) + 1).cast("int").alias("shards"),
         F.count_if(F.col("weight").isNull()).alias("in_degree"),
     )
+    return degrees.withColumn("id", F.monotonically_increasing_id())
 
 
 def _shares(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Each edge's ``share`` of its source, its ``shard``, and its target's number of ``shards``."""
-    return (
-        edges.join(nodes.withColumnRenamed("node", "source"), "source")
-        .select(
-            "source",
-            F.pmod(F.hash("target"), "shards").alias("shard"),
-            "target",
-            (F.col("weight") / F.col("out_weight")).alias("share"),
-        )
-        .join(nodes.select(F.col("node").alias("target"), "shards"), "target")
+    """Each edge as its source's ``id``, ``shard`` and ``share``, and its ``target``'s ``shards``.
+
+    A node that nothing points to gets an empty loop, so that every node has an inflow.
+    """
+    from_source = edges.join(nodes.withColumnRenamed("node", "source"), "source").select(
+        "id",
+        F.pmod(F.hash("target"), "shards").alias("shard"),
+        (F.col("weight") / F.col("out_weight")).alias("share"),
+        F.col("target").alias("node"),
     )
+    targets = nodes.select("node", F.col("id").alias("target"), "shards")
+    loops = nodes.where(F.col("in_degree") == 0).select("id", F.lit(0), F.lit(0.0), "id", "shards")
+    return from_source.join(targets, "node").drop("node").union(loops)

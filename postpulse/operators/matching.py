@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 
 from postpulse.functions.constants import lookup
 from postpulse.functions.text import any_term_pattern, digest
-from postpulse.operators.frames import collect_if_small, with_computed
+from postpulse.operators.frames import collect_if_small, join_lookup, with_computed
 
 MAX_PATTERN_ENTRIES = 200
 MAX_BROADCAST_ENTRIES = 200_000
@@ -126,16 +126,21 @@ class TermIndex:
         ).first()
 
         texts = rows.select(lowered.alias("text")).distinct().withColumn("_digest", digest("text"))
-        found = (
+        pieces = (
             texts.withColumn("start", F.explode(F.sequence(F.lit(1), F.length("text") + 1)))
             .select("_digest", F.substring("text", F.col("start"), longest).alias("piece"))
             .withColumn("size", F.explode(F.lit(anchor_sizes).cast("array<int>")))
             .withColumn("anchor", F.left("piece", "size"))
-            .join(lengths, "anchor")
+        )
+        candidates = (
+            join_lookup(pieces, lengths, "anchor")
             .withColumn("length", F.explode("lengths"))
             .select("_digest", F.left("piece", "length").alias("term"))
-            .join(terms, "term")
+        )
+        found = (
+            candidates.join(terms, "term")
             .groupBy("_digest")
             .agg(F.collect_set("value").alias("_found"))
         )
-        return rows.join(found, digest(lowered) == F.col("_digest"), "left").drop("_digest")
+        keyed = rows.withColumn("_digest", digest(lowered))
+        return join_lookup(keyed, found, "_digest", "left").drop("_digest")

@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType
 
 from postpulse.functions.constants import lookup
 from postpulse.functions.text import as_column, digest, without_mentions, words
-from postpulse.operators.frames import collect_if_small, literal_table, with_computed
+from postpulse.operators.frames import collect_if_small, join_lookup, literal_table, with_computed
 from postpulse.presets import STARTER_LEXICON
 from postpulse.sources.tables import SCHEMAS, read_table
 
@@ -72,7 +72,7 @@ class Lexicon:
         )
         zero = F.when(text.isNotNull(), 0)
         return (
-            rows.join(sums, digest(text) == F.col("_digest"), "left")
+            join_lookup(rows.withColumn("_digest", digest(text)), sums, "_digest", "left")
             .withColumns({"hits": F.coalesce("_hits", zero), "points": F.coalesce("_points", zero)})
             .drop("_digest", "_hits", "_points")
         )

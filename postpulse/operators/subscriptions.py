@@ -13,7 +13,7 @@ from postpulse.operators.matching import TermIndex
 from postpulse.presets import Box
 
 _CELL_DEGREES = 10
-_TERM, _CELL, _LANGUAGE, _ANY = range(4)
+_CELL, _LANGUAGE, _ANY, _TERM = range(4)
 
 
 def match_subscriptions(
@@ -35,8 +35,8 @@ def match_subscriptions(
     if once_per_post:
         posts = posts.distinct()
 
-    candidates = posts.select("*", F.inline(_routes_of_post())).join(
-        subscriptions.select("subscription_id", "languages", "box", F.inline(_routes_to_it())),
+    candidates = _with_routes(posts).join(
+        subscriptions.select("subscription_id", "languages", "box", F.inline(_own_routes())),
         ["route", "target"],
     )
     by_term = F.array_contains("term_hits", F.col("subscription_id"))
@@ -69,25 +69,24 @@ def _tidy(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def _routes(route: int, targets: Column, condition: Column | None = None) -> Column:
+def _with_routes(posts: DataFrame) -> DataFrame:
+    """One row per post and ``route``: its cell, its language, any post, then each term hit."""
+    is_placed = F.col("lon").isNotNull() & F.col("lat").isNotNull()
+    cell = F.when(is_placed, _cell(_grid_line(F.col("lon")), _grid_line(F.col("lat"))))
+    targets = F.concat(F.array(cell, F.xxhash64("lang"), F.lit(0)), "term_hits")
+    routes = posts.select("*", F.posexplode(targets).alias("route", "target"))
+    return routes.withColumn("route", F.least("route", F.lit(_TERM)))
+
+
+def _routes(route: int, targets: Column, condition: Column) -> Column:
     routes = F.transform(
         targets,
         lambda target: F.struct(F.lit(route).alias("route"), target.cast("bigint").alias("target")),
     )
-    return routes if condition is None else F.when(condition, routes).otherwise(F.array())
-
-
-def _routes_of_post() -> Column:
-    cell = _cell(_grid_line(F.col("lon")), _grid_line(F.col("lat")))
-    return F.concat(
-        _routes(_TERM, F.col("term_hits")),
-        _routes(_CELL, F.array(cell), F.col("lon").isNotNull() & F.col("lat").isNotNull()),
-        _routes(_LANGUAGE, F.array(F.xxhash64("lang"))),
-        _routes(_ANY, F.array(F.lit(0))),
-    )
+    return F.when(condition, routes).otherwise(F.array())
 
 
-def _routes_to_it() -> Column:
+def _own_routes() -> Column:
     box = F.col("box")
     columns = F.sequence(_grid_line(box.west), _grid_line(box.east))
     rows = F.sequence(_grid_line(box.south), _grid_line(box.north))
@@ -95,7 +94,7 @@ def _routes_to_it() -> Column:
     languages = F.array_distinct(F.transform("languages", lambda lang: F.xxhash64(lang)))
     by_language_alone = (F.size("terms") == 0) & box.isNull()
     return F.concat(
-        _routes(_TERM, F.array("subscription_id")),
+        _routes(_TERM, F.array("subscription_id"), F.size("terms") > 0),
         _routes(_CELL, cells, (box.west <= box.east) & (box.south <= box.north)),
         _routes(_LANGUAGE, languages, by_language_alone),
         _routes(_ANY, F.array(F.lit(0)), by_language_alone & (F.size("languages") == 0)),

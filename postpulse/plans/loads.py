@@ -10,8 +10,9 @@ from postpulse.functions.times import day_of
 from postpulse.operators.filters import filter_dated
 from postpulse.sources.messages import parse_messages, source_posts_json
 from postpulse.sources.tables import read_table
-from postpulse.storage.scratch import scratch_path
-from postpulse.storage.tables import DailyTable, read_if_written, store_partitioned, write_once
+from postpulse.storage.files import Files
+from postpulse.storage.scratch import materialize, scratch_path
+from postpulse.storage.tables import DailyTable, read_if_written, write_once
 
 
 def daily_hashtag_table(spark: SparkSession, path: str) -> DailyTable:
@@ -38,7 +39,7 @@ def load_daily_hashtags(messages: DataFrame, table: DailyTable) -> list[date]:
     counts = uses.groupBy(F.to_date("received_at").alias("arrival"), day_of("ts"), "hashtag").agg(
         F.count("*").alias("n"), F.max("received_at").alias("last_received")
     )
-    counts = store_partitioned(counts, scratch_path(messages.sparkSession, "arrivals"), "arrival")
+    counts = materialize(counts, "arrivals", "arrival")
 
     loads = sorted(counts.groupBy("arrival").agg(F.collect_set("day")).collect())
     pending = [(arrival, days) for arrival, days in loads if not table.has_load(str(arrival))]
@@ -88,8 +89,10 @@ class PostStore:
     def read(self) -> DataFrame:
         """The posts that are not deleted; ``origin`` tells whether the feed last wrote one."""
         origin = F.when(F.col("received_at").isNull(), "store").otherwise("feed")
-        alive = self._winners(self._versions()).where(~F.col("deleted"))
-        return alive.select("post_id", "text", "lang", origin.alias("origin"))
+        current = self._versions()
+        if len(Files(self._spark).names_in(self.path)) > 1:
+            current = self._winners(current)
+        return current.where(~F.col("deleted")).select("post_id", "text", "lang", origin.alias("origin"))
 
     def compact_into(self, path: str) -> "PostStore":
         """Write an equal store that has one row per post, deletion marks included."""
@@ -126,8 +129,7 @@ def load_post_changes(messages: DataFrame, store: PostStore, period: str = "day"
     since the last run is simply merged again.
     """
     start = F.to_date(F.date_trunc(period, F.to_date("received_at")))
-    changes = feed_changes(messages).withColumn("start", start)
-    changes = store_partitioned(changes, scratch_path(messages.sparkSession, "changes"), "start")
+    changes = materialize(feed_changes(messages).withColumn("start", start), "changes", "start")
     for day, size in sorted(changes.groupBy("start").count().collect()):
         store.merge(f"{day}-{size}", changes.where(F.col("start") == day))
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import mentioned_names
 from postpulse.operators.cooccurrence import frequent_pairs, hashtag_sets, set_members
+from postpulse.operators.frames import join_lookup
 from postpulse.operators.graphs import connected_components, page_rank
 from postpulse.operators.topics import Topics
 from postpulse.sources.tables import read_table
@@ -45,11 +46,8 @@ def cluster_hashtags(posts: DataFrame, min_posts: int = 2, one_in: int = 20) ->
     sizes = members.groupBy("cluster").agg(F.count("*").alias("size"))
     ends = links.select(F.explode(F.array("tag_a", "tag_b")).alias("hashtag"))
     degrees = ends.groupBy("hashtag").agg(F.count("*").alias("links"))
-    return (
-        members.join(degrees, "hashtag")
-        .join(materialize(sizes, "cluster_sizes"), "cluster")
-        .select("hashtag", "cluster", "size", "links")
-    )
+    sized = join_lookup(members.join(degrees, "hashtag"), sizes, "cluster")
+    return sized.select("hashtag", "cluster", "size", "links")
 
 
 def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +63,7 @@ def spread_topics(posts: DataFrame, topics: Topics, iterations: int = 10) -> Dat
     post's sum minus the hashtag's own value, so the work is linear in a post's hashtags.
     """
     listed = topics.table.groupBy("tag").agg(F.collect_set("topic").alias("listed_for"))
-    members = set_members(hashtag_sets(posts, min_size=2)).join(listed, "tag", "left")
+    members = join_lookup(set_members(hashtag_sets(posts, min_size=2)), listed, "tag", "left")
     members = materialize(members, "set_members")
     passes = [
         _propagate(members, topics.names[first : first + _TOPICS_PER_PASS], iterations)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.operators.frames import join_lookup
 from postpulse.operators.graphs import climb
 from postpulse.operators.sentiment import Lexicon, sentiment_counts, with_sentiment
 from postpulse.operators.topics import Topics
@@ -16,12 +17,9 @@ def thread_moods(posts: DataFrame, lexicon: Lexicon) -> DataFrame:
     A root answers nothing, or a post that is not stored. Replies in a cycle have no root.
     """
     scored = with_sentiment(posts.where(F.col("reply_to").isNotNull()), lexicon)
-    replies = (
-        scored.select(F.col("post_id").alias("node"), F.col("reply_to").alias("parent"), "sentiment")
-        .distinct()
-        .join(posts.select(F.col("post_id").alias("parent")).distinct(), "parent", "left_semi")
-    )
-    replies = materialize(replies, "replies")
+    replies = scored.select("post_id", "reply_to", "sentiment").toDF("node", "parent", "sentiment")
+    stored = posts.select(F.col("post_id").alias("parent")).distinct()
+    replies = materialize(join_lookup(replies.distinct(), stored, "parent", "left_semi"), "replies")
     return (
         replies.join(climb(replies), "node")
         .groupBy(F.col("top").alias("root_id"))

@@ -21,8 +21,11 @@ def appending(rows: DataFrame, path: str, format: str = "parquet") -> Writer:
 
 
 def sink_lines(rows: DataFrame, path: str, column: Column | str = "line") -> Writer:
-    """Publish a text column as UTF-8, each value followed by LF, for ``source_lines`` to read."""
-    return appending(rows.select(column), path, "text")
+    """Publish a text column as UTF-8, each value followed by LF, for ``source_lines`` to read.
+
+    A null is left out, as it would come back as an empty line.
+    """
+    return appending(rows.select(column).dropna(), path, "text")
 
 
 def archive_record(text: Column | str = "text", end: str = "\n") -> Column:

@@ -1,45 +1,70 @@
 """Reading the dash-separated text archive back into posts."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from itertools import groupby, islice
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.sinks.feeds import ARCHIVE_RULE
 
+_PIECES_PER_BATCH = 10_000
+
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
     """One row per archived record: ``text``, its lines joined with LF, and ``n_lines``.
 
     A line that is exactly the dashed rule closes a record; lines after a file's last rule are an
-    unfinished record and are left out. Files of any size are read in parallel blocks. Records
-    are put together inside each block, and only the two pieces at a block's edges meet those of
-    the file's other blocks.
+    unfinished record and are left out. Files of any size are read in parallel blocks. The records
+    inside a block are put together as it is read, and only the two pieces at its edges are
+    shuffled, to meet those of the file's other blocks.
     """
     lines = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
+        F.xxhash64("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("position"),
-        (F.col("value") == ARCHIVE_RULE).alias("closed"),
-        F.array_remove(F.array("value"), ARCHIVE_RULE).alias("lines"),
+        F.col("value").alias("line"),
     )
-    pieces = _join_until_closed(lines, within=["file", "block"], order=F.col("position"))
-
-    is_whole = F.col("closed") & (F.col("record") > 0)
-    edges = _join_until_closed(
-        pieces.where(~is_whole), within=["file"], order=F.struct("block", "record")
-    )
-    records = pieces.where(is_whole).select("lines").union(edges.where("closed").select("lines"))
+    pieces = _cut_blocks(lines)
+    is_whole = F.col("closed") & (F.col("piece") > 0)
+    records = pieces.where(is_whole).select("lines").union(_join_edges(pieces.where(~is_whole)))
     return records.select(
         F.array_join("lines", "\n").alias("text"), F.size("lines").alias("n_lines")
     )
 
 
-def _join_until_closed(pieces: DataFrame, within: list[str], order: Column) -> DataFrame:
-    """Concatenate the ``lines`` of consecutive pieces up to and including each ``closed`` one."""
-    so_far = Window.partitionBy(*within).orderBy("order").rowsBetween(Window.unboundedPreceding, -1)
-    in_order = F.sort_array(F.collect_list(F.struct("order", "lines")))
+def _cut_blocks(lines: DataFrame) -> DataFrame:
+    """Cut each block at its rules. A window could do the same, but would shuffle every line."""
+
+    def pieces_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
+        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
+        for (file, block), block_rows in groupby(rows, lambda row: row[:2]):
+            number, piece = 0, []
+            for _, _, line in block_rows:
+                if line == ARCHIVE_RULE:
+                    yield file, block, number, piece, True
+                    number, piece = number + 1, []
+                else:
+                    piece.append(line)
+            yield file, block, number, piece, False
+
+    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        pieces = pieces_of(batches)
+        while batch := list(islice(pieces, _PIECES_PER_BATCH)):
+            yield pd.DataFrame(batch)
+
+    schema = "file bigint, block bigint, piece bigint, lines array<string>, closed boolean"
+    return lines.mapInPandas(cut, schema)
+
+
+def _join_edges(edges: DataFrame) -> DataFrame:
+    """Concatenate a file's consecutive edge pieces up to and including each closed one."""
+    in_file = Window.partitionBy("file").orderBy("block", "piece")
+    in_order = F.sort_array(F.collect_list(F.struct("block", "piece", "lines")))
     return (
-        pieces.withColumn("order", order)
-        .withColumn("record", F.count_if("closed").over(so_far))
-        .groupBy(*within, "record")
+        edges.withColumn("record", F.count_if("closed").over(in_file) - F.col("closed").cast("int"))
+        .groupBy("file", "record")
         .agg(F.flatten(in_order["lines"]).alias("lines"), F.max("closed").alias("closed"))
+        .where("closed")
+        .select("lines")
     )

@@ -40,30 +40,30 @@ def parse_messages(messages: DataFrame) -> DataFrame:
     framed = F.concat(F.lit("["), "value", F.lit(","), checksum.cast("string"), F.lit("]"))
     is_valid = F.try_variant_get("_json", "$[1]", "bigint").eqNullSafe(checksum)
 
-    text_type = F.schema_of_variant(_field("text"))
+    paths = {name: name for name in POST_FIELDS} | {"deleted_id": "delete.post_id"}
+    variants = {
+        name: F.try_variant_get("_json", f"$[0].{path}", "variant") for name, path in paths.items()
+    }
+    has_no_text = F.col("text").isNull()
     is_object = F.ltrim("value", F.lit(" \t\r\n")).startswith("{")
-    return (
-        with_computed(messages, _json=F.try_parse_json(framed))
-        .withColumns(
-            {
-                "post_id": _integer("post_id"),
-                "ts": _time("ts"),
-                "text": _string("text"),
-                "lang": _string("lang"),
-                "lon": _number("lon"),
-                "lat": _number("lat"),
-                "user_id": _integer("user_id"),
-                "handle": _string("handle"),
-                "reply_to": _integer("reply_to"),
-                "reason": F.when(~is_valid, INVALID_JSON)
-                .when(_field("text").isNull(), MISSING_TEXT)
-                .when(text_type != "STRING", NON_STRING_TEXT),
-                "is_notice": is_valid & _field("text").isNull() & is_object,
-                "deleted_id": F.when(is_valid, _integer("delete.post_id")),
-            }
-        )
-        .drop("_json")
-    )
+    typed = {
+        "post_id": _integer("post_id"),
+        "ts": _time("ts"),
+        "text": _string("text"),
+        "lang": _string("lang"),
+        "lon": _number("lon"),
+        "lat": _number("lat"),
+        "user_id": _integer("user_id"),
+        "handle": _string("handle"),
+        "reply_to": _integer("reply_to"),
+        "deleted_id": F.when(F.col("deleted_id").isNotNull() & is_valid, _integer("deleted_id")),
+        "reason": F.when(~is_valid, INVALID_JSON)
+        .when(has_no_text, MISSING_TEXT)
+        .when(F.schema_of_variant("text") != "STRING", NON_STRING_TEXT),
+        "is_notice": has_no_text & is_valid & is_object,
+    }
+    parsed = with_computed(messages, _json=F.try_parse_json(framed))
+    return parsed.withColumns(variants).withColumns(typed).drop("_json")
 
 
 def accepted_posts(parsed: DataFrame) -> DataFrame:
@@ -82,23 +82,19 @@ def source_rejects(messages: DataFrame) -> DataFrame:
     return rejects.select(*messages.columns, "reason")
 
 
-def _field(path: str, sql_type: str = "variant") -> Column:
-    return F.try_variant_get("_json", f"$[0].{path}", sql_type)
+def _string(variant: str) -> Column:
+    return F.when(F.schema_of_variant(variant) == "STRING", F.col(variant).try_cast("string"))
 
 
-def _string(path: str) -> Column:
-    return F.when(F.schema_of_variant(_field(path)) == "STRING", _field(path, "string"))
+def _integer(variant: str) -> Column:
+    return F.when(F.schema_of_variant(variant) == "BIGINT", F.col(variant).try_cast("bigint"))
 
 
-def _integer(path: str) -> Column:
-    return F.when(F.schema_of_variant(_field(path)) == "BIGINT", _field(path, "bigint"))
+def _number(variant: str) -> Column:
+    merely_convertible = F.schema_of_variant(variant).isin("STRING", "BOOLEAN")
+    return F.when(~merely_convertible, F.col(variant).try_cast("double"))
 
 
-def _number(path: str) -> Column:
-    merely_convertible = F.schema_of_variant(_field(path)).isin("STRING", "BOOLEAN")
-    return F.when(~merely_convertible, _field(path, "double"))
-
-
-def _time(path: str) -> Column:
-    written = _field(path, "string")
-    return F.when(written.rlike(_TIME_FORMAT), written.try_cast("timestamp_ntz"))
+def _time(variant: str) -> Column:
+    written = F.regexp_extract(F.col(variant).try_cast("string"), _TIME_FORMAT, 0)
+    return written.try_cast("timestamp_ntz")

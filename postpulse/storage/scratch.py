@@ -30,9 +30,9 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/postpulse/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, *divided_by: str) -> DataFrame:
     """Compute ``rows`` now, once, and return the written copy."""
-    return _write_and_read(rows, scratch_path(rows.sparkSession, name), {})[0]
+    return _write_and_read(rows, scratch_path(rows.sparkSession, name), {}, *divided_by)[0]
 
 
 def materialize_and_measure(
@@ -60,11 +60,11 @@ class Iterations:
 
 
 def _write_and_read(
-    rows: DataFrame, path: str, measures: dict[str, Column]
+    rows: DataFrame, path: str, measures: dict[str, Column], *divided_by: str
 ) -> tuple[DataFrame, dict[str, Any]]:
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(key) for key, value in measures.items()))
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(divided_by) or None)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written, observation.get if measures else {}

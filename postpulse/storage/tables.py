@@ -10,8 +10,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from postpulse.session import using_settings
 from postpulse.storage.files import Files
 
+_MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def read_if_written(
     spark: SparkSession, path: str, schema: str | StructType, format: str = "parquet", **options
@@ -40,10 +43,12 @@ def _read(
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     """Write a table divided by ``columns``, replacing only the partitions that ``rows`` has.
 
-    Rebalancing gives a small partition one file and shares a hot one among many tasks.
+    Rebalancing gives a small partition one file and shares a hot one among many tasks. Opening
+    a file takes time however small it is, so tiny partitions are not gathered in one task.
     """
     writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+    with using_settings(rows.sparkSession, {_MIN_TASK_BYTES: "1"}):
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
 
 
 def store_partitioned(rows: DataFrame, path: str, *columns: str) -> DataFrame:
