@@ -16,9 +16,10 @@ def _functions() -> Iterator[tuple[str, Callable, list[str]]]:
     for package in _PACKAGES:
         folders = importlib.import_module(f"postpulse.{package}").__path__
         for found in pkgutil.iter_modules(folders, f"postpulse.{package}."):
-            for name, member in vars(importlib.import_module(found.name)).items():
-                if inspect.isfunction(member) and member.__module__ == found.name and name[0] != "_":
-                    yield name, member, list(inspect.signature(member).parameters)
+            module = importlib.import_module(found.name)
+            for name, function in inspect.getmembers(module, inspect.isfunction):
+                if function.__module__ == found.name and not name.startswith("_"):
+                    yield name, function, list(inspect.signature(function).parameters)
 
 
 def reports() -> dict[str, Callable[..., DataFrame]]:

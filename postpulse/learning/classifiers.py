@@ -119,7 +119,7 @@ def _english_texts(posts: DataFrame) -> DataFrame:
 def learn_sentiment(posts: DataFrame, ratings: DataFrame, model_path: str) -> DataFrame:
     """Learn the raters' ``verdict`` from the text, save the model, and label all English posts."""
     texts, verdicts = _english_texts(posts), materialize(majority_verdicts(ratings), "verdicts")
-    rated = texts.join(verdicts, "post_id")
+    rated = texts.dropDuplicates(["post_id"]).join(verdicts, "post_id")
     predictions = _train_and_predict(texts, rated, "verdict", model_path, fallback="neutral")
     return _report_accuracy(predictions.join(verdicts, "post_id", "left"), "verdict")
 

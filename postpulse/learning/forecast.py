@@ -38,8 +38,8 @@ def forecast_day(history: DataFrame, first_day: date, day: date) -> DataFrame:
     hour_totals = history.groupBy("hour").agg(F.sum("n").alias("hour_total"))
 
     # The same weekday of earlier weeks is averaged with one ordinary day, as there may be few.
-    is_same_weekday = F.date_diff(F.lit(day), "day") % 7 == 0
-    total, weekday_total = history.agg(F.sum("n"), F.sum(F.when(is_same_weekday, F.col("n")))).first()
+    on_same_weekday = F.when(F.weekday("day") == day.weekday(), F.col("n"))
+    total, weekday_total = history.agg(F.sum("n"), F.sum(on_same_weekday)).first()
     total = total or 1
     weekday_strength = ((weekday_total or 0) * days / total + 1) / (days // 7 + 1)
 

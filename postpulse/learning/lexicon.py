@@ -36,11 +36,14 @@ def fit_scores(opinions: DataFrame, min_lines: int = 3, smoothing: float = 4) ->
     The two labels are first weighted to the same size, so that a word used evenly scores zero.
     ``smoothing`` adds that many undecided lines to each word, which holds rare words back.
     """
-    counts = _line_words(opinions).groupBy("word").agg(
-        F.count_if("is_positive").alias("positive"),
-        F.count_if(~F.col("is_positive")).alias("negative"),
+    is_positive = F.col("is_positive")
+    counts = (
+        _line_words(opinions)
+        .where(F.col("word").isNotNull())
+        .groupBy("word")
+        .agg(F.count_if(is_positive).alias("positive"), F.count_if(~is_positive).alias("negative"))
+        .where(F.col("positive") + F.col("negative") >= min_lines)
     )
-    counts = counts.where(F.col("word").isNotNull() & (F.col("positive") + F.col("negative") >= min_lines))
     counts, totals = materialize_and_measure(
         counts, "word_labels", positive=F.sum("positive"), negative=F.sum("negative")
     )

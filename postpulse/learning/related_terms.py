@@ -66,7 +66,8 @@ def term_vectors(posts: DataFrame, reach: int = 3, min_contexts: int = 20) -> Da
         .where(F.col("value") != 0)
         .groupBy("term")
         .agg(F.collect_list(F.struct("dimension", "value")).alias("cells"))
-        .select("term", F.col("cells.dimension").alias("dimensions"), F.col("cells.value").alias("values"))
+        .select("term", "cells.dimension", "cells.value")
+        .toDF("term", "dimensions", "values")
     )
     return materialize(vectors, "term_vectors")
 

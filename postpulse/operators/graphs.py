@@ -120,14 +120,17 @@ def page_rank(
     # A score is the base, which is the same for all nodes, plus the damped inflow.
     base, inflow = 1 / n, nodes.select("id", "shards", F.lit(0.0).alias("inflow"))
     shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
-    passed_on = F.sum(F.col("share") * F.col("score")).alias("inflow")
     states = Iterations(edges.sparkSession, "page_rank")
     shares = materialize(_shares(edges, nodes), "shares")
     with cached(shares.repartition("id", "shard").sortWithinPartitions("id", "shard")) as shares:
         for _ in range(iterations):
             scores = inflow.select("id", shard, (base + damping * F.col("inflow")).alias("score"))
-            received = shares.join(scores, ["id", "shard"]).groupBy("target", "shards").agg(passed_on)
-            inflow, total = states.save(received.toDF(*inflow.columns), inflow=F.sum("inflow"))
+            received = (
+                shares.join(scores, ["id", "shard"])
+                .groupBy(F.col("target").alias("id"), "shards")
+                .agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
+            )
+            inflow, total = states.save(received, inflow=F.sum("inflow"))
             base = (1 - damping * (total["inflow"] or 0.0)) / n
     score = (base + damping * F.col("inflow")).alias("score")
     return nodes.join(inflow, "id").select("node", score, "in_degree")

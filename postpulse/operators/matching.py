@@ -41,7 +41,7 @@ class TermIndex:
         max_broadcast_entries: int = MAX_BROADCAST_ENTRIES,
     ):
         self._entries = entries.select(F.lower("term").alias("term"), "value")
-        self._result_type = ArrayType(entries.schema["value"].dataType)
+        self._result_type = ArrayType(entries.schema.toNullable()["value"].dataType)
         self._rows = collect_if_small(self._entries, max_broadcast_entries)
         self.row_local = self._rows is not None
         self._fits_pattern = self.row_local and len(self._rows) <= max_pattern_entries

@@ -73,19 +73,19 @@ def sort_by_count(counts: DataFrame) -> DataFrame:
     return rank_all(counts, by_count())
 
 
-def with_running_total(counts: DataFrame, key: str, time: str) -> DataFrame:
+def with_running_total(counts: DataFrame, key: str, time: str, block_seconds: int) -> DataFrame:
     """Add ``total``: the sum of a key's ``n`` up to and including each ``time``.
 
-    A key's history is summed day by day in parallel, and each day starts from the days before.
+    A key's history is summed in parallel blocks of time, each starting from the blocks before.
     """
-    dated = counts.withColumn("_day", F.col(time).cast("date"))
-    across_days = Window.partitionBy(key).orderBy("_day")
-    carried = sum_by_key(dated, [key, "_day"], ["n"]).select(
-        key, "_day", (F.sum("n").over(across_days) - F.col("n")).alias("_carried")
+    blocks = counts.withColumn("_block", slot_number(time, block_seconds))
+    across_blocks = Window.partitionBy(key).orderBy("_block")
+    carried = sum_by_key(blocks, [key, "_block"], ["n"]).select(
+        key, "_block", (F.sum("n").over(across_blocks) - F.col("n")).alias("_carried")
     )
-    within_day = Window.partitionBy(key, "_day").orderBy(time)
-    total = F.col("_carried") + F.sum("n").over(within_day)
-    return dated.join(carried, [key, "_day"]).select(*counts.columns, total.alias("total"))
+    within_block = Window.partitionBy(key, "_block").orderBy(time)
+    total = F.col("_carried") + F.sum("n").over(within_block)
+    return blocks.join(carried, [key, "_block"]).select(*counts.columns, total.alias("total"))
 
 
 def previous_hours(key: str, hours: int) -> WindowSpec:

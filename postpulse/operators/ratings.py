@@ -18,5 +18,6 @@ def majority_verdicts(ratings: DataFrame) -> DataFrame:
         .groupBy("post_id")
         .agg(F.count("*").alias("votes"), *sentiment_counts())
     )
-    verdict = F.coalesce(*(F.when(2 * F.col(label) > F.col("votes"), label) for label in SENTIMENTS))
+    half = F.col("votes") / 2
+    verdict = F.coalesce(*(F.when(F.col(label) > half, label) for label in SENTIMENTS))
     return votes.where(verdict.isNotNull()).select("post_id", verdict.alias("verdict"))

@@ -96,10 +96,12 @@ def score_polarity(posts: DataFrame, lexicon: Lexicon, text: Column | str = "tex
 def label_sentiment(scored: DataFrame) -> DataFrame:
     """Add ``sentiment`` from the sign of ``polarity``; null stays null."""
     polarity = F.col("polarity")
-    return scored.withColumn(
-        "sentiment",
-        F.when(polarity > 0, "positive").when(polarity == 0, "neutral").when(polarity < 0, "negative"),
+    sentiment = (
+        F.when(polarity > 0, "positive")
+        .when(polarity == 0, "neutral")
+        .when(polarity < 0, "negative")
     )
+    return scored.withColumn("sentiment", sentiment)
 
 
 def with_sentiment(posts: DataFrame, lexicon: Lexicon, text: Column | str = "text") -> DataFrame:

@@ -90,8 +90,8 @@ class Topics:
 
     @cached_property
     def _tag_index(self) -> TermIndex:
-        listed = self.table.groupBy("topic", "tag").agg(F.count("*").alias("entries"))
-        hit = F.struct("topic", "tag", "entries").cast("struct<topic:string,tag:string,entries:int>")
+        listed = self.table.groupBy("topic", "tag").agg(F.count("*").cast("int").alias("entries"))
+        hit = F.struct("topic", "tag", "entries")
         entries = listed.select(F.col("tag").alias("term"), hit.alias("value"))
         return TermIndex(entries, **self._limits)
 

@@ -122,8 +122,8 @@ def audience_overlaps(posts: DataFrame, topics: Topics) -> DataFrame:
     Each topic has one theta sketch, which can be intersected, so no author is shuffled.
     """
     about = union_topics(_with_author(filter_language(posts)), topics)
-    sketches = about.groupBy("topic").agg(F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch"))
-    sketches = materialize(sketches, "audiences")
+    sketch = F.theta_sketch_agg("user_id", SKETCH_BITS).alias("sketch")
+    sketches = materialize(about.groupBy("topic").agg(sketch), "audiences")
     in_either = F.theta_sketch_estimate(F.theta_union("a", "b", SKETCH_BITS))
     in_both = F.least(F.theta_sketch_estimate(F.theta_intersection("a", "b")), in_either)
     return (

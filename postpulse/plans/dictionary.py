@@ -45,7 +45,8 @@ def look_alikes(posts: DataFrame, topics: Topics) -> DataFrame:
     own_tags = F.filter("tag_hits", lambda hit: hit.topic == F.col("topic"))["tag"]
 
     def is_look_alike(hashtag: Column) -> Column:
-        return F.exists("tags", lambda tag: hashtag.contains(tag)) & ~F.array_contains("tags", hashtag)
+        contains_tag = F.exists("tags", lambda tag: hashtag.contains(tag))
+        return contains_tag & ~F.array_contains("tags", hashtag)
 
     return (
         topics.add_tag_hits(filter_language(posts))

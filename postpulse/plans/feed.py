@@ -25,8 +25,9 @@ log = logging.getLogger(__name__)
 
 
 def quarantine(messages: DataFrame, path: str) -> DataFrame:
-    """Store the messages that are not posts, divided by ``reason``, and log each reason's count."""
-    stored = store_partitioned(source_rejects(messages), path, "reason")
+    """Store the messages that are not posts by day of arrival, and log each reason's count."""
+    rejects = source_rejects(messages).withColumn("day", day_of("received_at"))
+    stored = store_partitioned(rejects, path, "day")
     for reason, n in sorted(count_by_key(stored, "reason").collect()):
         log.warning("quarantined %d messages: %s", n, reason)
     return stored

@@ -4,9 +4,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import distinct_hashtags, hashtags
-from postpulse.functions.times import HOUR, MINUTE, day_of, duration, hour_start, slot_number
+from postpulse.functions.times import HOUR, day_of, duration, hour_start
 from postpulse.operators.filters import filter_dated
-from postpulse.operators.ranking import by_count, count_by_key, previous_hours, top_per_group
+from postpulse.operators.ranking import (
+    by_count,
+    count_by_key,
+    previous_hours,
+    top_per_group,
+    with_running_total,
+)
 from postpulse.presets import BOARD_SIZE
 from postpulse.sources.tables import read_table
 from postpulse.storage.scratch import materialize
@@ -73,52 +79,51 @@ def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_lives(posts: DataFrame) -> DataFrame:
     """Each hashtag's first, middle and last post, its busiest hour and its days in use.
 
-    The middle post is exact, yet a hashtag's posts are never sorted: counts per minute tell which
-    minute holds it, and a second pass orders the distinct times of that one minute.
+    The middle post is exact, yet no task sorts all posts of a hashtag: counts per hour tell which
+    hour holds it, and only that hour is counted through, second by second in parallel.
     """
-    uses = _posts_per_hashtag(posts).withColumn("minute", slot_number("ts", MINUTE))
-    lives = _lives_by_minute(uses)
-    moments = (
-        uses.join(lives, ["hashtag", "minute"])
-        .groupBy(*lives.columns, F.col("ts").alias("half_ts"))
-        .agg(F.count("*").alias("at_once"))
+    moments = materialize(count_by_key(_posts_per_hashtag(posts), "hashtag", "ts"), "moments")
+    moments = moments.withColumn("hour_start", hour_start("ts"))
+    lives = materialize(_lives_by_hour(moments), "lives")
+
+    middle_hours = lives.select("hashtag", "hour_start", "place")
+    candidates = materialize(moments.join(middle_hours, ["hashtag", "hour_start"]), "middle_hours")
+    middles = (
+        with_running_total(candidates, "hashtag", "ts", block_seconds=1)
+        .where(F.col("place").between(F.col("total") - F.col("n") + 1, F.col("total")))
+        .select("hashtag", F.col("ts").alias("half_ts"))
     )
-    reached = F.sum("at_once").over(Window.partitionBy("hashtag").orderBy("half_ts"))
-    return (
-        moments.withColumn("to_go", F.col("middle_in_minute") - reached)
-        .where((F.col("to_go") <= 0) & (F.col("to_go") + F.col("at_once") > 0))
-        .select(
-            "hashtag", "n", "first_ts", "half_ts", "last_ts", "peak_hour", "peak_n", "active_days"
-        )
+    return lives.join(middles, "hashtag").select(
+        "hashtag", "n", "first_ts", "half_ts", "last_ts", "peak_hour", "peak_n", "active_days"
     )
 
 
-def _lives_by_minute(uses: DataFrame) -> DataFrame:
-    """One row per hashtag, with the ``minute`` of its middle post and the post's place in it."""
-    minutes = uses.groupBy("hashtag", "minute").agg(
-        F.count("*").alias("n"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")
-    )
-    life = Window.partitionBy("hashtag").orderBy("minute")
-    whole_life = life.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    middle = F.shiftright(F.sum("n").over(whole_life) + 1, 1)
-    day = F.to_date("first_ts")
-    minutes = minutes.select(
-        "*",
-        hour_start("first_ts"),
-        (middle - F.sum("n").over(life) + F.col("n")).alias("to_middle"),
-        (~day.eqNullSafe(F.lag(day).over(life))).alias("opens_day"),
-    ).withColumn("hour_n", F.sum("n").over(Window.partitionBy("hashtag", "hour_start")))
-
-    holds_middle = F.col("to_middle").between(1, F.col("n"))
-    return minutes.groupBy("hashtag").agg(
+def _lives_by_hour(moments: DataFrame) -> DataFrame:
+    """One row per hashtag, with the ``hour_start`` of its middle post and its ``place`` there."""
+    totals = [
         F.sum("n").alias("n"),
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
-        F.min_by("hour_start", F.struct(-F.col("hour_n"), "minute")).alias("peak_hour"),
-        F.max("hour_n").alias("peak_n"),
+    ]
+    spans = moments.withColumns({"first_ts": F.col("ts"), "last_ts": F.col("ts")})
+    life = Window.partitionBy("hashtag").orderBy("hour_start")
+    whole_life = life.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    middle = F.shiftright(F.sum("n").over(whole_life) + 1, 1)
+    day = F.to_date("hour_start")
+    hours = (
+        spans.groupBy("hashtag", "hour_start")
+        .agg(*totals)
+        .withColumn("place", middle - F.sum("n").over(life) + F.col("n"))
+        .withColumn("opens_day", ~day.eqNullSafe(F.lag(day).over(life)))
+    )
+    holds_middle = F.col("place").between(1, F.col("n"))
+    return hours.groupBy("hashtag").agg(
+        *totals,
+        F.min_by("hour_start", F.struct(-F.col("n"), "hour_start")).alias("peak_hour"),
+        F.max("n").alias("peak_n"),
         F.count_if("opens_day").cast("int").alias("active_days"),
-        F.max(F.when(holds_middle, F.col("minute"))).alias("minute"),
-        F.max(F.when(holds_middle, F.col("to_middle"))).alias("middle_in_minute"),
+        F.max(F.when(holds_middle, F.col("hour_start"))).alias("hour_start"),
+        F.max(F.when(holds_middle, F.col("place"))).alias("place"),
     )
 
 

@@ -57,8 +57,8 @@ def neighbouring_tokens(
     def context(token: Column, position: Column) -> Column:
         n_before = F.least(position, F.lit(reach))
         before = F.slice("tokens", position - n_before + 1, n_before)
-        around = F.concat(before, F.slice("tokens", position + 2, reach))
-        return F.when(token.isin(keywords), F.struct(token.alias("keyword"), around.alias("around")))
+        around = F.concat(before, F.slice("tokens", position + 2, reach)).alias("around")
+        return F.when(token.isin(keywords), F.struct(token.alias("keyword"), around))
 
     neighbours = (
         keyword_subscription(posts, keywords)

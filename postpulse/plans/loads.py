@@ -33,19 +33,20 @@ def load_daily_hashtags(messages: DataFrame, table: DailyTable) -> list[date]:
     Pass whole days: a day that is recorded as done is skipped, so a stopped run goes on where it
     was. The feed is parsed once, and a load reads only its own counts and the days they correct.
     """
-    uses = filter_dated(source_posts_json(messages)).withColumn(
-        "hashtag", F.explode(hashtags("text"))
-    )
-    counts = uses.groupBy(F.to_date("received_at").alias("arrival"), day_of("ts"), "hashtag").agg(
-        F.count("*").alias("n"), F.max("received_at").alias("last_received")
+    arrival = F.to_date("received_at").alias("arrival")
+    pending = messages.where(~arrival.cast("string").isin(table.loads()))
+    counts = (
+        filter_dated(source_posts_json(pending))
+        .withColumn("hashtag", F.explode(hashtags("text")))
+        .groupBy(arrival, day_of("ts"), "hashtag")
+        .agg(F.count("*").alias("n"), F.max("received_at").alias("last_received"))
     )
     counts = materialize(counts, "arrivals", "arrival")
 
     loads = sorted(counts.groupBy("arrival").agg(F.collect_set("day")).collect())
-    pending = [(arrival, days) for arrival, days in loads if not table.has_load(str(arrival))]
-    for arrival, days in pending:
-        table.merge(str(arrival), counts.where(F.col("arrival") == arrival), days)
-    return [arrival for arrival, _ in pending]
+    for load, days in loads:
+        table.merge(str(load), counts.where(F.col("arrival") == load), days)
+    return [load for load, _ in loads]
 
 
 def upsert_daily_hashtags(
@@ -80,11 +81,11 @@ class PostStore:
     def seed(self, posts: DataFrame) -> bool:
         """Start the store from stored posts, unless that was done before."""
         versions = posts.select("post_id", "text", "lang").distinct()
-        return write_once(versions.withColumn("deleted", F.lit(False)), self.path, "load=base")
+        return self._add("base", versions.withColumn("deleted", F.lit(False)))
 
     def merge(self, load: str, changes: DataFrame) -> bool:
         """Merge rows of :func:`feed_changes`, unless a load of this name is in the store."""
-        return write_once(self._winners(changes), self.path, f"load={load}")
+        return self._add(load, self._winners(changes))
 
     def read(self) -> DataFrame:
         """The posts that are not deleted; ``origin`` tells whether the feed last wrote one."""
@@ -92,7 +93,8 @@ class PostStore:
         current = self._versions()
         if len(Files(self._spark).names_in(self.path)) > 1:
             current = self._winners(current)
-        return current.where(~F.col("deleted")).select("post_id", "text", "lang", origin.alias("origin"))
+        alive = current.where(~F.col("deleted"))
+        return alive.select("post_id", "text", "lang", origin.alias("origin"))
 
     def compact_into(self, path: str) -> "PostStore":
         """Write an equal store that has one row per post, deletion marks included."""
@@ -100,6 +102,9 @@ class PostStore:
         compacted.merge("base", self._versions())
         return compacted
 
+    def _add(self, load: str, versions: DataFrame) -> bool:
+        return write_once(versions, self.path, f"load={load}") is not None
+
     def _versions(self) -> DataFrame:
         return read_if_written(self._spark, self.path, self._SCHEMA)
 

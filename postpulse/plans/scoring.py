@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import join_lookup, literal_table
+from postpulse.operators.frames import literal_table
 from postpulse.operators.labelled import decode_lines
 from postpulse.operators.outside_model import ModelLoader, score_with_model, starter_model
 from postpulse.operators.ranking import sum_by_key
@@ -46,15 +46,14 @@ def confusion_matrix(posts: DataFrame, ratings: DataFrame, lexicon: Lexicon) ->
     All nine combinations have a row. Only the posts that have a verdict are scored.
     """
     texts = posts.where(F.col("text").isNotNull()).select("post_id", "text")
-    rated = with_sentiment(join_lookup(texts, majority_verdicts(ratings), "post_id"), lexicon)
-    once_each = rated.select("post_id", "verdict", "sentiment").distinct()
+    rated = texts.dropDuplicates(["post_id"]).join(majority_verdicts(ratings), "post_id")
 
     zeros = literal_table(
         posts.sparkSession,
         product(SENTIMENTS, SENTIMENTS, [0]),
         "verdict string, scored string, n bigint",
     )
-    cells = zeros.union(once_each.select("verdict", "sentiment", F.lit(1)))
+    cells = zeros.union(with_sentiment(rated, lexicon).select("verdict", "sentiment", F.lit(1)))
     share = F.try_divide("n", F.sum("n").over(Window.partitionBy("verdict")))
     return sum_by_key(cells, ["verdict", "scored"], ["n"]).withColumn("share", share)
 

@@ -5,7 +5,9 @@ look_alikes AS (
     GROUP BY ALL
     HAVING NOT bool_or(hashtag = tag)
 ),
-exact AS (SELECT DISTINCT text, topic, true AS has_tag FROM text_hashtags JOIN listed ON hashtag = tag)
+exact AS (
+    SELECT DISTINCT text, topic, true AS has_tag FROM text_hashtags JOIN listed ON hashtag = tag
+)
 SELECT topic, hashtag, count(*) AS n, count(*) FILTER (has_tag IS NULL) AS n_only
 FROM english_posts
 JOIN text_hashtags USING (text)

@@ -1,6 +1,7 @@
 -- Cuts the text into runs of word characters, each with the two characters before it.
 WITH runs AS (
-    SELECT unnest(regexp_extract_all(' ' || lower(text), '[^\p{L}\p{N}_]{0,2}[\p{L}\p{N}_]+')) AS run
+    SELECT
+        unnest(regexp_extract_all(' ' || lower(text), '[^\p{L}\p{N}_]{0,2}[\p{L}\p{N}_]+')) AS run
     FROM english_posts
 ),
 alone AS (

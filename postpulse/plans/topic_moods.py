@@ -10,7 +10,6 @@ from postpulse.operators.ranking import previous_hours, top_per_group, trailing_
 from postpulse.operators.sentiment import Lexicon, sentiment_counts, weighted_words, with_sentiment
 from postpulse.operators.topics import Topics, about_topics, explode_topics
 from postpulse.presets import BOARD_SIZE
-from postpulse.sources.tables import read_table
 from postpulse.storage.scratch import scratch_path
 from postpulse.storage.tables import store_partitioned
 

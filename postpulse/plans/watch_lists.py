@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import distinct_terms, standalone_terms, tokens, watched_tokens
-from postpulse.functions.times import day_of, floor_time
+from postpulse.functions.times import DAY, day_of, floor_time
 from postpulse.operators.filters import filter_dated, filter_language
 from postpulse.operators.frames import literal_table, with_computed
 from postpulse.operators.ranking import (
@@ -100,7 +100,7 @@ def replay_board(
         .drop("counts")
     )
     rank = F.row_number().over(Window.partitionBy("interval_start").orderBy(F.desc("total"), "key"))
-    totals = with_running_total(every_term, "key", "interval_start")
+    totals = with_running_total(every_term, "key", "interval_start", DAY)
     return totals.withColumn("rank", rank).where(F.col("n") > 0)
 
 
@@ -132,9 +132,9 @@ def missed_uses(posts: DataFrame, terms: Iterable[str] = WATCHED_TERMS) -> DataF
     uses = uses.unpivot([], ["counted", "found"], "way", "terms").select(
         F.explode("terms").alias("term"), "way"
     )
-    unseen = literal_table(posts.sparkSession, [(t, None) for t in terms], "term string, way string")
+    every_term = literal_table(posts.sparkSession, [(term,) for term in terms], "term string")
     return (
-        uses.union(unseen)
+        uses.unionByName(every_term, allowMissingColumns=True)
         .groupBy("term")
         .agg(*(F.count_if(F.col("way") == way).alias(way) for way in ("counted", "found")))
         .withColumn("missed", F.col("found") - F.col("counted"))

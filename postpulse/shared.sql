@@ -81,7 +81,9 @@ text_word_points AS (
     SELECT text, word, if(previous IN ('not', 'no', 'never'), -score, 2 * score) AS points
     FROM (
         SELECT text, unnest(words) AS word, unnest([''] || words) AS previous
-        FROM (SELECT text, regexp_extract_all(lower(cleaned), '[a-z'']+') AS words FROM text_cleaned)
+        FROM (
+            SELECT text, regexp_extract_all(lower(cleaned), '[a-z'']+') AS words FROM text_cleaned
+        )
     )
     JOIN lexicon USING (word)
 ),

@@ -14,41 +14,42 @@ class Files:
         self._hadoop = spark._jvm.org.apache.hadoop.fs
         self._settings = spark._jsc.hadoopConfiguration()
 
-    def _locate(self, path: str):
+    def locate(self, path: str):
+        """The Hadoop file system and path objects for ``path``."""
         location = self._hadoop.Path(path)
         return location.getFileSystem(self._settings), location
 
     def exists(self, path: str) -> bool:
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.exists(location)
 
     def file_size(self, path: str) -> int | None:
         """The size in bytes of a plain file; None for a folder or a missing path."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         return system.getFileStatus(location).getLen() if system.isFile(location) else None
 
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside a folder, which need not exist."""
-        system, location = self._locate(folder)
+        system, location = self.locate(folder)
         if not system.exists(location):
             return []
         return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
     def touch(self, path: str) -> None:
         """Create an empty marker file unless the path exists."""
-        system, location = self._locate(path)
+        system, location = self.locate(path)
         system.createNewFile(location)
 
     def rename(self, source: str, target: str) -> None:
         """Give a finished file or folder its public name, which must be free."""
-        system, location = self._locate(source)
+        system, location = self.locate(source)
         if self.exists(target) or not system.rename(location, self._hadoop.Path(target)):
             raise OSError(f"cannot rename {source} to {target}")
 
     def write_text(self, path: str, text: str) -> None:
         """Write a small UTF-8 file. A reader sees the old content or the new, never a part."""
         folder, name = posixpath.split(path)
-        system, draft = self._locate(posixpath.join(folder, f".{name}.{uuid.uuid4().hex}"))
+        system, draft = self.locate(posixpath.join(folder, f".{name}.{uuid.uuid4().hex}"))
         stream = system.create(draft, False)
         try:
             try:
@@ -62,7 +63,22 @@ class Files:
         finally:
             system.delete(draft, False)
 
-    def discard(self, folder: str) -> None:
-        """Remove a folder that the caller itself created earlier in this run."""
-        system, location = self._locate(folder)
+
+class OwnFolder:
+    """A folder under a new, random name, and so the only kind that the library ever removes."""
+
+    def __init__(self, files: Files, parent: str, prefix: str):
+        self._files = files
+        self._path = f"{parent}/{prefix}{uuid.uuid4().hex}"
+
+    @property
+    def path(self) -> str:
+        return self._path
+
+    def publish_as(self, path: str) -> None:
+        self._files.rename(self._path, path)
+        self._path = path
+
+    def discard(self) -> None:
+        system, location = self._files.locate(self._path)
         system.delete(location, True)

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from postpulse.storage.files import Files
+from postpulse.storage.files import Files, OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,14 +48,14 @@ class Iterations:
     def __init__(self, spark: SparkSession, name: str):
         self._files = Files(spark)
         self._folder = scratch_path(spark, name)
-        self._saved = 0
+        self._latest: OwnFolder | None = None
 
     def save(self, rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict[str, Any]]:
         """Write the next state; return its written copy and the values of ``measures``."""
-        self._saved += 1
-        result = _write_and_read(rows, f"{self._folder}/{self._saved}", measures)
-        if self._saved > 1:
-            self._files.discard(f"{self._folder}/{self._saved - 1}")
+        previous, self._latest = self._latest, OwnFolder(self._files, self._folder, "state-")
+        result = _write_and_read(rows, self._latest.path, measures)
+        if previous is not None:
+            previous.discard()
         return result
 
 

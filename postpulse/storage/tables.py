@@ -3,7 +3,6 @@
 Each table is meant to have one writer at a time.
 """
 
-import uuid
 from collections.abc import Callable, Iterable
 from datetime import date
 
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from postpulse.session import using_settings
-from postpulse.storage.files import Files
+from postpulse.storage.files import Files, OwnFolder
 
 _MIN_TASK_BYTES = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
@@ -57,18 +56,18 @@ def store_partitioned(rows: DataFrame, path: str, *columns: str) -> DataFrame:
     return read_if_written(rows.sparkSession, path, rows.schema)
 
 
-def write_once(rows: DataFrame, folder: str, name: str) -> bool:
-    """Write ``rows`` as ``folder/name`` unless that exists; tell whether this call made it.
+def write_once(rows: DataFrame, folder: str, name: str) -> OwnFolder | None:
+    """Write ``rows`` as ``folder/name``; if that exists, do nothing and return None.
 
     The name appears only when the rows are complete, and readers skip the hidden draft.
     """
     files = Files(rows.sparkSession)
     if files.exists(f"{folder}/{name}"):
-        return False
-    draft = f"{folder}/.draft-{uuid.uuid4().hex}"
-    rows.write.parquet(draft)
-    files.rename(draft, f"{folder}/{name}")
-    return True
+        return None
+    written = OwnFolder(files, folder, ".draft-")
+    rows.write.parquet(written.path)
+    written.publish_as(f"{folder}/{name}")
+    return written
 
 
 class DailyTable:
@@ -88,12 +87,17 @@ class DailyTable:
         self._combine = combine
         self._files = Files(spark)
         self._staging = f"{path}/_staged"
+        self._ledger = f"{path}/_loads"
 
     def read(self) -> DataFrame:
         return read_if_written(self._spark, self.path, self._schema)
 
+    def loads(self) -> list[str]:
+        """The names of the loads that are done."""
+        return self._files.names_in(self._ledger)
+
     def has_load(self, load: str) -> bool:
-        return self._files.exists(self._marker(load))
+        return self._files.exists(f"{self._ledger}/{load}")
 
     def merge(self, load: str, changes: DataFrame, days: Iterable[date] | None = None) -> None:
         """Merge ``changes`` unless ``load`` is done. Pass their ``days`` if they are known."""
@@ -107,11 +111,11 @@ class DailyTable:
                 if days is None:
                     days = [row.day for row in changes.persist().select("day").distinct().collect()]
                 merged = changes.union(read_days(self._spark, self.path, self._schema, days))
-            write_once(self._combine(merged), self._staging, load)
+            staged = write_once(self._combine(merged), self._staging, load)
         finally:
             changes.unpersist()
         self._publish(load)
-        self._files.discard(f"{self._staging}/{load}")
+        staged.discard()
 
     def _finish_staged_loads(self) -> None:
         for load in self._files.names_in(self._staging):
@@ -121,10 +125,7 @@ class DailyTable:
     def _publish(self, load: str) -> None:
         staged = self._spark.read.schema(self._schema).parquet(f"{self._staging}/{load}")
         replace_partitions(staged, self.path, "day")
-        self._files.touch(self._marker(load))
-
-    def _marker(self, load: str) -> str:
-        return f"{self.path}/_loads/{load}"
+        self._files.touch(f"{self._ledger}/{load}")
 
 
 class SnapshotTable:
@@ -142,7 +143,7 @@ class SnapshotTable:
         self._spark = spark
         self._schema = StructType.fromDDL(schema)
         self._files = Files(spark)
-        self._written: list[str] = []
+        self._written: list[OwnFolder] = []
 
     def read(self) -> DataFrame:
         """The newest snapshot; empty before the first."""
@@ -152,11 +153,12 @@ class SnapshotTable:
 
     def write(self, batch_id: int, rows: DataFrame) -> bool:
         """Store the batch's snapshot unless it exists; tell whether ``rows`` were computed."""
-        if not write_once(rows.select(*self._schema.names), self.path, self._name(batch_id)):
+        snapshot = write_once(rows.select(*self._schema.names), self.path, self._name(batch_id))
+        if snapshot is None:
             return False
-        self._written.append(f"{self.path}/{self._name(batch_id)}")
+        self._written.append(snapshot)
         if len(self._written) > 2:
-            self._files.discard(self._written.pop(0))
+            self._written.pop(0).discard()
         return True
 
     def _name(self, batch_id: int) -> str:

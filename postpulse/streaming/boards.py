@@ -68,22 +68,19 @@ def hashtag_trends(spark: SparkSession, data_dir: str, output: str | None = None
     return current_board(job, HASHTAG_BOARD)
 
 
-def archive_subscription(job: StreamJob, messages: DataFrame, keywords: Iterable[str]) -> DataFrame:
-    """Archive the English posts that contain a keyword, and return them as a stream.
-
-    The feed is parsed once, however many queries go on to use these posts.
-    """
+def keyword_posts(job: StreamJob, messages: DataFrame, keywords: Iterable[str]) -> DataFrame:
+    """The English posts that contain a keyword, parsed once for all the queries that use them."""
     posts = keyword_subscription(job.posts_in(messages), keywords)
-    posts = job.share(SUBSCRIBED_POSTS, posts.select("msg_id", "text"))
-    job.start(ARCHIVE, sink_archive(posts, job.path(ARCHIVE)))
-    return posts
+    return job.share(SUBSCRIBED_POSTS, posts.select("msg_id", "text"))
 
 
 def start_keyword_monitor(
     job: StreamJob, messages: DataFrame, keywords: Sequence[str] = KEYWORDS
 ) -> None:
     """Keep a board of the keywords on the console, and archive the posts that contain one."""
-    keys = watched_keys(archive_subscription(job, messages, keywords), keywords, "text")
+    posts = keyword_posts(job, messages, keywords)
+    job.start_guarded(ARCHIVE, sink_archive(posts, job.path(ARCHIVE)))
+    keys = watched_keys(posts, keywords, "text")
     start_board(job, KEYWORD_BOARD, keys, board_outputs(job, KEYWORD_BOARD))
 
 
@@ -145,5 +142,5 @@ def all_boards_one_feed(spark: SparkSession, data_dir: str, output: str | None =
     topics, lexicon = Topics.stored(spark, data_dir), Lexicon.stored(spark, data_dir)
     with replay_job(spark, "all_boards", output) as job:
         start_all_boards(job, stream_table(spark, data_dir, "raw_posts"), topics, lexicon)
-    boards = [current_board(job, board).select(F.lit(board).alias("board"), "*") for board in BOARDS]
+    boards = [current_board(job, name).select(F.lit(name).alias("board"), "*") for name in BOARDS]
     return reduce(DataFrame.union, boards)

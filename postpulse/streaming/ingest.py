@@ -45,7 +45,8 @@ def quarantined_messages(job: StreamJob) -> DataFrame:
 
 
 def _section(job: StreamJob, name: str) -> DataFrame:
-    return job.spark.read.schema(_SCHEMA).parquet(job.path(INGESTED)).where(F.col("section") == name)
+    table = job.spark.read.schema(_SCHEMA).parquet(job.path(INGESTED))
+    return table.where(F.col("section") == name)
 
 
 def ingest_posts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 import logging
+import math
+import time
 from collections.abc import Callable, Mapping
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -28,6 +32,8 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+RETRY_SECONDS = 30
+
 _FAULTS = "skipped_messages"
 
 
@@ -53,6 +59,7 @@ class StreamJob:
         self.queries: list[StreamingQuery] = []
         self._timers: list[Callable[[], None]] = []
         self._reported_batch: dict[str, int] = {}
+        self._on_failure: dict[StreamingQuery, Callable[[Exception], None]] = {}
 
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
@@ -64,7 +71,8 @@ class StreamJob:
         self, name: str, writer: DataStreamWriter, settings: Mapping[str, str] | None = None
     ) -> StreamingQuery:
         """Start a query with a checkpoint of its own. ``settings`` apply to this query alone."""
-        writer = writer.queryName(self.path(name)).option("checkpointLocation", self.checkpoint(name))
+        writer = writer.queryName(self.path(name))
+        writer = writer.option("checkpointLocation", self.checkpoint(name))
         if self.replay:
             writer = writer.trigger(availableNow=True)
         else:
@@ -73,6 +81,32 @@ class StreamJob:
             self.queries.append(writer.start())
         return self.queries[-1]
 
+    def start_guarded(
+        self, name: str, writer: DataStreamWriter, retry_seconds: float = RETRY_SECONDS
+    ) -> None:
+        """Start an output whose failure is logged and does not end the job.
+
+        A live job tries it again after ``retry_seconds``, from its checkpoint, so it loses nothing.
+        """
+        retry_at = 0.0
+
+        def note_failure(error: Exception) -> None:
+            nonlocal retry_at
+            retry_at = time.monotonic() + retry_seconds
+            log.error("output %s failed: %s", name, str(error).partition("\n")[0])
+
+        def start_if_due() -> None:
+            nonlocal retry_at
+            if time.monotonic() >= retry_at:
+                retry_at = math.inf
+                try:
+                    self._on_failure[self.start(name, writer)] = note_failure
+                except (PySparkException, Py4JError) as error:
+                    note_failure(error)
+
+        start_if_due()
+        self.every_interval(start_if_due)
+
     def for_each_batch(
         self, name: str, stream: DataFrame, handle: Callable[[DataFrame, int], object]
     ) -> StreamingQuery:
@@ -140,21 +174,26 @@ class StreamJob:
             query.stop()
 
     def _check_queries(self) -> None:
-        for query in self.queries:
+        for query in list(self.queries):
             self._report_faults(query)
             if error := query.exception():
-                raise error
+                if query not in self._on_failure:
+                    raise error
+                self.queries.remove(query)
+                self._on_failure.pop(query)(error)
 
     def _report_faults(self, query: StreamingQuery) -> None:
         reported, last = self._reported_batch.get(query.name, -1), query.lastProgress
         if last is None or last.batchId <= reported:
             return
         for progress in [last] if last.batchId == reported + 1 else query.recentProgress:
-            if progress.batchId > reported and progress.numInputRows > 0:
-                self._reported_batch[query.name] = progress.batchId
-                for reason, n in zip(REJECT_REASONS, progress.observedMetrics.get(_FAULTS, ())):
-                    if n:
-                        log.warning("batch %d skipped %d messages: %s", progress.batchId, n, reason)
+            if progress.batchId <= reported or progress.numInputRows == 0:
+                continue
+            self._reported_batch[query.name] = progress.batchId
+            faults = progress.observedMetrics.get(_FAULTS)
+            for reason in REJECT_REASONS:
+                if faults and (n := faults[reason]):
+                    log.warning("batch %d skipped %d messages: %s", progress.batchId, n, reason)
 
     def __enter__(self) -> StreamJob:
         return self

@@ -24,16 +24,24 @@ from postpulse.operators.ranking import sort_by_count
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
 from postpulse.presets import KEYWORDS, WATCHED_HASHTAGS
-from postpulse.sinks.boards import PADDED_LINE, Board, Sender, read_form, read_snapshot, sink_history
-from postpulse.sinks.feeds import archive_record, sink_lines
+from postpulse.sinks.boards import (
+    PADDED_LINE,
+    Board,
+    Sender,
+    read_form,
+    read_snapshot,
+    sink_history,
+)
+from postpulse.sinks.feeds import archive_record, sink_archive, sink_lines
 from postpulse.sources.feeds import source_lines
 from postpulse.sources.tables import stream_table
 from postpulse.streaming.boards import (
+    ARCHIVE,
     DASHBOARD_FILE,
     RESULTS_FILE,
     SUBSCRIBED_POSTS,
-    archive_subscription,
     board_outputs,
+    keyword_posts,
 )
 from postpulse.streaming.job import LARGE_STATE, StreamJob, replay_job
 from postpulse.streaming.totals import current_board, current_totals, start_board
@@ -66,7 +74,8 @@ def start_keyword_publisher(
     job: StreamJob, messages: DataFrame, keywords: Iterable[str] = KEYWORDS
 ) -> None:
     """Archive the English posts that contain a keyword, and publish their texts."""
-    posts = archive_subscription(job, messages, keywords)
+    posts = keyword_posts(job, messages, keywords)
+    job.start(ARCHIVE, sink_archive(posts, job.path(ARCHIVE)))
     job.start(LINE_FEED, sink_lines(posts, job.path(LINE_FEED), "text"))
 
 

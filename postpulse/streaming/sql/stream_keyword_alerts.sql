@@ -5,7 +5,9 @@ WITH RECURSIVE hours AS (
     WHERE ts IS NOT NULL
     GROUP BY ALL
 ),
-uses AS (SELECT date_trunc('hour', ts) AS hour_start, term, count(*) AS n FROM post_tokens GROUP BY ALL),
+uses AS (
+    SELECT date_trunc('hour', ts) AS hour_start, term, count(*) AS n FROM post_tokens GROUP BY ALL
+),
 series AS MATERIALIZED (
     SELECT
         term,
@@ -20,7 +22,8 @@ series AS MATERIALIZED (
     )
 ),
 walk AS (
-    SELECT term, 1::BIGINT AS step, NULL::TIMESTAMP AS was_open, NULL::TIMESTAMP AS is_open FROM keywords
+    SELECT term, 1::BIGINT AS step, NULL::TIMESTAMP AS was_open, NULL::TIMESTAMP AS is_open
+    FROM keywords
     UNION ALL
     SELECT
         s.term,

@@ -50,17 +50,19 @@ def start_late_post_cutoff(
     posts = with_computed(posts, terms=watched_tokens("text", terms))
     table = hourly_term_counts(job)
 
+    def count_hours(batch: DataFrame) -> DataFrame:
+        return (
+            batch.withColumn("term", F.explode("terms"))
+            .groupBy(day_of("ts"), hour_start("ts"), "term")
+            .agg(F.count_if(~F.col("is_late")).alias("n"), F.count_if("is_late").alias("late_n"))
+        )
+
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
             late = batch.where("is_late").drop("is_late", "terms")
             late = late.select("*", day_of("received_at"), F.lit(batch_id).alias("batch"))
             replace_partitions(late, job.path(LATE_POSTS), "day", "batch")
-            counts = (
-                batch.withColumn("term", F.explode("terms"))
-                .groupBy(day_of("ts"), hour_start("ts"), "term")
-                .agg(F.count_if(~F.col("is_late")).alias("n"), F.count_if("is_late").alias("late_n"))
-            )
-            table.merge(f"batch-{batch_id}", counts)
+            table.merge(f"batch-{batch_id}", count_hours(batch))
 
     job.for_each_batch("hourly_terms", posts.where(F.col("is_late") | (F.size("terms") > 0)), store)
 
@@ -91,7 +93,8 @@ def start_deduplicated_totals(
     )
     first_deliveries = drop_copies(posts, ["post_id", "stand_in_id", "digest"], "msg_id")
     keys = first_deliveries.select(F.explode("terms").alias("key"))
-    start_board(job, DEDUPLICATED_BOARD, keys, [sink_console()], keep_totals=True, state=LARGE_STATE)
+    outputs = [sink_console()]
+    start_board(job, DEDUPLICATED_BOARD, keys, outputs, keep_totals=True, state=LARGE_STATE)
 
 
 def stream_deduplicated_totals(
@@ -121,11 +124,12 @@ def find_alerts(
     so_far = Window.partitionBy("keyword").orderBy("hour_start")
 
     def earlier(name: str) -> Column:
-        return F.sum(name).over(so_far.rowsBetween(Window.unboundedPreceding, -1)).cast("decimal(19,0)")
+        return (F.sum(name).over(so_far) - F.col(name)).cast("decimal(19,0)")
 
-    # The two rates are cross-multiplied, so that a rate exactly at a threshold is judged exactly.
+    # The two rates are cross-multiplied, so that a rate exactly at a threshold is not misplaced.
     rate, norm = F.col("n") * earlier("posts"), earlier("n") * F.col("posts")
-    signal = F.when((F.col("n") >= min_uses) & (rate >= factor * norm), True).when(rate <= norm, False)
+    is_high = (F.col("n") >= min_uses) & (rate >= factor * norm)
+    signal = F.when(rate <= norm, False).when(is_high, True)
     opens = F.col("is_open") & ~F.lag("is_open", 1, False).over(so_far)
     return (
         series.withColumn("signal", signal)
@@ -157,10 +161,12 @@ def start_keyword_alerts(
     """
     keywords = distinct_terms(keywords)
     schema = "hour_start timestamp_ntz, keyword string, n bigint"
-    hourly, alerts = SnapshotTable(job.spark, job.path("hourly_keywords"), schema), keyword_alerts(job)
+    hourly = SnapshotTable(job.spark, job.path("hourly_keywords"), schema)
+    alerts = keyword_alerts(job)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        hourly.write(batch_id, sum_by_key(batch.union(hourly.read()), ["hour_start", "keyword"], ["n"]))
+        counts = sum_by_key(batch.union(hourly.read()), ["hour_start", "keyword"], ["n"])
+        hourly.write(batch_id, counts)
         alerts.write(batch_id, find_alerts(hourly.read(), keywords))
 
     uses = filter_dated(filter_language(posts)).select(

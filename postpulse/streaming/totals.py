@@ -86,7 +86,8 @@ class BoardPublisher:
     def _publish(self) -> None:
         self._published_at = time.monotonic()
         for name, outputs in self._outputs.items():
-            publish(Board([(row.key, row.n) for row in self._leaders if row.board == name]), outputs)
+            entries = [(row.key, row.n) for row in self._leaders if row.board == name]
+            publish(Board(entries), outputs)
 
 
 def stream_run(
@@ -104,8 +105,9 @@ def stream_run(
     ``keep_totals`` every key's total is kept for :func:`current_totals`. The default ``state``
     settings suit keys from a short list; pass ``LARGE_STATE`` if the data makes the keys.
     """
+    files = {board: sink_json(job.spark, _board_path(job, board)) for board in outputs}
     publisher = BoardPublisher(
-        {board: [sink_json(job.spark, _board_path(job, board)), *outputs[board]] for board in outputs},
+        {board: [files[board], *outputs[board]] for board in outputs},
         k,
         _totals_table(job, name) if keep_totals else None,
         starts_empty=not Files(job.spark).exists(job.checkpoint(name)),
@@ -120,7 +122,8 @@ def start_board(
     job: StreamJob, board: str, keys: DataFrame, outputs: Sequence[Output] = (), **options
 ) -> StreamingQuery:
     """:func:`stream_run` for a single board, from a stream of ``key``."""
-    return stream_run(job, board, keys.withColumn("board", F.lit(board)), {board: outputs}, **options)
+    keys = keys.withColumn("board", F.lit(board))
+    return stream_run(job, board, keys, {board: outputs}, **options)
 
 
 def current_board(job: StreamJob, board: str) -> DataFrame:
@@ -138,7 +141,8 @@ def _board_path(job: StreamJob, board: str) -> str:
 
 
 def _totals_table(job: StreamJob, name: str) -> SnapshotTable:
-    return SnapshotTable(job.spark, job.path(f"totals/{name}"), "board string, key string, n bigint")
+    schema = "board string, key string, n bigint"
+    return SnapshotTable(job.spark, job.path(f"totals/{name}"), schema)
 
 
 def merge_batches(

@@ -1,6 +1,6 @@
 """What is trending now, over all hashtags: sliding windows, episodes, decay and heavy hitters."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import distinct_hashtags, hashtags
@@ -25,6 +25,8 @@ from postpulse.storage.tables import DailyTable, SnapshotTable
 from postpulse.streaming.job import LARGE_STATE, StreamJob, replay_job
 from postpulse.streaming.totals import merge_batches, publish, store_state
 
+EPISODE_GAP = 30 * MINUTE
+
 # Weights within an era grow to 2**256, which leaves a double ample room for their sum.
 _HALF_LIVES_PER_ERA = 256
 
@@ -104,7 +106,9 @@ def daily_episodes(job: StreamJob, gap_seconds: int) -> DailyTable:
     )
 
 
-def start_hashtag_episodes(job: StreamJob, posts: DataFrame, gap_seconds: int = 30 * MINUTE) -> None:
+def start_hashtag_episodes(
+    job: StreamJob, posts: DataFrame, gap_seconds: int = EPISODE_GAP
+) -> None:
     """Follow each hashtag as episodes of activity that end after half an hour of silence."""
 
     def pieces_of(batch: DataFrame) -> DataFrame:
@@ -113,14 +117,18 @@ def start_hashtag_episodes(job: StreamJob, posts: DataFrame, gap_seconds: int =
             filter_dated(batch)
             .select("ts", F.explode(distinct_hashtags("text")).alias("hashtag"))
             .groupBy(day_of("ts"), "hashtag", slot_number("ts", gap_seconds))
-            .agg(F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), F.count("*").alias("n"))
+            .agg(
+                F.min("ts").alias("first_ts"),
+                F.max("ts").alias("last_ts"),
+                F.count("*").alias("n"),
+            )
         )
 
     texts = posts.select("ts", "text")
     merge_batches(job, "episodes", texts, pieces_of, daily_episodes(job, gap_seconds))
 
 
-def current_episodes(job: StreamJob, gap_seconds: int = 30 * MINUTE) -> DataFrame:
+def current_episodes(job: StreamJob, gap_seconds: int = EPISODE_GAP) -> DataFrame:
     """All episodes so far, open ones included, joined across midnight."""
     return join_episodes(daily_episodes(job, gap_seconds).read(), ["hashtag"], gap_seconds)
 
@@ -151,7 +159,7 @@ def start_decayed_trends(
     """
     era = floor_time("ts", _HALF_LIVES_PER_ERA * half_life_seconds).alias("era")
 
-    def growth(since, until):
+    def growth(since: str, until: str) -> Column:
         return F.pow(2.0, seconds_between(since, until) / half_life_seconds)
 
     # Posts without a hashtag move the clock too, under a null hashtag.
@@ -164,12 +172,13 @@ def start_decayed_trends(
     boards, outputs = decayed_board(job), [sink_console("{key}: {n:.2f}")]
 
     def publish_board(state: DataFrame, batch_id: int) -> None:
+        faded = F.col("weight") * growth("now", "era")
         with cached(state):
             scores = (
                 state.withColumn("now", state.agg(F.max("last_ts")).scalar())
                 .where(F.col("hashtag").isNotNull())
                 .groupBy("hashtag")
-                .agg(F.sum(F.col("weight") * growth("now", "era")).alias("score"), F.sum("n").alias("n"))
+                .agg(F.sum(faded).alias("score"), F.sum("n").alias("n"))
             )
             leaders = top_k(scores, k, [F.desc("score"), F.asc("hashtag")])
             stored = store_state(boards, batch_id, leaders)
@@ -200,9 +209,10 @@ def start_trending_hashtags(job: StreamJob, posts: DataFrame, capacity: int = 40
     def fold(batch: DataFrame, batch_id: int) -> None:
         summary = table.read()
         with cached(count_by_key(batch, "item")) as counts:
-            total = summary.agg(F.max("total").alias("n")).union(counts.select("n")).agg(F.sum("n"))
+            earlier = summary.agg(F.max("total"))
+            [total] = counts.select("n").union(earlier).agg(F.sum("n")).first()
             merged = merge_frequent_items(summary, counts, capacity)
-            table.write(batch_id, merged.withColumn("total", F.lit(total.first()[0] or 0).cast("bigint")))
+            table.write(batch_id, merged.withColumn("total", F.lit(total).cast("bigint")))
 
     job.for_each_batch("summary", posts.select(F.explode(hashtags("text")).alias("item")), fold)
 

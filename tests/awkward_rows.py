@@ -112,7 +112,10 @@ def _messages(posts: list[dict], chance: random.Random) -> list[dict]:
         delay = timedelta(minutes=chance.choice([-5, 0, 5, 10, 70, 3000]))
         delay += timedelta(microseconds=chance.choice([0, 0, 0, 1]))
         arrivals.append(((post["ts"] or START) + delay, json.dumps(fields)))
-    return [{"msg_id": i, "received_at": at, "value": value} for i, (at, value) in enumerate(arrivals)]
+    return [
+        {"msg_id": i, "received_at": time, "value": value}
+        for i, (time, value) in enumerate(arrivals)
+    ]
 
 
 def _lines(texts: list[str], chance: random.Random) -> list[dict]:
@@ -174,6 +177,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
     posts = _posts(chance)
     labels = ["positive", "neutral", "negative", "Positive", None]
     texts = [text for text in TEXTS if text is not None]
+    labelled = [f"{text}|||||{chance.choice(labels) or ''}" for text in texts]
     ratings = [
         {
             "post_id": chance.randrange(1, 120),
@@ -187,7 +191,7 @@ def awkward_tables(seed: int = 1) -> dict[str, list[dict]]:
         "posts": posts,
         "raw_posts": _messages(posts, chance),
         "text_lines": _lines(texts * 2, chance),
-        "labelled_lines": _lines([f"{text}|||||{chance.choice(labels) or ''}" for text in texts], chance),
+        "labelled_lines": _lines(labelled, chance),
         "post_ratings": ratings,
         "topic_tags": [{"topic": topic, "tag": tag} for topic, tag in tags],
         "lexicon": [{"word": "never", "score": -1}, {"word": "it's", "score": 0}],

@@ -26,7 +26,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    """The sample tables that are large enough to judge estimates and models."""
+    """The sample tables that are large enough to test estimates and models."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

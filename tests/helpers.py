@@ -56,11 +56,11 @@ def _sorted(rows) -> list[tuple]:
 
 def assert_same_rows(result: DataFrame, expected) -> None:
     """The same rows in any order, with floats equal to nine digits."""
-    actual, expected = _sorted(result.collect()), _sorted(expected)
-    assert actual == [
-        tuple(pytest.approx(value, rel=1e-9) if isinstance(value, float) else value for value in row)
-        for row in expected
-    ]
+
+    def roughly(value):
+        return pytest.approx(value, rel=1e-9) if isinstance(value, float) else value
+
+    assert _sorted(result.collect()) == [tuple(map(roughly, row)) for row in _sorted(expected)]
 
 
 def _query(data_dir: Path | str, sql: str) -> tuple[list[str], list[tuple]]:

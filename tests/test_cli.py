@@ -24,14 +24,16 @@ def replay(name, source, folder, *options):
 
 def test_list_describes_every_job(capsys):
     main(["list"])
-    described = {line.split()[0] for line in capsys.readouterr().out.splitlines() if line.endswith(".")}
+    lines = capsys.readouterr().out.splitlines()
+    described = {line.split()[0] for line in lines if line.endswith(".")}
     assert described == catalog.reports().keys() | catalog.stream_jobs().keys()
 
 
 def test_report_is_saved(spark, mixed_dir, tmp_path):
     saved = str(tmp_path / "saved")
     main(["report", "topic_overlap", "--tables", mixed_dir, "--save", saved])
-    assert_matches_sql(spark.read.parquet(saved), mixed_dir, catalog.equivalent_sql()["topic_overlap"])
+    expected = catalog.equivalent_sql()["topic_overlap"]
+    assert_matches_sql(spark.read.parquet(saved), mixed_dir, expected)
 
 
 def test_two_stages_run_apart_with_the_presets(spark, feed, tmp_path):

@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from datetime import date
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -27,7 +28,8 @@ def close_to(count, scale=None):
 
 
 def test_delay_quantiles_are_within_half_a_percent_in_rank(spark, data_dir):
-    sql = """SELECT received_at::DATE, list_sort(list(date_diff('microsecond', ts, received_at) / 1e6))
+    sql = """
+        SELECT received_at::DATE, list_sort(list(date_diff('microsecond', ts, received_at) / 1e6))
         FROM feed_posts WHERE ts IS NOT NULL GROUP BY ALL"""
     delays_of = dict(sql_rows(data_dir, sql))
     rows = approx_delivery_delay(spark, data_dir).collect()
@@ -55,7 +57,8 @@ def test_audiences_per_day_week_and_any_range(spark, data_dir, tmp_path):
     posts = sql_rows(data_dir, sql)
 
     def audience(topic, last_day, days):
-        return len({user for t, day, user in posts if t == topic and 0 <= (last_day - day).days < days})
+        recent = [post for post in posts if 0 <= (last_day - post[1]).days < days]
+        return len({user for about, _, user in recent if about == topic})
 
     rows = authors.approx_topic_audience(spark, data_dir, str(tmp_path)).collect()
     assert {(row.topic, row.day): row.n for row in rows} == Counter(post[:2] for post in posts)
@@ -64,15 +67,15 @@ def test_audiences_per_day_week_and_any_range(spark, data_dir, tmp_path):
         assert row.authors_7d == close_to(audience(row.topic, row.day, 7))
 
     sketches = spark.read.parquet(str(tmp_path))
-    in_range = dict(authors.audience_between(sketches, date(2025, 1, 29), date(2025, 2, 7)).collect())
-    assert in_range["Apple"] == close_to(audience("Apple", date(2025, 2, 7), 10))
+    in_range = authors.audience_between(sketches, date(2025, 1, 29), date(2025, 2, 7))
+    assert dict(in_range.collect())["Apple"] == close_to(audience("Apple", date(2025, 2, 7), 10))
 
 
 def test_audience_overlaps(spark, data_dir):
     sql = "SELECT topic, list(user_id) FROM topic_posts WHERE user_id NOTNULL GROUP BY topic"
     audiences = {topic: set(users) for topic, users in sql_rows(data_dir, sql)}
     rows = authors.approx_audience_overlap(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((a, b) for a in audiences for b in audiences if a < b)
+    assert sorted(row[:2] for row in rows) == list(combinations(sorted(audiences), 2))
     for a, b, in_either, in_both in rows:
         union = len(audiences[a] | audiences[b])
         assert in_either == close_to(union)
@@ -82,7 +85,7 @@ def test_audience_overlaps(spark, data_dir):
 def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
     user = F.col("id")
     text = F.concat_ws(" ", F.when(user < 120_000, "#apple"), F.when(user >= 90_000, "#ibm"))
-    posts = spark.range(200_000).select(user.alias("user_id"), text.alias("text"), F.lit("en").alias("lang"))
+    posts = spark.range(200_000).select(user, text, F.lit("en")).toDF("user_id", "text", "lang")
     [row] = authors.audience_overlaps(posts, Topics.preset(spark)).collect()
     assert tuple(row) == ("Apple", "Ibm", close_to(200_000), close_to(30_000, 200_000))
 
@@ -91,13 +94,14 @@ def test_overlap_of_audiences_far_larger_than_their_sketches(spark):
 def test_small_summary_keeps_its_size_and_its_error_bound(spark, order):
     chance, capacity = random.Random(0), 20
     items = [str(int(chance.paretovariate(0.4))) for _ in range(3000)]
-    items = {"sorted": sorted(items), "shuffled": items, "all different": map(str, range(3000))}[order]
-    items = list(items)
+    different = [str(number) for number in range(3000)]
+    items = {"sorted": sorted(items), "shuffled": items, "all different": different}[order]
 
     kept = []
     for first in range(0, len(items), 500):
         summary = literal_table(spark, kept, FREQUENT_ITEMS_SCHEMA)
-        counts = literal_table(spark, Counter(items[first : first + 500]).items(), "item string, n bigint")
+        batch = Counter(items[first : first + 500])
+        counts = literal_table(spark, batch.items(), "item string, n bigint")
         kept = merge_frequent_items(summary, counts, capacity).collect()
         assert len(kept) <= capacity
 

@@ -22,7 +22,8 @@ def log_reports(caplog):
 
 
 def held_out_accuracy(rows, label):
-    return statistics.mean(row.predicted == row[label] for row in rows if row.held_out and row[label])
+    tested = [row for row in rows if row.held_out and row[label]]
+    return statistics.mean(row.predicted == row[label] for row in tested)
 
 
 def test_sentiment_model_is_accurate_reported_and_saved(spark, sample_dir, tmp_path, caplog):
@@ -46,14 +47,15 @@ def test_sentiment_model_labels_every_english_text_once(spark, mixed_dir):
 
 
 def test_held_out_ratings_do_not_reach_the_model(spark, tmp_path):
-    posts = english_posts(spark, ["sunny"] * 50)
-    ratings = [{"post_id": i, "rater_id": 1, "sentiment": "negative"} for i in range(0, 50, 5)]
-    untrained = classifiers.learn_sentiment(posts, table(spark, "post_ratings", ratings), str(tmp_path / "a"))
-    assert {row.predicted for row in untrained.collect()} == {"neutral"}
+    def predictions(rows):
+        posts, ratings = english_posts(spark, ["sunny"] * 50), table(spark, "post_ratings", rows)
+        result = classifiers.learn_sentiment(posts, ratings, str(tmp_path / f"model{len(rows)}"))
+        return {row.predicted for row in result.collect()}
 
-    ratings.append({"post_id": 1, "rater_id": 1, "sentiment": "positive"})
-    trained = classifiers.learn_sentiment(posts, table(spark, "post_ratings", ratings), str(tmp_path / "b"))
-    assert {row.predicted for row in trained.collect()} == {"positive"}
+    held_out = [{"post_id": i, "rater_id": 1, "sentiment": "negative"} for i in range(0, 50, 5)]
+    training = [{"post_id": 1, "rater_id": 1, "sentiment": "positive"}]
+    assert predictions(held_out) == {"neutral"}
+    assert predictions(held_out + training) == {"positive"}
 
 
 def test_topic_model_is_accurate_on_held_out_posts(spark, sample_dir):
@@ -62,7 +64,7 @@ def test_topic_model_is_accurate_on_held_out_posts(spark, sample_dir):
 
     sql = """SELECT post_id, if(count(DISTINCT topic) = 1, min(topic), NULL), post_id % 5 = 0
         FROM english_posts LEFT JOIN text_topics USING (text) WHERE text NOTNULL GROUP BY post_id"""
-    assert_same_rows(result.select("post_id", "tagged_topic", "held_out"), sql_rows(sample_dir, sql))
+    assert_same_rows(result.drop("predicted", "confidence"), sql_rows(sample_dir, sql))
 
 
 def test_topic_model_never_sees_hashtags(spark, tmp_path):
@@ -82,7 +84,8 @@ def test_learned_lexicon_agrees_with_held_out_labels(spark, sample_dir, tmp_path
     rows = lexicon.learn_lexicon(spark, sample_dir, path).collect()
     lines = sql_rows(
         sample_dir,
-        """SELECT line_id % 5 = 0, fields[2], list_distinct(regexp_extract_all(lower(fields[1]), '[a-z'']+'))
+        """SELECT line_id % 5 = 0, fields[2],
+            list_distinct(regexp_extract_all(lower(fields[1]), '[a-z'']+'))
         FROM (SELECT line_id, string_split(line, '|||||') AS fields FROM labelled_lines)
         WHERE len(fields) = 2 AND fields[2] IN ('positive', 'negative')""",
     )
@@ -124,8 +127,8 @@ def test_forecast_has_exact_baselines_and_keeps_up_with_them(spark, request, tab
 
 def test_forecast_does_not_see_the_test_day(spark):
     def forecasts(posts_on_last_day):
-        days = [1, 2, 3] * 4 + [4] * posts_on_last_day
-        rows = [{"post_id": 1, "ts": datetime(2025, 1, day, 9), "text": "#ibm", "lang": "en"} for day in days]
+        times = [datetime(2025, 1, day, 9) for day in [1, 2, 3] * 4 + [4] * posts_on_last_day]
+        rows = [{"post_id": time.day, "ts": time, "text": "#ibm", "lang": "en"} for time in times]
         result = forecast.backtest_last_day(table(spark, "posts", rows), Topics.preset(spark))
         return {row.hour_start.hour: row.forecast for row in result.collect() if row.forecast}
 
@@ -160,7 +163,8 @@ def test_theme_shares_add_up(spark, mixed_dir):
 
 def test_related_terms_come_from_the_same_subject(spark, two_subjects):
     entries = [{"list_name": "l", "term": term} for term in ("Exam", "rent", "loan", "unused", "")]
-    rows = related_terms.suggest_terms(two_subjects, table(spark, "watch_terms", entries), 4).collect()
+    watch_terms = table(spark, "watch_terms", entries)
+    rows = related_terms.suggest_terms(two_subjects, watch_terms, k=4).collect()
     assert Counter(row.term for row in rows) == {"exam": 4, "rent": 4, "loan": 4}
     for row in rows:
         assert row.candidate != row.term and row.candidate in SUBJECTS[row.term != "exam"]

@@ -2,8 +2,8 @@
 
 import json
 import re
-import threading
 import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -48,6 +48,11 @@ def message(text, **fields):
     return json.dumps({"text": text, "lang": "en", **fields})
 
 
+def stop_when(job, condition, seconds=60):
+    deadline = time.monotonic() + seconds
+    job.every_interval(lambda: (condition() or time.monotonic() > deadline) and job.stop())
+
+
 def test_totals_continue_from_the_checkpoint_and_a_new_one_starts_at_zero(spark, feed, replay):
     def run(folder):
         published = []
@@ -91,7 +96,41 @@ def test_failing_query_stops_the_whole_job(spark, feed, tmp_path):
     assert not any(query.isActive for query in job.queries)
 
 
-def test_hashtag_job_prints_writes_and_reports_faults(spark, feed, replay, tmp_path, capsys, caplog):
+def test_failing_archive_leaves_the_board_running_and_catches_up(spark, feed, replay, caplog):
+    def run():
+        with replay() as job:
+            boards.start_keyword_monitor(job, source_messages(spark, path=feed.path))
+        assert_same_rows(current_board(job, "keywords"), [(1, "stress", 1)])
+
+    feed.add(message("stress"))
+    archive = Path(replay().path(boards.ARCHIVE))
+    archive.parent.mkdir()
+    archive.write_text("a file in the way of the folder")
+    run()
+    assert "output archive failed" in caplog.text
+
+    archive.unlink()
+    run()
+    assert_same_rows(spark.read.text(str(archive)), [("stress",), ("-" * 42,)])
+
+
+def test_live_job_tries_a_guarded_output_again(spark, feed, tmp_path, caplog):
+    attempts = []
+
+    def flaky(batch, batch_id):
+        attempts.append((batch_id, batch.count()))
+        assert len(attempts) > 1
+
+    feed.add("a")
+    with StreamJob(spark, str(tmp_path / "job"), batch_seconds=0.2) as job:
+        lines = source_lines(spark, path=feed.path)
+        job.for_each_batch("steady", lines, lambda batch, _: None)
+        job.start_guarded("flaky", lines.writeStream.foreachBatch(flaky), retry_seconds=0)
+        stop_when(job, lambda: len(attempts) == 2)
+    assert attempts == [(0, 1), (0, 1)] and "output flaky failed" in caplog.text
+
+
+def test_hashtag_job_prints_writes_and_logs_faults(spark, feed, replay, tmp_path, capsys, caplog):
     results = tmp_path / "job" / "results.txt"
 
     feed.add(message("nothing to count"), "{cut", "", '{"limit":1}', '{"text":5}')
@@ -147,19 +186,14 @@ def test_equal_messages_without_an_id_are_different_posts(spark, feed, replay):
 
 def test_live_job_reports_every_interval_even_without_input(spark, feed, tmp_path):
     history = tmp_path / "job" / "history"
-    job = StreamJob(spark, str(tmp_path / "job"), batch_seconds=0.3)
 
-    def stop_after_three_reports():
-        if len([path for path in history.glob("*/[0-9]*.json") if path.stat().st_size]) >= 3:
-            job.stop()
+    def filled_reports():
+        return [path for path in history.glob("*/[0-9]*.json") if path.stat().st_size]
 
     feed.add("#apple")
-    line_feeds.start_interval_reports(job, source_lines(spark, path=feed.path))
-    job.every_interval(stop_after_three_reports)
-    give_up = threading.Timer(60, job.stop)
-    give_up.start()
-    job.wait()
-    give_up.cancel()
+    with StreamJob(spark, str(tmp_path / "job"), batch_seconds=0.3) as job:
+        line_feeds.start_interval_reports(job, source_lines(spark, path=feed.path))
+        stop_when(job, lambda: len(filled_reports()) >= 3)
 
     reports = read_boards(spark, str(history)).collect()
     assert len({report.reported_at for report in reports}) >= 3
@@ -177,7 +211,8 @@ def test_watch_list_changes_are_taken_up_without_a_restart(spark, feed, tmp_path
         feed.add(message("plum pear pear", ts="2025-01-02T00:00:00"))
         job.queries[0].processAllAvailable()
         job.stop()
-    assert_same_rows(terms.watch_list_totals(job).read().select("term", "n"), [("plum", 1), ("pear", 2)])
+    totals = terms.watch_list_totals(job).read()
+    assert_same_rows(totals.select("term", "n"), [("plum", 1), ("pear", 2)])
 
 
 def test_dictionaries_too_large_for_the_plan_give_the_same_board(spark, mixed_dir, replay):
@@ -185,7 +220,8 @@ def test_dictionaries_too_large_for_the_plan_give_the_same_board(spark, mixed_di
     lexicon = Lexicon(read_table(spark, mixed_dir, "lexicon"), max_inline_words=1)
     assert not topics.row_local and not lexicon.row_local
     with replay() as job:
-        boards.start_topic_sentiment(job, stream_table(spark, mixed_dir, "raw_posts"), topics, lexicon)
+        messages = stream_table(spark, mixed_dir, "raw_posts")
+        boards.start_topic_sentiment(job, messages, topics, lexicon)
     expected = catalog.equivalent_sql()["topic_sentiment"]
     assert_matches_sql(current_board(job, "sentiment"), mixed_dir, expected)
 

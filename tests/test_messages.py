@@ -63,7 +63,8 @@ def test_damaged_messages_are_judged_like_a_strict_parser(spark):
 
     def damaged():
         at = chance.randrange(len(intact) + 1)
-        return intact[:at] + chance.choice(['', *'",:[]{}\\0e. ']) + intact[at + chance.randrange(3) :]
+        inserted = chance.choice(["", *'",:[]{}\\0e. '])
+        return intact[:at] + inserted + intact[at + chance.randrange(3) :]
 
     values = [damaged() for _ in range(3000)] + [intact[:end] for end in range(len(intact))]
     assert parsed(spark, values, "reason") == {value: reason_by_python(value) for value in values}
@@ -82,6 +83,7 @@ def test_ids_take_only_integers_of_64_bits(spark):
 
 def test_coordinates_take_any_number(spark):
     expected = {"1": 1.0, "-89.932": -89.932, "2e1": 20.0, "1" + "0" * 40: 1e40}
+    expected |= {"100.00": 100.0, "-0.0": 0.0, "0." + "0" * 37 + "1": 1e-38}
     expected |= dict.fromkeys(['"1.5"', "true", "{}", "null"])
     assert field_values(spark, "lon", expected) == expected
 

@@ -51,7 +51,8 @@ def test_results_file_is_replaced_whole(spark, tmp_path):
 def test_http_sender_posts_a_form_with_a_time_limit(monkeypatch):
     calls = []
     monkeypatch.setattr(urllib.request, "urlopen", lambda *call: calls.append(call) or io.BytesIO())
-    boards.sink_dashboard(boards.http_sender("http://board.example/updateData", 1.5))(Board([("a", 1)]))
+    output = boards.sink_dashboard(boards.http_sender("http://board.example/updateData", 1.5))
+    output(Board([("a", 1)]))
 
     [(url, body, timeout)] = calls
     assert (url, timeout) == ("http://board.example/updateData", 1.5)
@@ -85,7 +86,8 @@ def test_records_are_put_together_across_the_blocks_of_a_file(spark, tmp_path):
     chance, expected = random.Random(0), []
     for name in ("a.txt", "b.txt"):
         lines = chance.choices([ARCHIVE_RULE, "", "short", "long " * 300], [6, 2, 6, 1], k=80)
-        content = "".join(line + chance.choice(["\n", "\r\n", "\r"]) for line in lines) + "unfinished"
+        content = "".join(line + chance.choice(["\n", "\r\n", "\r"]) for line in lines)
+        content += "an unfinished record"
         (tmp_path / name).write_bytes(content.encode())
         record = []
         for line in re.split("\r\n|\r|\n", content):
@@ -95,6 +97,9 @@ def test_records_are_put_together_across_the_blocks_of_a_file(spark, tmp_path):
             else:
                 record.append(line)
 
-    tiny_blocks = {"spark.sql.files.maxPartitionBytes": "600", "spark.sql.files.openCostInBytes": "0"}
+    tiny_blocks = {
+        "spark.sql.files.maxPartitionBytes": "600",
+        "spark.sql.files.openCostInBytes": "0",
+    }
     with using_settings(spark, tiny_blocks):
         assert_same_rows(read_archive(spark, str(tmp_path)), expected)

@@ -47,7 +47,9 @@ def test_filters_and_column_choice_reach_the_scan(report_plan):
     assert "ReadSchema: struct<text:string,lang:string,lon:double,lat:double>" in plan
 
 
-@pytest.mark.parametrize("name", ["keyword_context_words", "topic_extreme_posts", "topic_top_authors"])
+@pytest.mark.parametrize(
+    "name", ["keyword_context_words", "topic_extreme_posts", "topic_top_authors"]
+)
 def test_top_lists_are_cut_before_the_shuffle(report_plan, name):
     assert re.search(r"WindowGroupLimit .*Partial", report_plan(name))
 

@@ -12,6 +12,7 @@ from postpulse.operators.frames import literal_table
 from postpulse.operators.ranking import sum_by_key
 from postpulse.plans import loads
 from postpulse.storage import tables
+from postpulse.storage.files import Files
 from postpulse.storage.scratch import Iterations, shared_folder
 from postpulse.storage.tables import DailyTable, SnapshotTable
 from tests.helpers import assert_matches_sql, assert_same_rows, english_posts, table
@@ -83,9 +84,12 @@ def test_iterations_keep_only_the_latest_state(spark):
     iterations = Iterations(spark, "test")
     state = spark.range(3)
     for _ in range(3):
-        state, measures = iterations.save(state.withColumn("id", F.col("id") * 2), total=F.sum("id"))
+        doubled = state.withColumn("id", F.col("id") * 2)
+        state, measures = iterations.save(doubled, total=F.sum("id"))
     assert measures == {"total": 24}
     assert_same_rows(state, [(0,), (8,), (16,)])
+    folder = state.inputFiles()[0].rsplit("/", 2)[0]
+    assert len(Files(spark).names_in(folder)) == 1
 
 
 def test_cluster_must_name_its_shared_folder():
@@ -98,11 +102,14 @@ def test_cluster_must_name_its_shared_folder():
         shared_folder(cluster({}))
 
 
-@pytest.mark.parametrize("name", ["backfill_daily_totals", "topic_sentiment_daily", "quarantine_messages"])
+@pytest.mark.parametrize(
+    "name", ["backfill_daily_totals", "topic_sentiment_daily", "quarantine_messages"]
+)
 def test_rerun_replaces_rows_instead_of_adding_to_them(spark, mixed_dir, tmp_path, name):
     run = catalog.reports()[name]
     run(spark, mixed_dir, str(tmp_path))
-    assert_matches_sql(run(spark, mixed_dir, str(tmp_path)), mixed_dir, catalog.equivalent_sql()[name])
+    rerun = run(spark, mixed_dir, str(tmp_path))
+    assert_matches_sql(rerun, mixed_dir, catalog.equivalent_sql()[name])
 
 
 def test_daily_loads_go_on_after_a_stop_in_any_order(spark, tmp_path):
@@ -132,5 +139,6 @@ def test_post_store_remembers_deletions_across_loads_and_compaction(spark, tmp_p
 
     store = store.compact_into(str(tmp_path / "compacted"))
     assert_same_rows(store.read(), expected)
-    loads.load_post_changes(feed(spark, *((7, {"post_id": i, "text": "stale"}) for i in (1, 2, 3))), store)
+    stale = feed(spark, *((7, {"post_id": i, "text": "stale"}) for i in (1, 2, 3)))
+    loads.load_post_changes(stale, store)
     assert_same_rows(store.read(), expected)

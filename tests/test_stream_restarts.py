@@ -29,11 +29,12 @@ def run_with_crash(spark, mixed_tables, tmp_path):
 
     def deliver(half: int) -> None:
         for name, rows in mixed_tables.items():
+            path = data_dir / f"{name}.parquet"
             if name in STREAMED:
                 shuffled = random.Random(0).sample(rows, len(rows))
-                write_table(data_dir / f"{name}.parquet" / f"{half}.parquet", name, shuffled[half::2])
+                write_table(path / f"{half}.parquet", name, shuffled[half::2])
             elif half == 0:
-                write_table(data_dir / f"{name}.parquet", name, rows)
+                write_table(path, name, rows)
 
     def run(name: str):
         replay = catalog.reports()[name]
@@ -83,7 +84,7 @@ def test_archive_holds_each_subscribed_post_once(spark, run_with_crash, mixed_di
     assert read_archive(spark, archive).count() == lines.count(("-" * 42,))
 
 
-def test_ingest_puts_each_message_in_posts_or_quarantine(spark, run_with_crash, mixed_dir, tmp_path):
+def test_ingest_stores_or_quarantines_each_message(spark, run_with_crash, mixed_dir, tmp_path):
     posts = run_with_crash("ingest_posts")
     assert_matches_sql(posts, mixed_dir, catalog.equivalent_sql()["ingest_posts"])
 
@@ -95,7 +96,8 @@ def test_late_posts_are_set_aside_once(spark, run_with_crash, mixed_dir, tmp_pat
     counts = run_with_crash("stream_late_post_cutoff")
     assert_matches_sql(counts, mixed_dir, catalog.equivalent_sql()["stream_late_post_cutoff"])
 
-    late = "SELECT msg_id FROM english_feed WHERE received_at > date_trunc('hour', ts) + INTERVAL 70 MINUTES"
+    late = """SELECT msg_id FROM english_feed
+        WHERE received_at > date_trunc('hour', ts) + INTERVAL 70 MINUTES"""
     side_table = spark.read.parquet(str(tmp_path / "job" / "late_posts"))
     assert_same_rows(side_table.select("msg_id"), sql_rows(mixed_dir, late))
 
