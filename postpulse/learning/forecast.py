@@ -29,19 +29,25 @@ def forecast_day(history: DataFrame, first_day: date, day: date) -> DataFrame:
     ``forecast`` is the median of a Poisson count with that mean, as the error is absolute.
     """
     days = (day - first_day).days
+    baselines = history.groupBy("topic", "hour").agg(_median_over(days).alias("baseline"))
+
+    # A burst of news will not come back on schedule, so an hour counts up to an ordinary high.
+    ordinary_high = 1.5 * F.col("baseline") + 3 * F.sqrt("baseline") + 2
+    calmed = history.join(baselines, ["topic", "hour"]).withColumn("n", F.least("n", ordinary_high))
+    on_same_weekday = F.when(F.weekday("day") == day.weekday(), F.col("n"))
+    calmed, sums = materialize_and_measure(
+        calmed, "calmed_hours", total=F.sum("n"), same_weekday=F.sum(on_same_weekday)
+    )
+
     levels = (
-        sum_by_key(history, ["topic", "day"], ["n"])
+        sum_by_key(calmed, ["topic", "day"], ["n"])
         .groupBy("topic")
         .agg(_median_over(days).alias("level"))
     )
-    baselines = history.groupBy("topic", "hour").agg(_median_over(days).alias("baseline"))
-    hour_totals = history.groupBy("hour").agg(F.sum("n").alias("hour_total"))
-
+    hour_totals = calmed.groupBy("hour").agg(F.sum("n").alias("hour_total"))
     # The same weekday of earlier weeks is averaged with one ordinary day, as there may be few.
-    on_same_weekday = F.when(F.weekday("day") == day.weekday(), F.col("n"))
-    total, weekday_total = history.agg(F.sum("n"), F.sum(on_same_weekday)).first()
-    total = total or 1
-    weekday_strength = ((weekday_total or 0) * days / total + 1) / (days // 7 + 1)
+    total = sums["total"] or 1
+    weekday_strength = ((sums["same_weekday"] or 0) * days / total + 1) / (days // 7 + 1)
 
     mean = F.col("level") * weekday_strength * F.col("hour_total") / total
     return (

@@ -6,25 +6,27 @@ from pyspark.sql import functions as F
 from postpulse.functions.text import distinct_hashtags
 from postpulse.operators.frames import join_lookup, with_computed
 from postpulse.operators.ranking import count_by_key, sum_by_key
+from postpulse.storage.scratch import materialize
 
 TILE_SIZE = 64
 
 
 def hashtag_sets(posts: DataFrame, min_size: int = 1) -> DataFrame:
-    """Each different sorted array ``tags`` that a post has, and ``n``, the posts that have it.
+    """Store each different sorted array ``tags`` of a post, with its ``n`` posts and a ``set_id``.
 
     A post counts once however often its row repeats. Reposts and spam collapse into one row
     here, before any work is done on their hashtags.
     """
     tagged = with_computed(posts, tags=F.sort_array(distinct_hashtags("text")))
     once_each = tagged.where(F.size("tags") >= min_size).select("post_id", "tags").distinct()
-    return count_by_key(once_each, "tags")
+    sets = count_by_key(once_each, "tags").withColumn("set_id", F.monotonically_increasing_id())
+    return materialize(sets, "hashtag_sets")
 
 
 def frequent_pairs(sets: DataFrame, min_posts: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs ``tag_a`` < ``tag_b`` that share at least ``min_posts`` posts.
 
-    ``sets`` is a stored result of :func:`hashtag_sets`. ``n`` counts the shared posts, ``n_a``
+    ``sets`` is a result of :func:`hashtag_sets`. ``n`` counts the shared posts, ``n_a``
     and ``n_b`` all posts of either hashtag. Posts are never joined with each other: pairs are
     formed only inside one set and summed before the shuffle, so a hot hashtag costs no more
     than its own posts. A set of more than ``tile_size`` hashtags is pruned and shared out.
@@ -48,10 +50,9 @@ def frequent_pairs(sets: DataFrame, min_posts: int, tile_size: int = TILE_SIZE)
 
 
 def set_members(sets: DataFrame) -> DataFrame:
-    """One row per set and ``tag``, with a fixed-size ``set_id``, the set's ``size`` and ``n``."""
-    set_id = F.unhex(F.sha2(F.array_join("tags", " "), 256)).alias("set_id")
-    identified = sets.select(set_id, F.size("tags").alias("size"), "n", "tags")
-    return identified.select("set_id", "size", "n", F.explode("tags").alias("tag"))
+    """One row per set and ``tag``, with the set's ``set_id``, ``size`` and ``n``."""
+    sized = sets.withColumn("size", F.size("tags"))
+    return sized.select("set_id", "size", "n", F.explode("tags").alias("tag"))
 
 
 def _tiles(wide_sets: DataFrame, frequent_tags: DataFrame, tile_size: int) -> DataFrame:

@@ -13,16 +13,16 @@ from postpulse.operators.frames import join_lookup
 from postpulse.operators.graphs import connected_components, page_rank
 from postpulse.operators.topics import Topics
 from postpulse.sources.tables import read_table
-from postpulse.storage.scratch import Iterations, materialize, materialize_and_measure
+from postpulse.storage.scratch import Iterations, materialize
 
 _TOPICS_PER_PASS = 32
 
 
 def pairs_with_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Hashtag pairs; ``lift`` is how much more often they meet than independent ones would."""
-    sets, tagged = materialize_and_measure(hashtag_sets(posts), "hashtag_sets", posts=F.sum("n"))
-    expected = F.col("n_a").cast("double") * F.col("n_b")
-    lift = F.col("n") * float(tagged["posts"] or 0) / expected
+    sets = hashtag_sets(posts)
+    tagged_posts = sets.agg(F.sum("n").cast("double")).scalar()
+    lift = F.col("n") * tagged_posts / (F.col("n_a").cast("double") * F.col("n_b"))
     return frequent_pairs(sets, min_posts).withColumn("lift", lift)
 
 
@@ -37,7 +37,7 @@ def cluster_hashtags(posts: DataFrame, min_posts: int = 2, one_in: int = 20) ->
     Two hashtags are linked if they share ``min_posts`` posts, and at least one in ``one_in`` of
     the posts that have either.
     """
-    sets = materialize(hashtag_sets(posts), "hashtag_sets")
+    sets = hashtag_sets(posts)
     either = F.col("n_a") + F.col("n_b") - F.col("n")
     strong = frequent_pairs(sets, min_posts).where(F.col("n") * one_in >= either)
     links = materialize(strong.select("tag_a", "tag_b"), "hashtag_links")

@@ -17,7 +17,7 @@ REJECT_REASONS = (INVALID_JSON, MISSING_TEXT, NON_STRING_TEXT)
 
 POST_FIELDS = ("post_id", "ts", "text", "lang", "lon", "lat", "user_id", "handle", "reply_to")
 
-_TIME_FORMAT = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
+_TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
 
 def parse_messages(messages: DataFrame) -> DataFrame:
@@ -45,7 +45,7 @@ def parse_messages(messages: DataFrame) -> DataFrame:
         name: F.try_variant_get("_json", f"$[0].{path}", "variant") for name, path in paths.items()
     }
     has_no_text = F.col("text").isNull()
-    is_object = F.ltrim("value", F.lit(" \t\r\n")).startswith("{")
+    is_object = F.col("value").rlike(r"\A\s*\{")
     typed = {
         "post_id": _integer("post_id"),
         "ts": _time("ts"),

@@ -12,7 +12,6 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.operators.ranking import by_count, count_by_key, top_per_group
 from postpulse.presets import BOARD_SIZE
 from postpulse.sinks.boards import Board, Output, read_boards, sink_json
-from postpulse.storage.files import Files
 from postpulse.storage.tables import DailyTable, SnapshotTable
 from postpulse.streaming.job import SMALL_STATE, StreamJob
 
@@ -57,12 +56,11 @@ class BoardPublisher:
         outputs: Mapping[str, Sequence[Output]],
         k: int = BOARD_SIZE,
         snapshots: SnapshotTable | None = None,
-        starts_empty: bool = True,
     ):
         self._outputs = outputs
         self._k = k
         self._snapshots = snapshots
-        self._leaders = [] if starts_empty else None
+        self._standing: dict[str, Sequence[tuple[str, int]]] = {name: [] for name in outputs}
         self._published_at = time.monotonic()
         self._busy = threading.Lock()
 
@@ -71,23 +69,28 @@ class BoardPublisher:
             if self._snapshots is not None:
                 totals = store_state(self._snapshots, batch_id, totals)
             leaders = top_per_group(totals, ["board"], by_count(), self._k).collect()
-            self._leaders = sorted(leaders, key=lambda row: row.rank)
+            leaders.sort(key=lambda row: row.rank)
+            for name in self._outputs:
+                self._standing[name] = [(row.key, row.n) for row in leaders if row.board == name]
             self._publish()
 
+    def resume(self, name: str, board: Board) -> None:
+        """Take over a board from before a restart, which stands until the next batch."""
+        self._standing[name] = board.entries
+
     def repeat_if_idle(self, seconds: float) -> None:
         """Publish the standing boards again if no batch has done so for ``seconds``.
 
         Spark runs no batch without input, but a reader should see that the job is alive.
         """
         with self._busy:
-            if self._leaders is not None and time.monotonic() - self._published_at >= seconds:
+            if time.monotonic() - self._published_at >= seconds:
                 self._publish()
 
     def _publish(self) -> None:
         self._published_at = time.monotonic()
         for name, outputs in self._outputs.items():
-            entries = [(row.key, row.n) for row in self._leaders if row.board == name]
-            publish(Board(entries), outputs)
+            publish(Board(self._standing[name]), outputs)
 
 
 def stream_run(
@@ -110,9 +113,11 @@ def stream_run(
         {board: [files[board], *outputs[board]] for board in outputs},
         k,
         _totals_table(job, name) if keep_totals else None,
-        starts_empty=not Files(job.spark).exists(job.checkpoint(name)),
     )
-    job.every_interval(lambda: publisher.repeat_if_idle(job.batch_seconds))
+    if not job.replay:
+        for board in outputs:
+            publisher.resume(board, Board.of(current_board(job, board), k))
+        job.every_interval(lambda: publisher.repeat_if_idle(job.batch_seconds))
     totals = stream_running_count(keys, "board", "key")
     writer = totals.writeStream.outputMode("complete").foreachBatch(publisher)
     return job.start(name, writer, state)

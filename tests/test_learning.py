@@ -4,7 +4,7 @@ import logging
 import random
 import statistics
 from collections import Counter
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -135,6 +135,18 @@ def test_forecast_does_not_see_the_test_day(spark):
     assert forecasts(1) == forecasts(90) == {9: 4}
 
 
+def test_a_past_burst_does_not_distort_the_forecast(spark):
+    first_day = date(2025, 1, 1)
+    counts = [
+        ("topic", first_day + timedelta(day), hour, 5000 if (day, hour) == (6, 9) else 20)
+        for day in range(13)
+        for hour in range(24)
+    ]
+    history = literal_table(spark, counts, "topic string, day date, hour int, n bigint")
+    rows = forecast.forecast_day(history, first_day, first_day + timedelta(13)).collect()
+    assert [row.forecast for row in rows] == pytest.approx([20] * 24, abs=2)
+
+
 SUBJECTS = [
     ["exam", "thesis", "grade", "tutor", "lecture", "essay"],
     ["rent", "loan", "wage", "debt", "bill", "budget"],
@@ -155,6 +167,13 @@ def test_themes_recover_planted_subjects(two_subjects):
     assert_same_rows(described, expected)
 
 
+def test_stock_phrases_do_not_become_themes(spark, sample_dir):
+    rows = themes.keyword_themes(spark, sample_dir).collect()
+    for subject in SUBJECTS:
+        assert max(len(set(subject) & set(row.words)) for row in rows) >= 4
+    assert not {"less", "since", "coping"} & {word for row in rows[:5] for word in row.words[:3]}
+
+
 def test_theme_shares_add_up(spark, mixed_dir):
     rows = themes.keyword_themes(spark, mixed_dir).collect()
     assert sorted(row.theme for row in rows) == list(range(1, len(rows) + 1))

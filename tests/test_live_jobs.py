@@ -190,13 +190,18 @@ def test_live_job_reports_every_interval_even_without_input(spark, feed, tmp_pat
     def filled_reports():
         return [path for path in history.glob("*/[0-9]*.json") if path.stat().st_size]
 
+    def run_until(reports):
+        with StreamJob(spark, str(tmp_path / "job"), batch_seconds=0.3) as job:
+            line_feeds.start_interval_reports(job, source_lines(spark, path=feed.path))
+            stop_when(job, lambda: len(filled_reports()) >= reports)
+
     feed.add("#apple")
-    with StreamJob(spark, str(tmp_path / "job"), batch_seconds=0.3) as job:
-        line_feeds.start_interval_reports(job, source_lines(spark, path=feed.path))
-        stop_when(job, lambda: len(filled_reports()) >= 3)
+    run_until(3)
+    # After a restart there is no new input, and so no batch at all.
+    run_until(6)
 
     reports = read_boards(spark, str(history)).collect()
-    assert len({report.reported_at for report in reports}) >= 3
+    assert len({report.reported_at for report in reports}) >= 6
     assert {(report.rank, report.key, report.n) for report in reports} == {(1, "#apple", 1)}
 
 

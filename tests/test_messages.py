@@ -95,6 +95,7 @@ def test_times_take_one_format_and_real_dates(spark):
     }
     wrong = ["2025-02-29T00:00:00", "2025-01-01T24:00:00", "2025-01-01T00:00:60", "2025-01-01"]
     wrong += ["2025-01-01 00:00:00", "2025-01-01T00:00:00Z", "2025-01-01T00:00:00\\n", "now"]
+    wrong += ["0000-01-01T00:00:00", "2025-01-01T00:00:00."]
     expected |= dict.fromkeys([*(f'"{time}"' for time in wrong), "1700000000"])
     assert field_values(spark, "ts", expected) == expected
 
