@@ -30,11 +30,6 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner"
     return rows.join(with_computed(lookup, **{key: F.col(key)}), key, how)
 
 
-def explode_with_total(values: Column | str) -> Column:
-    """One row per element plus one null row, so that a count by element also counts the rows."""
-    return F.explode(F.concat(F.coalesce(values, F.array()), F.array(F.lit(None))))
-
-
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the uses inside a ``with`` block. Lost blocks are computed again."""

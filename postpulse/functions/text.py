@@ -8,6 +8,8 @@ from itertools import groupby
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postpulse.functions.columns import as_column
+
 # A Unicode letter, number or underscore.
 WORD_CHARACTER = r"[\p{L}\p{N}_]"
 HASHTAG = f"#{WORD_CHARACTER}+"
@@ -15,10 +17,11 @@ HASHTAG = f"#{WORD_CHARACTER}+"
 # What cleaning removes: an @mention, and a link glued to the symbol before it.
 MENTION = "@[A-Za-z0-9]+"
 GLUED_LINK = rf"[^0-9A-Za-z \t]{WORD_CHARACTER}+://\S+"
+_NOISE = f"{MENTION}|{GLUED_LINK}"
 
-
-def as_column(column: Column | str) -> Column:
-    return F.col(column) if isinstance(column, str) else column
+# The text up to the next noise, and that noise. A plain search would start again at every letter
+# of a long unspaced word, which takes seconds for one post; this steps over each word once.
+_UP_TO_NOISE = rf"(?sU)\G((?:[0-9A-Za-z \t]+|(?!{_NOISE}).{WORD_CHARACTER}*)*+)(?:{_NOISE})"
 
 
 def _replace(text: Column | str, old: str, new: str) -> Column:
@@ -28,10 +31,10 @@ def _replace(text: Column | str, old: str, new: str) -> Column:
 def without_mentions(text: Column | str) -> Column:
     """Replace each mention and each glued link with a space. A link after a space stays."""
     text = as_column(text)
-    # The full pattern costs ten times more than these tests, and few texts can match its links.
+    # The full pattern costs several times more than these tests, and few texts need it.
     may_have_glued_link = text.contains("://") & text.rlike("://(?<! https://)(?<! http://)")
     return (
-        F.when(may_have_glued_link, F.regexp_replace(text, f"(?U){MENTION}|{GLUED_LINK}", " "))
+        F.when(may_have_glued_link, F.regexp_replace(text, _UP_TO_NOISE, "$1 "))
         .when(text.contains("@"), F.regexp_replace(text, MENTION, " "))
         .otherwise(text)
     )

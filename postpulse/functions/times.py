@@ -7,7 +7,7 @@ saving skips, so times are measured from a fixed origin instead.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import as_column
+from postpulse.functions.columns import as_column
 
 MINUTE = 60
 HOUR = 60 * MINUTE

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import HASHTAG
-from postpulse.learning.features import content_terms, is_held_out, mark_negated
+from postpulse.learning.features import content_terms, mark_negated
+from postpulse.learning.held_out import is_held_out, report_accuracy
 from postpulse.operators.filters import filter_language
 from postpulse.operators.ratings import majority_verdicts
 from postpulse.operators.topics import Topics
@@ -92,8 +93,8 @@ def _train_and_predict(
     return classifier.predict(texts).drop("text").distinct()
 
 
-def _report_accuracy(predictions: DataFrame, label: str) -> DataFrame:
-    """Store the predictions, and log from the same pass how many held-out labels they match."""
+def _store_and_test(predictions: DataFrame, label: str, model_path: str) -> DataFrame:
+    """Store the predictions, and count in the same pass how many held-out labels they match."""
     predictions = predictions.select(
         "post_id", label, is_held_out("post_id").alias("held_out"), "predicted", "confidence"
     )
@@ -104,11 +105,7 @@ def _report_accuracy(predictions: DataFrame, label: str) -> DataFrame:
         tested=F.count_if(is_test),
         right=F.count_if(is_test & (F.col("predicted") == F.col(label))),
     )
-    if counts["tested"]:
-        accuracy = counts["right"] / counts["tested"]
-        log.info("accuracy for %s on %d held-out posts: %.3f", label, counts["tested"], accuracy)
-    else:
-        log.warning("no held-out post has a %s to test the model with", label)
+    report_accuracy(predictions.sparkSession, model_path, **counts)
     return predictions
 
 
@@ -121,7 +118,7 @@ def learn_sentiment(posts: DataFrame, ratings: DataFrame, model_path: str) -> Da
     texts, verdicts = _english_texts(posts), materialize(majority_verdicts(ratings), "verdicts")
     rated = texts.dropDuplicates(["post_id"]).join(verdicts, "post_id")
     predictions = _train_and_predict(texts, rated, "verdict", model_path, fallback="neutral")
-    return _report_accuracy(predictions.join(verdicts, "post_id", "left"), "verdict")
+    return _store_and_test(predictions.join(verdicts, "post_id", "left"), "verdict", model_path)
 
 
 def train_sentiment_model(
@@ -147,7 +144,7 @@ def learn_topics(posts: DataFrame, topics: Topics, model_path: str) -> DataFrame
     )
     tagged = texts.where(F.col("tagged_topic").isNotNull())
     predictions = _train_and_predict(texts, tagged, "tagged_topic", model_path, fallback=None)
-    return _report_accuracy(predictions, "tagged_topic")
+    return _store_and_test(predictions, "tagged_topic", model_path)
 
 
 def infer_untagged_topics(

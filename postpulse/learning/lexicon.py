@@ -1,19 +1,15 @@
 """Learning a word-score table from the labels that another model gave."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import words
-from postpulse.learning.features import is_held_out
+from postpulse.learning.held_out import is_held_out, report_accuracy
 from postpulse.operators.labelled import decode_lines
 from postpulse.operators.sentiment import MAX_SCORE
 from postpulse.sources.tables import read_table
 from postpulse.storage.scratch import materialize_and_measure, scratch_path
 
-log = logging.getLogger(__name__)
-
 
 def opinion_lines(lines: DataFrame) -> DataFrame:
     """The cleanly labelled lines that take a side: ``line_id``, ``is_positive`` and ``text``."""
@@ -55,8 +51,8 @@ def fit_scores(opinions: DataFrame, min_lines: int = 3, smoothing: float = 4) ->
     return counts.withColumn("score", F.rint(MAX_SCORE * leaning).cast("int"))
 
 
-def agreement(opinions: DataFrame, lexicon: DataFrame) -> float | None:
-    """The share of lines whose summed word scores have their label's sign; None without lines."""
+def count_agreement(opinions: DataFrame, lexicon: DataFrame) -> tuple[int, int]:
+    """The number of lines, and of those whose summed word scores have their label's sign."""
     sums = (
         _line_words(opinions)
         .join(lexicon.select("word", "score"), "word", "left")
@@ -64,18 +60,14 @@ def agreement(opinions: DataFrame, lexicon: DataFrame) -> float | None:
         .agg(F.coalesce(F.sum("score"), F.lit(0)).alias("points"))
     )
     agrees = F.when(F.col("is_positive"), F.col("points") > 0).otherwise(F.col("points") < 0)
-    return sums.agg(F.avg(agrees.cast("int"))).first()[0]
+    return tuple(sums.agg(F.count("*"), F.count_if(agrees)).first())
 
 
 def learn_lexicon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn word scores from the labelled feed, so that scoring no longer needs its model."""
     opinions = opinion_lines(read_table(spark, data_dir, "labelled_lines"))
     scores = fit_scores(opinions.where(~is_held_out("line_id")))
-    scores.select("word", "score").write.parquet(output or scratch_path(spark, "lexicon"))
-
-    share = agreement(opinions.where(is_held_out("line_id")), scores)
-    if share is None:
-        log.warning("no held-out line to test the lexicon with")
-    else:
-        log.info("the learned lexicon agrees with %.3f of the held-out lines", share)
+    path = output or scratch_path(spark, "lexicon")
+    scores.select("word", "score").write.parquet(path)
+    report_accuracy(spark, path, *count_agreement(opinions.where(is_held_out("line_id")), scores))
     return scores

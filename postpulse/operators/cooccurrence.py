@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.frames import join_lookup, with_computed
 from postpulse.functions.text import distinct_hashtags
-from postpulse.operators.frames import join_lookup, with_computed
 from postpulse.operators.ranking import count_by_key, sum_by_key
 from postpulse.storage.scratch import materialize
 

@@ -10,7 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import cached, join_lookup
+from postpulse.frames import cached, join_lookup
 from postpulse.storage.scratch import Iterations, materialize, materialize_and_measure
 
 EDGES_PER_SHARD = 1_000_000

@@ -7,11 +7,9 @@ text garble it. The format is kept for the programs that already write and read
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.formats import DELIMITER
 from postpulse.operators.sentiment import SENTIMENTS
 
-# What stands between the text and the label.
-DELIMITER = "|||||"
-
 
 def encode_labelled(labelled: DataFrame) -> DataFrame:
     """Add ``line``: ``text``, the delimiter and ``sentiment``."""

@@ -5,14 +5,15 @@ from functools import cached_property
 
 import ahocorasick
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType
 
+from postpulse.frames import collect_if_small, join_lookup, with_computed
 from postpulse.functions.constants import lookup
 from postpulse.functions.text import any_term_pattern, digest
-from postpulse.operators.frames import collect_if_small, join_lookup, with_computed
 
 MAX_PATTERN_ENTRIES = 200
 MAX_BROADCAST_ENTRIES = 200_000
@@ -86,7 +87,7 @@ class TermIndex:
         )
 
     def _match_by_automaton(self, lowered: Column) -> Column:
-        shared = self._entries.sparkSession.sparkContext.broadcast(self._automaton())
+        shared = self._shared_automaton
         in_every_text = self._values_by_term.get("", [])
         arrow_type = to_arrow_type(self._result_type)
 
@@ -103,12 +104,13 @@ class TermIndex:
 
         return contained_terms(lowered)
 
-    def _automaton(self) -> ahocorasick.Automaton:
+    @cached_property
+    def _shared_automaton(self) -> Broadcast:
         automaton = ahocorasick.Automaton()
         for term, values in self._values_by_term.items():
             automaton.add_word(term, (term, values))
         automaton.make_automaton()
-        return automaton
+        return self._entries.sparkSession.sparkContext.broadcast(automaton)
 
     def _join_matches(self, rows: DataFrame, lowered: Column) -> DataFrame:
         """Add ``_found`` by joining pieces of each different text with the terms.

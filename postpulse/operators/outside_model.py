@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import with_computed
+from postpulse.frames import with_computed
 from postpulse.operators.sentiment import MAX_SCORE, NEGATED_WEIGHT, NEGATORS, PLAIN_WEIGHT
 from postpulse.operators.text import clean_text
 from postpulse.presets import STARTER_LEXICON

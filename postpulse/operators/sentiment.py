@@ -11,9 +11,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
+from postpulse.frames import collect_if_small, join_lookup, literal_table, with_computed
+from postpulse.functions.columns import as_column
 from postpulse.functions.constants import lookup
-from postpulse.functions.text import as_column, digest, without_mentions, words
-from postpulse.operators.frames import collect_if_small, join_lookup, literal_table, with_computed
+from postpulse.functions.text import digest, without_mentions, words
 from postpulse.presets import STARTER_LEXICON
 from postpulse.sources.tables import SCHEMAS, read_table
 

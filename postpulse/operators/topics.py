@@ -8,15 +8,13 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.formats import KEY_SEPARATOR
+from postpulse.frames import collect_if_small, literal_table
 from postpulse.functions.constants import string_array
-from postpulse.operators.frames import collect_if_small, literal_table
 from postpulse.operators.matching import TermIndex
 from postpulse.presets import COMPANY_TAGS
 from postpulse.sources.tables import SCHEMAS, read_table
 
-# What stands between the sentiment and the topic in a board's key.
-KEY_SEPARATOR = "|"
-
 MAX_LISTED_TOPICS = 200_000
 MAX_LISTED_TAGS = 1000
 

@@ -8,8 +8,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from postpulse.frames import with_computed
 from postpulse.functions.text import distinct_terms, tokens, watched_tokens
-from postpulse.operators.frames import with_computed
 
 
 def explode_watched(rows: DataFrame, terms: Iterable[str], column: str = "text") -> DataFrame:

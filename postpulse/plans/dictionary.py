@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.formats import DELIMITER
+from postpulse.functions.columns import explode_with_total
 from postpulse.functions.text import distinct_hashtags, last_line
 from postpulse.operators.filters import filter_language
-from postpulse.operators.frames import explode_with_total
-from postpulse.operators.labelled import DELIMITER
 from postpulse.operators.ranking import count_by_key
 from postpulse.operators.topics import Topics, about_topics
 from postpulse.sources.tables import read_table

@@ -5,6 +5,7 @@ Each export returns what it wrote.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from postpulse.frames import literal_table
 from postpulse.operators.board_keys import (
     hashtag_keys,
     hashtag_subscription,
@@ -13,7 +14,6 @@ from postpulse.operators.board_keys import (
     sentiment_keys,
     stored_scoring_inputs,
 )
-from postpulse.operators.frames import literal_table
 from postpulse.operators.ranking import count_by_key
 from postpulse.sinks import boards, feeds
 from postpulse.sinks.boards import Board

@@ -130,13 +130,14 @@ def feed_changes(messages: DataFrame) -> DataFrame:
 def load_post_changes(messages: DataFrame, store: PostStore, period: str = "day") -> None:
     """Merge the messages into ``store``, one load per ``period`` (day, week, ...) of arrival.
 
-    A load is named after its period and size. Merging is idempotent, so a period that has grown
-    since the last run is simply merged again.
+    A load is named after its period and a checksum of its rows. Merging is idempotent, so a
+    period that has changed since the last run is simply merged again.
     """
     start = F.to_date(F.date_trunc(period, F.to_date("received_at")))
     changes = materialize(feed_changes(messages).withColumn("start", start), "changes", "start")
-    for day, size in sorted(changes.groupBy("start").count().collect()):
-        store.merge(f"{day}-{size}", changes.where(F.col("start") == day))
+    checksums = changes.groupBy("start").agg(F.hex(F.bit_xor(F.xxhash64(*changes.columns))))
+    for day, checksum in sorted(checksums.collect()):
+        store.merge(f"{day}-{checksum}", changes.where(F.col("start") == day))
 
 
 def merge_post_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

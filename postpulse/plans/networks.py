@@ -6,10 +6,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.frames import join_lookup
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import mentioned_names
 from postpulse.operators.cooccurrence import frequent_pairs, hashtag_sets, set_members
-from postpulse.operators.frames import join_lookup
 from postpulse.operators.graphs import connected_components, page_rank
 from postpulse.operators.topics import Topics
 from postpulse.sources.tables import read_table

@@ -5,7 +5,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import literal_table
+from postpulse.frames import literal_table
 from postpulse.operators.labelled import decode_lines
 from postpulse.operators.outside_model import ModelLoader, score_with_model, starter_model
 from postpulse.operators.ranking import sum_by_key

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import join_lookup
+from postpulse.frames import join_lookup
 from postpulse.operators.graphs import climb
 from postpulse.operators.sentiment import Lexicon, sentiment_counts, with_sentiment
 from postpulse.operators.topics import Topics

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.functions.columns import explode_with_total
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import tokens
 from postpulse.functions.times import day_of
 from postpulse.operators.filters import filter_dated, filter_language
-from postpulse.operators.frames import explode_with_total
 from postpulse.operators.ranking import by_count, count_by_key, sum_by_key, top_per_group
 from postpulse.operators.topics import Topics, about_topics, union_topics
 from postpulse.sources.tables import read_table

@@ -5,11 +5,11 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.frames import literal_table, with_computed
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import distinct_terms, standalone_terms, tokens, watched_tokens
 from postpulse.functions.times import DAY, day_of, floor_time
 from postpulse.operators.filters import filter_dated, filter_language
-from postpulse.operators.frames import literal_table, with_computed
 from postpulse.operators.ranking import (
     by_count,
     count_by_key,

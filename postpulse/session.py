@@ -1,16 +1,26 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""Creating a Spark session, and changing its settings for a while."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Applied only where the cluster's own configuration is silent.
-PREFERRED_SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    # Split a hot join key even where the next aggregate then needs a shuffle of its own.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-}
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
+def missing_settings(spark: SparkSession) -> dict[str, str]:
+    """The settings that the jobs are tuned for, as far as the session has not chosen its own."""
+    preferred = {
+        # Split a hot join key even where the next aggregate then needs a shuffle of its own.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    }
+    if is_local(spark):
+        # A stream commits every partition in every batch, which is slow with the default of 200.
+        preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    return {key: value for key, value in preferred.items() if spark.conf.get(key, None) is None}
 
 
 def build_session(
@@ -21,9 +31,8 @@ def build_session(
     """Get or create a session. Without ``master`` the choice is left to ``spark-submit``."""
     builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
-    for key, value in PREFERRED_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    for key, value in missing_settings(spark).items():
+        spark.conf.set(key, value)
     return spark
 
 

@@ -14,16 +14,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.formats import BANNER, COLON_LINE
 from postpulse.operators.ranking import by_count
 from postpulse.presets import BATCH_SECONDS, BOARD_SIZE
 from postpulse.storage.files import Files
 from postpulse.storage.tables import read_if_written
 
-# The layouts of a printed board: its banner, and the two forms of an entry.
-BANNER = "----------- {time:%Y-%m-%d %H:%M:%S} -----------"
-COLON_LINE = "{key}: {n}"
-PADDED_LINE = "{key:<40} {n}"
-
 
 @dataclass(frozen=True)
 class Board:

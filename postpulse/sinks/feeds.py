@@ -8,8 +8,7 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-# The line that closes each record of the archive.
-ARCHIVE_RULE = "-" * 42
+from postpulse.formats import ARCHIVE_RULE
 
 Writer = DataFrameWriter | DataStreamWriter
 

@@ -7,7 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from postpulse.sinks.feeds import ARCHIVE_RULE
+from postpulse.formats import ARCHIVE_RULE
 
 _PIECES_PER_BATCH = 10_000
 

@@ -8,7 +8,7 @@ from a missing one.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import with_computed
+from postpulse.frames import with_computed
 
 INVALID_JSON = "invalid_json"
 MISSING_TEXT = "missing_text"

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.formats import PADDED_LINE
 from postpulse.operators.board_keys import (
     BOARDS,
     HASHTAG_BOARD,
@@ -21,7 +22,6 @@ from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
 from postpulse.presets import KEYWORDS, WATCHED_HASHTAGS
 from postpulse.sinks.boards import (
-    PADDED_LINE,
     Output,
     Sender,
     sink_console,

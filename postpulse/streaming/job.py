@@ -6,15 +6,16 @@ import logging
 import math
 import time
 from collections.abc import Callable, Mapping
+from contextlib import suppress
 
 from py4j.protocol import Py4JError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from postpulse.presets import BATCH_SECONDS
-from postpulse.session import using_settings
+from postpulse.session import missing_settings, using_settings
 from postpulse.sinks.feeds import appending
 from postpulse.sources.messages import REJECT_REASONS, accepted_posts, parse_messages
 from postpulse.storage.scratch import scratch_path
@@ -77,7 +78,7 @@ class StreamJob:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.batch_seconds} seconds")
-        with using_settings(self.spark, settings or {}):
+        with using_settings(self.spark, missing_settings(self.spark) | dict(settings or {})):
             self.queries.append(writer.start())
         return self.queries[-1]
 
@@ -161,10 +162,12 @@ class StreamJob:
         """Block until all queries have ended. If one fails, stop the others and raise its error."""
         try:
             while active := [query for query in self.queries if query.isActive]:
-                if not active[0].awaitTermination(self.batch_seconds):
+                with suppress(StreamingQueryException):
+                    active[0].awaitTermination(self.batch_seconds)
+                self._check_queries()
+                if active[0].isActive:
                     for action in self._timers:
                         action()
-                self._check_queries()
             self._check_queries()
         finally:
             self.stop()

@@ -9,6 +9,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.formats import PADDED_LINE
+from postpulse.frames import literal_table
 from postpulse.operators.board_keys import (
     HASHTAG_BOARD,
     KEYWORD_BOARD,
@@ -18,20 +20,12 @@ from postpulse.operators.board_keys import (
     scored_topic_posts,
     watched_keys,
 )
-from postpulse.operators.frames import literal_table
 from postpulse.operators.labelled import encode_labelled
 from postpulse.operators.ranking import sort_by_count
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
 from postpulse.presets import KEYWORDS, WATCHED_HASHTAGS
-from postpulse.sinks.boards import (
-    PADDED_LINE,
-    Board,
-    Sender,
-    read_form,
-    read_snapshot,
-    sink_history,
-)
+from postpulse.sinks.boards import Board, Sender, read_form, read_snapshot, sink_history
 from postpulse.sinks.feeds import archive_record, sink_archive, sink_lines
 from postpulse.sources.feeds import source_lines
 from postpulse.sources.tables import stream_table

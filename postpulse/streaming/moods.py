@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.frames import cached
 from postpulse.functions.times import HOUR, day_of, duration, hour_start
 from postpulse.operators.board_keys import scored_topic_posts
 from postpulse.operators.filters import filter_dated, filter_language
-from postpulse.operators.frames import cached
 from postpulse.operators.ranking import sum_by_key
 from postpulse.operators.sentiment import SENTIMENTS, Lexicon, sentiment_counts, with_sentiment
 from postpulse.operators.topics import Topics, explode_topics

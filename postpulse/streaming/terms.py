@@ -5,11 +5,12 @@ from collections.abc import Callable, Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.frames import cached, with_computed
+from postpulse.functions.columns import explode_with_total
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import digest, distinct_terms, watched_tokens
 from postpulse.functions.times import HOUR, MINUTE, day_of, duration, hour_start
 from postpulse.operators.filters import filter_dated, filter_language
-from postpulse.operators.frames import cached, explode_with_total, with_computed
 from postpulse.operators.ranking import sum_by_key
 from postpulse.operators.watch_lists import watched_uses, with_watched_tokens
 from postpulse.presets import KEYWORDS, WATCHED_TERMS

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from postpulse.frames import cached
 from postpulse.functions.text import distinct_hashtags, hashtags
 from postpulse.functions.times import (
     HOUR,
@@ -15,7 +16,6 @@ from postpulse.functions.times import (
     slot_start,
 )
 from postpulse.operators.filters import filter_dated
-from postpulse.operators.frames import cached
 from postpulse.operators.ranking import by_count, count_by_key, sum_by_key, top_k, top_per_group
 from postpulse.operators.sketches import FREQUENT_ITEMS_SCHEMA, merge_frequent_items
 from postpulse.presets import BOARD_SIZE

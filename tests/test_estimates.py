@@ -9,7 +9,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from postpulse.operators.frames import literal_table
+from postpulse.frames import literal_table
 from postpulse.operators.sketches import FREQUENT_ITEMS_SCHEMA, merge_frequent_items
 from postpulse.operators.topics import Topics
 from postpulse.plans import authors

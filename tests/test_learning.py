@@ -1,5 +1,6 @@
 """The learned models on held-out rows, on planted structure, and with too little to learn from."""
 
+import json
 import logging
 import random
 import statistics
@@ -9,8 +10,9 @@ from datetime import date, datetime, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from postpulse.frames import literal_table
 from postpulse.learning import classifiers, forecast, lexicon, related_terms, themes
-from postpulse.operators.frames import literal_table
+from postpulse.learning.held_out import ACCURACY_FILE
 from postpulse.operators.sentiment import SENTIMENTS, Lexicon, with_sentiment
 from postpulse.operators.topics import Topics
 from tests.helpers import assert_same_rows, english_posts, sql_rows, table
@@ -31,6 +33,7 @@ def test_sentiment_model_is_accurate_reported_and_saved(spark, sample_dir, tmp_p
     rows = classifiers.train_sentiment_model(spark, sample_dir, path).collect()
     accuracy = held_out_accuracy(rows, "verdict")
     assert accuracy >= 0.8 and f"{accuracy:.3f}" in caplog.text
+    assert json.loads((tmp_path / "model" / ACCURACY_FILE).read_text())["accuracy"] == accuracy
 
     posts = english_posts(spark, ["really excellent", "really awful"])
     predictions = classifiers.TextClassifier.load(path).predict(posts)

@@ -3,6 +3,7 @@
 import json
 import re
 import time
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -15,7 +16,7 @@ from postpulse.operators.topics import Topics
 from postpulse.sinks.boards import read_boards
 from postpulse.sources.feeds import source_lines, source_messages
 from postpulse.sources.tables import read_table, stream_table
-from postpulse.streaming import boards, line_feeds, terms
+from postpulse.streaming import boards, ingest, line_feeds, terms
 from postpulse.streaming.job import StreamJob
 from postpulse.streaming.totals import current_board, current_totals, start_board
 from tests.helpers import assert_matches_sql, assert_same_rows, table
@@ -124,8 +125,8 @@ def test_live_job_tries_a_guarded_output_again(spark, feed, tmp_path, caplog):
     feed.add("a")
     with StreamJob(spark, str(tmp_path / "job"), batch_seconds=0.2) as job:
         lines = source_lines(spark, path=feed.path)
-        job.for_each_batch("steady", lines, lambda batch, _: None)
         job.start_guarded("flaky", lines.writeStream.foreachBatch(flaky), retry_seconds=0)
+        job.for_each_batch("steady", lines, lambda batch, _: None)
         stop_when(job, lambda: len(attempts) == 2)
     assert attempts == [(0, 1), (0, 1)] and "output flaky failed" in caplog.text
 
@@ -177,6 +178,14 @@ def test_chosen_boards_each_go_to_their_own_outputs(spark, feed, replay, tmp_pat
     assert not (tmp_path / "job" / "results.txt").exists()
 
 
+def test_messages_from_a_text_feed_arrive_at_the_time_of_their_batch_in_utc(spark, feed, replay):
+    feed.add(message("hello"))
+    with replay() as job:
+        ingest.start_ingest(job, source_messages(spark, path=feed.path))
+    [post] = ingest.ingested_posts(job).collect()
+    assert abs(post.received_at.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+
+
 def test_equal_messages_without_an_id_are_different_posts(spark, feed, replay):
     feed.add(*[message("stress")] * 3, *[message("lonely", post_id=1)] * 200)
     with replay() as job:

@@ -3,7 +3,7 @@ import random
 import pytest
 
 from postpulse import catalog
-from postpulse.operators.frames import literal_table
+from postpulse.frames import literal_table
 from postpulse.operators.matching import TermIndex
 from postpulse.operators.subscriptions import match_subscriptions
 from postpulse.operators.topics import Topics

@@ -5,8 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 
+from postpulse.frames import literal_table
 from postpulse.operators.cooccurrence import frequent_pairs, hashtag_sets
-from postpulse.operators.frames import literal_table
 from postpulse.operators.graphs import climb, connected_components, page_rank
 from postpulse.operators.topics import Topics
 from postpulse.plans.networks import hashtag_topic_affinity, mention_influence, spread_topics

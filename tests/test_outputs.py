@@ -10,10 +10,11 @@ from datetime import datetime
 
 import pytest
 
+from postpulse.formats import ARCHIVE_RULE, PADDED_LINE
 from postpulse.session import using_settings
 from postpulse.sinks import boards
 from postpulse.sinks.boards import Board
-from postpulse.sinks.feeds import ARCHIVE_RULE, sink_archive, sink_lines
+from postpulse.sinks.feeds import sink_archive, sink_lines
 from postpulse.sources.archive import read_archive
 from tests.helpers import assert_same_rows, english_posts
 
@@ -22,7 +23,7 @@ BOARD = Board([("positive|Apple", 3), ("k" * 45, 1)], datetime(2025, 1, 27, 22,
 
 def test_console_pads_keys_but_never_cuts_them():
     reports = []
-    boards.sink_console(boards.PADDED_LINE, reports.append)(BOARD)
+    boards.sink_console(PADDED_LINE, reports.append)(BOARD)
     assert reports[0].split("\n") == [
         "----------- 2025-01-27 22:18:20 -----------",
         "positive|Apple" + " " * 26 + " 3",

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse import catalog
+from postpulse.frames import join_lookup, literal_table
 from postpulse.operators.board_keys import sentiment_keys
-from postpulse.operators.frames import join_lookup, literal_table
 from postpulse.operators.ranking import count_by_key, sort_by_count
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postpulse import catalog
-from postpulse.operators.frames import literal_table
+from postpulse.frames import literal_table
 from postpulse.operators.ranking import sum_by_key
 from postpulse.plans import loads
 from postpulse.storage import tables
@@ -142,3 +142,10 @@ def test_post_store_remembers_deletions_across_loads_and_compaction(spark, tmp_p
     stale = feed(spark, *((7, {"post_id": i, "text": "stale"}) for i in (1, 2, 3)))
     loads.load_post_changes(stale, store)
     assert_same_rows(store.read(), expected)
+
+
+def test_different_parts_of_one_day_are_all_merged(spark, tmp_path):
+    store = loads.PostStore(spark, str(tmp_path))
+    for post_id in (1, 2):
+        loads.load_post_changes(feed(spark, (6, {"post_id": post_id, "text": "new"})), store)
+    assert_same_rows(store.read().select("post_id"), [(1,), (2,)])

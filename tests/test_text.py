@@ -3,6 +3,9 @@
 import io
 import random
 import re
+import sys
+import time
+from types import SimpleNamespace
 
 import pytest
 from hypothesis import given
@@ -12,7 +15,7 @@ from pyspark.sql import functions as F
 from postpulse.functions import text
 from postpulse.operators.board_keys import sentiment_keys, watched_keys
 from postpulse.operators.filters import filter_subscription, filter_watchlist
-from postpulse.operators.outside_model import score_with_model, starter_model
+from postpulse.operators.outside_model import score_with_model, starter_model, textblob_model
 from postpulse.operators.sentiment import Lexicon, with_sentiment
 from postpulse.operators.text import clean_text, project_token_key, split_lines, tokenize
 from postpulse.operators.topics import Topics, topic_hit_count
@@ -58,6 +61,13 @@ def test_cleaning_shortcuts_change_nothing(spark, texts):
     assert by_text(clean_text(english_posts(spark, texts)), "clean_text") == expected
 
 
+def test_cleaning_a_huge_unspaced_text_takes_linear_time(spark):
+    word = "日本a" * 40_000
+    started = time.monotonic()
+    [row] = clean_text(english_posts(spark, [f"{word} (http://t.example/x) end"])).collect()
+    assert row.clean_text == f"{word} end" and time.monotonic() - started < 20
+
+
 def test_lines_are_those_that_a_text_reader_finds(spark, texts):
     expected = {
         value: [line[:-1] for line in io.StringIO(value + "\n", newline=None)] for value in texts
@@ -169,3 +179,14 @@ def test_starter_model_reads_negation_and_emoji(spark):
     expected = {"GREAT day": 1, "isn’t great": -1, "not bad": 1, "😭": -1, "@good news": 0}
     scored = score_with_model(english_posts(spark, list(expected)), starter_model())
     assert by_text(scored, F.signum("polarity")) == expected
+
+
+def test_textblob_is_imported_only_when_its_model_is_loaded(monkeypatch):
+    monkeypatch.setitem(sys.modules, "textblob", None)
+    load = textblob_model()
+    with pytest.raises(ImportError, match="install textblob"):
+        load()
+
+    stand_in = SimpleNamespace(TextBlob=lambda value: SimpleNamespace(polarity=len(value) / 10))
+    monkeypatch.setitem(sys.modules, "textblob", stand_in)
+    assert load()(["ab", ""]) == [0.2, 0.0]
