@@ -67,6 +67,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--terms", nargs="+", help="terms to watch instead of both presets")
     stream.add_argument("--boards", nargs="+", help="boards to serve instead of all three")
     stream.add_argument("--dashboard", metavar="URL", help="where to POST the sentiment board")
+    stream.add_argument(
+        "--keep-totals", action="store_const", const=True, help="store all totals, not only ten"
+    )
 
     restore = commands.add_parser("restore", help="read a text archive back into a table")
     restore.set_defaults(command=_restore)
@@ -101,6 +104,7 @@ def _stream(args: argparse.Namespace) -> None:
         keywords=args.keywords,
         terms=args.terms,
         boards=args.boards,
+        keep_totals=args.keep_totals,
         dashboard=args.dashboard and http_sender(args.dashboard),
     )
     source = _source_options(args)
@@ -119,7 +123,7 @@ def _given(function: Callable, **options) -> dict:
     """The options that the user set, all of which ``function`` must take."""
     given = {name: value for name, value in options.items() if value is not None}
     if unknown := given.keys() - inspect.signature(function).parameters.keys():
-        raise UsageError(f"this job does not take --{min(unknown)}")
+        raise UsageError(f"this job does not take --{min(unknown).replace('_', '-')}")
     return given
 
 

@@ -1,5 +1,7 @@
 """General helpers for column expressions."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,11 @@ def as_column(column: Column | str) -> Column:
     return F.col(column) if isinstance(column, str) else column
 
 
+def bind(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` evaluated once even if an array function's lambda uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def explode_with_total(values: Column | str) -> Column:
     """One row per element plus one null row, so that a count by element also counts the rows."""
     return F.explode(F.concat(F.coalesce(values, F.array()), F.array(F.lit(None))))

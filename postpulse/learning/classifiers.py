@@ -11,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.columns import bind
 from postpulse.functions.constants import string_array
 from postpulse.functions.text import HASHTAG
 from postpulse.learning.features import content_terms, mark_negated
@@ -76,8 +77,8 @@ class TextClassifier:
 
 
 def _with_terms(rows: DataFrame) -> DataFrame:
-    terms = rows.withColumn("_terms", content_terms(F.coalesce("text", F.lit(""))))
-    return terms.withColumn("_terms", F.array_append(mark_negated("_terms"), _ANY_TEXT))
+    terms = bind(content_terms(F.coalesce("text", F.lit(""))), mark_negated)
+    return rows.withColumn("_terms", F.array_append(terms, _ANY_TEXT))
 
 
 def _train_and_predict(

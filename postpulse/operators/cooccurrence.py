@@ -1,18 +1,27 @@
 """Counting the hashtags that are used in the same post."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.frames import join_lookup, with_computed
 from postpulse.functions.text import distinct_hashtags
 from postpulse.operators.ranking import count_by_key, sum_by_key
-from postpulse.storage.scratch import materialize
+from postpulse.storage.scratch import materialize_and_measure
 
 TILE_SIZE = 64
 
 
-def hashtag_sets(posts: DataFrame, min_size: int = 1) -> DataFrame:
-    """Store each different sorted array ``tags`` of a post, with its ``n`` posts and a ``set_id``.
+class HashtagSets(NamedTuple):
+    """A stored ``table`` of ``set_id``, sorted ``tags`` and ``n`` posts, and all its ``posts``."""
+
+    table: DataFrame
+    posts: int
+
+
+def hashtag_sets(posts: DataFrame, min_size: int = 1) -> HashtagSets:
+    """Count the posts for each different set of at least ``min_size`` hashtags.
 
     A post counts once however often its row repeats. Reposts and spam collapse into one row
     here, before any work is done on their hashtags.
@@ -20,23 +29,24 @@ def hashtag_sets(posts: DataFrame, min_size: int = 1) -> DataFrame:
     tagged = with_computed(posts, tags=F.sort_array(distinct_hashtags("text")))
     once_each = tagged.where(F.size("tags") >= min_size).select("post_id", "tags").distinct()
     sets = count_by_key(once_each, "tags").withColumn("set_id", F.monotonically_increasing_id())
-    return materialize(sets, "hashtag_sets")
+    sets, total = materialize_and_measure(sets, "hashtag_sets", posts=F.sum("n"))
+    return HashtagSets(sets, total["posts"] or 0)
 
 
-def frequent_pairs(sets: DataFrame, min_posts: int, tile_size: int = TILE_SIZE) -> DataFrame:
+def frequent_pairs(sets: HashtagSets, min_posts: int, tile_size: int = TILE_SIZE) -> DataFrame:
     """The pairs ``tag_a`` < ``tag_b`` that share at least ``min_posts`` posts.
 
-    ``sets`` is a result of :func:`hashtag_sets`. ``n`` counts the shared posts, ``n_a``
-    and ``n_b`` all posts of either hashtag. Posts are never joined with each other: pairs are
-    formed only inside one set and summed before the shuffle, so a hot hashtag costs no more
-    than its own posts. A set of more than ``tile_size`` hashtags is pruned and shared out.
+    ``n`` counts the shared posts, ``n_a`` and ``n_b`` all posts of either hashtag. Posts are never
+    joined with each other: pairs are formed only inside one set and summed before the shuffle, so
+    a hot hashtag costs no more than its own posts. A set of more than ``tile_size`` hashtags is
+    pruned and shared out.
     """
-    totals = sum_by_key(sets.select(F.explode("tags").alias("tag"), "n"), ["tag"], ["n"])
+    totals = sum_by_key(sets.table.select(F.explode("tags").alias("tag"), "n"), ["tag"], ["n"])
     totals = totals.where(F.col("n") >= min_posts)
 
-    narrow = sets.where(F.size("tags").between(2, tile_size))
+    narrow = sets.table.where(F.size("tags").between(2, tile_size))
     tiles = narrow.select(F.col("tags").alias("left"), F.col("tags").alias("right"), "n").union(
-        _tiles(sets.where(F.size("tags") > tile_size), totals, tile_size)
+        _tiles(sets.table.where(F.size("tags") > tile_size), totals, tile_size)
     )
     pairs = (
         tiles.select(F.explode("left").alias("tag_a"), "right", "n")

@@ -31,11 +31,20 @@ def sum_by_key(rows: DataFrame, keys: Sequence[str], values: Sequence[str]) -> D
     return rows.groupBy(*keys).agg(*(F.sum(value).alias(value) for value in values))
 
 
-def top_k(counts: DataFrame, k: int = BOARD_SIZE, order: Sequence[Column] = ()) -> DataFrame:
-    """The first ``k`` rows with their ``rank``. Each task passes on only its own ``k`` best."""
-    order = order or by_count()
-    rank = F.row_number().over(Window.orderBy(*order)).alias("rank")
-    return counts.orderBy(*order).limit(k).select(rank, "*")
+def best_rows(rows: DataFrame, k: int, value: str, key: str) -> DataFrame:
+    """One row, whose array ``best`` has the ``k`` rows of the greatest ``value``, ties by ``key``.
+
+    Each task passes on only its own ``k`` best.
+    """
+    leaders = rows.orderBy(F.desc(value), key).limit(k)
+    sortable = F.struct(-F.col(value), key, F.struct(*rows.columns).alias("row"))
+    return leaders.agg(F.sort_array(F.collect_list(sortable))["row"].alias("best"))
+
+
+def top_k(counts: DataFrame, k: int = BOARD_SIZE, value: str = "n", key: str = "key") -> DataFrame:
+    """The ``k`` rows of the greatest ``value`` with their ``rank``, ties by ``key``."""
+    places = best_rows(counts, k, value, key).select(F.posexplode("best").alias("place", "row"))
+    return places.select((F.col("place") + 1).alias("rank"), "row.*")
 
 
 def top_per_group(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType
 
 from postpulse.frames import collect_if_small, join_lookup, literal_table, with_computed
-from postpulse.functions.columns import as_column
+from postpulse.functions.columns import as_column, bind
 from postpulse.functions.constants import lookup
 from postpulse.functions.text import digest, without_mentions, words
 from postpulse.presets import STARTER_LEXICON
@@ -52,11 +52,12 @@ class Lexicon:
         """Add ``hits``, the lexicon words found, and ``points``, their sum; null for null text."""
         if not self.row_local:
             return self._add_points_by_join(rows, as_column(text))
-        points = F.transform("_words", lambda word, i: self._score_of(word) * _weight_at(i))
-        found = _with_words(rows, text).withColumn("_points", F.array_compact(points))
+        points = _for_each_word(text, lambda word, weight: self._score_of(word) * weight)
         total = F.aggregate("_points", F.lit(0).cast("bigint"), lambda so_far, p: so_far + p)
-        return with_computed(found, hits=F.array_size("_points"), points=total).drop(
-            "_words", "_points"
+        return (
+            with_computed(rows, _points=F.array_compact(points))
+            .withColumns({"hits": F.array_size("_points"), "points": total})
+            .drop("_points")
         )
 
     def _add_points_by_join(self, rows: DataFrame, text: Column) -> DataFrame:
@@ -81,10 +82,7 @@ class Lexicon:
 
 def weighted_words(posts: DataFrame, *kept: str) -> DataFrame:
     """One row per ``word`` of the cleaned text, with its score's ``weight`` and ``kept``."""
-    weighted = F.transform(
-        "_words", lambda word, i: F.struct(word.alias("word"), _weight_at(i).alias("weight"))
-    )
-    return _with_words(posts, "text").select(*kept, F.inline(weighted))
+    return posts.select(*kept, F.inline(_for_each_word("text", F.struct)).alias("word", "weight"))
 
 
 def score_polarity(posts: DataFrame, lexicon: Lexicon, text: Column | str = "text") -> DataFrame:
@@ -115,10 +113,19 @@ def sentiment_counts() -> list[Column]:
     return [F.count_if(F.col("sentiment") == label).alias(label) for label in SENTIMENTS]
 
 
-def _with_words(rows: DataFrame, text: Column | str) -> DataFrame:
-    return rows.withColumn("_words", words(without_mentions(text)))
+def follows_negator(terms: Column, position: Column) -> Column:
+    """Whether the element before ``position`` in an array of words turns its meaning around."""
+    return F.get(terms, position - 1).isin(*NEGATORS)
+
+
+def _for_each_word(text: Column | str, function: Callable[[Column, Column], Column]) -> Column:
+    """The array of ``function(word, weight)`` over the words of the cleaned text."""
+
+    def apply_to(all_words: Column) -> Column:
+        def apply_at(word: Column, position: Column) -> Column:
+            is_negated = follows_negator(all_words, position)
+            return function(word, F.when(is_negated, NEGATED_WEIGHT).otherwise(PLAIN_WEIGHT))
 
+        return F.transform(all_words, apply_at)
 
-def _weight_at(position: Column) -> Column:
-    is_negated = F.get("_words", position - 1).isin(*NEGATORS)
-    return F.when(is_negated, NEGATED_WEIGHT).otherwise(PLAIN_WEIGHT)
+    return bind(words(without_mentions(text)), apply_to)

@@ -1,9 +1,9 @@
 """Fixed-size summaries of counts, held as small tables that can be stored and merged."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from postpulse.operators.ranking import count_by_key, sum_by_key, top_k
+from postpulse.operators.ranking import best_rows, count_by_key, sum_by_key
 
 # An estimate exceeds the true count by over a 10,000th of the total in under 0.05% of lookups.
 COUNT_MIN_DEPTH = 3
@@ -50,10 +50,10 @@ def merge_frequent_items(summary: DataFrame, counts: DataFrame, capacity: int) -
     """
     added = counts.select("item", F.col("n").alias("credit"), F.col("n").alias("estimate"))
     merged = sum_by_key(summary.select(*added.columns).union(added), ["item"], added.columns[1:])
-    leaders = top_k(merged, capacity + 1, [F.desc("credit"), F.asc("item")])
-    price = F.max(F.when(F.col("rank") > capacity, F.col("credit")).otherwise(0))
+    price = F.coalesce(F.get("best", capacity)["credit"], F.lit(0)).alias("price")
     return (
-        leaders.withColumn("credit", F.col("credit") - price.over(Window.partitionBy()))
-        .where(F.col("rank") <= capacity)
-        .drop("rank")
+        best_rows(merged, capacity + 1, "credit", "item")
+        .select(price, F.slice("best", 1, capacity).alias("staying"))
+        .select("price", F.inline("staying"))
+        .select("item", (F.col("credit") - F.col("price")).alias("credit"), "estimate")
     )

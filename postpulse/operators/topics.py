@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from postpulse.formats import KEY_SEPARATOR
 from postpulse.frames import collect_if_small, literal_table
+from postpulse.functions.columns import bind
 from postpulse.functions.constants import string_array
 from postpulse.operators.matching import TermIndex
 from postpulse.presets import COMPANY_TAGS
@@ -112,10 +113,8 @@ def union_topics(rows: DataFrame, topics: Topics, column: str = "text") -> DataF
 def topic_hit_count(rows: DataFrame, tags: Iterable[str], column: str = "line") -> DataFrame:
     """Add ``hits``: how many entries of a tag list the text contains. Repeated entries count."""
     entries = string_array(tag.lower() for tag in tags)
-    found = F.transform(
-        F.array(F.lower(column)), lambda text: F.filter(entries, lambda tag: text.contains(tag))
-    )
-    return rows.withColumn("hits", F.size(found[0]))
+    found = bind(F.lower(column), lambda text: F.filter(entries, lambda tag: text.contains(tag)))
+    return rows.withColumn("hits", F.size(found))
 
 
 def topic_key(sentiment: Column | str, topic: Column | str) -> Column:

@@ -21,8 +21,7 @@ _TOPICS_PER_PASS = 32
 def pairs_with_lift(posts: DataFrame, min_posts: int = 2) -> DataFrame:
     """Hashtag pairs; ``lift`` is how much more often they meet than independent ones would."""
     sets = hashtag_sets(posts)
-    tagged_posts = sets.agg(F.sum("n").cast("double")).scalar()
-    lift = F.col("n") * tagged_posts / (F.col("n_a").cast("double") * F.col("n_b"))
+    lift = F.col("n") * float(sets.posts) / (F.col("n_a").cast("double") * F.col("n_b"))
     return frequent_pairs(sets, min_posts).withColumn("lift", lift)
 
 
@@ -63,8 +62,8 @@ def spread_topics(posts: DataFrame, topics: Topics, iterations: int = 10) -> Dat
     post's sum minus the hashtag's own value, so the work is linear in a post's hashtags.
     """
     listed = topics.table.groupBy("tag").agg(F.collect_set("topic").alias("listed_for"))
-    members = join_lookup(set_members(hashtag_sets(posts, min_size=2)), listed, "tag", "left")
-    members = materialize(members, "set_members")
+    members = set_members(hashtag_sets(posts, min_size=2).table)
+    members = materialize(join_lookup(members, listed, "tag", "left"), "set_members")
     passes = [
         _propagate(members, topics.names[first : first + _TOPICS_PER_PASS], iterations)
         for first in range(0, max(len(topics.names), 1), _TOPICS_PER_PASS)

@@ -147,15 +147,20 @@ def keyword_report_from_lines(
 
 
 def start_sentiment_board(
-    job: StreamJob, lines: DataFrame, topics: Topics, dashboard: Sender | None = None
+    job: StreamJob,
+    lines: DataFrame,
+    topics: Topics,
+    dashboard: Sender | None = None,
+    keep_totals: bool = False,
 ) -> None:
     """Count labelled lines by label and topic, on a dashboard and on the console.
 
-    Garbled labels make keys of their own, so there may be many, and all totals are stored.
+    Garbled labels make keys of their own, so there may be many. With ``keep_totals`` every batch
+    also stores a snapshot of them all.
     """
     keys = job.apply("keys", lines, labelled_line_keys, topics)
     outputs = board_outputs(job, SENTIMENT_BOARD, dashboard)
-    start_board(job, SENTIMENT_BOARD, keys, outputs, keep_totals=True, state=LARGE_STATE)
+    start_board(job, SENTIMENT_BOARD, keys, outputs, keep_totals=keep_totals, state=LARGE_STATE)
 
 
 def sentiment_dashboard_from_lines(
@@ -177,6 +182,7 @@ def topic_sentiment_wire(
     with replay_job(spark, "sentiment_stages", output) as job:
         start_labelled_publisher(job, stream_table(spark, data_dir, "raw_posts"), topics, lexicon)
         job.catch_up()
-        start_sentiment_board(job, source_lines(spark, path=job.path(LINE_FEED)), topics)
+        lines = source_lines(spark, path=job.path(LINE_FEED))
+        start_sentiment_board(job, lines, topics, keep_totals=True)
     ranked = sort_by_count(current_totals(job, SENTIMENT_BOARD))
     return ranked.withColumn("rank", F.col("rank").cast("int"))

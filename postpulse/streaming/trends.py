@@ -180,7 +180,7 @@ def start_decayed_trends(
                 .groupBy("hashtag")
                 .agg(F.sum(faded).alias("score"), F.sum("n").alias("n"))
             )
-            leaders = top_k(scores, k, [F.desc("score"), F.asc("hashtag")])
+            leaders = top_k(scores, k, "score", "hashtag")
             stored = store_state(boards, batch_id, leaders)
         publish(Board([(row.hashtag, row.score) for row in sorted(stored.take(k))]), outputs)
 
@@ -220,7 +220,7 @@ def start_trending_hashtags(job: StreamJob, posts: DataFrame, capacity: int = 40
 def trending_hashtags(summary: DataFrame, k: int = 50) -> DataFrame:
     """The ``k`` hashtags of a :func:`hashtag_summary` with the highest estimated count."""
     estimates = summary.select(F.col("item").alias("hashtag"), "estimate", "total")
-    return top_k(estimates, k, [F.desc("estimate"), F.asc("hashtag")])
+    return top_k(estimates, k, "estimate", "hashtag")
 
 
 def approx_trending_hashtags(

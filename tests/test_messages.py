@@ -5,7 +5,7 @@ import random
 from datetime import datetime
 
 from postpulse.sources.messages import parse_messages, source_posts_json, source_rejects
-from tests.helpers import table
+from tests.helpers import assert_same_rows, table
 
 
 def messages(spark, values):
@@ -70,6 +70,25 @@ def test_damaged_messages_are_judged_like_a_strict_parser(spark):
     assert parsed(spark, values, "reason") == {value: reason_by_python(value) for value in values}
 
 
+def test_the_last_of_a_repeated_name_counts_for_every_field(spark):
+    chance = random.Random(0)
+    types = {"text": str, "lang": str, "post_id": int, "reply_to": int}
+    names = [*types] * 8 + [f"é{number}" for number in range(60)]
+    contents = ['"a"', '"' + "long " * 30 + '"', "7", "-70000", "null", '{"text":1,"text":"x"}']
+
+    def random_object(size):
+        pairs = [f'"{name}":{chance.choice(contents)}' for name in chance.choices(names, k=size)]
+        return "{" + ",".join(pairs) + "}"
+
+    def fields_by_python(value):
+        content = json.loads(value)
+        return [content[name] if type(content.get(name)) is types[name] else None for name in types]
+
+    values = [random_object(size) for size in range(100) for _ in range(5)]
+    fields = parse_messages(messages(spark, values)).select("value", *types)
+    assert_same_rows(fields, [(value, *fields_by_python(value)) for value in values])
+
+
 def field_values(spark, name, written):
     values = {f'{{"text":"a","{name}":{value}}}': value for value in written}
     return {values[message]: value for message, value in parsed(spark, values, name).items()}
