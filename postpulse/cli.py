@@ -4,8 +4,9 @@ import argparse
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
-from contextlib import suppress
+import signal
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -111,10 +112,24 @@ def _stream(args: argparse.Namespace) -> None:
     job = StreamJob(build_session(args.name), args.folder, args.replay, args.batch_seconds)
     inputs = _stream_inputs(job, args.format, source) | _dictionaries(job.spark, args.tables)
     needed = inspect.signature(start).parameters
-    with suppress(KeyboardInterrupt), job:
+    with _stopped_by_signals(job), job:
         start(job, **{name: make() for name, make in inputs.items() if name in needed}, **options)
 
 
+@contextmanager
+def _stopped_by_signals(job: StreamJob) -> Iterator[None]:
+    """Let Ctrl-C and a scheduler's SIGTERM end the job in good order."""
+    earlier = {
+        number: signal.signal(number, lambda *_: job.request_stop())
+        for number in (signal.SIGINT, signal.SIGTERM)
+    }
+    try:
+        yield
+    finally:
+        for number, handler in earlier.items():
+            signal.signal(number, handler)
+
+
 def _restore(args: argparse.Namespace) -> None:
     read_archive(build_session("restore"), args.archive).write.parquet(args.table)
 

@@ -45,6 +45,15 @@ def collect_if_small(rows: DataFrame, max_rows: int) -> list[Row] | None:
     return taken if len(taken) <= max_rows else None
 
 
+def broadcast_if_small(rows: DataFrame, max_rows: int) -> DataFrame:
+    """Mark a join side for broadcast if it has at most ``max_rows``, and else for a shuffle.
+
+    This is for exploded rows, whose number Spark underestimates.
+    """
+    is_small = rows.limit(max_rows + 1).count() <= max_rows
+    return rows.hint("broadcast" if is_small else "merge")
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python rows as a table of known size that needs no Python worker to read."""
     struct = StructType.fromDDL(schema)

@@ -8,10 +8,13 @@ language. Each subscription lists the routes that reach it, and the two are join
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.frames import broadcast_if_small
 from postpulse.operators.filters import inside
 from postpulse.operators.matching import TermIndex
 from postpulse.presets import Box
 
+MAX_BROADCAST_ROUTES = 200_000
+
 _CELL_DEGREES = 10
 _CELL, _LANGUAGE, _ANY, _TERM = range(4)
 
@@ -35,10 +38,10 @@ def match_subscriptions(
     if once_per_post:
         posts = posts.distinct()
 
-    candidates = _with_routes(posts).join(
-        subscriptions.select("subscription_id", "languages", "box", F.inline(_own_routes())),
-        ["route", "target"],
-    )
+    routes = subscriptions.select("subscription_id", "languages", "box", F.inline(_own_routes()))
+    routes = broadcast_if_small(routes, MAX_BROADCAST_ROUTES)
+    candidates = _with_routes(posts).join(routes, ["route", "target"])
+
     by_term = F.array_contains("term_hits", F.col("subscription_id"))
     by_place = inside(F.col("box"))
     is_listed = F.coalesce(F.array_contains("languages", F.col("lang")), F.lit(False))

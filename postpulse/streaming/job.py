@@ -34,6 +34,7 @@ LARGE_STATE = {
 }
 
 RETRY_SECONDS = 30
+STOP_GRACE_SECONDS = 10
 
 _FAULTS = "skipped_messages"
 
@@ -58,6 +59,7 @@ class StreamJob:
         self.replay = replay
         self.batch_seconds = batch_seconds
         self.queries: list[StreamingQuery] = []
+        self._stop_requested = False
         self._timers: list[Callable[[], None]] = []
         self._reported_batch: dict[str, int] = {}
         self._on_failure: dict[StreamingQuery, Callable[[Exception], None]] = {}
@@ -165,7 +167,9 @@ class StreamJob:
                 with suppress(StreamingQueryException):
                     active[0].awaitTermination(self.batch_seconds)
                 self._check_queries()
-                if active[0].isActive:
+                if self._stop_requested:
+                    self._stop_between_batches()
+                elif active[0].isActive:
                     for action in self._timers:
                         action()
             self._check_queries()
@@ -176,6 +180,17 @@ class StreamJob:
         for query in self.queries:
             query.stop()
 
+    def request_stop(self) -> None:
+        """Have :meth:`wait` stop the job. Unlike :meth:`stop`, this is safe in a signal handler."""
+        self._stop_requested = True
+
+    def _stop_between_batches(self) -> None:
+        deadline = time.monotonic() + STOP_GRACE_SECONDS
+        for query in self.queries:
+            while query.status["isTriggerActive"] and time.monotonic() < deadline:
+                time.sleep(0.01)
+            query.stop()
+
     def _check_queries(self) -> None:
         for query in list(self.queries):
             self._report_faults(query)

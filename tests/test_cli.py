@@ -1,6 +1,7 @@
 """The command line. The posts are made up."""
 
 import json
+import signal
 
 import pytest
 
@@ -51,6 +52,17 @@ def test_keywords_can_be_replaced_and_the_archive_restored(spark, feed, tmp_path
     assert_same_rows(spark.read.parquet(str(tmp_path / "restored")), [("awful stress\n#aws", 2)])
 
 
+def test_interrupt_ends_a_live_job_in_good_order(spark, feed, tmp_path, monkeypatch):
+    def start_and_interrupt(job, lines):
+        job.for_each_batch("idle", lines, lambda batch, _: None).processAllAvailable()
+        job.every_interval(lambda: signal.raise_signal(signal.SIGINT))
+
+    monkeypatch.setattr(catalog, "stream_jobs", lambda: {"idle": start_and_interrupt})
+    handler = signal.getsignal(signal.SIGINT)
+    main(["stream", "idle", "--source", str(feed), "--folder", str(tmp_path / "job")])
+    assert spark.streams.active == [] and signal.getsignal(signal.SIGINT) is handler
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

@@ -54,7 +54,8 @@ def test_larger_topic_dictionaries_give_the_same_hits(spark, mixed_dir, method):
     assert topics.names == ["Amazon", "Apple", "Google", "Ibm", "Microsoft", "Unused"]
 
 
-def test_subscriptions_too_many_to_broadcast_get_the_same_posts(spark, mixed_dir):
+def test_subscriptions_too_many_to_broadcast_get_the_same_posts(spark, mixed_dir, monkeypatch):
+    monkeypatch.setattr("postpulse.operators.subscriptions.MAX_BROADCAST_ROUTES", 1)
     matched = match_subscriptions(
         read_table(spark, mixed_dir, "posts"),
         read_table(spark, mixed_dir, "subscriptions"),
