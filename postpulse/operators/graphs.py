@@ -5,8 +5,6 @@ shuffle, every join is many-to-one so that a hot node can be split, and each ite
 to the shared folder.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from postpulse.frames import cached, join_lookup
 from postpulse.storage.scratch import Iterations, materialize, materialize_and_measure
 
 EDGES_PER_SHARD = 1_000_000
+MAX_BROADCAST_NODES = 1_000_000
 
 _HOPS_PER_ITERATION = 3
 
@@ -33,17 +32,23 @@ def climb(links: DataFrame) -> DataFrame:
         F.lit(1).cast("bigint").alias("steps"),
         F.col("goes_on").isNull().alias("done"),
     )
-    finished = []
+    finished, n_finished = None, 0
     while True:
         jumps, counts = materialize_and_measure(
             jumps, "jumps", done=F.count_if("done"), open=F.count_if(~F.col("done"))
         )
-        known = reduce(DataFrame.union, finished, jumps).toDF("top", "next", "further", "done")
-        finished.append(jumps.where("done"))
+        finished = jumps.where("done") if finished is None else finished.union(jumps.where("done"))
+        n_finished += counts["done"]
         # Every path that ends has a node that finishes now, so if none did the rest are cyclic.
         if counts["open"] == 0 or counts["done"] == 0:
-            return reduce(DataFrame.union, finished).drop("done")
-        jumps = jumps.where(~F.col("done"))
+            return finished.drop("done")
+
+        jumps, reachable = jumps.where(~F.col("done")), finished
+        if counts["open"] <= MAX_BROADCAST_NODES < n_finished:
+            # A few deep threads must not have all finished nodes shuffled again and again.
+            tops = F.broadcast(jumps.select(F.col("top").alias("node")))
+            reachable = finished.join(tops, "node", "left_semi")
+        known = jumps.union(reachable).toDF("top", "next", "further", "done")
         for _ in range(_HOPS_PER_ITERATION):
             jumps = _hop(jumps, known)
 

@@ -15,6 +15,9 @@ from postpulse.learning import classifiers, forecast, lexicon, related_terms, th
 from postpulse.learning.held_out import ACCURACY_FILE
 from postpulse.operators.sentiment import SENTIMENTS, Lexicon, with_sentiment
 from postpulse.operators.topics import Topics
+from postpulse.sinks.feeds import appending, sink_lines
+from postpulse.sources.feeds import source_lines
+from postpulse.streaming.job import StreamJob
 from tests.helpers import assert_same_rows, english_posts, sql_rows, table
 
 
@@ -40,6 +43,18 @@ def test_sentiment_model_is_accurate_reported_and_saved(spark, sample_dir, tmp_p
     assert_same_rows(predictions.select("post_id", "predicted"), [(0, "positive"), (1, "negative")])
 
 
+def test_classifier_labels_a_stream(spark, tmp_path):
+    examples = english_posts(spark, ["sunny", "rainy"]).withColumn("weather", F.upper("text"))
+    classifier = classifiers.TextClassifier.train(examples, "weather")
+    sink_lines(examples, str(tmp_path / "feed"), "text").save()
+
+    with StreamJob(spark, str(tmp_path), replay=True) as job:
+        texts = source_lines(spark, path=job.path("feed")).toDF("text")
+        job.start("labels", appending(classifier.predict(texts), job.path("labels")))
+    labels = spark.read.parquet(job.path("labels")).drop("confidence")
+    assert_same_rows(labels, [("sunny", "SUNNY"), ("rainy", "RAINY")])
+
+
 def test_sentiment_model_labels_every_english_text_once(spark, mixed_dir):
     texts = dict(sql_rows(mixed_dir, "SELECT post_id, text FROM english_posts WHERE text NOTNULL"))
     rows = classifiers.train_sentiment_model(spark, mixed_dir).collect()

@@ -229,10 +229,20 @@ def test_watch_list_changes_are_taken_up_without_a_restart(spark, feed, tmp_path
     assert_same_rows(totals.select("term", "n"), [("plum", 1), ("pear", 2)])
 
 
-def test_dictionaries_too_large_for_the_plan_give_the_same_board(spark, mixed_dir, replay):
-    topics = Topics(read_table(spark, mixed_dir, "topic_tags"), max_broadcast_entries=1)
-    lexicon = Lexicon(read_table(spark, mixed_dir, "lexicon"), max_inline_words=1)
-    assert not topics.row_local and not lexicon.row_local
+@pytest.mark.parametrize(
+    ("topic_limits", "lexicon_limits", "row_local"),
+    [
+        ({"max_pattern_entries": 1}, {}, True),
+        ({"max_broadcast_entries": 1}, {"max_inline_words": 1}, False),
+    ],
+    ids=["broadcast", "joined"],
+)
+def test_dictionaries_too_large_for_the_plan_give_the_same_board(
+    spark, mixed_dir, replay, topic_limits, lexicon_limits, row_local
+):
+    topics = Topics(read_table(spark, mixed_dir, "topic_tags"), **topic_limits)
+    lexicon = Lexicon(read_table(spark, mixed_dir, "lexicon"), **lexicon_limits)
+    assert topics.row_local == lexicon.row_local == row_local
     with replay() as job:
         messages = stream_table(spark, mixed_dir, "raw_posts")
         boards.start_topic_sentiment(job, messages, topics, lexicon)

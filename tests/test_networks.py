@@ -5,6 +5,8 @@ import re
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, permutations
 
+import pytest
+
 from postpulse.frames import literal_table
 from postpulse.operators.cooccurrence import frequent_pairs, hashtag_sets
 from postpulse.operators.graphs import climb, connected_components, page_rank
@@ -104,11 +106,14 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert_same_rows(connected_components(edges), [(node, node // 1000 * 1000) for node in nodes])
 
 
-def test_climb_follows_deep_chains_and_leaves_out_cycles(spark):
+@pytest.mark.parametrize("max_broadcast_nodes", [0, 1500])
+def test_climb_follows_deep_chains_and_leaves_out_cycles(spark, monkeypatch, max_broadcast_nodes):
+    monkeypatch.setattr("postpulse.operators.graphs.MAX_BROADCAST_NODES", max_broadcast_nodes)
     chance = random.Random(0)
     parent_of = {node: node - 1 for node in range(1, 700)}
     parent_of |= {node: chance.randrange(690, 1300) for node in range(700, 1280)}
     parent_of |= {2000: 2000, 2001: 2002, 2002: 2001, 2003: 2001}
+    parent_of |= dict.fromkeys(range(3000, 5000), 0)
 
     def walk(node):
         path = [node]
