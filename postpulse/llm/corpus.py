@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.session import using_settings
 from postpulse.sources.tables import table_path
-from postpulse.storage.scratch import materialize_and_measure
+from postpulse.storage.scratch import materialize, materialize_and_measure
 
 TEXT_KEY = ["text_id", "text_hash"]
 
@@ -34,9 +34,10 @@ def step_settings(spark: SparkSession) -> AbstractContextManager:
     return using_settings(spark, _STEP_SETTINGS)
 
 
-def store(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str, *divided_by: str) -> DataFrame:
     """Write ``rows`` to the shared folder, where they outlive any executor, and read them back."""
-    return store_and_measure(rows, name)[0]
+    with step_settings(rows.sparkSession):
+        return materialize(rows, name, *divided_by)
 
 
 def store_and_measure(
@@ -57,18 +58,21 @@ def valid_text(text: str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
-def text_key() -> list[Column]:
-    """The columns ``TEXT_KEY``, which name a document even if its id is null or used twice."""
+def text_key(*also: Column) -> list[Column]:
+    """The columns ``TEXT_KEY``, which name a document even if its id is null or used twice.
+
+    Rows have the same key if they agree in id, text and the values ``also``. Null ids sort last.
+    """
     doc_id = F.col("doc_id").cast("bigint")
     return [
         F.coalesce(doc_id, F.lit((1 << 63) - 1)).alias("text_id"),
-        F.xxhash64(doc_id.isNull(), "text").alias("text_hash"),
+        F.xxhash64(doc_id.isNull(), "text", *also).alias("text_hash"),
     ]
 
 
-def boxed(docs: DataFrame) -> DataFrame:
+def boxed(docs: DataFrame, *also: Column) -> DataFrame:
     """Each document's key, and its columns inside the struct ``row``, where no name can clash."""
-    return docs.select(*text_key(), F.struct("*").alias("row"))
+    return docs.select(*text_key(*also), F.struct("*").alias("row"))
 
 
 def unboxed(rows: DataFrame, **results: Column) -> DataFrame:

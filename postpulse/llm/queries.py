@@ -1,14 +1,34 @@
 """Each corpus operator, with its production settings, over the tables in one folder."""
 
+from importlib import resources
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.llm.chats import format_chats
 from postpulse.llm.corpus import read_corpus_table
+from postpulse.llm.decontamination import mark_contaminated
+from postpulse.llm.line_dedup import remove_repeated_units
 from postpulse.llm.packing import pack_documents
+from postpulse.llm.quality import score_quality, train_quality_model
+from postpulse.llm.search import exact_top_k
+from postpulse.llm.sharding import assign_shards
 from postpulse.llm.simhash import near_copy_groups
+from postpulse.llm.spans import total_length
 from postpulse.llm.suffix_dedup import remove_repeated_passages
 from postpulse.llm.toxicity import score_toxicity, train_toxicity_chain
 
+SHARDS = 8
+SHARD_DIMENSIONS = ("lang", "source", "n_chars")
+GOOD_QUALITY = 0.7
+NEIGHBOURS = 5
+QUERY_EVERY = 50
+
+
+def equivalent_sql(name: str) -> str:
+    """A DuckDB query over the same tables that gives the result of the function ``name``."""
+    return (resources.files("postpulse.llm") / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_corpus_table(spark, data_dir, "documents")
@@ -18,10 +38,26 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document is toxic, and its probability in each category."""
     docs = _documents(spark, data_dir)
     chain = train_toxicity_chain(docs, read_corpus_table(spark, data_dir, "labels"))
-    chances = [F.col("toxicity")[name].alias(f"{name}_score") for name in chain.models]
+    chances = [F.col("toxicity")[name].alias(f"{name}_score") for name in reversed(chain.models)]
     return score_toxicity(docs, chain).select("doc_id", "is_toxic", *chances)
 
 
+def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in eight shards of near equal bytes, by language, source and length.
+
+    ``law`` names what is balanced. ``grown_shard`` is null: one more shard would redraw the tree.
+    """
+    return assign_shards(_documents(spark, data_dir), SHARD_DIMENSIONS, shards=SHARDS).select(
+        "doc_id",
+        "size",
+        "text_crc32",
+        F.lit("bytes").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with its checksum."""
     return pack_documents(_documents(spark, data_dir)).select(
@@ -37,18 +73,57 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document is repeated elsewhere, and a digest of what is not."""
-    docs = _documents(spark, data_dir).select("doc_id", "text")
-    n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s.end - s.start)
-    return remove_repeated_passages(docs).select(
+    return remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text")).select(
         "doc_id",
-        (F.length("kept_bytes") + n_removed).alias("n_bytes"),
-        n_removed.alias("n_removed"),
+        (F.length("kept_bytes") + total_length("removed")).alias("n_bytes"),
+        total_length("removed").alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality, by a model that has not seen the labels of a ``held_out`` quarter."""
+    docs = _documents(spark, data_dir)
+    held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+    model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_QUALITY).cast("int").alias("predicted"),
+    )
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines and passages that came earlier, and where they stood."""
+    return remove_repeated_units(_documents(spark, data_dir).select("doc_id", "text")).select(
+        "doc_id",
+        "text",
+        total_length("removed").alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        "removed",
+    )
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how much of the best found."""
+    docs = _documents(spark, data_dir).select("doc_id", "text")
+    return mark_contaminated(docs, read_corpus_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and its group of near copies."""
     groups = near_copy_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations that no other one continues, as ChatML."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth vector, the five others with the greatest inner product."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return exact_top_k(vectors, vectors.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)

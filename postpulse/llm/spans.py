@@ -5,6 +5,8 @@ from itertools import pairwise
 from typing import AnyStr
 
 import pyarrow as pa
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import offsets_of
 
@@ -14,6 +16,10 @@ SPANS_DDL = "array<struct<start: int, end: int>>"
 SPANS_TYPE = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 
+def total_length(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
+
+
 def as_tuples(lists: pa.Array) -> Iterator[list[tuple]]:
     """Each row of an array of lists of structs as a list of tuples; null is empty."""
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
