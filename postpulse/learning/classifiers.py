@@ -17,14 +17,15 @@ from postpulse.functions.text import HASHTAG
 from postpulse.learning.features import content_terms, mark_negated
 from postpulse.learning.held_out import is_held_out, report_accuracy
 from postpulse.operators.filters import filter_language
-from postpulse.operators.ratings import majority_verdicts
+from postpulse.operators.ratings import majority_verdicts, rated_texts
 from postpulse.operators.topics import Topics
 from postpulse.sources.tables import read_table
+from postpulse.storage.files import Files
 from postpulse.storage.scratch import materialize, materialize_and_measure, scratch_path
 
 log = logging.getLogger(__name__)
 
-VOCABULARY_SIZE = 1 << 18
+TERM_BUCKETS = 1 << 20
 
 # A term that every text has, so that the vocabulary is never empty.
 _ANY_TEXT = "<text>"
@@ -33,8 +34,9 @@ _ANY_TEXT = "<text>"
 class TextClassifier:
     """Naive Bayes over the different terms of ``text``.
 
-    Training needs a fixed, small number of passes, the model's size is bounded by the vocabulary,
-    and prediction needs no shuffle, so it also works on a stream.
+    Every term is hashed into one of ``TERM_BUCKETS``, which bounds the model's size and leaves no
+    term out. Training needs a fixed, small number of passes, and prediction needs no shuffle, so
+    it also works on a stream.
     """
 
     def __init__(self, model: PipelineModel):
@@ -49,8 +51,9 @@ class TextClassifier:
             return None
         stages = [
             StringIndexer(inputCol="_label", outputCol="_class", stringOrderType="alphabetAsc"),
+            # There is room for every bucket; those that no example uses must not be smoothed.
             CountVectorizer(
-                inputCol="_terms", outputCol="_features", binary=True, vocabSize=VOCABULARY_SIZE
+                inputCol="_terms", outputCol="_features", binary=True, vocabSize=TERM_BUCKETS
             ),
             NaiveBayes(labelCol="_class", featuresCol="_features"),
         ]
@@ -78,7 +81,8 @@ class TextClassifier:
 
 def _with_terms(rows: DataFrame) -> DataFrame:
     terms = bind(content_terms(F.coalesce("text", F.lit(""))), mark_negated)
-    return rows.withColumn("_terms", F.array_append(terms, _ANY_TEXT))
+    hashes = F.transform(terms, lambda term: F.pmod(F.hash(term), TERM_BUCKETS - 1).cast("string"))
+    return rows.withColumn("_terms", F.array_append(hashes, _ANY_TEXT))
 
 
 def _train_and_predict(
@@ -116,8 +120,9 @@ def _english_texts(posts: DataFrame) -> DataFrame:
 
 def learn_sentiment(posts: DataFrame, ratings: DataFrame, model_path: str) -> DataFrame:
     """Learn the raters' ``verdict`` from the text, save the model, and label all English posts."""
+    Files(posts.sparkSession).require_new(model_path)
     texts, verdicts = _english_texts(posts), materialize(majority_verdicts(ratings), "verdicts")
-    rated = texts.dropDuplicates(["post_id"]).join(verdicts, "post_id")
+    rated = rated_texts(texts, verdicts)
     predictions = _train_and_predict(texts, rated, "verdict", model_path, fallback="neutral")
     return _store_and_test(predictions.join(verdicts, "post_id", "left"), "verdict", model_path)
 
@@ -138,6 +143,7 @@ def learn_topics(posts: DataFrame, topics: Topics, model_path: str) -> DataFrame
 
     The model never sees a hashtag, or it would only learn the dictionary again.
     """
+    Files(posts.sparkSession).require_new(model_path)
     texts = topics.add_topics(_english_texts(posts)).select(
         "post_id",
         F.when(F.size("topics") == 1, F.get("topics", 0)).alias("tagged_topic"),

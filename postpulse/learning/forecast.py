@@ -32,7 +32,9 @@ def forecast_day(history: DataFrame, first_day: date, day: date) -> DataFrame:
     baselines = history.groupBy("topic", "hour").agg(_median_over(days).alias("baseline"))
 
     # A burst of news will not come back on schedule, so an hour counts up to an ordinary high.
-    ordinary_high = 1.5 * F.col("baseline") + 3 * F.sqrt("baseline") + 2
+    # That is the usual limit of three standard deviations, and the square root of a Poisson count
+    # has one of 1/2 whatever its mean (Anscombe, 1948). Nothing in it is fitted.
+    ordinary_high = (F.sqrt(F.col("baseline") + 3 / 8) + 3 / 2) ** 2 - 3 / 8
     calmed = history.join(baselines, ["topic", "hour"]).withColumn("n", F.least("n", ordinary_high))
     on_same_weekday = F.when(F.weekday("day") == day.weekday(), F.col("n"))
     calmed, sums = materialize_and_measure(

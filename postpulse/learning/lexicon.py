@@ -8,6 +8,7 @@ from postpulse.learning.held_out import is_held_out, report_accuracy
 from postpulse.operators.labelled import decode_lines
 from postpulse.operators.sentiment import MAX_SCORE
 from postpulse.sources.tables import read_table
+from postpulse.storage.files import Files
 from postpulse.storage.scratch import materialize_and_measure, scratch_path
 
 
@@ -65,9 +66,9 @@ def count_agreement(opinions: DataFrame, lexicon: DataFrame) -> tuple[int, int]:
 
 def learn_lexicon(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn word scores from the labelled feed, so that scoring no longer needs its model."""
+    path = Files(spark).require_new(output or scratch_path(spark, "lexicon"))
     opinions = opinion_lines(read_table(spark, data_dir, "labelled_lines"))
     scores = fit_scores(opinions.where(~is_held_out("line_id")))
-    path = output or scratch_path(spark, "lexicon")
     scores.select("word", "score").write.parquet(path)
     report_accuracy(spark, path, *count_agreement(opinions.where(is_held_out("line_id")), scores))
     return scores

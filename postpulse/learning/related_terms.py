@@ -1,143 +1,118 @@
 """Words and hashtags that are used like the watched terms.
 
-A term is described by the terms around it, weighted by positive pointwise mutual information
-(Levy, Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned from Word
-Embeddings", 2015) and hashed into a short vector. The vectors stay a distributed table, so the
-vocabulary can have any size.
+A term is described by the terms around it in one language, weighted by positive pointwise mutual
+information (Levy, Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned
+from Word Embeddings", 2015). Two terms meet only through a context that is strong for both, in an
+equi-join (Riedl and Biemann, "Scaling to Large Data: Distributional Thesauri", 2013).
 """
 
-from collections.abc import Iterator
-from functools import reduce
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.learning.features import content_terms
-from postpulse.operators.ranking import count_by_key, rank_all, sum_by_key, top_per_group
+from postpulse.operators.ranking import count_by_key, sum_by_key, top_per_group
 from postpulse.operators.watch_lists import watched_terms
 from postpulse.sources.tables import read_table
-from postpulse.storage.scratch import materialize, materialize_and_measure
+from postpulse.storage.scratch import materialize
 
-DIMENSIONS = 1024
-TERMS_PER_BROADCAST = 4096
+MIN_CONTEXTS = 20
+STRONG_CONTEXTS = 32
 
 _CONTEXT_SMOOTHING = 0.75
-_CANDIDATES_PER_PRODUCT = 2048
 
 
-def context_counts(posts: DataFrame, reach: int) -> DataFrame:
-    """How often each ``context`` stands within ``reach`` terms of each ``term``."""
+def context_counts(posts: DataFrame, reach: int = 3) -> DataFrame:
+    """How often, in each ``lang``, each ``context`` stands within ``reach`` of each ``term``."""
 
     def with_followers(term: Column, position: Column) -> Column:
         return F.struct(term.alias("a"), F.slice("terms", position + 2, reach).alias("followers"))
 
     ordered = (
-        posts.select(content_terms("text").alias("terms"))
-        .select(F.inline(F.transform("terms", with_followers)))
-        .select("a", F.explode("followers").alias("b"))
+        posts.fillna("und", ["lang"])
+        .select("lang", content_terms("text").alias("terms"))
+        .select("lang", F.inline(F.transform("terms", with_followers)))
+        .select("lang", "a", F.explode("followers").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
-    pairs = count_by_key(ordered, F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs = materialize(pairs, "context_pairs")
-    return pairs.toDF("term", "context", "n").union(pairs.select("b", "a", "n"))
-
-
-def term_vectors(posts: DataFrame, reach: int = 3, min_contexts: int = 20) -> DataFrame:
-    """A sparse vector, ``dimensions`` and ``values``, for each term seen in enough contexts."""
-    counts = context_counts(posts, reach)
-    totals, overall = materialize_and_measure(
-        sum_by_key(counts, ["term"], ["n"]).where(F.col("n") >= min_contexts),
-        "term_totals",
-        smoothed=F.sum(F.pow("n", _CONTEXT_SMOOTHING)),
+    ends = F.least("a", "b").alias("term"), F.greatest("a", "b").alias("context")
+    pairs = materialize(count_by_key(ordered, "lang", *ends), "context_pairs")
+    return pairs.union(pairs.select("lang", "context", "term", "n"))
+
+
+def term_profiles(counts: DataFrame, totals: DataFrame, terms: DataFrame, size: int) -> DataFrame:
+    """The ``size`` strongest contexts of each of the ``terms``, as a unit vector of ``weight``."""
+    smoothed = F.pow("n", _CONTEXT_SMOOTHING)
+    languages = totals.groupBy("lang").agg(F.sum(smoothed).alias("overall"))
+    chances = totals.join(languages, "lang").select(
+        "lang", F.col("term").alias("context"), (smoothed / F.col("overall")).alias("chance")
     )
-    chance = F.pow("context_total", _CONTEXT_SMOOTHING) / (overall["smoothed"] or 1.0)
-    information = F.log(F.col("n") / F.col("term_total") / chance)
-    # A single meeting says little, and the random sign makes hash collisions cancel out.
+    # A single meeting says little.
     trust = F.col("n") / (F.col("n") + 2)
-    sign = F.when(F.hash("context") < 0, -1).otherwise(1)
-    vectors = (
-        counts.join(totals.toDF("term", "term_total"), "term")
-        .join(totals.toDF("context", "context_total"), "context")
-        .where(information > 0)
-        .groupBy("term", F.pmod(F.xxhash64("context"), DIMENSIONS).cast("int").alias("dimension"))
-        .agg(F.sum(sign * trust * information).cast("float").alias("value"))
-        .where(F.col("value") != 0)
-        .groupBy("term")
-        .agg(F.collect_list(F.struct("dimension", "value")).alias("cells"))
-        .select("term", "cells.dimension", "cells.value")
-        .toDF("term", "dimensions", "values")
+    weighted = (
+        counts.join(terms.withColumnRenamed("n", "total"), ["lang", "term"])
+        .join(chances, ["lang", "context"])
+        .withColumn("weight", trust * F.log(F.col("n") / F.col("total") / F.col("chance")))
+        .where(F.col("weight") > 0)
+    )
+    order = [F.desc("weight"), F.asc("context")]
+    strongest = top_per_group(weighted, ["lang", "term"], order, size)
+    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("lang", "term")))
+    kept = [name for name in terms.columns if name != "n"]
+    return strongest.select(*kept, "context", (F.col("weight") / norm).alias("weight"))
+
+
+def nearest_terms(wanted: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
+    """For each profile in ``wanted``, the ``k`` other ones of the greatest cosine similarity."""
+    others = candidates.select("lang", "context", "term", "weight")
+    similarity = F.round(F.sum(F.col("weight") * F.col("other_weight")), 6)
+    scored = (
+        others.toDF("lang", "context", "candidate", "other_weight")
+        .join(wanted, ["lang", "context"])
+        .where(F.col("term") != F.col("candidate"))
+        .groupBy("lang", "term", "candidate")
+        .agg(similarity.alias("similarity"))
     )
-    return materialize(vectors, "term_vectors")
+    return top_per_group(scored, ["lang", "term"], [F.desc("similarity"), F.asc("candidate")], k)
 
 
-def nearest_terms(
-    vectors: DataFrame, wanted: DataFrame, k: int, block_size: int = TERMS_PER_BROADCAST
+def suggest_terms(
+    posts: DataFrame,
+    watch_terms: DataFrame,
+    k: int = 10,
+    min_contexts: int = MIN_CONTEXTS,
+    strong_contexts: int = STRONG_CONTEXTS,
 ) -> DataFrame:
-    """For each ``term`` in ``wanted``, the ``k`` other terms of the greatest cosine similarity.
+    """The ``k`` terms used most like each watched term, in the ``lang`` that uses it most.
 
-    The search is exact. The wanted vectors are broadcast in blocks of at most ``block_size``, and
-    each task passes on only its own ``k`` best candidates for each of them.
+    Every watched term that stands beside any other is looked up, however rare. A candidate must
+    have been seen in ``min_contexts``, as a term that is hardly used is not worth watching.
+    ``is_watched`` marks the candidates that are on a list already.
     """
-    numbered = rank_all(vectors.join(wanted, "term", "left_semi"), [F.asc("term")])
-    blocks = [
-        numbered.where(F.col("rank").between(first + 1, first + block_size))
-        for first in range(0, max(numbered.count(), 1), block_size)
-    ]
-    candidates = reduce(DataFrame.union, (_best_per_task(vectors, block, k) for block in blocks))
-    return top_per_group(candidates, ["term"], [F.desc("similarity"), F.asc("candidate")], k)
-
-
-def _best_per_task(vectors: DataFrame, block: DataFrame, k: int) -> DataFrame:
-    def unit_rows(sparse: pd.DataFrame) -> np.ndarray:
-        matrix = np.zeros((len(sparse), DIMENSIONS))
-        for row, dimensions, values in zip(matrix, sparse["dimensions"], sparse["values"]):
-            row[dimensions] = values
-        return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-
-    wanted = block.toArrow().to_pandas()
-    shared = vectors.sparkSession.sparkContext.broadcast(wanted)
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        terms, queries = shared.value["term"].to_numpy(), unit_rows(shared.value)
-        best = []
-        for batch in batches:
-            for first in range(0, len(batch), _CANDIDATES_PER_PRODUCT):
-                part = batch.iloc[first : first + _CANDIDATES_PER_PRODUCT].sort_values("term")
-                similarity = np.around(queries @ unit_rows(part).T, 6)
-                closest = np.argsort(-similarity, axis=1, kind="stable")[:, : k + 1]
-                found = pd.DataFrame(
-                    {
-                        "term": terms.repeat(closest.shape[1]),
-                        "candidate": part["term"].to_numpy()[closest].ravel(),
-                        "similarity": np.take_along_axis(similarity, closest, axis=1).ravel(),
-                    }
-                )
-                found = pd.concat([*best, found.query("term != candidate and similarity > 0")])
-                found = found.sort_values(["similarity", "candidate"], ascending=[False, True])
-                best = [found.groupby("term").head(k)]
-        yield from best
-
-    return vectors.mapInPandas(search, "term string, candidate string, similarity double")
-
-
-def suggest_terms(posts: DataFrame, watch_terms: DataFrame, k: int = 10) -> DataFrame:
-    """The ``k`` terms used most like each watched term; ``is_watched`` marks the known ones.
-
-    A watched term that the posts hardly use has no rows.
-    """
-    watched = watched_terms(watch_terms)
+    counts, watched = context_counts(posts), watched_terms(watch_terms)
+    totals = materialize(sum_by_key(counts, ["lang", "term"], ["n"]), "term_totals")
+    in_use = totals.join(watched, "term", "left_semi")
+    asked = top_per_group(in_use, ["term"], [F.desc("n"), F.asc("lang")], 1).drop("n")
+    terms = totals.join(asked, ["lang", "term"], "left").select(
+        "lang",
+        "term",
+        "n",
+        F.col("rank").isNotNull().alias("is_asked"),
+        (F.col("n") >= min_contexts).alias("is_candidate"),
+    )
+    terms = terms.where(F.col("is_asked") | F.col("is_candidate"))
+    profiles = materialize(term_profiles(counts, totals, terms, strong_contexts), "term_profiles")
     known = watched.select(F.col("term").alias("candidate"), F.lit(True).alias("is_watched"))
     return (
-        nearest_terms(term_vectors(posts), watched, k)
+        nearest_terms(profiles.where("is_asked"), profiles.where("is_candidate"), k)
         .join(known, "candidate", "left")
         .fillna(False, ["is_watched"])
-        .select("term", "rank", "candidate", "similarity", "is_watched")
+        .select("term", "lang", "rank", "candidate", "similarity", "is_watched")
     )
 
 
-def related_watch_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+def related_watch_terms(
+    spark: SparkSession, data_dir: str, min_contexts: int = MIN_CONTEXTS
+) -> DataFrame:
     """Learn which words and hashtags are used like each watched term, as candidates to watch."""
-    posts = read_table(spark, data_dir, "posts")
-    return suggest_terms(posts, read_table(spark, data_dir, "watch_terms"))
+    posts, watch_terms = (read_table(spark, data_dir, name) for name in ("posts", "watch_terms"))
+    return suggest_terms(posts, watch_terms, min_contexts=min_contexts)

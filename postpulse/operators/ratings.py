@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.operators.membership import keep_possible_matches
 from postpulse.operators.sentiment import SENTIMENTS, sentiment_counts
 
 
@@ -21,3 +22,12 @@ def majority_verdicts(ratings: DataFrame) -> DataFrame:
     half = F.col("votes") / 2
     verdict = F.coalesce(*(F.when(F.col(label) > half, label) for label in SENTIMENTS))
     return votes.where(verdict.isNotNull()).select("post_id", verdict.alias("verdict"))
+
+
+def rated_texts(posts: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """``post_id``, ``text`` and ``verdict``, once for each post that has a text and a verdict.
+
+    Few posts are rated, so the others are dropped as they are read, before any text is shuffled.
+    """
+    texts = posts.where(F.col("text").isNotNull()).select("post_id", "text")
+    return keep_possible_matches(texts, verdicts, "post_id").distinct().join(verdicts, "post_id")

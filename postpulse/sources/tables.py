@@ -19,10 +19,6 @@ SCHEMAS = {
     "box struct<west: double, south: double, east: double, north: double>",
 }
 
-_TEXT_TABLES = ("raw_posts", "posts", "text_lines", "labelled_lines")
-_SPREAD_FROM_BYTES = 1 << 20
-_SPREAD_UP_TO_BYTES = 16 << 20
-
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a table lies: ``NAME.parquet``, either one file or a folder of files."""
@@ -31,9 +27,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema."""
-    path = table_path(data_dir, name)
-    rows = spark.read.schema(SCHEMAS[name]).parquet(path)
-    return _spread(rows, Files(spark).file_size(path)) if name in _TEXT_TABLES else rows
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> DataFrame:
@@ -43,18 +37,7 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, **options) -> Da
 
 def stream_parquet(spark: SparkSession, path: str, schema: str, **options) -> DataFrame:
     """Read a Parquet file or folder as a stream. ``options`` go to Spark's file source."""
-    file_size = Files(spark).file_size(path)
-    if file_size is not None:
+    if Files(spark).is_file(path):
         # The file source takes only folders and patterns, so a file is named by a pattern.
         path = f"{path[:-1]}[{path[-1]}]"
-    return _spread(spark.readStream.schema(schema).options(**options).parquet(path), file_size)
-
-
-def _spread(rows: DataFrame, file_size: int | None) -> DataFrame:
-    """Deal out a table that is one small file, or a single task would do all its text work.
-
-    Folders and larger files are split by the scan itself and are never shuffled here.
-    """
-    if file_size is None or not _SPREAD_FROM_BYTES <= file_size <= _SPREAD_UP_TO_BYTES:
-        return rows
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, rows.columns[0])
+    return spark.readStream.schema(schema).options(**options).parquet(path)

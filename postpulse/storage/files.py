@@ -23,10 +23,19 @@ class Files:
         system, location = self.locate(path)
         return system.exists(location)
 
-    def file_size(self, path: str) -> int | None:
-        """The size in bytes of a plain file; None for a folder or a missing path."""
+    def is_file(self, path: str) -> bool:
         system, location = self.locate(path)
-        return system.getFileStatus(location).getLen() if system.isFile(location) else None
+        return system.isFile(location)
+
+    def require_new(self, path: str) -> str:
+        """Return ``path`` if nothing lies there. Jobs ask before they do any work for it."""
+        if self.exists(path):
+            raise FileExistsError(f"{path} exists already; name a new folder")
+        return path
+
+    def make_folder(self, path: str) -> None:
+        system, location = self.locate(path)
+        system.mkdirs(location)
 
     def names_in(self, folder: str) -> list[str]:
         """The names directly inside a folder, which need not exist."""

@@ -10,7 +10,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from postpulse.session import is_local
+from postpulse.session import is_local, missing_settings, using_settings
 from postpulse.storage.files import Files, OwnFolder
 
 
@@ -66,6 +66,7 @@ def _write_and_read(
     observation = Observation()
     if measures:
         rows = rows.observe(observation, *(value.alias(key) for key, value in measures.items()))
-    rows.write.parquet(path, partitionBy=list(divided_by) or None)
+    with using_settings(rows.sparkSession, missing_settings(rows.sparkSession)):
+        rows.write.parquet(path, partitionBy=list(divided_by) or None)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written, observation.get if measures else {}

@@ -2,6 +2,7 @@
 
 import json
 import logging
+import math
 import random
 import statistics
 from collections import Counter
@@ -181,8 +182,14 @@ def two_subjects(spark):
 def test_themes_recover_planted_subjects(two_subjects):
     assigned = themes.assign_themes(two_subjects, ["stress"], themes=2, seed=1)
     described = themes.describe_themes(assigned).withColumn("words", F.sort_array("words"))
-    expected = [(1, 200, 2 / 3, sorted(SUBJECTS[0])), (2, 100, 1 / 3, sorted(SUBJECTS[1]))]
-    assert_same_rows(described, expected)
+    expected = [(1, 200, 200 / 301, sorted(SUBJECTS[0])), (2, 100, 100 / 301, sorted(SUBJECTS[1]))]
+    assert_same_rows(described, [*expected, (None, 1, 1 / 301, [])])
+
+
+def test_every_post_of_a_huge_vocabulary_gets_a_theme(spark):
+    texts = [f"stress {' '.join(f'#w{i}x{n}' for n in range(100))}" for i in range(300)]
+    assigned = themes.assign_themes(english_posts(spark, texts), ["stress"], themes=2, seed=1)
+    assert assigned.where("theme >= 0").count() == 300
 
 
 def test_stock_phrases_do_not_become_themes(spark, sample_dir):
@@ -194,7 +201,7 @@ def test_stock_phrases_do_not_become_themes(spark, sample_dir):
 
 def test_theme_shares_add_up(spark, mixed_dir):
     rows = themes.keyword_themes(spark, mixed_dir).collect()
-    assert sorted(row.theme for row in rows) == list(range(1, len(rows) + 1))
+    assert {row.theme for row in rows} == {None, *range(1, len(rows))}
     assert sum(row.share for row in rows) == pytest.approx(1)
 
 
@@ -208,7 +215,20 @@ def test_related_terms_come_from_the_same_subject(spark, two_subjects):
         assert row.is_watched == (row.candidate in ("rent", "loan"))
 
 
-def test_nearest_terms_in_blocks_equal_a_full_comparison(spark):
+def test_suggestions_keep_to_one_language_and_cover_rare_terms(spark, sample_dir):
+    rows = related_terms.related_watch_terms(spark, sample_dir).collect()
+    for_stress = {row.candidate for row in rows if row.term == "stress"}
+    assert not for_stress & {"le", "la", "les", "mon", "de", "et"} and "anxiety" in for_stress
+
+    used_once = sql_rows(
+        sample_dir,
+        """SELECT term FROM post_tokens SEMI JOIN watch_terms USING (term)
+        WHERE regexp_full_match(term, '#?[a-z]+') GROUP BY term HAVING count(*) = 1""",
+    )
+    assert len({(row.term,) for row in rows}.intersection(used_once)) > 0.9 * len(used_once) > 0
+
+
+def test_nearest_terms_equal_a_full_comparison(spark):
     chance = random.Random(0)
     vectors = {f"t{i}": [chance.randrange(1, 1000) for _ in range(6)] for i in range(60)}
     wanted = list(vectors)[:7]
@@ -219,13 +239,13 @@ def test_nearest_terms_in_blocks_equal_a_full_comparison(spark):
 
         return dot(a, b) / (dot(a, a) * dot(b, b)) ** 0.5
 
-    rows = [(term, list(range(6)), values) for term, values in vectors.items()]
-    found = related_terms.nearest_terms(
-        literal_table(spark, rows, "term string, dimensions array<int>, values array<float>"),
-        literal_table(spark, zip(wanted), "term string"),
-        k=3,
-        block_size=3,
-    )
+    rows = [
+        ("en", term, str(context), value / math.hypot(*values))
+        for term, values in vectors.items()
+        for context, value in enumerate(values)
+    ]
+    profiles = literal_table(spark, rows, "lang string, term string, context string, weight double")
+    found = related_terms.nearest_terms(profiles.where(F.col("term").isin(wanted)), profiles, k=3)
     expected = [
         (term, other, rank)
         for term in wanted
