@@ -127,5 +127,7 @@ def contains_any(text: Column | str, terms: Iterable[str]) -> Column:
 def standalone_terms(text: Column | str, terms: Iterable[str]) -> Column:
     """The occurrences of ``terms`` that no letter, number or underscore touches, lower-cased."""
     term = any_term_pattern(distinct_terms(terms))
-    pattern = f"(?=({term})(?!{WORD_CHARACTER}))(?<!{WORD_CHARACTER})"
+    # Java looks behind by whole code points only if the pattern has one beyond U+FFFF, so the
+    # letter U+10000 is named although the class has it anyway.
+    pattern = f"(?=({term})(?!{WORD_CHARACTER}))(?<![{WORD_CHARACTER}\U00010000])"
     return F.regexp_extract_all(F.lower(text), F.lit(pattern), 1)

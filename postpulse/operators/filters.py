@@ -67,8 +67,3 @@ def filter_watchlist(tokens: DataFrame, terms: Iterable[str] | DataFrame) -> Dat
         watched = terms.where(F.col("term") != "").select(F.lower("term").alias("_watched"))
         return tokens.join(watched, F.lower("token") == F.col("_watched"), "left_semi")
     return tokens.where(F.lower("token").isin(distinct_terms(terms)))
-
-
-def filter_topic(rows: DataFrame, tags: Iterable[str], column: str = "line") -> DataFrame:
-    """Keep rows that contain one of a topic's tags anywhere, so #applepie matches #apple."""
-    return rows.where(contains_any(column, tags))

@@ -47,14 +47,6 @@ class TermIndex:
         self.row_local = self._rows is not None
         self._fits_pattern = self.row_local and len(self._rows) <= max_pattern_entries
 
-    def distinct_values(self, max_values: int) -> list | None:
-        """All different values in ascending order, or None if there are over ``max_values``."""
-        rows = self._rows
-        if rows is None:
-            rows = self._entries.select("value").distinct().take(max_values + 1)
-        values = sorted({row.value for row in rows})
-        return values if len(values) <= max_values else None
-
     def add_matches(self, rows: DataFrame, text: Column | str, into: str) -> DataFrame:
         """Add the column ``into``: the sorted distinct values that match; empty for null text."""
         lowered = F.lower(text)

@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.formats import KEY_SEPARATOR
-from postpulse.frames import collect_if_small, literal_table
-from postpulse.functions.columns import bind
-from postpulse.functions.constants import string_array
+from postpulse.frames import literal_table
 from postpulse.operators.matching import TermIndex
 from postpulse.presets import COMPANY_TAGS
 from postpulse.sources.tables import SCHEMAS, read_table
 
-MAX_LISTED_TOPICS = 200_000
-MAX_LISTED_TAGS = 1000
+_PAIR_BLOCKS = 64
 
 
 class Topics:
@@ -45,29 +41,24 @@ class Topics:
         """Whether :meth:`add_topics` needs no shuffle, and so works on a stream."""
         return self._topic_index.row_local
 
-    @cached_property
-    def names(self) -> list[str]:
-        """All topics in ascending order, for the reports that have a row or column for each."""
-        names = self._topic_index.distinct_values(MAX_LISTED_TOPICS)
-        if names is None:
-            raise ValueError(f"cannot set more than {MAX_LISTED_TOPICS} topics side by side")
-        return names
-
-    def tags_of(self, topic: str) -> list[str]:
-        """One topic's tags, repeats included, for the operators that take a short list."""
-        rows = collect_if_small(self.table.where(F.col("topic") == topic), MAX_LISTED_TAGS)
-        if rows is None:
-            raise ValueError(f"{topic} has over {MAX_LISTED_TAGS} tags; use add_tag_hits instead")
-        return [row.tag for row in rows]
+    def names(self) -> DataFrame:
+        """Each ``topic`` once."""
+        return self.table.select("topic").distinct()
+
+    def only(self, topic: str) -> Topics:
+        """The part of the dictionary that lists one topic's tags."""
+        return Topics(self.table.where(F.col("topic") == topic), **self._limits)
 
     def pairs(self) -> DataFrame:
         """``topic_a`` and ``topic_b`` for every two different topics, in ascending order."""
-        return (
-            self.table.select(F.col("topic").alias("topic_a"))
-            .distinct()
-            .withColumn("topic_b", F.explode(string_array(self.names)))
-            .where(F.col("topic_a") < F.col("topic_b"))
-        )
+        paired = self.each_with(self.names().toDF("topic_a")).toDF("topic_a", "topic_b")
+        return paired.where(F.col("topic_a") < F.col("topic_b"))
+
+    def each_with(self, rows: DataFrame) -> DataFrame:
+        """Repeat the rows for every ``topic``, for the reports that must list all of them."""
+        blocks = rows.withColumn("_block", F.explode(F.sequence(F.lit(0), F.lit(_PAIR_BLOCKS - 1))))
+        names = self.names().withColumn("_block", F.pmod(F.hash("topic"), _PAIR_BLOCKS))
+        return blocks.join(names, "_block").drop("_block")
 
     def add_topics(
         self, rows: DataFrame, text: Column | str = "text", into: str = "topics"
@@ -110,11 +101,15 @@ def union_topics(rows: DataFrame, topics: Topics, column: str = "text") -> DataF
     return explode_topics(topics.add_topics(rows, column))
 
 
-def topic_hit_count(rows: DataFrame, tags: Iterable[str], column: str = "line") -> DataFrame:
-    """Add ``hits``: how many entries of a tag list the text contains. Repeated entries count."""
-    entries = string_array(tag.lower() for tag in tags)
-    found = bind(F.lower(column), lambda text: F.filter(entries, lambda tag: text.contains(tag)))
-    return rows.withColumn("hits", F.size(found))
+def filter_topic(rows: DataFrame, topics: Topics, column: str = "line") -> DataFrame:
+    """Keep rows that contain one of the dictionary's tags anywhere, so #applepie matches #apple."""
+    return topics.add_topics(rows, column, "_topics").where(F.size("_topics") > 0).drop("_topics")
+
+
+def topic_hit_count(rows: DataFrame, topics: Topics, column: str = "line") -> DataFrame:
+    """Add ``hits``: how many entries of the dictionary the text contains, repeated ones too."""
+    hits = F.aggregate("tag_hits", F.lit(0), lambda n, hit: n + hit.entries)
+    return topics.add_tag_hits(rows, column).withColumn("hits", hits).drop("tag_hits")
 
 
 def topic_key(sentiment: Column | str, topic: Column | str) -> Column:

@@ -1,16 +1,15 @@
 """The networks in the posts: hashtags that are used together, and who mentions whom."""
 
-from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.frames import join_lookup
-from postpulse.functions.constants import string_array
 from postpulse.functions.text import mentioned_names
 from postpulse.operators.cooccurrence import frequent_pairs, hashtag_sets, set_members
 from postpulse.operators.graphs import connected_components, page_rank
+from postpulse.operators.ranking import rank_all
 from postpulse.operators.topics import Topics
 from postpulse.sources.tables import read_table
 from postpulse.storage.scratch import Iterations, materialize
@@ -61,23 +60,27 @@ def spread_topics(posts: DataFrame, topics: Topics, iterations: int = 10) -> Dat
     shared posts. Neighbour pairs are never formed: within one post, the neighbours' sum is the
     post's sum minus the hashtag's own value, so the work is linear in a post's hashtags.
     """
-    listed = topics.table.groupBy("tag").agg(F.collect_set("topic").alias("listed_for"))
+    numbered = rank_all(topics.names(), [F.asc("topic")])
+    numbers = range(1, numbered.count() + 1)
+    tags = topics.table.join(numbered, "topic").groupBy("tag")
+    listed = tags.agg(F.collect_set("rank").alias("listed_for"))
     members = set_members(hashtag_sets(posts, min_size=2).table)
     members = materialize(join_lookup(members, listed, "tag", "left"), "set_members")
     passes = [
-        _propagate(members, topics.names[first : first + _TOPICS_PER_PASS], iterations)
-        for first in range(0, max(len(topics.names), 1), _TOPICS_PER_PASS)
+        _propagate(members, numbers[first : first + _TOPICS_PER_PASS], iterations)
+        for first in range(0, max(len(numbers), 1), _TOPICS_PER_PASS)
     ]
-    return reduce(DataFrame.union, passes).where(F.col("affinity") > 0)
+    reached = reduce(DataFrame.union, passes).where(F.col("affinity") > 0)
+    return reached.join(numbered, "rank").select("hashtag", "topic", "affinity")
 
 
-def _propagate(members: DataFrame, names: Sequence[str], iterations: int) -> DataFrame:
+def _propagate(members: DataFrame, numbers: range, iterations: int) -> DataFrame:
     """Run the iterations for a few topics at once, with one column of values for each."""
-    columns = [f"value_{number}" for number in range(len(names))]
+    columns = [f"value_{number}" for number in numbers]
     is_unlisted = F.col("listed_for").isNull()
     current = {
-        column: F.coalesce(F.array_contains("listed_for", name).cast("double"), column, F.lit(0.0))
-        for column, name in zip(columns, names, strict=True)
+        column: F.coalesce(F.array_contains("listed_for", n).cast("double"), column, F.lit(0.0))
+        for column, n in zip(columns, numbers, strict=True)
     }
     same_set = Window.partitionBy("set_id")
     others = {column: F.sum(column).over(same_set) - F.col(column) for column in columns}
@@ -86,13 +89,14 @@ def _propagate(members: DataFrame, names: Sequence[str], iterations: int) -> Dat
 
     states = Iterations(members.sparkSession, "affinity")
     values = members.select("tag", *(F.lit(0.0).alias(column) for column in columns)).limit(0)
-    for _ in range(iterations if names else 0):
+    for _ in range(iterations if numbers else 0):
         neighbours = members.join(values, "tag", "left").withColumns(current).withColumns(others)
         values, _ = states.save(neighbours.where(is_unlisted).groupBy("tag").agg(*means))
 
-    by_topic = F.map_from_arrays(string_array(names), F.array(*columns).cast("array<double>"))
+    ranks = F.lit(list(numbers)).cast("array<bigint>")
+    by_topic = F.map_from_arrays(ranks, F.array(*columns).cast("array<double>"))
     return values.select(
-        F.col("tag").alias("hashtag"), F.explode(by_topic).alias("topic", "affinity")
+        F.col("tag").alias("hashtag"), F.explode(by_topic).alias("rank", "affinity")
     ).withColumn("affinity", F.least("affinity", F.lit(1.0)))
 
 

@@ -113,14 +113,14 @@ def decode_label(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_topic(spark: SparkSession, data_dir: str, topic: str = "Apple") -> DataFrame:
     """List the lines of the labelled feed that have one given topic."""
     lines = read_table(spark, data_dir, "labelled_lines")
-    tags = Topics.stored(spark, data_dir).tags_of(topic)
-    return filters.filter_topic(lines, tags).select("line_id", "line")
+    tags = Topics.stored(spark, data_dir).only(topic)
+    return topics.filter_topic(lines, tags).select("line_id", "line")
 
 
 def topic_hit_count(spark: SparkSession, data_dir: str, topic: str = "Apple") -> DataFrame:
     """Count the entries of one topic's tag list in each line of the labelled feed."""
     lines = read_table(spark, data_dir, "labelled_lines")
-    tags = Topics.stored(spark, data_dir).tags_of(topic)
+    tags = Topics.stored(spark, data_dir).only(topic)
     return topics.topic_hit_count(lines, tags).select("line_id", "hits")
 
 

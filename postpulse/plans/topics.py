@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.functions.columns import explode_with_total
-from postpulse.functions.constants import string_array
 from postpulse.functions.text import tokens
 from postpulse.functions.times import day_of
 from postpulse.operators.filters import filter_dated, filter_language
@@ -38,13 +37,9 @@ def topic_tag_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_shares(posts: DataFrame, topics: Topics) -> DataFrame:
     """Each topic's share and rank among a day's English topic posts, also where it has none."""
     about = union_topics(filter_dated(filter_language(posts)), topics)
-    every_topic = (
-        count_by_key(about, day_of("ts"), "topic")
-        .groupBy("day")
-        .agg(F.map_from_entries(F.collect_list(F.struct("topic", "n"))).alias("counts"))
-        .withColumn("topic", F.explode(string_array(topics.names)))
-        .withColumn("n", F.coalesce(F.try_element_at("counts", "topic"), F.lit(0)))
-    )
+    counts = materialize(count_by_key(about, day_of("ts"), "topic"), "daily_topics")
+    zeros = topics.each_with(counts.select("day").distinct()).withColumn("n", F.lit(0))
+    every_topic = sum_by_key(counts.union(zeros), ["day", "topic"], ["n"])
     same_day = Window.partitionBy("day")
     day_before = Window.partitionBy("topic").orderBy(F.unix_date("day")).rangeBetween(-1, -1)
     return (

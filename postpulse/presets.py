@@ -16,8 +16,9 @@ class Box(NamedTuple):
 BOARD_SIZE = 10
 BATCH_SECONDS = 2
 
-# The languages that the jobs subscribe to, and the area that the hashtag job also takes in.
+# The languages that the jobs subscribe to, and the terms and area that the hashtag job takes in.
 LANGUAGES = ("en",)
+HASHTAG_TRACK = ("#",)
 HASHTAG_BOX = Box(west=-130, south=-20, east=100, north=50)
 
 # The watch lists of the hashtag board and of the mental-health keyword board.
@@ -26,6 +27,7 @@ KEYWORDS = ("anxiety", "anxious", "depressed", "depression", "lonely", "stress")
 WATCHED_TERMS = WATCHED_HASHTAGS + KEYWORDS
 
 # The hashtags that assign a post to a company, for jobs run without a topic_tags table.
+# A tag that is listed twice counts as two hits, and once for the topic.
 COMPANY_TAGS = {
     "Amazon": (
         "#alexa",
@@ -45,6 +47,7 @@ COMPANY_TAGS = {
         "#ipad",
         "#iphone",
         "#iphonexr",
+        "#iphonexr",
         "#iphonexs",
         "#ipod",
         "#iwatch",

@@ -51,7 +51,8 @@ def test_larger_topic_dictionaries_give_the_same_hits(spark, mixed_dir, method):
     topics = Topics(read_table(spark, mixed_dir, "topic_tags"), **METHODS[method])
     hits = hits_per_topic(read_table(spark, mixed_dir, "posts"), topics)
     assert_matches_sql(hits, mixed_dir, catalog.equivalent_sql()["topic_tag_hits"])
-    assert topics.names == ["Amazon", "Apple", "Google", "Ibm", "Microsoft", "Unused"]
+    names = ["Amazon", "Apple", "Google", "Ibm", "Microsoft", "Unused"]
+    assert_same_rows(topics.names(), zip(names))
 
 
 def test_subscriptions_too_many_to_broadcast_get_the_same_posts(spark, mixed_dir, monkeypatch):

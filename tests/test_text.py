@@ -18,7 +18,7 @@ from postpulse.operators.filters import filter_subscription, filter_watchlist
 from postpulse.operators.outside_model import score_with_model, starter_model, textblob_model
 from postpulse.operators.sentiment import Lexicon, with_sentiment
 from postpulse.operators.text import clean_text, project_token_key, split_lines, tokenize
-from postpulse.operators.topics import Topics, topic_hit_count
+from postpulse.operators.topics import Topics, filter_topic, topic_hit_count
 from postpulse.presets import Box
 from tests.helpers import assert_same_rows, english_posts, few_examples, table
 
@@ -135,9 +135,23 @@ def test_labelled_lines_are_harmless_without_breaks_and_pipes(spark, posts):
     assert_same_rows(sentiment_keys(*inputs, wire=True), sentiment_keys(*inputs).collect())
 
 
+def test_a_topic_may_have_any_number_of_tags(spark):
+    tags = [{"topic": "many", "tag": f"#T{number}x"} for number in range(1500)]
+    topics = Topics(table(spark, "topic_tags", tags))
+    posts = english_posts(spark, ["#t7x #t1499x", ""])
+    hits = topic_hit_count(filter_topic(posts, topics.only("many"), "text"), topics, "text")
+    assert by_text(hits, "hits") == {"#t7x #t1499x": 2}
+
+
+def test_a_letter_beyond_the_basic_plane_touches_a_term(spark):
+    expected = {"𠀀stress": 0, "𝐀#apple": 0, "stress𝟘": 0, "😀stress😀": 1}
+    found = F.size(text.standalone_terms("text", ["stress", "#apple"]))
+    assert by_text(english_posts(spark, list(expected)).withColumn("n", found), "n") == expected
+
+
 def test_hit_count_counts_entries_and_not_occurrences(spark):
     posts = english_posts(spark, ["#iPhoneXR #iphonexr", "none", None])
-    hits = topic_hit_count(posts, ["#iphone", "#iphonexr", "#IPHONEXR", "#ipad"], "text")
+    hits = topic_hit_count(posts, Topics.preset(spark).only("Apple"), "text")
     assert by_text(hits, "hits") == {"#iPhoneXR #iphonexr": 3, "none": 0, None: 0}
 
 
