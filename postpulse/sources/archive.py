@@ -1,15 +1,20 @@
 """Reading the dash-separated text archive back into posts."""
 
 from collections.abc import Iterator
-from itertools import groupby, islice
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.formats import ARCHIVE_RULE
+from postpulse.functions.text import lines
 
-_PIECES_PER_BATCH = 10_000
+_PIECES = (
+    "file bigint, file_size bigint, block bigint, piece bigint, bytes bigint, "
+    "lines array<string>, closed boolean, is_whole boolean"
+)
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -17,44 +22,72 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
     A line that is exactly the dashed rule closes a record; lines after a file's last rule are an
     unfinished record and are left out. Files of any size are read in parallel blocks. The records
-    inside a block are put together as it is read, and only the two pieces at its edges are
-    shuffled, to meet those of the file's other blocks.
+    inside a batch of lines are put together as it is read, and only the pieces at its edges are
+    shuffled, to meet those of the file's other batches.
     """
-    lines = spark.read.text(path).select(
+    split = spark.read.text(path, lineSep="\n").select(
         F.xxhash64("_metadata.file_path").alias("file"),
+        "_metadata.file_size",
         F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line"),
+        (F.octet_length("value") + 1).alias("bytes"),
+        F.posexplode(lines("value")).alias("place", "line"),
     )
-    pieces = _cut_blocks(lines)
-    is_whole = F.col("closed") & (F.col("piece") > 0)
-    records = pieces.where(is_whole).select("lines").union(_join_edges(pieces.where(~is_whole)))
+    pieces = _cut(split.withColumn("bytes", F.col("bytes") * (F.col("place") == 0).cast("int")))
+    edges = _restore_first_character(pieces.where(~F.col("is_whole")))
+    records = pieces.where("is_whole").select("lines").union(_join_edges(edges))
     return records.select(
         F.array_join("lines", "\n").alias("text"), F.size("lines").alias("n_lines")
     )
 
 
-def _cut_blocks(lines: DataFrame) -> DataFrame:
-    """Cut each block at its rules. A window could do the same, but would shuffle every line."""
-
-    def pieces_of(batches: Iterator[pd.DataFrame]) -> Iterator[tuple]:
-        rows = (row for batch in batches for row in batch.itertuples(index=False, name=None))
-        for (file, block), block_rows in groupby(rows, lambda row: row[:2]):
-            number, piece = 0, []
-            for _, _, line in block_rows:
-                if line == ARCHIVE_RULE:
-                    yield file, block, number, piece, True
-                    number, piece = number + 1, []
-                else:
-                    piece.append(line)
-            yield file, block, number, piece, False
-
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = pieces_of(batches)
-        while batch := list(islice(pieces, _PIECES_PER_BATCH)):
-            yield pd.DataFrame(batch)
-
-    schema = "file bigint, block bigint, piece bigint, lines array<string>, closed boolean"
-    return lines.mapInPandas(cut, schema)
+def _cut(split: DataFrame) -> DataFrame:
+    """Cut each batch at its rules. A window could do the same, but would shuffle every line."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_pieces = 0
+        for batch in filter(len, batches):
+            file, block, sizes = (batch[name].to_numpy() for name in ("file", "block", "bytes"))
+            is_rule = pc.equal(batch["line"], ARCHIVE_RULE).to_numpy(zero_copy_only=False)
+            opens_block = np.append(True, (file[1:] != file[:-1]) | (block[1:] != block[:-1]))
+            starts = np.flatnonzero(opens_block | np.roll(is_rule, 1))
+            bounds = np.append(starts, len(batch))
+            offsets = pa.array(np.append(0, np.cumsum(~is_rule))[bounds], pa.int32())
+            closed, is_first = is_rule[bounds[1:] - 1], opens_block[starts]
+            # The second piece waits too, in case the first only seems to end in a rule.
+            is_whole = closed & ~is_first & ~np.roll(is_first, 1)
+            bytes_read = np.zeros(len(starts), np.int64)
+            bytes_read[is_first] = np.add.reduceat(sizes, starts[is_first], dtype=np.int64)
+            yield pa.record_batch(
+                {
+                    **{name: batch[name].take(starts) for name in ("file", "file_size", "block")},
+                    "piece": n_pieces + np.arange(len(starts)),
+                    "bytes": bytes_read,
+                    "lines": pa.ListArray.from_arrays(offsets, batch["line"].filter(~is_rule)),
+                    "closed": closed,
+                    "is_whole": is_whole,
+                }
+            )
+            n_pieces += len(starts)
+
+    return split.mapInArrow(cut, _PIECES)
+
+
+def _restore_first_character(pieces: DataFrame) -> DataFrame:
+    """Give back the U+FEFF that Spark drops from the start of a file as a byte order mark.
+
+    It shows in that the file is longer than the lines that were read from it.
+    """
+    is_short = F.col("file_size") > F.sum("bytes").over(Window.partitionBy("file"))
+    in_file = Window.partitionBy("file").orderBy("block", "piece")
+    first_line = F.concat(F.lit("\ufeff"), F.nvl(F.get("lines", 0), F.lit(ARCHIVE_RULE)))
+    restored = F.array_prepend(F.slice("lines", 2, F.size("lines")), first_line)
+    lost, seems_a_rule = F.col("lost"), F.size("lines") == 0
+    return pieces.withColumn("lost", is_short & (F.row_number().over(in_file) == 1)).withColumns(
+        {
+            "lines": F.when(lost, restored).otherwise(F.col("lines")),
+            "closed": F.col("closed") & ~(lost & seems_a_rule),
+        }
+    )
 
 
 def _join_edges(edges: DataFrame) -> DataFrame:

@@ -83,6 +83,13 @@ def test_archived_texts_come_back_unchanged(spark, tmp_path):
     assert_same_rows(read_archive(spark, str(tmp_path)), expected)
 
 
+def test_a_file_may_start_with_the_character_of_a_byte_order_mark(spark, tmp_path):
+    texts = ["\ufeffone", "\ufeff", f"\ufeff{ARCHIVE_RULE}\nmore", "\ufeff\ufeff", "plain"]
+    for text in texts:
+        sink_archive(english_posts(spark, [text] * 4).coalesce(1), str(tmp_path)).save()
+    assert_same_rows(read_archive(spark, str(tmp_path)).select("text"), zip(texts * 4))
+
+
 def test_records_are_put_together_across_the_blocks_of_a_file(spark, tmp_path):
     chance, expected = random.Random(0), []
     for name in ("a.txt", "b.txt"):
