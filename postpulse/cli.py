@@ -8,12 +8,12 @@ import signal
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from postpulse import catalog
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
-from postpulse.presets import BATCH_SECONDS
+from postpulse.presets import BATCH_SECONDS, Box
 from postpulse.session import build_session
 from postpulse.sinks.boards import http_sender
 from postpulse.sources.archive import read_archive
@@ -33,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("postpulse").setLevel(logging.INFO)
     try:
         args.command(args)
-    except UsageError as error:
+    except (UsageError, FileExistsError) as error:
         parser.error(str(error))
 
 
@@ -62,14 +62,17 @@ def _parser() -> argparse.ArgumentParser:
     )
     stream.add_argument("--replay", action="store_true", help="end when the input is used up")
     stream.add_argument("--batch-seconds", type=float, default=BATCH_SECONDS)
-    stream.add_argument("--tables", help="folder with topic_tags, lexicon and watch_terms")
+    stream.add_argument("--tables", help="folder with the dictionaries and the stored posts")
     stream.add_argument("--hashtags", nargs="+", help="hashtags to watch instead of the preset")
     stream.add_argument("--keywords", nargs="+", help="keywords to watch instead of the preset")
     stream.add_argument("--terms", nargs="+", help="terms to watch instead of both presets")
     stream.add_argument("--boards", nargs="+", help="boards to serve instead of all three")
     stream.add_argument("--dashboard", metavar="URL", help="where to POST the sentiment board")
+    stream.add_argument("--model", help="module:function that returns a sentiment model's loader")
+    stream.add_argument("--languages", nargs="*", help="languages instead of en; none for all")
+    stream.add_argument("--track", nargs="*", help="terms to subscribe to instead of #")
     stream.add_argument(
-        "--keep-totals", action="store_const", const=True, help="store all totals, not only ten"
+        "--box", nargs=4, type=float, metavar=("W", "S", "E", "N"), help="area to subscribe to"
     )
 
     restore = commands.add_parser("restore", help="read a text archive back into a table")
@@ -105,7 +108,10 @@ def _stream(args: argparse.Namespace) -> None:
         keywords=args.keywords,
         terms=args.terms,
         boards=args.boards,
-        keep_totals=args.keep_totals,
+        model=args.model and pkgutil.resolve_name(args.model)(),
+        languages=args.languages,
+        track=args.track,
+        box=args.box and Box(*args.box),
         dashboard=args.dashboard and http_sender(args.dashboard),
     )
     source = _source_options(args)
@@ -174,13 +180,15 @@ def _stream_inputs(job: StreamJob, format: str, source: dict[str, str]) -> dict[
 def _dictionaries(spark: SparkSession, tables: str | None) -> dict[str, Callable]:
     """How to get each dictionary: from ``tables`` if that is given, else from the presets."""
 
-    def watch_terms_reader():
+    def reader(name: str) -> Callable[[], DataFrame]:
         if tables is None:
             raise UsageError("this job needs --tables")
-        return lambda: read_table(spark, tables, "watch_terms")
+        return lambda: read_table(spark, tables, name)
 
     return {
         "topics": lambda: Topics.stored(spark, tables) if tables else Topics.preset(spark),
         "lexicon": lambda: Lexicon.stored(spark, tables) if tables else Lexicon.preset(spark),
-        "read_watch_terms": watch_terms_reader,
+        "read_watch_terms": lambda: reader("watch_terms"),
+        "subscriptions": lambda: tables and read_table(spark, tables, "subscriptions"),
+        "history": lambda: reader("posts")(),
     }

@@ -23,6 +23,12 @@ def duration(seconds: Column | int) -> Column:
     return F.expr("INTERVAL 1 SECOND") * seconds
 
 
+def in_utc(instant: Column | str) -> Column:
+    """A ``TIMESTAMP`` as the ``TIMESTAMP_NTZ`` that a clock in UTC shows for it."""
+    since_epoch = F.expr("INTERVAL 1 MICROSECOND") * F.unix_micros(instant)
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+
+
 def slot_number(time: Column | str, seconds: int) -> Column:
     """Number the consecutive spans of ``seconds`` and tell which of them holds ``time``."""
     return F.call_function("div", (as_column(time) - _origin()).cast("bigint"), F.lit(seconds))

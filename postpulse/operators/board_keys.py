@@ -3,15 +3,18 @@
 Each function turns a table or a stream into one row per thing to count, with the column ``key``.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postpulse.functions.text import watched_tokens
-from postpulse.operators.filters import filter_language, filter_subscription
+from postpulse.frames import cached
+from postpulse.functions.text import distinct_terms, watched_tokens
+from postpulse.operators.filters import filter_subscription
 from postpulse.operators.labelled import decode_label, encode_labelled, filter_labelled
-from postpulse.operators.sentiment import Lexicon, with_sentiment
+from postpulse.operators.outside_model import ModelLoader, score_with_model, skip_faults
+from postpulse.operators.sentiment import Lexicon, label_sentiment, with_sentiment
 from postpulse.operators.text import project_text, split_lines
 from postpulse.operators.topics import (
     Topics,
@@ -22,7 +25,7 @@ from postpulse.operators.topics import (
     union_topics,
 )
 from postpulse.operators.watch_lists import explode_watched
-from postpulse.presets import HASHTAG_BOX, KEYWORDS, LANGUAGES, WATCHED_HASHTAGS
+from postpulse.presets import HASHTAG_BOX, HASHTAG_TRACK, KEYWORDS, LANGUAGES, WATCHED_HASHTAGS, Box
 from postpulse.sources.tables import read_table
 
 HASHTAG_BOARD = "hashtags"
@@ -31,14 +34,21 @@ SENTIMENT_BOARD = "sentiment"
 BOARDS = (HASHTAG_BOARD, KEYWORD_BOARD, SENTIMENT_BOARD)
 
 
-def hashtag_subscription(posts: DataFrame) -> DataFrame:
-    """The posts that the hashtag job receives: English, and with a # or from the preset area."""
-    return filter_subscription(posts, ["#"], LANGUAGES, HASHTAG_BOX)
+def hashtag_subscription(
+    posts: DataFrame,
+    track: Iterable[str] = HASHTAG_TRACK,
+    languages: Iterable[str] = LANGUAGES,
+    box: Box | None = HASHTAG_BOX,
+) -> DataFrame:
+    """The posts that the hashtag job receives: by default English, with a # or from one area."""
+    return filter_subscription(posts, track, languages, box)
 
 
-def keyword_subscription(posts: DataFrame, keywords: Iterable[str] = KEYWORDS) -> DataFrame:
-    """The posts that the keyword job receives: English, with a keyword anywhere in the text."""
-    return filter_subscription(posts, keywords, LANGUAGES)
+def keyword_subscription(
+    posts: DataFrame, keywords: Iterable[str] = KEYWORDS, languages: Iterable[str] = LANGUAGES
+) -> DataFrame:
+    """The posts that the keyword job receives: in its languages, with a keyword anywhere."""
+    return filter_subscription(posts, keywords, languages)
 
 
 def stored_scoring_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Topics, Lexicon]:
@@ -47,9 +57,28 @@ def stored_scoring_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return posts, Topics.stored(spark, data_dir), Lexicon.stored(spark, data_dir)
 
 
-def scored_topic_posts(posts: DataFrame, topics: Topics, lexicon: Lexicon) -> DataFrame:
-    """The English posts that have ``topics``, each scored once and given its ``sentiment``."""
-    return with_sentiment(about_topics(filter_language(posts), topics), lexicon)
+def scored_topic_posts(
+    posts: DataFrame, topics: Topics, lexicon: Lexicon, languages: Iterable[str] = LANGUAGES
+) -> DataFrame:
+    """The posts in ``languages`` that have ``topics``, each scored once, with its ``sentiment``."""
+    return with_sentiment(about_topics(filter_subscription(posts, (), languages), topics), lexicon)
+
+
+@contextmanager
+def labelled_batch(
+    posts: DataFrame, topics: Topics, scorer: Lexicon | ModelLoader, languages: Iterable[str]
+) -> Iterator[DataFrame]:
+    """:func:`scored_topic_posts` for one batch, by a lexicon or by an outside model.
+
+    The model sees each post once however often the block uses the rows, and the posts that it
+    fails on are reported and left out.
+    """
+    if isinstance(scorer, Lexicon):
+        yield scored_topic_posts(posts, topics, scorer, languages)
+    else:
+        about = about_topics(filter_subscription(posts, (), languages), topics)
+        with cached(score_with_model(about, scorer).drop("clean_text")) as scored:
+            yield label_sentiment(skip_faults(scored))
 
 
 def watched_keys(rows: DataFrame, terms: Iterable[str], column: str = "line") -> DataFrame:
@@ -57,12 +86,19 @@ def watched_keys(rows: DataFrame, terms: Iterable[str], column: str = "line") ->
     return explode_watched(rows, terms, column).select(F.col("term").alias("key"))
 
 
-def hashtag_keys(posts: DataFrame, hashtags: Iterable[str] = WATCHED_HASHTAGS) -> DataFrame:
+def hashtag_keys(
+    posts: DataFrame,
+    hashtags: Iterable[str] = WATCHED_HASHTAGS,
+    track: Iterable[str] = HASHTAG_TRACK,
+    languages: Iterable[str] = LANGUAGES,
+    box: Box | None = HASHTAG_BOX,
+) -> DataFrame:
     """One key per use of a watched hashtag in a subscribed post."""
-    hashtags = list(hashtags)
-    # A post that has a term with a # is subscribed wherever it comes from.
-    place_matters = not all("#" in hashtag for hashtag in hashtags)
-    posts = hashtag_subscription(posts) if place_matters else filter_language(posts)
+    hashtags, track = distinct_terms(hashtags), distinct_terms(track)
+    if all(any(term in hashtag for term in track) for hashtag in hashtags):
+        # Every post that counts has a tracked term, so only its language is left to test.
+        track, box = (), None
+    posts = hashtag_subscription(posts, track, languages, box)
     return watched_keys(project_text(posts), hashtags, "text")
 
 
@@ -78,6 +114,11 @@ def labelled_line_keys(lines: DataFrame, topics: Topics) -> DataFrame:
     return project_topic_key(union_topics(labelled, topics, "line")).select("key")
 
 
+def topic_keys(scored: DataFrame) -> DataFrame:
+    """One key per labelled post and each of its ``topics``."""
+    return project_topic_key(explode_topics(scored)).select("key")
+
+
 def sentiment_keys(
     posts: DataFrame, topics: Topics, lexicon: Lexicon, wire: bool = False
 ) -> DataFrame:
@@ -89,7 +130,7 @@ def sentiment_keys(
     if wire:
         lines = split_lines(encode_labelled(scored).select("line"), "line")
         return labelled_line_keys(lines, topics)
-    return project_topic_key(explode_topics(scored)).select("key")
+    return topic_keys(scored)
 
 
 def combined_keys(
@@ -97,13 +138,14 @@ def combined_keys(
     watch_lists: Mapping[str, Iterable[str]],
     topics: Topics | None = None,
     lexicon: Lexicon | None = None,
+    languages: Iterable[str] = LANGUAGES,
 ) -> DataFrame:
-    """``board`` and ``key`` for several boards, from one pass over the English posts.
+    """``board`` and ``key`` for several boards, from one pass over the posts in ``languages``.
 
     There is a board for each named watch list, and the sentiment board if ``topics`` and
     ``lexicon`` are given.
     """
-    posts = filter_language(posts)
+    posts = filter_subscription(posts, (), languages)
     keys = {board: watched_tokens("text", terms) for board, terms in watch_lists.items()}
     if topics is not None:
         text_with_topic = F.when(F.size("topics") > 0, F.col("text"))

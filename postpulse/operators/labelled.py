@@ -4,7 +4,9 @@ Nothing is escaped. Only the last line of a post therefore carries the label, an
 text garble it. The format is kept for the programs that already write and read it.
 """
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from postpulse.formats import DELIMITER
@@ -44,3 +46,43 @@ def _field(number: int) -> Column:
 
 def _label() -> Column:
     return F.when(F.col("line").contains(DELIMITER), _field(2))
+
+
+def recover_posts(lines: DataFrame, block_ids: int = 1 << 16) -> DataFrame:
+    """Join lines into posts: ``line_id``, ``received_at``, ``n_lines``, ``text`` and ``label``.
+
+    Among the lines of one arrival time, in the order of their ids, a post runs up to the next line
+    that ends with a label; what is left at the end is a post without one. That line is looked for
+    within blocks of ``block_ids`` ids and then across blocks, as any number of lines may tie.
+    """
+    ending = f"{re.escape(DELIMITER)}({'|'.join(SENTIMENTS)})\\z"
+    marked = lines.select(
+        "received_at",
+        "line_id",
+        F.call_function("div", "line_id", F.lit(block_ids)).alias("block"),
+        F.regexp_replace("line", ending, "").alias("line"),
+        F.nullif(F.regexp_extract("line", ending, 1), F.lit("")).alias("label"),
+    )
+    closer = F.min(F.when(F.col("label").isNotNull(), F.col("line_id")))
+    backwards = Window.partitionBy("received_at").orderBy(F.desc("block"))
+    in_later_blocks = F.min("closer").over(backwards.rowsBetween(Window.unboundedPreceding, -1))
+    carried = (
+        marked.groupBy("received_at", "block")
+        .agg(closer.alias("closer"))
+        .select("received_at", "block", in_later_blocks.alias("carried"))
+        .where(F.col("carried").isNotNull())
+    )
+    in_block = closer.over(Window.partitionBy("received_at", "block").orderBy(F.desc("line_id")))
+    in_order = F.sort_array(F.collect_list(F.struct("line_id", "line")))
+    return (
+        marked.join(carried, ["received_at", "block"], "left")
+        .withColumn("closer", F.coalesce(in_block, "carried"))
+        .groupBy("received_at", "closer")
+        .agg(
+            F.min("line_id").alias("line_id"),
+            F.count("*").cast("int").alias("n_lines"),
+            F.array_join(in_order["line"], "\n").alias("text"),
+            F.max("label").alias("label"),
+        )
+        .select("line_id", "received_at", "n_lines", "text", "label")
+    )

@@ -5,6 +5,8 @@ from a batch of cleaned texts to their polarities. The loader runs once per task
 so the model itself is never shipped with the job and need not be picklable.
 """
 
+import logging
+import math
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 
@@ -17,6 +19,8 @@ from postpulse.operators.sentiment import MAX_SCORE, NEGATED_WEIGHT, NEGATORS, P
 from postpulse.operators.text import clean_text
 from postpulse.presets import STARTER_LEXICON
 
+log = logging.getLogger(__name__)
+
 Model = Callable[[Sequence[str]], Sequence[float]]
 ModelLoader = Callable[[], Model]
 
@@ -26,18 +30,57 @@ STARTER_EMOJI = {**dict.fromkeys("😀😂😊😍👍🎉🔥❤", 600), **dict
 def score_with_model(posts: DataFrame, load_model: ModelLoader) -> DataFrame:
     """Add ``clean_text`` and the model's ``polarity`` for it; both are null for null text.
 
-    Texts reach the model in Arrow batches, and each different text of a batch only once.
+    Texts reach the model in Arrow batches, and each different text of a batch only once. A batch
+    that the model fails on is halved until the texts at fault are found. Those have no polarity,
+    and the kind of error as ``fault``. A model that cannot be loaded fails the job.
     """
 
-    @F.pandas_udf("double")
-    def model_polarity(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def outcomes(model: Model, texts: list[str]) -> dict[str, tuple[float, str | None]]:
+        try:
+            scored = zip(texts, map(float, model(texts)), strict=True) if texts else ()
+            return {text: (p, "NotANumber" if math.isnan(p) else None) for text, p in scored}
+        except Exception as error:
+            if len(texts) == 1:
+                return {texts[0]: (math.nan, type(error).__name__)}
+        return outcomes(model, texts[::2]) | outcomes(model, texts[1::2])
+
+    @F.pandas_udf("polarity double, fault string")
+    def model_outcome(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         model = load_model()
         for texts in batches:
-            different = texts.dropna().unique().tolist()
-            polarity_of = dict(zip(different, model(different), strict=True)) if different else {}
-            yield texts.map(polarity_of).astype("float64")
+            known = outcomes(model, texts.dropna().unique().tolist())
+            rows = [known.get(text, (math.nan, None)) for text in texts]
+            yield pd.DataFrame(rows, columns=["polarity", "fault"])
+
+    scored = with_computed(clean_text(posts), _outcome=model_outcome("clean_text"))
+    parts = {name: F.col("_outcome")[name] for name in ("polarity", "fault")}
+    return scored.withColumns(parts).drop("_outcome")
+
+
+def skip_faults(scored: DataFrame) -> DataFrame:
+    """Log how many of the cached or stored rows the model failed on, and return the others."""
+    has_fault = F.col("fault").isNotNull()
+    for fault, n in sorted(scored.where(has_fault).groupBy("fault").count().collect()):
+        log.warning("skipped %d posts that the model failed on: %s", n, fault)
+    return scored.where(~has_fault)
+
 
-    return with_computed(clean_text(posts), polarity=model_polarity("clean_text"))
+def word_share_model(
+    positive: Sequence[str] = ("good", "great", "love", "😀", "👍"),
+    negative: Sequence[str] = ("bad", "awful", "hate", "😞", "👎"),
+) -> ModelLoader:
+    """A loader for the plainest model: the share of positive words less that of negative ones.
+
+    An empty text has no shares, and raises an error.
+    """
+
+    def polarity(text: str) -> float:
+        if not text:
+            raise ValueError("there is no text to score")
+        words = text.lower().split(" ")
+        return sum((word in positive) - (word in negative) for word in words) / len(words)
+
+    return lambda: lambda texts: [polarity(text) for text in texts]
 
 
 def textblob_model() -> ModelLoader:

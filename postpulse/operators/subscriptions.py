@@ -16,9 +16,53 @@ from postpulse.presets import Box
 MAX_BROADCAST_ROUTES = 200_000
 
 _CELL_DEGREES = 10
+# Most posts share a language, so the routes that take posts wholesale are salted into lanes.
+_LANES = 64
 _CELL, _LANGUAGE, _ANY, _TERM = range(4)
 
 
+class Subscriptions:
+    """A table of subscriptions, indexed once for any number of tables or batches of posts.
+
+    ``limits`` are passed on to :class:`TermIndex`.
+    """
+
+    def __init__(self, table: DataFrame, **limits: int):
+        table = _tidy(table)
+        terms = table.select(F.explode("terms"), "subscription_id").toDF("term", "value")
+        self._index = TermIndex(terms, **limits)
+        routes = table.select("subscription_id", "languages", "box", F.inline(_own_routes()))
+        self._kinds = [route for (route,) in routes.select("route").distinct().collect()]
+        self._routes = broadcast_if_small(routes, MAX_BROADCAST_ROUTES)
+
+    def match(self, posts: DataFrame, kept: str, once_per_post: bool = False) -> DataFrame:
+        """See :func:`match_subscriptions`; the posts' column ``kept`` stands in for their id."""
+        posts = self._index.add_matches(posts, "text", "term_hits")
+        posts = posts.select(kept, "lang", "lon", "lat", "term_hits", _lane().alias("lane"))
+        if once_per_post:
+            posts = posts.distinct()
+        routed = _with_routes(posts).where(F.col("route").isin(self._kinds))
+        candidates = routed.join(self._routes, ["route", "target"])
+
+        by_term = F.array_contains("term_hits", F.col("subscription_id"))
+        by_place = inside(F.col("box"))
+        is_listed = F.coalesce(F.array_contains("languages", F.col("lang")), F.lit(False))
+        language_fits = (F.size("languages") == 0) | is_listed
+        # A post that hits both ways arrives twice, and is kept on the term route.
+        is_match = (
+            F.when(F.col("route") == _TERM, True)
+            .when(F.col("route") == _CELL, by_place & ~by_term)
+            .otherwise(language_fits)
+        )
+        return candidates.where(is_match).select(
+            "subscription_id",
+            kept,
+            by_term.alias("by_term"),
+            by_place.alias("by_place"),
+            language_fits.alias("language_fits"),
+        )
+
+
 def match_subscriptions(
     posts: DataFrame, subscriptions: DataFrame, once_per_post: bool = False, **limits: int
 ) -> DataFrame:
@@ -26,39 +70,13 @@ def match_subscriptions(
 
     A subscription with neither terms nor a box instead gets a row for each post in its
     languages. The columns are ``subscription_id``, ``post_id``, ``by_term``, ``by_place`` and
-    ``language_fits``. With ``once_per_post``, repeated rows of a post are dropped. ``limits``
-    are passed on to :class:`TermIndex`.
+    ``language_fits``. With ``once_per_post``, repeated rows of a post are dropped.
     """
-    subscriptions = _tidy(subscriptions)
-    terms = subscriptions.select(
-        F.explode("terms").alias("term"), F.col("subscription_id").alias("value")
-    )
-    posts = TermIndex(terms, **limits).add_matches(posts, "text", "term_hits")
-    posts = posts.select("post_id", "lang", "lon", "lat", "term_hits")
-    if once_per_post:
-        posts = posts.distinct()
-
-    routes = subscriptions.select("subscription_id", "languages", "box", F.inline(_own_routes()))
-    routes = broadcast_if_small(routes, MAX_BROADCAST_ROUTES)
-    candidates = _with_routes(posts).join(routes, ["route", "target"])
-
-    by_term = F.array_contains("term_hits", F.col("subscription_id"))
-    by_place = inside(F.col("box"))
-    is_listed = F.coalesce(F.array_contains("languages", F.col("lang")), F.lit(False))
-    language_fits = (F.size("languages") == 0) | is_listed
-    # A post that hits both ways arrives twice, and is kept on the term route.
-    is_match = (
-        F.when(F.col("route") == _TERM, True)
-        .when(F.col("route") == _CELL, by_place & ~by_term)
-        .otherwise(language_fits)
-    )
-    return candidates.where(is_match).select(
-        "subscription_id",
-        "post_id",
-        by_term.alias("by_term"),
-        by_place.alias("by_place"),
-        language_fits.alias("language_fits"),
-    )
+    return Subscriptions(subscriptions, **limits).match(posts, "post_id", once_per_post)
+
+
+def _lane() -> Column:
+    return F.pmod(F.hash("text"), _LANES)
 
 
 def _tidy(subscriptions: DataFrame) -> DataFrame:
@@ -76,7 +94,7 @@ def _with_routes(posts: DataFrame) -> DataFrame:
     """One row per post and ``route``: its cell, its language, any post, then each term hit."""
     is_placed = F.col("lon").isNotNull() & F.col("lat").isNotNull()
     cell = F.when(is_placed, _cell(_grid_line(F.col("lon")), _grid_line(F.col("lat"))))
-    targets = F.concat(F.array(cell, F.xxhash64("lang"), F.lit(0)), "term_hits")
+    targets = F.concat(F.array(cell, F.xxhash64("lang", "lane"), "lane"), "term_hits")
     routes = posts.select("*", F.posexplode(targets).alias("route", "target"))
     return routes.withColumn("route", F.least("route", F.lit(_TERM)))
 
@@ -94,13 +112,17 @@ def _own_routes() -> Column:
     columns = F.sequence(_grid_line(box.west), _grid_line(box.east))
     rows = F.sequence(_grid_line(box.south), _grid_line(box.north))
     cells = F.flatten(F.transform(columns, lambda x: F.transform(rows, lambda y: _cell(x, y))))
-    languages = F.array_distinct(F.transform("languages", lambda lang: F.xxhash64(lang)))
+    lanes = F.sequence(F.lit(0), F.lit(_LANES - 1))
+    salted = F.transform(
+        "languages", lambda lang: F.transform(lanes, lambda lane: F.xxhash64(lang, lane))
+    )
+    languages = F.array_distinct(F.flatten(salted))
     by_language_alone = (F.size("terms") == 0) & box.isNull()
     return F.concat(
         _routes(_TERM, F.array("subscription_id"), F.size("terms") > 0),
         _routes(_CELL, cells, (box.west <= box.east) & (box.south <= box.north)),
         _routes(_LANGUAGE, languages, by_language_alone),
-        _routes(_ANY, F.array(F.lit(0)), by_language_alone & (F.size("languages") == 0)),
+        _routes(_ANY, lanes, by_language_alone & (F.size("languages") == 0)),
     )
 
 

@@ -1,52 +1,87 @@
 """Stored tables that are kept up to date by loading the feed a period at a time."""
 
-from datetime import date
+from collections.abc import Collection
+from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import hashtags
 from postpulse.functions.times import day_of
 from postpulse.operators.filters import filter_dated
-from postpulse.sources.messages import parse_messages, source_posts_json
+from postpulse.operators.membership import keep_certain_misses, keep_possible_matches
+from postpulse.sources.messages import PRECEDENCE, parse_messages, post_changes, source_posts_json
 from postpulse.sources.tables import read_table
 from postpulse.storage.files import Files
 from postpulse.storage.scratch import materialize, scratch_path
-from postpulse.storage.tables import DailyTable, read_if_written, write_once
+from postpulse.storage.tables import DailyTable, read_if_written, read_paths, write_once
+
+MAX_OPEN_LOADS = 4
 
 
 def daily_hashtag_table(spark: SparkSession, path: str) -> DailyTable:
     """The uses of each hashtag by the day on which they were written."""
-    return DailyTable(
-        spark,
-        path,
-        "day date, hashtag string, n bigint, last_received timestamp_ntz",
-        lambda rows: rows.groupBy("day", "hashtag").agg(
-            F.sum("n").alias("n"), F.max("last_received").alias("last_received")
-        ),
-    )
+    schema = "day date, hashtag string, n bigint, last_received timestamp_ntz"
+    return DailyTable(spark, path, schema, _add_uses)
+
+
+def _add_uses(rows: DataFrame) -> DataFrame:
+    latest = F.max("last_received").alias("last_received")
+    return rows.groupBy("day", "hashtag").agg(F.sum("n").alias("n"), latest)
+
+
+def outside_days(days: Collection[date]) -> Column:
+    """Whether ``received_at`` is on none of the ``days``, as ranges that a scan can be given."""
+    one_day, arrival, is_outside = timedelta(1), F.col("received_at"), F.lit(True)
+    starts = sorted(day for day in days if day - one_day not in days)
+    ends = sorted(day + one_day for day in days if day + one_day not in days)
+    for bounds in zip(starts, ends, strict=True):
+        start, end = (F.lit(day).cast("timestamp_ntz") for day in bounds)
+        is_outside &= (arrival < start) | (arrival >= end)
+    return is_outside
 
 
 def load_daily_hashtags(messages: DataFrame, table: DailyTable) -> list[date]:
     """Merge the messages into ``table``, one load per day of arrival; return the days loaded.
 
-    Pass whole days: a day that is recorded as done is skipped, so a stopped run goes on where it
-    was. The feed is parsed once, and a load reads only its own counts and the days they correct.
+    A day is done, and skipped from then on, once a later day has been seen. The newest day stays
+    open: each run loads what that day has gained, as a numbered part. The feed is parsed once, and
+    a load reads only its own counts and the days that they correct.
     """
-    arrival = F.to_date("received_at").alias("arrival")
-    pending = messages.where(~arrival.cast("string").isin(table.loads()))
+    spark, parts_folder = messages.sparkSession, f"{table.path}/_parts"
+    schema = table.read().schema
+    parts = [name for name in Files(spark).names_in(parts_folder) if not name.startswith(".")]
+
+    def read_parts(*names: str) -> DataFrame:
+        return read_paths(spark, [f"{parts_folder}/{name}" for name in names], schema)
+
+    for interrupted in sorted(set(parts) - set(table.loads())):
+        table.merge(interrupted, read_parts(interrupted))
+    done = {date.fromisoformat(load) for load in table.loads() if load not in parts}
     counts = (
-        filter_dated(source_posts_json(pending))
+        filter_dated(source_posts_json(messages.where(outside_days(done))))
         .withColumn("hashtag", F.explode(hashtags("text")))
-        .groupBy(arrival, day_of("ts"), "hashtag")
+        .groupBy(F.to_date("received_at").alias("arrival"), day_of("ts"), "hashtag")
         .agg(F.count("*").alias("n"), F.max("received_at").alias("last_received"))
     )
     counts = materialize(counts, "arrivals", "arrival")
-
-    loads = sorted(counts.groupBy("arrival").agg(F.collect_set("day")).collect())
-    for load, days in loads:
-        table.merge(str(load), counts.where(F.col("arrival") == load), days)
-    return [load for load, _ in loads]
+    pending = dict(counts.groupBy("arrival").agg(F.collect_set("day")).collect())
+    seen = [*pending, *(date.fromisoformat(load.partition(".")[0]) for load in table.loads())]
+
+    loaded = []
+    for arrival, days in sorted(pending.items()):
+        gain = counts.where(F.col("arrival") == arrival).select(schema.names)
+        if earlier := [part for part in parts if part.startswith(str(arrival))]:
+            taken_back = read_parts(*earlier).withColumn("n", -F.col("n"))
+            gain = _add_uses(gain.union(taken_back)).where(F.col("n") > 0)
+        if has_gained := not (earlier and gain.isEmpty()):
+            loaded.append(arrival)
+        if arrival < max(seen):
+            table.merge(str(arrival), gain, days)
+        elif has_gained:
+            write_once(gain, parts_folder, part := f"{arrival}.{len(earlier)}")
+            table.merge(part, read_parts(part), days)
+    return loaded
 
 
 def upsert_daily_hashtags(
@@ -63,81 +98,99 @@ class PostStore:
 
     A load from the feed touches ids all over the store, so merging it by rewriting would cost
     the size of the store every time. Instead a load adds its own winning versions and deletion
-    marks beside the base, and reading picks each post's winner. :meth:`compact_into` folds the
-    loads into a new base when they have piled up.
+    marks beside the base. Reading settles only the posts that a load names, and passes the rest of
+    the base through. :meth:`compact` starts a new generation, whose base has the loads folded in.
     """
 
     _SCHEMA = (
         "post_id bigint, deleted boolean, received_at timestamp_ntz, msg_id bigint, "
         "text string, lang string"
     )
-    # A deletion beats any version, a later message an earlier one, and any message a stored post.
-    _PRECEDENCE = ("deleted", "received_at", "msg_id")
 
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._spark = spark
+        self._files = Files(spark)
 
     def seed(self, posts: DataFrame) -> bool:
         """Start the store from stored posts, unless that was done before."""
-        versions = posts.select("post_id", "text", "lang").distinct()
-        return self._add("base", versions.withColumn("deleted", F.lit(False)))
+        base = posts.select("post_id", "text", "lang", F.lit(False).alias("deleted")).distinct()
+        return self._newest() == 0 and write_once(base, self._generation(0), "base") is not None
+
+    def merge(self, load: str, changes: DataFrame) -> None:
+        """Merge rows of ``post_changes`` and record the load. Doing so twice changes nothing."""
+        write_once(_winners(changes), f"{self._generation(self._newest())}/loads", load)
+        self._files.touch(f"{self.path}/_loads/{load}")
 
-    def merge(self, load: str, changes: DataFrame) -> bool:
-        """Merge rows of :func:`feed_changes`, unless a load of this name is in the store."""
-        return self._add(load, self._winners(changes))
+    def loads(self) -> list[str]:
+        """The names of the loads that are done."""
+        return self._files.names_in(f"{self.path}/_loads")
+
+    def open_loads(self) -> list[str]:
+        """The folders of the loads that are not folded into the base."""
+        folder = f"{self._generation(self._newest())}/loads"
+        return [f"{folder}/{name}" for name in self._files.names_in(folder) if name[0] != "."]
 
     def read(self) -> DataFrame:
         """The posts that are not deleted; ``origin`` tells whether the feed last wrote one."""
         origin = F.when(F.col("received_at").isNull(), "store").otherwise("feed")
-        current = self._versions()
-        if len(Files(self._spark).names_in(self.path)) > 1:
-            current = self._winners(current)
-        alive = current.where(~F.col("deleted"))
+        alive = self._current().where(~F.col("deleted"))
         return alive.select("post_id", "text", "lang", origin.alias("origin"))
 
-    def compact_into(self, path: str) -> "PostStore":
-        """Write an equal store that has one row per post, deletion marks included."""
-        compacted = PostStore(self._spark, path)
-        compacted.merge("base", self._versions())
-        return compacted
-
-    def _add(self, load: str, versions: DataFrame) -> bool:
-        return write_once(versions, self.path, f"load={load}") is not None
-
-    def _versions(self) -> DataFrame:
-        return read_if_written(self._spark, self.path, self._SCHEMA)
-
-    def _winners(self, versions: DataFrame) -> DataFrame:
-        winner = F.max(F.struct(*self._PRECEDENCE, "text", "lang")).alias("winner")
-        return versions.groupBy("post_id").agg(winner).select("post_id", "winner.*")
-
-
-def feed_changes(messages: DataFrame) -> DataFrame:
-    """The new versions and the deletions that the messages ask for. One message may do both."""
-    version = F.struct(
-        F.when(F.col("reason").isNull(), F.col("post_id")).alias("post_id"),
-        F.lit(False).alias("deleted"),
-    )
-    deletion = F.struct(F.col("deleted_id").alias("post_id"), F.lit(True).alias("deleted"))
-    return (
-        parse_messages(messages)
-        .select(F.inline(F.array(version, deletion)), "received_at", "msg_id", "text", "lang")
-        .where(F.col("post_id").isNotNull())
-    )
-
-
-def load_post_changes(messages: DataFrame, store: PostStore, period: str = "day") -> None:
+    def compact(self) -> None:
+        """Write a base with one row per post, deletion marks included. The old one stays."""
+        write_once(self._current(), self._generation(self._newest() + 1), "base")
+
+    def _generation(self, number: int) -> str:
+        return f"{self.path}/generation-{number:06d}"
+
+    def _newest(self) -> int:
+        names = [name for name in self._files.names_in(self.path) if name.startswith("generation-")]
+        whole = (name for name in reversed(names) if self._files.exists(f"{self.path}/{name}/base"))
+        return int(next(whole, "0").removeprefix("generation-"))
+
+    def _current(self) -> DataFrame:
+        base_path = f"{self._generation(self._newest())}/base"
+        base = read_if_written(self._spark, base_path, self._SCHEMA)
+        if not (folders := self.open_loads()):
+            return base
+        changes = read_paths(self._spark, folders, self._SCHEMA)
+        ids = changes.select("post_id")
+        in_doubt = keep_possible_matches(base, ids, "post_id")
+        return (
+            keep_certain_misses(base, ids, "post_id")
+            .union(in_doubt.join(ids, "post_id", "left_anti"))
+            .union(_winners(changes.union(in_doubt.join(ids, "post_id", "left_semi"))))
+        )
+
+
+def _winners(versions: DataFrame) -> DataFrame:
+    winner = F.max(F.struct(*PRECEDENCE, "text", "lang")).alias("winner")
+    return versions.groupBy("post_id").agg(winner).select("post_id", "winner.*")
+
+
+def load_post_changes(
+    messages: DataFrame, store: PostStore, period: str = "day", max_open_loads: int = MAX_OPEN_LOADS
+) -> list[date]:
     """Merge the messages into ``store``, one load per ``period`` (day, week, ...) of arrival.
 
-    A load is named after its period and a checksum of its rows. Merging is idempotent, so a
-    period that has changed since the last run is simply merged again.
+    A load is named after its period and a checksum of its raw messages, so only the periods that
+    are new or have changed are parsed; their starts are returned. The store is compacted when more
+    than ``max_open_loads`` have piled up.
     """
-    start = F.to_date(F.date_trunc(period, F.to_date("received_at")))
-    changes = materialize(feed_changes(messages).withColumn("start", start), "changes", "start")
-    checksums = changes.groupBy("start").agg(F.hex(F.bit_xor(F.xxhash64(*changes.columns))))
-    for day, checksum in sorted(checksums.collect()):
-        store.merge(f"{day}-{checksum}", changes.where(F.col("start") == day))
+    start = F.to_date(F.date_trunc(period, F.to_date("received_at"))).alias("start")
+    checksum = F.hex(F.bit_xor(F.xxhash64("msg_id", "received_at", "value")))
+    periods, done = messages.groupBy(start).agg(F.count("*"), checksum).collect(), store.loads()
+    named = {day: f"{day}-{n}-{digest}" for day, n, digest in periods}
+    loads = {day: load for day, load in named.items() if load not in done}
+    if loads:
+        changes = post_changes(parse_messages(messages.where(start.isin(*loads))))
+        changes = materialize(changes.select("*", start), "changes", "start")
+        for day, load in sorted(loads.items()):
+            store.merge(load, changes.where(F.col("start") == day))
+    if len(store.open_loads()) > max_open_loads:
+        store.compact()
+    return sorted(loads)
 
 
 def merge_post_store(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.frames import literal_table
-from postpulse.operators.labelled import decode_lines
+from postpulse.operators.labelled import decode_lines, recover_posts
 from postpulse.operators.outside_model import ModelLoader, score_with_model, starter_model
 from postpulse.operators.ranking import sum_by_key
-from postpulse.operators.ratings import majority_verdicts
+from postpulse.operators.ratings import majority_verdicts, rated_texts
 from postpulse.operators.sentiment import SENTIMENTS, Lexicon, label_sentiment, with_sentiment
 from postpulse.operators.text import clean_text
+from postpulse.operators.topics import Topics
 from postpulse.sources.tables import read_table
+from postpulse.storage.scratch import materialize
 
 
 def clean_post_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,7 @@ def score_with_outside_model(
 ) -> DataFrame:
     """Label all cleaned posts with a ready-made sentiment model that the user plugs in."""
     scored = score_with_model(read_table(spark, data_dir, "posts"), model or starter_model())
-    return label_sentiment(scored).select("post_id", "clean_text", "polarity", "sentiment")
+    return label_sentiment(scored).select("post_id", "clean_text", "polarity", "sentiment", "fault")
 
 
 def decode_labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,13 +42,18 @@ def decode_labelled_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded.select("line_id", "text", "label", "status")
 
 
+def recover_labelled_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the posts of a labelled line feed together again, with their labels and all topics."""
+    posts = recover_posts(read_table(spark, data_dir, "labelled_lines"))
+    return Topics.stored(spark, data_dir).add_topics(posts)
+
+
 def confusion_matrix(posts: DataFrame, ratings: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Count the rated posts by their raters' ``verdict`` and the label they are ``scored``.
 
     All nine combinations have a row. Only the posts that have a verdict are scored.
     """
-    texts = posts.where(F.col("text").isNotNull()).select("post_id", "text")
-    rated = texts.dropDuplicates(["post_id"]).join(majority_verdicts(ratings), "post_id")
+    rated = rated_texts(posts, materialize(majority_verdicts(ratings), "verdicts"))
 
     zeros = literal_table(
         posts.sparkSession,

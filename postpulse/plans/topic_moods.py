@@ -33,7 +33,7 @@ def daily_moods(posts: DataFrame, topics: Topics, lexicon: Lexicon) -> DataFrame
 def topic_sentiment_daily(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store each topic's sentiment by day, with a seven-day level; a rerun replaces its days."""
+    """Store each topic's sentiment by day, with a seven-day level; a rerun replaces it."""
     moods = daily_moods(*stored_scoring_inputs(spark, data_dir))
     return store_partitioned(moods, output or scratch_path(spark, "daily_sentiment"), "day")
 

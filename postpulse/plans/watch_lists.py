@@ -28,6 +28,7 @@ from postpulse.operators.watch_lists import (
 )
 from postpulse.presets import BATCH_SECONDS, BOARD_SIZE, WATCHED_HASHTAGS, WATCHED_TERMS
 from postpulse.sources.tables import read_table
+from postpulse.storage.files import Files
 from postpulse.storage.scratch import materialize, scratch_path
 from postpulse.storage.tables import store_partitioned
 
@@ -75,7 +76,7 @@ def daily_totals(posts: DataFrame, terms: Iterable[str] = WATCHED_TERMS) -> Data
 def backfill_daily_totals(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Rebuild the daily history of the hashtag and keyword boards; a rerun replaces its days."""
+    """Rebuild the daily history of the hashtag and keyword boards; a rerun replaces it."""
     totals = daily_totals(read_table(spark, data_dir, "posts"))
     return store_partitioned(totals, output or scratch_path(spark, "daily_totals"), "day")
 
@@ -170,6 +171,7 @@ def repost_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_token_sketch(posts: DataFrame, path: str) -> None:
     """Write a fixed-size summary of all tokens of the English posts to a new folder."""
+    Files(posts.sparkSession).require_new(path)
     uses = filter_language(posts).select(F.explode(tokens("text")).alias("term"))
     count_min_sketch(uses.where(F.col("term") != ""), "term").write.parquet(path)
 

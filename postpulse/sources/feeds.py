@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postpulse.functions.times import in_utc
 from postpulse.sources.tables import SCHEMAS, stream_parquet
 
 
@@ -15,21 +16,32 @@ def source_lines(spark: SparkSession, format: str = "text", **options) -> DataFr
     """
     if format == "parquet":
         return stream_parquet(spark, schema="line string", **options).select("line")
-    values = spark.readStream.format(format).options(**options).load()
-    return values.select(F.col("value").cast("string").alias("line"))
+    return _load(spark, format, options).select(F.col("value").cast("string").alias("line"))
 
 
 def source_messages(spark: SparkSession, format: str = "text", **options) -> DataFrame:
     """An unbounded stream of raw messages: ``msg_id``, ``received_at`` and ``value``.
 
     A ``parquet`` capture has all three. From any other source of :func:`source_lines` each line
-    is one message, which gets a random id and the time of the batch that brings it.
+    is one message, with the time at which the source got it, so that a backlog is not late: a
+    file's modification time, or a record's ``timestamp``. Its id is a hash of where it came from,
+    which is the same when it is read again. Equal lines of one file share an id.
     """
     if format == "parquet":
         return stream_parquet(spark, schema=SCHEMAS["raw_posts"], **options)
-    now = F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
-    return source_lines(spark, format, **options).select(
-        F.xxhash64(F.expr("uuid()")).alias("msg_id"),
-        now.alias("received_at"),
-        F.col("line").alias("value"),
+    records = _load(spark, format, options)
+    if format == "text":
+        origin, arrival = ["_metadata.file_path", "value"], "_metadata.file_modification_time"
+    else:
+        origin = records.columns
+        arrival = "timestamp" if "timestamp" in records.columns else F.current_timestamp()
+    return records.select(
+        F.xxhash64(*origin).alias("msg_id"),
+        in_utc(arrival).alias("received_at"),
+        F.col("value").cast("string"),
     )
+
+
+def _load(spark: SparkSession, format: str, options: dict) -> DataFrame:
+    defaults = {"text": {"recursiveFileLookup": True}, "socket": {"includeTimestamp": True}}
+    return spark.readStream.format(format).options(**defaults.get(format, {}) | options).load()

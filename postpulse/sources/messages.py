@@ -17,6 +17,9 @@ REJECT_REASONS = (INVALID_JSON, MISSING_TEXT, NON_STRING_TEXT)
 
 POST_FIELDS = ("post_id", "ts", "text", "lang", "lon", "lat", "user_id", "handle", "reply_to")
 
+# A deletion beats any version, a later message an earlier one, and any message a stored post.
+PRECEDENCE = ("deleted", "received_at", "msg_id")
+
 _TIME_FORMAT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d+)?\z"
 
 
@@ -82,6 +85,18 @@ def source_rejects(messages: DataFrame) -> DataFrame:
     return rejects.select(*messages.columns, "reason")
 
 
+def post_changes(parsed: DataFrame) -> DataFrame:
+    """The new versions and the deletions that parsed messages ask for. One message may do both."""
+    version = F.struct(
+        F.when(F.col("reason").isNull(), F.col("post_id")).alias("post_id"),
+        F.lit(False).alias("deleted"),
+    )
+    deletion = F.struct(F.col("deleted_id").alias("post_id"), F.lit(True).alias("deleted"))
+    asked = F.inline(F.array(version, deletion))
+    changes = parsed.select(asked, "received_at", "msg_id", "text", "lang")
+    return changes.where(F.col("post_id").isNotNull())
+
+
 def _string(variant: str) -> Column:
     return F.when(F.schema_of_variant(variant) == "STRING", F.col(variant).try_cast("string"))
 

@@ -19,7 +19,7 @@ def read_if_written(
     spark: SparkSession, path: str, schema: str | StructType, format: str = "parquet", **options
 ) -> DataFrame:
     """Read an output in the column order of ``schema``; one that is not there yet is empty."""
-    return _read(spark, [path] if Files(spark).exists(path) else [], schema, format, **options)
+    return read_paths(spark, [path] if Files(spark).exists(path) else [], schema, format, **options)
 
 
 def read_days(
@@ -27,12 +27,17 @@ def read_days(
 ) -> DataFrame:
     """Read some days of a table divided by ``day``, without listing the files of the others."""
     present = {f"day={day}" for day in days}.intersection(Files(spark).names_in(path))
-    return _read(spark, [f"{path}/{name}" for name in present], schema, "parquet", basePath=path)
+    return read_paths(spark, [f"{path}/{name}" for name in present], schema, basePath=path)
 
 
-def _read(
-    spark: SparkSession, paths: list[str], schema: str | StructType, format: str, **options
+def read_paths(
+    spark: SparkSession,
+    paths: list[str],
+    schema: str | StructType,
+    format: str = "parquet",
+    **options,
 ) -> DataFrame:
+    """Read any number of files or folders, none included, in the column order of ``schema``."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     if not paths:
         return spark.createDataFrame([], struct).limit(0)
@@ -51,12 +56,33 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
 
 
 def store_partitioned(rows: DataFrame, path: str, *columns: str) -> DataFrame:
-    """Run :func:`replace_partitions` and return the stored table."""
-    replace_partitions(rows, path, *columns)
-    return read_if_written(rows.sparkSession, path, rows.schema)
+    """Rebuild a whole table, divided by ``columns``, as its next version, and return that.
+
+    A version appears only when it is complete. Earlier ones stay for those who still read them.
+    """
+    newest = _newest_version(rows.sparkSession, path)
+    with using_settings(rows.sparkSession, {_MIN_TASK_BYTES: "1"}):
+        write_once(rows.hint("rebalance", *columns), path, _version(newest + 1), *columns)
+    return read_newest(rows.sparkSession, path, rows.schema)
+
+
+def read_newest(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
+    """The table as :func:`store_partitioned` last built it; empty before the first time."""
+    return read_if_written(spark, f"{path}/{_version(_newest_version(spark, path))}", schema)
+
+
+def _newest_version(spark: SparkSession, path: str) -> int:
+    names = [name for name in Files(spark).names_in(path) if name.startswith("version-")]
+    return max((int(name.removeprefix("version-")) for name in names), default=0)
+
+
+def _version(number: int) -> str:
+    return f"version-{number:06d}"
 
 
-def write_once(rows: DataFrame, folder: str, name: str) -> OwnFolder | None:
+def write_once(
+    rows: DataFrame, folder: str, name: str, *divided_by: str, format: str = "parquet"
+) -> OwnFolder | None:
     """Write ``rows`` as ``folder/name``; if that exists, do nothing and return None.
 
     The name appears only when the rows are complete, and readers skip the hidden draft.
@@ -65,7 +91,7 @@ def write_once(rows: DataFrame, folder: str, name: str) -> OwnFolder | None:
     if files.exists(f"{folder}/{name}"):
         return None
     written = OwnFolder(files, folder, ".draft-")
-    rows.write.parquet(written.path)
+    rows.write.save(written.path, format, partitionBy=list(divided_by) or None)
     written.publish_as(f"{folder}/{name}")
     return written
 

@@ -1,6 +1,6 @@
 """The three standing jobs, each from the raw feed to its running board."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,12 +15,14 @@ from postpulse.operators.board_keys import (
     combined_keys,
     hashtag_keys,
     keyword_subscription,
-    sentiment_keys,
+    labelled_batch,
+    topic_keys,
     watched_keys,
 )
+from postpulse.operators.outside_model import ModelLoader
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
-from postpulse.presets import KEYWORDS, WATCHED_HASHTAGS
+from postpulse.presets import HASHTAG_BOX, HASHTAG_TRACK, KEYWORDS, LANGUAGES, WATCHED_HASHTAGS, Box
 from postpulse.sinks.boards import (
     Output,
     Sender,
@@ -32,7 +34,7 @@ from postpulse.sinks.boards import (
 from postpulse.sinks.feeds import sink_archive
 from postpulse.sources.tables import stream_table
 from postpulse.streaming.job import StreamJob, replay_job
-from postpulse.streaming.totals import current_board, start_board, stream_run
+from postpulse.streaming.totals import batch_counter, current_board, on_board, start_board
 
 # What the jobs leave in their folder.
 RESULTS_FILE = "results.txt"
@@ -54,10 +56,15 @@ def board_outputs(job: StreamJob, board: str, dashboard: Sender | None = None) -
 
 
 def start_hashtag_trends(
-    job: StreamJob, messages: DataFrame, hashtags: Iterable[str] = WATCHED_HASHTAGS
+    job: StreamJob,
+    messages: DataFrame,
+    hashtags: Iterable[str] = WATCHED_HASHTAGS,
+    track: Iterable[str] = HASHTAG_TRACK,
+    languages: Sequence[str] = LANGUAGES,
+    box: Box | None = HASHTAG_BOX,
 ) -> None:
     """Keep a board of the watched hashtags on the console and in a results file."""
-    keys = hashtag_keys(job.posts_in(messages), hashtags)
+    keys = hashtag_keys(job.posts_in(messages), hashtags, track, languages, box)
     start_board(job, HASHTAG_BOARD, keys, board_outputs(job, HASHTAG_BOARD))
 
 
@@ -68,17 +75,22 @@ def hashtag_trends(spark: SparkSession, data_dir: str, output: str | None = None
     return current_board(job, HASHTAG_BOARD)
 
 
-def keyword_posts(job: StreamJob, messages: DataFrame, keywords: Iterable[str]) -> DataFrame:
-    """The English posts that contain a keyword, parsed once for all the queries that use them."""
-    posts = keyword_subscription(job.posts_in(messages), keywords)
+def keyword_posts(
+    job: StreamJob, messages: DataFrame, keywords: Iterable[str], languages: Sequence[str]
+) -> DataFrame:
+    """The posts that contain a keyword, parsed once for all the queries that use them."""
+    posts = keyword_subscription(job.posts_in(messages), keywords, languages)
     return job.share(SUBSCRIBED_POSTS, posts.select("msg_id", "text"))
 
 
 def start_keyword_monitor(
-    job: StreamJob, messages: DataFrame, keywords: Sequence[str] = KEYWORDS
+    job: StreamJob,
+    messages: DataFrame,
+    keywords: Sequence[str] = KEYWORDS,
+    languages: Sequence[str] = LANGUAGES,
 ) -> None:
     """Keep a board of the keywords on the console, and archive the posts that contain one."""
-    posts = keyword_posts(job, messages, keywords)
+    posts = keyword_posts(job, messages, keywords, languages)
     job.start_guarded(ARCHIVE, sink_archive(posts, job.path(ARCHIVE)))
     keys = watched_keys(posts, keywords, "text")
     start_board(job, KEYWORD_BOARD, keys, board_outputs(job, KEYWORD_BOARD))
@@ -91,16 +103,33 @@ def keyword_monitor(spark: SparkSession, data_dir: str, output: str | None = Non
     return current_board(job, KEYWORD_BOARD)
 
 
+def sentiment_counter(job: StreamJob, dashboard: Sender | None) -> Callable[[DataFrame, int], None]:
+    """A function that adds a batch's keys to the sentiment board, and publishes it."""
+    outputs = {SENTIMENT_BOARD: board_outputs(job, SENTIMENT_BOARD, dashboard)}
+    count = batch_counter(job, SENTIMENT_BOARD, outputs)
+    return lambda keys, batch_id: count(on_board(SENTIMENT_BOARD, keys), batch_id)
+
+
 def start_topic_sentiment(
     job: StreamJob,
     messages: DataFrame,
     topics: Topics,
     lexicon: Lexicon,
     dashboard: Sender | None = None,
+    model: ModelLoader | None = None,
+    languages: Sequence[str] = LANGUAGES,
 ) -> None:
-    """Keep the top ten pairs of sentiment and topic on a dashboard and on the console."""
-    keys = job.apply("keys", job.posts_in(messages), sentiment_keys, topics, lexicon)
-    start_board(job, SENTIMENT_BOARD, keys, board_outputs(job, SENTIMENT_BOARD, dashboard))
+    """Keep the top ten pairs of sentiment and topic on a dashboard and on the console.
+
+    An outside ``model`` takes the place of the lexicon.
+    """
+    count = sentiment_counter(job, dashboard)
+
+    def handle(posts: DataFrame, batch_id: int) -> None:
+        with labelled_batch(posts, topics, model or lexicon, languages) as labelled:
+            count(topic_keys(labelled), batch_id)
+
+    job.for_each_batch(SENTIMENT_BOARD, job.posts_in(messages).select("text", "lang"), handle)
 
 
 def topic_sentiment(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -120,6 +149,7 @@ def start_all_boards(
     hashtags: Iterable[str] = WATCHED_HASHTAGS,
     keywords: Iterable[str] = KEYWORDS,
     dashboard: Sender | None = None,
+    languages: Sequence[str] = LANGUAGES,
 ) -> None:
     """Serve any choice of the three boards from one reading of the feed and one checkpoint."""
     outputs = {board: board_outputs(job, board, dashboard) for board in boards}
@@ -128,13 +158,13 @@ def start_all_boards(
         for board, terms in ((HASHTAG_BOARD, hashtags), (KEYWORD_BOARD, keywords))
         if board in boards
     }
-    keys = job.apply(
-        "keys",
-        job.posts_in(messages),
-        lambda posts, *dictionaries: combined_keys(posts, watch_lists, *dictionaries),
-        *((topics, lexicon) if SENTIMENT_BOARD in boards else ()),
-    )
-    stream_run(job, "all_boards", keys, outputs)
+    scoring = (topics, lexicon) if SENTIMENT_BOARD in boards else (None, None)
+    count = batch_counter(job, "all_boards", outputs)
+
+    def handle(posts: DataFrame, batch_id: int) -> None:
+        count(combined_keys(posts, watch_lists, *scoring, languages), batch_id)
+
+    job.for_each_batch("all_boards", job.posts_in(messages).select("text", "lang"), handle)
 
 
 def all_boards_one_feed(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -19,7 +19,6 @@ from postpulse.session import missing_settings, using_settings
 from postpulse.sinks.feeds import appending
 from postpulse.sources.messages import REJECT_REASONS, accepted_posts, parse_messages
 from postpulse.storage.scratch import scratch_path
-from postpulse.storage.tables import write_once
 
 log = logging.getLogger(__name__)
 
@@ -136,25 +135,6 @@ class StreamJob:
         self.catch_up()
         return self.spark.readStream.schema(stream.schema).parquet(self.path(name))
 
-    def apply(
-        self, name: str, stream: DataFrame, step: Callable[..., DataFrame], *dictionaries
-    ) -> DataFrame:
-        """The stream ``step(stream, *dictionaries)``, for topics and lexicons of any size.
-
-        A dictionary that is not ``row_local`` is joined and regrouped, which a stream cannot do.
-        The step then runs on each batch as a table, and its results are read back as a stream.
-        """
-        if all(dictionary.row_local for dictionary in dictionaries):
-            return step(stream, *dictionaries)
-
-        def write_batch(batch: DataFrame, batch_id: int) -> None:
-            write_once(step(batch, *dictionaries), self.path(name), f"batch-{batch_id}")
-
-        self.for_each_batch(name, stream, write_batch)
-        self.catch_up()
-        schema = step(self.spark.createDataFrame([], stream.schema), *dictionaries).schema
-        return self.spark.readStream.schema(schema).parquet(self.path(f"{name}/batch-*"))
-
     def catch_up(self) -> None:
         """In a replay, finish the queries so far, so that the next ones see all their output."""
         if self.replay:

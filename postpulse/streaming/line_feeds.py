@@ -4,7 +4,7 @@ A publisher subscribes to the raw feed and appends lines to the folder. A board
 from the folder or from any other source, and counts them.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,19 +16,23 @@ from postpulse.operators.board_keys import (
     KEYWORD_BOARD,
     SENTIMENT_BOARD,
     hashtag_subscription,
+    labelled_batch,
     labelled_line_keys,
-    scored_topic_posts,
+    topic_keys,
     watched_keys,
 )
 from postpulse.operators.labelled import encode_labelled
+from postpulse.operators.outside_model import ModelLoader, word_share_model
 from postpulse.operators.ranking import sort_by_count
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
-from postpulse.presets import KEYWORDS, WATCHED_HASHTAGS
+from postpulse.presets import HASHTAG_BOX, HASHTAG_TRACK, KEYWORDS, LANGUAGES, WATCHED_HASHTAGS, Box
 from postpulse.sinks.boards import Board, Sender, read_form, read_snapshot, sink_history
 from postpulse.sinks.feeds import archive_record, sink_archive, sink_lines
 from postpulse.sources.feeds import source_lines
 from postpulse.sources.tables import stream_table
+from postpulse.storage.files import Files
+from postpulse.storage.tables import write_once
 from postpulse.streaming.boards import (
     ARCHIVE,
     DASHBOARD_FILE,
@@ -36,8 +40,9 @@ from postpulse.streaming.boards import (
     SUBSCRIBED_POSTS,
     board_outputs,
     keyword_posts,
+    sentiment_counter,
 )
-from postpulse.streaming.job import LARGE_STATE, StreamJob, replay_job
+from postpulse.streaming.job import StreamJob, replay_job
 from postpulse.streaming.totals import current_board, current_totals, start_board
 
 LINE_FEED = "lines"
@@ -46,12 +51,29 @@ HISTORY = "history"
 
 def published_lines(job: StreamJob) -> DataFrame:
     """A publisher's feed as a reader finds it: one ``line`` per row."""
-    return job.spark.read.text(job.path(LINE_FEED)).toDF("line")
+    return job.spark.read.text(job.path(LINE_FEED), recursiveFileLookup=True).toDF("line")
 
 
-def start_hashtag_publisher(job: StreamJob, messages: DataFrame) -> None:
-    """Publish the texts of English posts that have a # or come from the preset area."""
-    posts = hashtag_subscription(job.posts_in(messages))
+def labelled_line_writer(job: StreamJob) -> Callable[[DataFrame, int], None]:
+    """A function that adds a batch's labelled posts to the feed, as a folder, exactly once."""
+    Files(job.spark).make_folder(job.path(LINE_FEED))
+
+    def write(labelled: DataFrame, batch_id: int) -> None:
+        lines = encode_labelled(labelled).select("line")
+        write_once(lines, job.path(LINE_FEED), f"batch={batch_id}", format="text")
+
+    return write
+
+
+def start_hashtag_publisher(
+    job: StreamJob,
+    messages: DataFrame,
+    track: Iterable[str] = HASHTAG_TRACK,
+    languages: Sequence[str] = LANGUAGES,
+    box: Box | None = HASHTAG_BOX,
+) -> None:
+    """Publish the texts of the posts that have a tracked term or come from an area."""
+    posts = hashtag_subscription(job.posts_in(messages), track, languages, box)
     job.start(LINE_FEED, sink_lines(posts, job.path(LINE_FEED), "text"))
 
 
@@ -65,10 +87,13 @@ def publish_hashtag_lines(
 
 
 def start_keyword_publisher(
-    job: StreamJob, messages: DataFrame, keywords: Iterable[str] = KEYWORDS
+    job: StreamJob,
+    messages: DataFrame,
+    keywords: Iterable[str] = KEYWORDS,
+    languages: Sequence[str] = LANGUAGES,
 ) -> None:
-    """Archive the English posts that contain a keyword, and publish their texts."""
-    posts = keyword_posts(job, messages, keywords)
+    """Archive the posts that contain a keyword, and publish their texts."""
+    posts = keyword_posts(job, messages, keywords, languages)
     job.start(ARCHIVE, sink_archive(posts, job.path(ARCHIVE)))
     job.start(LINE_FEED, sink_lines(posts, job.path(LINE_FEED), "text"))
 
@@ -84,12 +109,24 @@ def archive_keyword_posts(
 
 
 def start_labelled_publisher(
-    job: StreamJob, messages: DataFrame, topics: Topics, lexicon: Lexicon
+    job: StreamJob,
+    messages: DataFrame,
+    topics: Topics,
+    lexicon: Lexicon,
+    model: ModelLoader | None = None,
+    languages: Sequence[str] = LANGUAGES,
 ) -> None:
-    """Publish the raw text and the sentiment of each English post that has a topic."""
-    posts = job.posts_in(messages).select("text", "lang")
-    scored = job.apply("scored", posts, scored_topic_posts, topics, lexicon)
-    job.start(LINE_FEED, sink_lines(encode_labelled(scored), job.path(LINE_FEED)))
+    """Publish the raw text and the sentiment of each post that has a topic.
+
+    An outside ``model`` takes the place of the lexicon.
+    """
+    write = labelled_line_writer(job)
+
+    def handle(posts: DataFrame, batch_id: int) -> None:
+        with labelled_batch(posts, topics, model or lexicon, languages) as labelled:
+            write(labelled, batch_id)
+
+    job.for_each_batch(LINE_FEED, job.posts_in(messages).select("text", "lang"), handle)
 
 
 def publish_labelled_lines(
@@ -102,6 +139,35 @@ def publish_labelled_lines(
     return published_lines(job)
 
 
+def start_model_sentiment(
+    job: StreamJob,
+    messages: DataFrame,
+    topics: Topics,
+    model: ModelLoader | None = None,
+    languages: Sequence[str] = LANGUAGES,
+    dashboard: Sender | None = None,
+) -> None:
+    """Label each topic post with an outside model, publish it, and keep the sentiment board."""
+    write, count = labelled_line_writer(job), sentiment_counter(job, dashboard)
+
+    def handle(posts: DataFrame, batch_id: int) -> None:
+        with labelled_batch(posts, topics, model or word_share_model(), languages) as labelled:
+            write(labelled, batch_id)
+            count(topic_keys(labelled), batch_id)
+
+    job.for_each_batch(SENTIMENT_BOARD, job.posts_in(messages).select("text", "lang"), handle)
+
+
+def live_model_sentiment(
+    spark: SparkSession, data_dir: str, output: str | None = None, model: ModelLoader | None = None
+) -> DataFrame:
+    """Replay the raw feed through the sentiment job with an outside model; rank all totals."""
+    topics = Topics.stored(spark, data_dir)
+    with replay_job(spark, "model_sentiment", output) as job:
+        start_model_sentiment(job, stream_table(spark, data_dir, "raw_posts"), topics, model)
+    return _ranked_totals(job)
+
+
 def start_hashtag_board(
     job: StreamJob, lines: DataFrame, hashtags: Iterable[str] = WATCHED_HASHTAGS
 ) -> None:
@@ -147,20 +213,18 @@ def keyword_report_from_lines(
 
 
 def start_sentiment_board(
-    job: StreamJob,
-    lines: DataFrame,
-    topics: Topics,
-    dashboard: Sender | None = None,
-    keep_totals: bool = False,
+    job: StreamJob, lines: DataFrame, topics: Topics, dashboard: Sender | None = None
 ) -> None:
     """Count labelled lines by label and topic, on a dashboard and on the console.
 
-    Garbled labels make keys of their own, so there may be many. With ``keep_totals`` every batch
-    also stores a snapshot of them all.
+    Garbled labels make keys of their own, so there may be many more than the board shows.
     """
-    keys = job.apply("keys", lines, labelled_line_keys, topics)
-    outputs = board_outputs(job, SENTIMENT_BOARD, dashboard)
-    start_board(job, SENTIMENT_BOARD, keys, outputs, keep_totals=keep_totals, state=LARGE_STATE)
+    count = sentiment_counter(job, dashboard)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        count(labelled_line_keys(batch, topics), batch_id)
+
+    job.for_each_batch(SENTIMENT_BOARD, lines.select("line"), handle)
 
 
 def sentiment_dashboard_from_lines(
@@ -183,6 +247,10 @@ def topic_sentiment_wire(
         start_labelled_publisher(job, stream_table(spark, data_dir, "raw_posts"), topics, lexicon)
         job.catch_up()
         lines = source_lines(spark, path=job.path(LINE_FEED))
-        start_sentiment_board(job, lines, topics, keep_totals=True)
+        start_sentiment_board(job, lines, topics)
+    return _ranked_totals(job)
+
+
+def _ranked_totals(job: StreamJob) -> DataFrame:
     ranked = sort_by_count(current_totals(job, SENTIMENT_BOARD))
     return ranked.withColumn("rank", F.col("rank").cast("int"))

@@ -4,32 +4,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postpulse.frames import cached
-from postpulse.functions.times import HOUR, day_of, duration, hour_start
+from postpulse.functions.times import HOUR, day_of, duration, hour_start, slot_number
 from postpulse.operators.board_keys import scored_topic_posts
 from postpulse.operators.filters import filter_dated, filter_language
 from postpulse.operators.ranking import sum_by_key
 from postpulse.operators.sentiment import SENTIMENTS, Lexicon, sentiment_counts, with_sentiment
 from postpulse.operators.topics import Topics, explode_topics
 from postpulse.sources.tables import stream_table
-from postpulse.storage.tables import DailyTable, SnapshotTable, read_days, replace_partitions
+from postpulse.storage.batches import BatchTable
+from postpulse.storage.tables import SnapshotTable
 from postpulse.streaming.job import StreamJob, replay_job
 from postpulse.streaming.totals import merge_batches
 
 _SEEN_SCHEMA = (
     "post_id bigint, ts timestamp_ntz, reply_to bigint, topics array<string>, sentiment string, "
-    "day date, batch bigint"
+    "hour bigint"
 )
 _REACTION_KEYS = ["topic", "post_sentiment", "reply_sentiment"]
 
 
-def hourly_moods(job: StreamJob) -> DailyTable:
+def hourly_moods(job: StreamJob) -> BatchTable:
     """Each topic's English posts per hour, counted by sentiment."""
-    return DailyTable(
+    return BatchTable(
         job.spark,
         job.path("hourly_sentiment"),
         "day date, topic string, hour_start timestamp_ntz, "
         "positive bigint, neutral bigint, negative bigint",
         lambda rows: sum_by_key(rows, ["day", "topic", "hour_start"], SENTIMENTS),
+        divided_by="day",
     )
 
 
@@ -84,32 +86,37 @@ def start_reply_reactions(
 ) -> None:
     """Count how the mood of the first hour of replies follows that of a topic's post.
 
-    Either side may come first, and any time later. Posts wait in a table divided by day, and not
+    Either side may come first, and any time later. Posts wait in a table divided by hour, and not
     in a stream-stream join, whose state could neither expire nor split a much-answered post. A
-    batch reads only the days around its own posts, and counts the pairs that it completes.
+    batch scans the hours around its own posts once, for their copies, parents and replies, and
+    counts the pairs that it completes.
     """
-    seen_path, totals = job.path("seen_posts"), reaction_totals(job)
-    reach = duration(within_seconds)
-    nearby_days = F.sequence(F.to_date(F.col("ts") - reach), F.to_date(F.col("ts") + reach))
+    seen = BatchTable(job.spark, job.path("seen_posts"), _SEEN_SCHEMA, divided_by="hour")
+    totals, reach = reaction_totals(job), duration(within_seconds)
+    nearby_hours = F.sequence(*(slot_number(F.col("ts") + step, HOUR) for step in (-reach, reach)))
 
     def pairable(batch: DataFrame) -> DataFrame:
         may_pair = (F.size("topics") > 0) | F.col("reply_to").isNotNull()
         scored = with_sentiment(topics.add_topics(batch).where(may_pair), lexicon)
         return scored.select("post_id", "ts", "reply_to", "topics", "sentiment").distinct()
 
+    def relatives(arrived: DataFrame, batch_id: int) -> DataFrame:
+        hours = [hour for (hour,) in arrived.select(F.explode(nearby_hours)).distinct().collect()]
+        ids = F.array("post_id", "reply_to")
+        nearby = seen.read(batch_id, hours).select("*", F.posexplode(ids).alias("side", "id"))
+        copies_and_parents = arrived.select(F.lit(0).alias("side"), F.explode(ids).alias("id"))
+        wanted = copies_and_parents.union(arrived.select(F.lit(1), "post_id")).distinct()
+        return nearby.join(wanted, ["side", "id"], "left_semi").drop("side", "id").distinct()
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        is_new = F.col("batch") == batch_id
-        with cached(pairable(batch)) as arrived:
-            days = [day for (day,) in arrived.select(F.explode(nearby_days)).distinct().collect()]
-            known = read_days(job.spark, seen_path, _SEEN_SCHEMA, days).where(~is_new)
-            repeats = known.join(arrived, "post_id", "left_semi")
-            new = arrived.join(repeats, "post_id", "left_anti")
-            new = new.select("*", day_of("ts"), F.lit(batch_id).alias("batch"))
-            replace_partitions(new, seen_path, "day", "batch")
-
-        seen = read_days(job.spark, seen_path, _SEEN_SCHEMA, days)
-        new_replies = pair_replies(seen, seen.where(is_new), within_seconds)
-        waiting_replies = pair_replies(seen.where(is_new), seen.where(~is_new), within_seconds)
+        with cached(pairable(batch)) as arrived, cached(relatives(arrived, batch_id)) as known:
+            new = arrived.join(known, "post_id", "left_anti")
+            seen.add(batch_id, new.withColumn("hour", slot_number("ts", HOUR)))
+            count_pairs(seen.read_batch(batch_id), known, batch_id)
+
+    def count_pairs(new: DataFrame, known: DataFrame, batch_id: int) -> None:
+        new_replies = pair_replies(new.union(known), new, within_seconds)
+        waiting_replies = pair_replies(new, known, within_seconds)
         pairs = new_replies.union(waiting_replies).withColumn("n", F.lit(1))
         totals.write(batch_id, sum_by_key(pairs.union(totals.read()), _REACTION_KEYS, ["n"]))
 

@@ -16,24 +16,34 @@ from postpulse.operators.watch_lists import watched_uses, with_watched_tokens
 from postpulse.presets import KEYWORDS, WATCHED_TERMS
 from postpulse.sinks.boards import sink_console
 from postpulse.sources.tables import read_table, stream_table
-from postpulse.storage.tables import DailyTable, SnapshotTable, replace_partitions
+from postpulse.storage.batches import BatchTable
+from postpulse.storage.tables import SnapshotTable
 from postpulse.streaming.job import LARGE_STATE, StreamJob, replay_job
 from postpulse.streaming.totals import current_totals, drop_copies, start_board
 
-LATE_POSTS = "late_posts"
 DEDUPLICATED_BOARD = "deduplicated"
 
 
-def hourly_term_counts(job: StreamJob) -> DailyTable:
+def hourly_term_counts(job: StreamJob) -> BatchTable:
     """Each term's uses per hour: ``n`` in timely posts and ``late_n`` in late ones."""
-    return DailyTable(
+    return BatchTable(
         job.spark,
         job.path("hourly_terms"),
         "day date, hour_start timestamp_ntz, term string, n bigint, late_n bigint",
         lambda rows: sum_by_key(rows, ["day", "hour_start", "term"], ["n", "late_n"]),
+        divided_by="day",
     )
 
 
+def late_posts(job: StreamJob) -> BatchTable:
+    """The posts that came after their hour was final, by ``day`` of arrival."""
+    schema = (
+        "msg_id bigint, received_at timestamp_ntz, post_id bigint, ts timestamp_ntz, text string, "
+        "day date"
+    )
+    return BatchTable(job.spark, job.path("late_posts"), schema, divided_by="day")
+
+
 def start_late_post_cutoff(
     job: StreamJob,
     messages: DataFrame,
@@ -43,13 +53,13 @@ def start_late_post_cutoff(
     """Count terms per hour up to ten minutes after its end, and set later posts aside.
 
     A post's own arrival time decides, not a watermark, so batch boundaries cannot change the
-    outcome. The side table is divided by day of arrival and batch.
+    outcome.
     """
     is_late = F.col("received_at") > hour_start("ts") + duration(HOUR + grace_seconds)
     posts = filter_dated(filter_language(job.posts_in(messages)))
     posts = posts.select("msg_id", "received_at", "post_id", "ts", "text", is_late.alias("is_late"))
     posts = with_computed(posts, terms=watched_tokens("text", terms))
-    table = hourly_term_counts(job)
+    table, side_table = hourly_term_counts(job), late_posts(job)
 
     def count_hours(batch: DataFrame) -> DataFrame:
         return (
@@ -60,10 +70,8 @@ def start_late_post_cutoff(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            late = batch.where("is_late").drop("is_late", "terms")
-            late = late.select("*", day_of("received_at"), F.lit(batch_id).alias("batch"))
-            replace_partitions(late, job.path(LATE_POSTS), "day", "batch")
-            table.merge(f"batch-{batch_id}", count_hours(batch))
+            side_table.add(batch_id, batch.where("is_late").select("*", day_of("received_at")))
+            table.add(batch_id, count_hours(batch))
 
     job.for_each_batch("hourly_terms", posts.where(F.col("is_late") | (F.size("terms") > 0)), store)
 
@@ -85,15 +93,11 @@ def start_deduplicated_totals(
     Messages with the same id and text are one post, and a message without an id is a post of its
     own. Only the posts that use a term are remembered, by id and digest.
     """
-    posts = with_watched_tokens(filter_language(job.posts_in(messages)), terms).select(
-        "msg_id",
-        "post_id",
-        F.when(F.col("post_id").isNull(), F.col("msg_id")).alias("stand_in_id"),
-        digest("text").alias("digest"),
-        "terms",
-    )
-    first_deliveries = drop_copies(posts, ["post_id", "stand_in_id", "digest"], "msg_id")
-    keys = first_deliveries.select(F.explode("terms").alias("key"))
+    posts = with_watched_tokens(filter_language(job.posts_in(messages)), terms)
+    posts = posts.select("msg_id", "post_id", digest("text").alias("digest"), "terms")
+    posts, has_id = job.share("term_uses", posts), F.col("post_id").isNotNull()
+    first_deliveries = drop_copies(posts.where(has_id), ["post_id", "digest"], "msg_id")
+    keys = first_deliveries.union(posts.where(~has_id)).select(F.explode("terms").alias("key"))
     outputs = [sink_console()]
     start_board(job, DEDUPLICATED_BOARD, keys, outputs, keep_totals=True, state=LARGE_STATE)
 

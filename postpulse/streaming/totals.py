@@ -4,6 +4,7 @@ import logging
 import threading
 import time
 from collections.abc import Callable, Mapping, Sequence
+from typing import TypeVar
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,13 +13,16 @@ from pyspark.sql.streaming import StreamingQuery
 from postpulse.operators.ranking import by_count, count_by_key, top_per_group
 from postpulse.presets import BOARD_SIZE
 from postpulse.sinks.boards import Board, Output, read_boards, sink_json
-from postpulse.storage.tables import DailyTable, SnapshotTable
+from postpulse.storage.batches import BatchTable
+from postpulse.storage.files import Files
 from postpulse.streaming.job import SMALL_STATE, StreamJob
 
 log = logging.getLogger(__name__)
 
 _COPY_SALTS = 64
 
+Report = TypeVar("Report")
+
 
 def stream_running_count(stream: DataFrame, *keys: str) -> DataFrame:
     """The all-time count ``n`` of each key, kept in Spark's checkpointed state store."""
@@ -27,7 +31,7 @@ def stream_running_count(stream: DataFrame, *keys: str) -> DataFrame:
     return count_by_key(stream, *keys)
 
 
-def publish(board: Board, outputs: Sequence[Output]) -> None:
+def publish(board: Report, outputs: Sequence[Callable[[Report], None]]) -> None:
     """Hand a board to each output. One that fails is logged and does not hold up the others."""
     for output in outputs:
         try:
@@ -36,61 +40,68 @@ def publish(board: Board, outputs: Sequence[Output]) -> None:
             log.error("output %s failed: %r", getattr(output, "__name__", output), error)
 
 
-def store_state(snapshots: SnapshotTable, batch_id: int, state: DataFrame) -> DataFrame:
-    """Store what a stateful query emitted for a batch, and return the stored copy."""
-    if not snapshots.write(batch_id, state):
-        # The batch came again. Spark commits its state only once all its rows have been read.
-        state.write.format("noop").mode("append").save()
-    return snapshots.read()
+def drain(state: DataFrame) -> None:
+    """Read all that a stateful query emitted for a repeated batch, or Spark will not commit it."""
+    state.write.format("noop").mode("append").save()
 
 
 class BoardPublisher:
-    """Cuts each batch of totals (``board``, ``key``, ``n``) to its leaders and publishes them.
+    """Keeps boards current from the totals (``board``, ``key``, ``n``) that each batch changed.
 
-    The boards are computed outside the outputs' error guard, so a failed computation fails the
-    batch and is never committed. With ``snapshots``, all totals are stored as well.
+    Totals only grow, so the next leaders are among the last leaders and the changed keys. The
+    leaders are kept as a file per board. That is done outside the outputs' error guard, so a batch
+    whose boards could not be kept is never committed. With ``totals``, all changes are stored too.
     """
 
     def __init__(
         self,
+        job: StreamJob,
         outputs: Mapping[str, Sequence[Output]],
         k: int = BOARD_SIZE,
-        snapshots: SnapshotTable | None = None,
+        totals: BatchTable | None = None,
     ):
+        self._job = job
         self._outputs = outputs
         self._k = k
-        self._snapshots = snapshots
-        self._standing: dict[str, Sequence[tuple[str, int]]] = {name: [] for name in outputs}
+        self._totals = totals
+        self._standing = {board: self._kept_leaders(board) for board in outputs}
         self._published_at = time.monotonic()
         self._busy = threading.Lock()
-
-    def __call__(self, totals: DataFrame, batch_id: int) -> None:
+        job.every_interval(self._repeat_if_idle)
+
+    def __call__(self, changed: DataFrame, batch_id: int) -> None:
+        if self._totals is not None:
+            if not self._totals.add(batch_id, changed):
+                drain(changed)
+            changed = self._totals.read_batch(batch_id)
+        risers = top_per_group(changed, ["board"], by_count(), self._k).collect()
         with self._busy:
-            if self._snapshots is not None:
-                totals = store_state(self._snapshots, batch_id, totals)
-            leaders = top_per_group(totals, ["board"], by_count(), self._k).collect()
-            leaders.sort(key=lambda row: row.rank)
-            for name in self._outputs:
-                self._standing[name] = [(row.key, row.n) for row in leaders if row.board == name]
+            for board, standing in self._standing.items():
+                totals = dict(standing if batch_id else [])
+                totals |= {row.key: row.n for row in risers if row.board == board}
+                leaders = sorted(totals.items(), key=lambda total: (-total[1], total[0]))[: self._k]
+                sink_json(self._job.spark, _board_path(self._job, board))(Board(leaders))
+                self._standing[board] = leaders
             self._publish()
 
-    def resume(self, name: str, board: Board) -> None:
-        """Take over a board from before a restart, which stands until the next batch."""
-        self._standing[name] = board.entries
+    def _kept_leaders(self, board: str) -> Sequence[tuple[str, int]]:
+        if not Files(self._job.spark).exists(_board_path(self._job, board)):
+            return []
+        return Board.of(current_board(self._job, board), self._k).entries
 
-    def repeat_if_idle(self, seconds: float) -> None:
-        """Publish the standing boards again if no batch has done so for ``seconds``.
+    def _repeat_if_idle(self) -> None:
+        """Publish the standing boards again if no batch has done so for an interval.
 
         Spark runs no batch without input, but a reader should see that the job is alive.
         """
         with self._busy:
-            if time.monotonic() - self._published_at >= seconds:
+            if time.monotonic() - self._published_at >= self._job.batch_seconds:
                 self._publish()
 
     def _publish(self) -> None:
         self._published_at = time.monotonic()
-        for name, outputs in self._outputs.items():
-            publish(Board(self._standing[name]), outputs)
+        for board, outputs in self._outputs.items():
+            publish(Board(self._standing[board]), outputs)
 
 
 def stream_run(
@@ -108,27 +119,39 @@ def stream_run(
     ``keep_totals`` every key's total is kept for :func:`current_totals`. The default ``state``
     settings suit keys from a short list; pass ``LARGE_STATE`` if the data makes the keys.
     """
-    files = {board: sink_json(job.spark, _board_path(job, board)) for board in outputs}
-    publisher = BoardPublisher(
-        {board: [files[board], *outputs[board]] for board in outputs},
-        k,
-        _totals_table(job, name) if keep_totals else None,
-    )
-    if not job.replay:
-        for board in outputs:
-            publisher.resume(board, Board.of(current_board(job, board), k))
-        job.every_interval(lambda: publisher.repeat_if_idle(job.batch_seconds))
+    publisher = BoardPublisher(job, outputs, k, _totals_table(job, name) if keep_totals else None)
     totals = stream_running_count(keys, "board", "key")
-    writer = totals.writeStream.outputMode("complete").foreachBatch(publisher)
-    return job.start(name, writer, state)
+    return job.start(name, totals.writeStream.outputMode("update").foreachBatch(publisher), state)
+
+
+def batch_counter(
+    job: StreamJob, name: str, outputs: Mapping[str, Sequence[Output]], k: int = BOARD_SIZE
+) -> Callable[[DataFrame, int], None]:
+    """Like :func:`stream_run`, as a function for a batch handler to call with the batch's keys.
+
+    A handler may join a dictionary of any size and regroup the rows, which a stream cannot. The
+    totals are kept in a table, so neither checkpoint nor state depends on how the keys are made.
+    """
+    totals = _totals_table(job, name)
+    publisher = BoardPublisher(job, outputs, k, totals)
+
+    def count(keys: DataFrame, batch_id: int) -> None:
+        earlier = totals.read(before=batch_id).withColumnRenamed("n", "earlier")
+        changed = count_by_key(keys, "board", "key").join(earlier, ["board", "key"], "left")
+        publisher(changed.withColumn("n", F.col("n") + F.coalesce("earlier", F.lit(0))), batch_id)
+
+    return count
+
+
+def on_board(board: str, keys: DataFrame) -> DataFrame:
+    return keys.select(F.lit(board).alias("board"), "key")
 
 
 def start_board(
     job: StreamJob, board: str, keys: DataFrame, outputs: Sequence[Output] = (), **options
 ) -> StreamingQuery:
     """:func:`stream_run` for a single board, from a stream of ``key``."""
-    keys = keys.withColumn("board", F.lit(board))
-    return stream_run(job, board, keys, {board: outputs}, **options)
+    return stream_run(job, board, on_board(board, keys), {board: outputs}, **options)
 
 
 def current_board(job: StreamJob, board: str) -> DataFrame:
@@ -137,7 +160,7 @@ def current_board(job: StreamJob, board: str) -> DataFrame:
 
 
 def current_totals(job: StreamJob, name: str) -> DataFrame:
-    """Every ``key`` and its ``n``, for a query started with ``keep_totals``."""
+    """Every ``key`` and its ``n``, from ``keep_totals`` or a :func:`batch_counter`."""
     return _totals_table(job, name).read().drop("board")
 
 
@@ -145,9 +168,13 @@ def _board_path(job: StreamJob, board: str) -> str:
     return job.path(f"boards/{board}.json")
 
 
-def _totals_table(job: StreamJob, name: str) -> SnapshotTable:
-    schema = "board string, key string, n bigint"
-    return SnapshotTable(job.spark, job.path(f"totals/{name}"), schema)
+def _totals_table(job: StreamJob, name: str) -> BatchTable:
+    return BatchTable(
+        job.spark,
+        job.path(f"totals/{name}"),
+        "board string, key string, n bigint",
+        lambda totals: totals.groupBy("board", "key").agg(F.max("n").alias("n")),
+    )
 
 
 def merge_batches(
@@ -155,15 +182,15 @@ def merge_batches(
     name: str,
     stream: DataFrame,
     summarize: Callable[[DataFrame], DataFrame],
-    table: DailyTable,
+    table: BatchTable,
 ) -> StreamingQuery:
-    """Merge a summary of each batch into a table, exactly once.
+    """Add a summary of each batch to a table, exactly once.
 
     The table is the only state. A row can thus be late by any time and still count, whereas a
     watermark would drop it, and a state store without a watermark would grow for ever.
     """
     return job.for_each_batch(
-        name, stream, lambda batch, batch_id: table.merge(f"batch-{batch_id}", summarize(batch))
+        name, stream, lambda batch, batch_id: table.add(batch_id, summarize(batch))
     )
 
 

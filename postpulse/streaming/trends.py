@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postpulse.frames import cached
+from postpulse.functions.columns import explode_with_total
 from postpulse.functions.text import distinct_hashtags, hashtags
 from postpulse.functions.times import (
     HOUR,
@@ -21,9 +22,10 @@ from postpulse.operators.sketches import FREQUENT_ITEMS_SCHEMA, merge_frequent_i
 from postpulse.presets import BOARD_SIZE
 from postpulse.sinks.boards import Board, sink_console
 from postpulse.sources.tables import stream_table
-from postpulse.storage.tables import DailyTable, SnapshotTable
+from postpulse.storage.batches import BatchTable
+from postpulse.storage.tables import SnapshotTable
 from postpulse.streaming.job import LARGE_STATE, StreamJob, replay_job
-from postpulse.streaming.totals import merge_batches, publish, store_state
+from postpulse.streaming.totals import drain, merge_batches, publish
 
 EPISODE_GAP = 30 * MINUTE
 
@@ -31,13 +33,14 @@ EPISODE_GAP = 30 * MINUTE
 _HALF_LIVES_PER_ERA = 256
 
 
-def window_counts(job: StreamJob) -> DailyTable:
+def window_counts(job: StreamJob) -> BatchTable:
     """The uses of each hashtag in each sliding window."""
-    return DailyTable(
+    return BatchTable(
         job.spark,
         job.path("window_counts"),
         "day date, window_start timestamp_ntz, hashtag string, n bigint",
         lambda rows: sum_by_key(rows, ["day", "window_start", "hashtag"], ["n"]),
+        divided_by="day",
     )
 
 
@@ -96,13 +99,14 @@ def join_episodes(pieces: DataFrame, within: list[str], gap_seconds: int) -> Dat
     )
 
 
-def daily_episodes(job: StreamJob, gap_seconds: int) -> DailyTable:
+def daily_episodes(job: StreamJob, gap_seconds: int) -> BatchTable:
     """Each hashtag's episodes, cut at midnight so that a late post changes only its own day."""
-    return DailyTable(
+    return BatchTable(
         job.spark,
         job.path("episodes"),
         "day date, hashtag string, first_ts timestamp_ntz, last_ts timestamp_ntz, n bigint",
         lambda pieces: join_episodes(pieces, ["day", "hashtag"], gap_seconds),
+        divided_by="day",
     )
 
 
@@ -142,9 +146,14 @@ def stream_hashtag_episodes(
     return current_episodes(job)
 
 
-def decayed_board(job: StreamJob) -> SnapshotTable:
+def decayed_board(job: StreamJob) -> DataFrame:
     """The hashtags with the greatest faded ``score``, and their plain count ``n``."""
-    schema = "rank int, hashtag string, score double, n bigint"
+    return _decayed_leaders(job).read().select("rank", "hashtag", "score", "n")
+
+
+def _decayed_leaders(job: StreamJob) -> SnapshotTable:
+    """The board, with each score also as its binary logarithm, ``level``, at the time ``now``."""
+    schema = "rank int, hashtag string, score double, n bigint, level double, now timestamp_ntz"
     return SnapshotTable(job.spark, job.path("decayed_board"), schema)
 
 
@@ -155,36 +164,49 @@ def start_decayed_trends(
 
     Weights grow with time instead of fading (Cormode et al., "Forward Decay", 2009), which makes
     the state a plain sum that late posts can be added to. They start afresh in each long era so
-    that they cannot overflow, and are scaled to the latest post's time when a board is made.
-    """
-    era = floor_time("ts", _HALF_LIVES_PER_ERA * half_life_seconds).alias("era")
-
-    def growth(since: str, until: str) -> Column:
-        return F.pow(2.0, seconds_between(since, until) / half_life_seconds)
+    that they cannot overflow. A use also counts in the next era, so the sum of a hashtag's latest
+    era lacks only what is far too small for a double to register.
 
-    # Posts without a hashtag move the clock too, under a null hashtag.
-    uses = filter_dated(posts).select(era, "ts", F.explode_outer(hashtags("text")).alias("hashtag"))
-    sums = uses.groupBy("hashtag", "era").agg(
-        F.sum(growth("era", "ts")).alias("weight"),
-        F.count("*").alias("n"),
-        F.max("ts").alias("last_ts"),
+    Fading keeps the order of the hashtags that a batch does not use. The next board therefore lies
+    among the last one and the sums that changed, and the rest of the state is never read.
+    """
+    era_seconds = _HALF_LIVES_PER_ERA * half_life_seconds
+    own_era = floor_time("ts", era_seconds)
+
+    def half_lives(since: str, until: str) -> Column:
+        return seconds_between(since, until) / half_life_seconds
+
+    # A null hashtag stands for all posts, which move the clock, and a null era for all time.
+    sums = (
+        filter_dated(posts)
+        .select("ts", explode_with_total(hashtags("text")).alias("hashtag"))
+        .withColumn("era", explode_with_total(F.array(own_era, own_era + duration(era_seconds))))
+        .groupBy("hashtag", "era")
+        .agg(
+            F.log2(F.sum(F.pow(2.0, half_lives("era", "ts")))).alias("level"),
+            F.count("*").alias("n"),
+            F.max("ts").alias("now"),
+        )
     )
-    boards, outputs = decayed_board(job), [sink_console("{key}: {n:.2f}")]
+    boards, outputs = _decayed_leaders(job), [sink_console("{key}: {n:.2f}")]
 
-    def publish_board(state: DataFrame, batch_id: int) -> None:
-        faded = F.col("weight") * growth("now", "era")
-        with cached(state):
+    def publish_board(changed: DataFrame, batch_id: int) -> None:
+        with cached(changed):
+            drain(changed)
+            known = changed.union(boards.read().select("hashtag", "now", "level", "n", "now"))
             scores = (
-                state.withColumn("now", state.agg(F.max("last_ts")).scalar())
+                known.withColumn("now", known.agg(F.max("now")).scalar())
                 .where(F.col("hashtag").isNotNull())
+                .withColumn("level", F.col("level") + half_lives("now", "era"))
                 .groupBy("hashtag")
-                .agg(F.sum(faded).alias("score"), F.sum("n").alias("n"))
+                .agg(*(F.max(name).alias(name) for name in ("level", "n", "now")))
+                .withColumn("score", F.pow(2.0, "level"))
             )
-            leaders = top_k(scores, k, "score", "hashtag")
-            stored = store_state(boards, batch_id, leaders)
-        publish(Board([(row.hashtag, row.score) for row in sorted(stored.take(k))]), outputs)
+            boards.write(batch_id, top_k(scores, k, "level", "hashtag"))
+        leaders = sorted(decayed_board(job).take(k))
+        publish(Board([(row.hashtag, row.score) for row in leaders]), outputs)
 
-    writer = sums.writeStream.outputMode("complete").foreachBatch(publish_board)
+    writer = sums.writeStream.outputMode("update").foreachBatch(publish_board)
     job.start("decayed_scores", writer, LARGE_STATE)
 
 
@@ -194,7 +216,7 @@ def stream_decayed_trends(
     """Replay the posts and return the board on which old uses fade, showing what is hot now."""
     with replay_job(spark, "decayed_trends", output) as job:
         start_decayed_trends(job, stream_table(spark, data_dir, "posts"))
-    return decayed_board(job).read()
+    return decayed_board(job)
 
 
 def hashtag_summary(job: StreamJob) -> SnapshotTable:

@@ -52,6 +52,23 @@ def test_keywords_can_be_replaced_and_the_archive_restored(spark, feed, tmp_path
     assert_same_rows(spark.read.parquet(str(tmp_path / "restored")), [("awful stress\n#aws", 2)])
 
 
+def test_a_live_job_takes_an_outside_model_across_a_restart(spark, feed, tmp_path):
+    options = "--model postpulse.operators.outside_model:word_share_model --languages en fr".split()
+    replay("topic_sentiment", feed, tmp_path / "job", *options)
+    (feed / "2.json").write_text(json.dumps({"text": "👍 #ibm", "lang": "fr"}))
+    replay("topic_sentiment", feed, tmp_path / "job", *options)
+    form = json.loads((tmp_path / "job" / "dashboard.json").read_text())
+    assert form == {"label": "['positive|Ibm', 'negative|Amazon']", "data": "[2, 1]"}
+
+
+def test_the_hashtag_job_takes_its_own_subscription(spark, feed, tmp_path):
+    posts = [{"text": "#ibm", "lang": "de", "lon": lon, "lat": 1} for lon in (-1, 9)]
+    (feed / "2.json").write_text("\n".join(map(json.dumps, posts)))
+    options = "--hashtags #ibm #aws --track stress --box -2 0 2 2 --languages"
+    replay("hashtag_trends", feed, tmp_path / "job", *options.split())
+    assert (tmp_path / "job" / "results.txt").read_text() == "#aws: 1\n#ibm: 1\n"
+
+
 def test_interrupt_ends_a_live_job_in_good_order(spark, feed, tmp_path, monkeypatch):
     def start_and_interrupt(job, lines):
         job.for_each_batch("idle", lines, lambda batch, _: None).processAllAvailable()

@@ -1,6 +1,7 @@
 """What a running job prints, writes and logs. The posts and broken messages are made up."""
 
 import json
+import os
 import re
 import time
 from datetime import UTC, datetime, timedelta
@@ -13,13 +14,16 @@ from postpulse import catalog
 from postpulse.operators.board_keys import watched_keys
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
+from postpulse.presets import Box
 from postpulse.sinks.boards import read_boards
 from postpulse.sources.feeds import source_lines, source_messages
 from postpulse.sources.tables import read_table, stream_table
-from postpulse.streaming import boards, ingest, line_feeds, terms
+from postpulse.streaming import boards, line_feeds, terms
 from postpulse.streaming.job import StreamJob
+from postpulse.streaming.store_totals import start_totals_from_store, store_totals
+from postpulse.streaming.subscriptions import start_subscription_boards
 from postpulse.streaming.totals import current_board, current_totals, start_board
-from tests.helpers import assert_matches_sql, assert_same_rows, table
+from tests.helpers import assert_matches_sql, assert_same_rows, english_posts, table
 
 
 class Feed:
@@ -178,12 +182,67 @@ def test_chosen_boards_each_go_to_their_own_outputs(spark, feed, replay, tmp_pat
     assert not (tmp_path / "job" / "results.txt").exists()
 
 
-def test_messages_from_a_text_feed_arrive_at_the_time_of_their_batch_in_utc(spark, feed, replay):
-    feed.add(message("hello"))
+def test_a_backlog_that_arrived_in_time_is_not_late(spark, feed, replay):
+    for minutes, text in ((69, "stress"), (71, "stress stress")):
+        feed.add(message(text, ts="2025-01-06T00:30:00"))
+        arrival = (datetime(2025, 1, 6, tzinfo=UTC) + timedelta(minutes=minutes)).timestamp()
+        os.utime(max(feed.folder.iterdir()), (arrival, arrival))
     with replay() as job:
-        ingest.start_ingest(job, source_messages(spark, path=feed.path))
-    [post] = ingest.ingested_posts(job).collect()
-    assert abs(post.received_at.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=5)
+        terms.start_late_post_cutoff(job, source_messages(spark, path=feed.path))
+    assert_same_rows(terms.hourly_term_counts(job).read().select("n", "late_n"), [(1, 2)])
+
+
+def test_a_post_that_the_model_fails_on_is_skipped_alone(spark, feed, replay, caplog):
+    def load():
+        return lambda texts: [float(text.split()[0]) for text in texts]
+
+    texts = ["1 #ibm", "oops #ibm", "@a -1  #aws", "nan #ibm"]
+    feed.add(*map(message, texts), message("1 #ibm", lang="fr"))
+    with replay() as job:
+        messages = source_messages(spark, path=feed.path)
+        line_feeds.start_model_sentiment(job, messages, Topics.preset(spark), load)
+    expected = [("1 #ibm|||||positive",), ("@a -1  #aws|||||negative",)]
+    assert_same_rows(line_feeds.published_lines(job), expected)
+    totals = current_totals(job, "sentiment")
+    assert_same_rows(totals, [("positive|Ibm", 1), ("negative|Amazon", 1)])
+    assert "failed on: ValueError" in caplog.text and "failed on: NotANumber" in caplog.text
+
+
+def test_one_subscription_can_be_given_as_arguments(spark, feed, replay, caplog):
+    feed.add(
+        message("stress métro", lang="fr"),
+        message("#apple", lang="fr", lon=2, lat=48),
+        message("stress", lang="fr"),
+        message("stress métro"),
+    )
+    published = []
+    with replay() as job:
+        start_subscription_boards(
+            job,
+            source_messages(spark, path=feed.path),
+            track=["MÉTRO"],
+            languages=["fr"],
+            box=Box(0, 40, 10, 50),
+            outputs=[lambda _: 1 / 0, published.append],
+        )
+    expected = [(1, "hashtags", 1, "#apple", 1), (1, "keywords", 1, "stress", 1)]
+    assert_same_rows(published[0], expected)
+    assert "ZeroDivisionError" in caplog.text
+
+
+def test_totals_from_the_store_fall_and_forget_no_deletion(spark, feed, replay):
+    def run(history, *messages):
+        feed.add(*messages)
+        with replay() as job:
+            posts = english_posts(spark, history)
+            start_totals_from_store(job, source_messages(spark, path=feed.path), posts, ["a", "b"])
+        return sorted(map(tuple, store_totals(job).collect()))
+
+    assert run(["a a", "b"], '{"delete": {"post_id": 7}}') == [("a", 2, 2), ("b", 1, 1)]
+    edited = run(["b"], message("b", post_id=0), message("a", post_id=7))
+    assert edited == [("a", 2, 0), ("b", 1, 2)]
+    deleted = run([], '{"delete": {"post_id": 0}}', message("a", post_id=8))
+    assert deleted == [("a", 2, 1), ("b", 1, 1)]
 
 
 def test_equal_messages_without_an_id_are_different_posts(spark, feed, replay):
@@ -191,6 +250,8 @@ def test_equal_messages_without_an_id_are_different_posts(spark, feed, replay):
     with replay() as job:
         terms.start_deduplicated_totals(job, source_messages(spark, path=feed.path))
     assert_same_rows(current_totals(job, terms.DEDUPLICATED_BOARD), [("stress", 3), ("lonely", 1)])
+    states = job.queries[-1].lastProgress.stateOperators
+    assert [state.numRowsTotal for state in states if state.operatorName == "dedupe"] == [1, 1]
 
 
 def test_live_job_reports_every_interval_even_without_input(spark, feed, tmp_path):

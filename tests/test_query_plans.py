@@ -2,6 +2,7 @@
 
 import random
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from postpulse.operators.board_keys import sentiment_keys
 from postpulse.operators.ranking import count_by_key, sort_by_count
 from postpulse.operators.sentiment import Lexicon
 from postpulse.operators.topics import Topics
+from postpulse.plans.loads import outside_days
 from postpulse.session import using_settings
 from postpulse.sources.messages import source_posts_json
 from postpulse.sources.tables import read_table
@@ -70,6 +72,24 @@ def test_tokens_are_counted_before_they_meet_watch_lists_too_large_to_broadcast(
     assert large.index("partial_count") > large.index("LeftSemi")
 
 
+def test_a_daily_load_gives_its_days_to_the_scan(spark, mixed_dir, report_plan):
+    done = {date(2025, 1, 27), date(2025, 1, 28)}
+    plan = plan_of(read_table(spark, mixed_dir, "raw_posts").where(outside_days(done)))
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(received_at,2025-01-29", plan)
+
+
+def test_unrated_texts_are_dropped_before_any_shuffle(report_plan):
+    plan = report_plan("scorer_confusion")
+    assert "SortAggregate" not in plan
+    assert re.search(r"BroadcastHashJoin .*LeftSemi((?!Exchange).|\n)*FileScan[^\n]*text", plan)
+
+
+def test_most_of_the_post_store_is_read_without_a_shuffle(spark, report_plan):
+    with using_settings(spark, NO_BROADCAST):
+        first_branch = report_plan("merge_post_store").partition("FileScan")[0]
+    assert "LeftAnti" in first_branch and not re.search("Exchange|Sort", first_branch)
+
+
 def test_lookup_join_splits_a_key_that_holds_a_third_of_the_rows(spark):
     key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id") % 500).alias("key")
     rows = spark.range(0, 60_000, numPartitions=8).select(key, F.xxhash64("id"))

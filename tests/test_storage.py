@@ -15,7 +15,7 @@ from postpulse.storage import tables
 from postpulse.storage.files import Files
 from postpulse.storage.scratch import Iterations, shared_folder
 from postpulse.storage.tables import DailyTable, SnapshotTable
-from tests.helpers import assert_matches_sql, assert_same_rows, english_posts, table
+from tests.helpers import assert_same_rows, english_posts, table, write_table
 
 SCHEMA = "day date, key string, n bigint"
 MONDAY, TUESDAY = date(2025, 1, 6), date(2025, 1, 7)
@@ -103,13 +103,45 @@ def test_cluster_must_name_its_shared_folder():
 
 
 @pytest.mark.parametrize(
-    "name", ["backfill_daily_totals", "topic_sentiment_daily", "quarantine_messages"]
+    "name",
+    [
+        "backfill_daily_totals",
+        "topic_sentiment_daily",
+        "quarantine_messages",
+        "route_subscriptions",
+        "approx_topic_audience",
+    ],
 )
-def test_rerun_replaces_rows_instead_of_adding_to_them(spark, mixed_dir, tmp_path, name):
-    run = catalog.reports()[name]
-    run(spark, mixed_dir, str(tmp_path))
-    rerun = run(spark, mixed_dir, str(tmp_path))
-    assert_matches_sql(rerun, mixed_dir, catalog.equivalent_sql()[name])
+def test_rerun_over_less_input_equals_a_fresh_run(spark, mixed_dir, mixed_tables, tmp_path, name):
+    def stays(row):
+        time = row.get("ts") or row.get("received_at")
+        return time.day % 2 == 0 if time else row.get("subscription_id", 0) < 9
+
+    for table_name, rows in mixed_tables.items():
+        write_table(tmp_path / f"{table_name}.parquet", table_name, list(filter(stays, rows)))
+    run, output = catalog.reports()[name], str(tmp_path / "output")
+    first, fresh = run(spark, mixed_dir, output), run(spark, str(tmp_path)).collect()
+    assert_same_rows(run(spark, str(tmp_path), output), fresh)
+    assert first.count() > len(fresh) > 0
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["approx_term_lookup", "learn_lexicon", "train_sentiment_model", "infer_untagged_topics"],
+)
+def test_a_used_output_folder_is_refused_at_once(spark, mixed_dir, tmp_path, name):
+    with pytest.raises(FileExistsError):
+        catalog.reports()[name](spark, mixed_dir, str(tmp_path))
+
+
+def test_the_newest_day_stays_open_until_a_later_one_is_seen(spark, tmp_path):
+    post, other = ({"text": text, "ts": "2025-01-06T12:00:00"} for text in ("#a", "#b"))
+    counts, arrivals = loads.daily_hashtag_table(spark, str(tmp_path / "counts")), []
+    for n, more in enumerate([[(6, post)], [(6, post), (6, other)], [(7, post)], [(7, post)]], 1):
+        arrivals += more
+        loads.load_daily_hashtags(feed(spark, *arrivals), counts)
+        assert_same_rows(counts.read().select("hashtag", "n"), [("#a", n), ("#b", 1)][:n])
+    assert counts.has_load(str(MONDAY)) and not counts.has_load(str(TUESDAY))
 
 
 def test_daily_loads_go_on_after_a_stop_in_any_order(spark, tmp_path):
@@ -132,12 +164,12 @@ def test_post_store_remembers_deletions_across_loads_and_compaction(spark, tmp_p
         (6, {"delete": {"post_id": 3}}),
         (9, {"post_id": 1, "text": "newest"}),
     )
-    for _ in range(2):
-        loads.load_post_changes(first, store)
+    assert len(loads.load_post_changes(first, store)) == 2
+    assert loads.load_post_changes(first, store) == []
     expected = [(0, "kept", "en", "store"), (1, "newest", None, "feed")]
     assert_same_rows(store.read(), expected)
 
-    store = store.compact_into(str(tmp_path / "compacted"))
+    assert loads.load_post_changes(first, store, max_open_loads=1) == store.open_loads() == []
     assert_same_rows(store.read(), expected)
     stale = feed(spark, *((7, {"post_id": i, "text": "stale"}) for i in (1, 2, 3)))
     loads.load_post_changes(stale, store)

@@ -6,9 +6,11 @@ from pathlib import Path
 import pytest
 
 from postpulse import catalog
+from postpulse.operators import matching, sentiment
 from postpulse.sources.archive import read_archive
 from postpulse.streaming.ingest import quarantined_messages
 from postpulse.streaming.job import StreamJob
+from postpulse.streaming.terms import late_posts
 from tests.helpers import assert_matches_sql, assert_same_rows, sql_rows, write_table
 
 STREAMED = ("raw_posts", "posts", "text_lines", "labelled_lines")
@@ -27,21 +29,22 @@ def run_with_crash(spark, mixed_tables, tmp_path):
     """Run a job on a random half of its input, crash it, and restart it with the other half."""
     data_dir, folder = tmp_path / "tables", tmp_path / "job"
 
-    def deliver(half: int) -> None:
+    def deliver(half: int, streamed: tuple[str, ...]) -> None:
         for name, rows in mixed_tables.items():
             path = data_dir / f"{name}.parquet"
-            if name in STREAMED:
+            if name in streamed:
                 shuffled = random.Random(0).sample(rows, len(rows))
                 write_table(path / f"{half}.parquet", name, shuffled[half::2])
             elif half == 0:
                 write_table(path, name, rows)
 
-    def run(name: str):
+    def run(name: str, before_restart=lambda: None, streamed=STREAMED):
         replay = catalog.reports()[name]
-        deliver(0)
+        deliver(0, streamed)
         replay(spark, str(data_dir), str(folder))
         forget_last_commits(folder)
-        deliver(1)
+        deliver(1, streamed)
+        before_restart()
         return replay(spark, str(data_dir), str(folder))
 
     return run
@@ -64,12 +67,50 @@ def run_with_crash(spark, mixed_tables, tmp_path):
         "stream_changing_watch_lists",
         "stream_hourly_sentiment",
         "stream_reply_reactions",
+        "stream_running_count",
+        "live_model_sentiment",
+        "live_subscription_boards",
     ],
 )
 def test_restart_neither_loses_nor_repeats(run_with_crash, mixed_dir, name):
     assert_matches_sql(run_with_crash(name), mixed_dir, catalog.equivalent_sql()[name])
 
 
+@pytest.mark.parametrize(
+    ("name", "grows"),
+    [
+        ("topic_sentiment", True),
+        ("all_boards_one_feed", False),
+        ("topic_sentiment_wire", True),
+        ("topic_sentiment_wire", False),
+    ],
+)
+def test_dictionaries_may_cross_their_size_limits_between_runs(
+    run_with_crash, mixed_dir, monkeypatch, name, grows
+):
+    def outgrow_the_limits():
+        for module in (matching, sentiment):
+            monkeypatch.setattr(module, "collect_if_small", lambda rows, max_rows: None)
+
+    if not grows:
+        outgrow_the_limits()
+    result = run_with_crash(name, outgrow_the_limits if grows else monkeypatch.undo)
+    assert_matches_sql(result, mixed_dir, catalog.equivalent_sql()[name])
+
+
+def test_totals_from_the_store_survive_a_restart(run_with_crash, mixed_dir):
+    totals = run_with_crash("live_totals_from_store", streamed=("raw_posts",))
+    assert_matches_sql(totals, mixed_dir, catalog.equivalent_sql()["live_totals_from_store"])
+
+
+def test_keyword_publisher_writes_both_its_outputs_once(spark, run_with_crash, mixed_dir, tmp_path):
+    run_with_crash("archive_keyword_posts")
+    for folder, text in (("lines", "text"), ("archive", "text || chr(10) || repeat('-', 42)")):
+        sql = rf"""SELECT unnest(regexp_split_to_array({text} || chr(10), '\r\n|\r|\n')[:-2])
+            FROM english_feed SEMI JOIN keywords ON contains(lower(text), term)"""
+        assert_same_rows(spark.read.text(str(tmp_path / "job" / folder)), sql_rows(mixed_dir, sql))
+
+
 def test_archive_holds_each_subscribed_post_once(spark, run_with_crash, mixed_dir, tmp_path):
     board = run_with_crash("keyword_monitor")
     assert_matches_sql(board, mixed_dir, catalog.equivalent_sql()["keyword_monitor"])
@@ -98,7 +139,7 @@ def test_late_posts_are_set_aside_once(spark, run_with_crash, mixed_dir, tmp_pat
 
     late = """SELECT msg_id FROM english_feed
         WHERE received_at > date_trunc('hour', ts) + INTERVAL 70 MINUTES"""
-    side_table = spark.read.parquet(str(tmp_path / "job" / "late_posts"))
+    side_table = late_posts(StreamJob(spark, str(tmp_path / "job"))).read()
     assert_same_rows(side_table.select("msg_id"), sql_rows(mixed_dir, late))
 
 
