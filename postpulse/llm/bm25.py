@@ -77,6 +77,7 @@ def _postings(texts: TextBlock, corpus: CorpusStatistics) -> Iterator[tuple[np.n
     for block in texts.blocks():
         docs, terms, counts = term_counts(block)
         damping = K1 * (1 - B + B * np.bincount(docs, counts) / corpus.mean_words)
-        weights = corpus.idf[terms % FREQUENCY_BUCKETS] * counts * (K1 + 1) / (counts + damping[docs])
+        idf = corpus.idf[terms % FREQUENCY_BUCKETS]
+        weights = idf * counts * (K1 + 1) / (counts + damping[docs])
         yield (first + docs).astype(np.int32), terms, weights.astype(np.float32)
         first += len(block)

@@ -105,7 +105,8 @@ def _running(
     carried = F.struct(*(F.nvl(aggregate(c).over(earlier), F.lit(0)).alias(c) for c in columns))
     so_far = Window.partitionBy("conv_id", "block").orderBy("turn", *_HASHES)
     return (
-        turns.join(blocks.select("conv_id", "block", carried.alias("carried")), ["conv_id", "block"])
+        blocks.select("conv_id", "block", carried.alias("carried"))
+        .join(turns, ["conv_id", "block"])
         .withColumns({c: combine(F.col("carried")[c], aggregate(c).over(so_far)) for c in columns})
         .drop("carried")
     )

@@ -21,9 +21,6 @@ _STEP_SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(8 << 20),
 }
 
-_BITMAP_ROWS = 1 << 17
-_WORDS_PER_BITMAP_ROW = 16
-
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
@@ -83,26 +80,6 @@ def unboxed(rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(row.alias("row")).select("row.*")
 
 
-def keep_possible_matches(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
-    """Drop, without a shuffle, most of the rows whose ``key`` no row of ``members`` has.
-
-    The members are hashed into a bitmap of 2**27 bits, so the broadcast stays near 20 MB however
-    many they are. No matching row is lost; an exact step must follow to drop the others.
-    """
-
-    def place(value: Column) -> tuple[Column, Column, Column]:
-        digest = F.xxhash64(value)
-        word = F.pmod(F.shiftright(digest, 32), F.lit(_WORDS_PER_BITMAP_ROW)).cast("int")
-        return F.pmod(digest, F.lit(_BITMAP_ROWS)), word, F.shiftrightunsigned(digest, 58)
-
-    line, word, bit = place(F.col(key))
-    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit.cast("int"))
-    words = [F.bit_or(F.when(word == n, mask).otherwise(0)) for n in range(_WORDS_PER_BITMAP_ROW)]
-    bitmap = members.groupBy(line.alias("bitmap_line")).agg(F.array(*words).alias("bitmap"))
-    is_set = (line == F.col("bitmap_line")) & (F.getbit(F.get("bitmap", word), bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def labelled_sample(
     docs: DataFrame,
     labels: DataFrame,
@@ -128,7 +105,9 @@ def labelled_sample(
         docs.select("doc_id", "text")
         .join(F.broadcast(chosen), "doc_id")
         .select(
-            F.xxhash64(valid_text()).alias("draw"), "label", describe(valid_text()).alias("features")
+            F.xxhash64(valid_text()).alias("draw"),
+            "label",
+            describe(valid_text()).alias("features"),
         )
     )
     distinct = examples.groupBy("draw").agg(

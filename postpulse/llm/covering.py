@@ -25,7 +25,8 @@ from pyspark.sql.types import ArrayType, LongType
 
 from postpulse.functions.constants import constant
 from postpulse.llm.arrays import offsets_of, portions, ranges, run_bounds, whole_groups
-from postpulse.llm.corpus import keep_possible_matches, store
+from postpulse.llm.corpus import store
+from postpulse.operators.membership import keep_possible_matches
 
 COVERING_RADIUS = 1
 TILE_SIDE = 1024
@@ -85,7 +86,7 @@ def _syndrome(word: Column) -> Column:
 
 
 def _flips(radius: int) -> list[list[int]]:
-    """For each syndrome, the masks of at most ``radius`` bits that lead to anchors, nearest first."""
+    """By syndrome, the masks of at most ``radius`` bits that lead to anchors, nearest first."""
     table: list[list[int]] = [[] for _ in range(_HALF_BITS)]
     for weight in range(radius + 1):
         for bits in combinations(range(_HALF_BITS), weight):

@@ -12,7 +12,6 @@ from postpulse.frames import with_computed
 from postpulse.llm.corpus import (
     TEXT_KEY,
     boxed,
-    keep_possible_matches,
     store,
     store_and_measure,
     text_key,
@@ -20,10 +19,11 @@ from postpulse.llm.corpus import (
     valid_text,
 )
 from postpulse.llm.templates import NAME, PLACEHOLDERS, canonical, words_of
+from postpulse.operators.membership import keep_possible_matches
 
 WINDOW = 8
 MIN_TOKENS = 13
-MIN_PLAIN_WORDS = 4
+MIN_PLAIN_WORDS = 3
 
 
 def find_leaks(
@@ -87,7 +87,7 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **options: int) ->
 
 
 def _with_template(texts: DataFrame) -> DataFrame:
-    """Replace ``text`` by its ``template`` and its ``lowered`` words, which are the slots' values."""
+    """Replace ``text`` by its ``template``, and its ``lowered`` words as the slots' values."""
     words = with_computed(texts, words=words_of(F.col("text"))).drop("text")
     words = with_computed(words, lowered=F.transform("words", lambda word: F.lower(word)))
     return with_computed(words, template=F.zip_with("words", "lowered", canonical)).drop("words")

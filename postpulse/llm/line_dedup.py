@@ -27,7 +27,7 @@ _SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*")
 _DIGEST = ["digest_high", "digest_low"]
 _UNIT_FIELDS = [*_DIGEST, "start", "end", "is_whole"]
 _UNITS_DDL = (
-    "array<struct<digest_high: bigint, digest_low: bigint, start: int, end: int, is_whole: boolean>>"
+    "array<struct<digest_high: long, digest_low: long, start: int, end: int, is_whole: boolean>>"
 )
 
 

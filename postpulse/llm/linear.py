@@ -85,7 +85,10 @@ def fit_logistic(
 
 def _log_count_ratios(sparse: SparseRows, *classes: np.ndarray) -> np.ndarray:
     """How much commoner each column is in the first class; 0 where chance would explain it."""
-    counts = [np.bincount(sparse.columns[c[sparse.rows]], minlength=sparse.shape[1]) for c in classes]
+    counts = [
+        np.bincount(sparse.columns[members[sparse.rows]], minlength=sparse.shape[1])
+        for members in classes
+    ]
     seen = np.flatnonzero(sum(counts) > 1)
     present = np.stack([count[seen] for count in counts])
     sizes = np.array([[members.sum()] for members in classes])

@@ -83,7 +83,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's quality, by a model that has not seen the labels of a ``held_out`` quarter."""
+    """Each document's quality, by a model that never sees the labels of a ``held_out`` quarter."""
     docs = _documents(spark, data_dir)
     held_out = (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
     model = train_quality_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))

@@ -124,7 +124,9 @@ class _Search:
     above: np.ndarray
 
     @classmethod
-    def of(cls, rows: pa.Table, k: int, scale: float, exclude_own: bool, largest: float) -> "_Search":
+    def of(
+        cls, rows: pa.Table, k: int, scale: float, exclude_own: bool, largest: float
+    ) -> "_Search":
         vectors = _quantised(rows["embedding"].combine_chunks(), scale)
         bounds = np.nan_to_num(1.01 * largest * np.abs(vectors).sum(axis=1))
         high = np.array([min(math.ceil(bound), _LIMIT) for bound in bounds], np.int64)

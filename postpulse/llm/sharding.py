@@ -84,7 +84,7 @@ def write_shards(
     target_bytes: int = TARGET_BYTES,
     shards: int | None = None,
 ) -> None:
-    """Write the rows to a new Parquet folder ``shard=N`` each, in the order of a column ``slot``."""
+    """Write each shard to a new Parquet folder ``shard=N``, in the order of a column ``slot``."""
     places = assign_shards(docs, dimensions, target_bytes, shards)
     # Equal rows share a key, so one of them is joined to the places of all.
     placed = boxed(docs, _other_columns()).dropDuplicates(TEXT_KEY).join(places, TEXT_KEY)
@@ -122,7 +122,8 @@ class _Axis:
 def _split(points: DataFrame, axes: Sequence[_Axis], extents: Sequence[float]) -> DataFrame:
     """Halve every node that is not a leaf."""
     widths = F.array(*(a.extent() / (whole or 1) for a, whole in zip(axes, extents, strict=True)))
-    widest = points.groupBy("shard").agg(F.array_position(widths, F.array_max(widths)).alias("axis"))
+    first_widest = F.array_position(widths, F.array_max(widths))
+    widest = points.groupBy("shard").agg(first_widest.alias("axis"))
     coordinates = {
         f"on_{axis.name}": F.when(F.col("axis") == number, F.col(axis.name))
         for number, axis in enumerate(axes, 1)

@@ -51,10 +51,11 @@ def _of_bytes(texts: TextBlock) -> dict[str, np.ndarray]:
     places = np.repeat(256 * np.arange(len(texts)), sizes) + texts.data
     counts = np.bincount(places, minlength=256 * len(texts)).reshape(-1, 256)
     shares = _share(counts, sizes[:, None])
+    in_classes = {name: counts[:, is_in].sum(axis=1) for name, is_in in _IS_IN.items()}
     return {
         "bytes": sizes,
         "byte_entropy": -(shares * np.log2(np.where(counts, shares, 1))).sum(axis=1),
-        **{f"{name}_share": shares[:, is_in].sum(axis=1) for name, is_in in _IS_IN.items()},
+        **{f"{name}_share": _share(n, sizes) for name, n in in_classes.items()},
     }
 
 

@@ -10,9 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import standalone_terms
 from postpulse.llm.arrays import TextBlock, count_terms, list_array, mix
 from postpulse.llm.corpus import labelled_sample, valid_text
 from postpulse.llm.linear import LinearModel, SparseRows, fit_logistic
@@ -67,19 +69,25 @@ def train_toxicity_chain(
     """
     known = [F.col(name).cast("int") for name in categories]
     marks = F.when(F.coalesce(*known).isNotNull(), F.array(*(F.nvl(k, F.lit(-1)) for k in known)))
-    describe = F.arrow_udf(_feature_lists, "struct<columns: array<int>, values: array<float>>")
-    sample = labelled_sample(
-        docs, labels.select("doc_id", marks.alias("label")), max_examples, describe
+    cued = {name: words for name, words in cues.items() if name not in categories}
+    hashed = F.arrow_udf(_feature_lists, "struct<columns: array<int>, values: array<float>>")
+
+    def describe(text: Column) -> Column:
+        has_cue = [F.size(standalone_terms(text, words)) > 0 for words in cued.values()]
+        return hashed(text).withField("has_cue", F.array(*has_cue).cast("array<int>"))
+
+    examples = labels.select("doc_id", marks.alias("label"))
+    sample = _first_draws(labelled_sample(docs, examples, max_examples, describe), max_entries)
+    given = _flat(sample["label"]).reshape(len(sample), len(categories))
+    has_cue, verdict = _flat(sample["has_cue"]).reshape(len(sample), len(cued)), given[:, -1:]
+    targets = np.column_stack((np.where(verdict > 0, has_cue, verdict), given)).T
+    features = SparseRows(
+        pc.list_parent_indices(sample["columns"]).cast(pa.int32()).to_numpy(),
+        _flat(sample["columns"]),
+        _flat(sample["values"]),
+        (len(sample), 1 << _FEATURE_BITS),
     )
-    features, given = _collect_examples(sample, len(categories), max_entries)
-
-    verdict = given[:, -1]
-    targets = {
-        name: np.where(verdict > 0, _has_any(features, words), verdict)
-        for name, words in cues.items()
-        if name not in categories
-    }
-    return fit_chain(features, targets | dict(zip(categories, given.T, strict=True)), folds)
+    return fit_chain(features, dict(zip([*cued, *categories], targets, strict=True)), folds)
 
 
 def fit_chain(features: SparseRows, targets: Mapping[str, np.ndarray], folds: int) -> ToxicityChain:
@@ -101,7 +109,9 @@ def fit_chain(features: SparseRows, targets: Mapping[str, np.ndarray], folds: in
     return ToxicityChain(models)
 
 
-def score_toxicity(docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, chain: ToxicityChain, threshold: float = THRESHOLD
+) -> DataFrame:
     """Add or replace ``toxicity``, a struct of probabilities by category, and ``is_toxic``.
 
     A text is toxic if its last category's probability exceeds ``threshold``. Each row is scored
@@ -152,27 +162,14 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def _collect_examples(
-    sample: DataFrame, n_categories: int, max_entries: int
-) -> tuple[SparseRows, np.ndarray]:
-    """The features and labels of the first draws that have ``max_entries`` features together."""
+def _first_draws(sample: DataFrame, max_entries: int) -> pa.Table:
+    """Collect the first examples that have at most ``max_entries`` features together."""
     sizes = sample.select("draw", F.size("features.columns").alias("n")).toArrow().sort_by("draw")
     too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) > max_entries]
     if len(too_many):
         sample = sample.where(F.col("draw") < int(too_many[0]))
-    examples = sample.select("draw", "label", "features.*").toArrow().sort_by("draw")
-    label, columns, values = (column.combine_chunks() for column in examples.columns[1:])
-    features = SparseRows(
-        np.repeat(np.arange(len(examples), dtype=np.int32), columns.value_lengths().to_numpy()),
-        columns.flatten().to_numpy(),
-        values.flatten().to_numpy(),
-        (len(examples), 1 << _FEATURE_BITS),
-    )
-    return features, label.flatten().to_numpy().reshape(-1, n_categories)
+    return sample.select("draw", "label", "features.*").toArrow().sort_by("draw")
 
 
-def _has_any(features: SparseRows, words: Sequence[str]) -> np.ndarray:
-    cues = TextBlock.of(pa.array(words, pa.string())).lower()
-    is_cue = np.zeros(features.shape[1], bool)
-    is_cue[cues.hashes(*cues.words()) >> np.uint64(64 - _FEATURE_BITS)] = True
-    return np.bincount(features.rows[is_cue[features.columns]], minlength=features.shape[0]) > 0
+def _flat(lists: pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(lists).to_numpy()
