@@ -13,7 +13,7 @@ from postpulse.learning.features import content_terms
 from postpulse.operators.ranking import count_by_key, sum_by_key, top_per_group
 from postpulse.operators.watch_lists import watched_terms
 from postpulse.sources.tables import read_table
-from postpulse.storage.scratch import materialize
+from postpulse.storage.scratch import materialize, materialize_result
 
 MIN_CONTEXTS = 20
 STRONG_CONTEXTS = 32
@@ -115,4 +115,6 @@ def related_watch_terms(
 ) -> DataFrame:
     """Learn which words and hashtags are used like each watched term, as candidates to watch."""
     posts, watch_terms = (read_table(spark, data_dir, name) for name in ("posts", "watch_terms"))
-    return suggest_terms(posts, watch_terms, min_contexts=min_contexts)
+    return materialize_result(
+        spark, "related_terms", lambda: suggest_terms(posts, watch_terms, min_contexts=min_contexts)
+    )

@@ -12,7 +12,7 @@ from postpulse.operators.graphs import connected_components, page_rank
 from postpulse.operators.ranking import rank_all
 from postpulse.operators.topics import Topics
 from postpulse.sources.tables import read_table
-from postpulse.storage.scratch import Iterations, materialize
+from postpulse.storage.scratch import Iterations, materialize, materialize_result
 
 _TOPICS_PER_PASS = 32
 
@@ -50,7 +50,8 @@ def cluster_hashtags(posts: DataFrame, min_posts: int = 2, one_in: int = 20) ->
 
 def hashtag_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Discover topics without a dictionary, as groups of hashtags joined by strong co-use."""
-    return cluster_hashtags(read_table(spark, data_dir, "posts"))
+    posts = read_table(spark, data_dir, "posts")
+    return materialize_result(spark, "clusters", lambda: cluster_hashtags(posts))
 
 
 def spread_topics(posts: DataFrame, topics: Topics, iterations: int = 10) -> DataFrame:
@@ -102,7 +103,8 @@ def _propagate(members: DataFrame, numbers: range, iterations: int) -> DataFrame
 
 def hashtag_topic_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spread the topics to all hashtags that are used with their tags, directly or not."""
-    return spread_topics(read_table(spark, data_dir, "posts"), Topics.stored(spark, data_dir))
+    posts, topics = read_table(spark, data_dir, "posts"), Topics.stored(spark, data_dir)
+    return materialize_result(spark, "affinities", lambda: spread_topics(posts, topics))
 
 
 def mention_edges(posts: DataFrame) -> DataFrame:
@@ -128,4 +130,5 @@ def rank_accounts(posts: DataFrame, iterations: int = 20, damping: float = 0.85)
 
 def mention_influence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank accounts by influence in the network of who mentions whom."""
-    return rank_accounts(read_table(spark, data_dir, "posts"))
+    posts = read_table(spark, data_dir, "posts")
+    return materialize_result(spark, "influence", lambda: rank_accounts(posts))

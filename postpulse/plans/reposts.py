@@ -9,7 +9,7 @@ from postpulse.functions.times import HOUR, MINUTE, duration, slot_number
 from postpulse.operators.filters import filter_dated
 from postpulse.operators.membership import keep_possible_matches
 from postpulse.sources.tables import read_table
-from postpulse.storage.scratch import materialize
+from postpulse.storage.scratch import materialize, materialize_result
 
 # How a repost names its source, and the mark at the end of one that was cut off.
 _REPOST_HEAD = r"\ART @([A-Za-z0-9_]+): "
@@ -110,4 +110,5 @@ def cascades(posts: DataFrame) -> DataFrame:
 
 def repost_cascades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace every repost, even a cut-off one, to its source, and show how each post spread."""
-    return cascades(read_table(spark, data_dir, "posts"))
+    posts = read_table(spark, data_dir, "posts")
+    return materialize_result(spark, "cascades", lambda: cascades(posts))

@@ -6,6 +6,8 @@ true size, which Spark checks before it broadcasts the table in a later join.
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from postpulse.session import is_local, missing_settings, using_settings
 from postpulse.storage.files import Files, OwnFolder
 
+_work_folder: ContextVar[str | None] = ContextVar("work_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -28,7 +32,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused path in the shared folder."""
-    return f"{shared_folder(spark).rstrip('/')}/postpulse/{name}-{uuid.uuid4().hex}"
+    return f"{_scratch_folder(spark)}/{name}-{uuid.uuid4().hex}"
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return _work_folder.get() or f"{shared_folder(spark).rstrip('/')}/postpulse"
 
 
 def materialize(rows: DataFrame, name: str, *divided_by: str) -> DataFrame:
@@ -43,6 +51,21 @@ def materialize_and_measure(
     return _write_and_read(rows, scratch_path(rows.sparkSession, name), measures)
 
 
+def materialize_result(
+    spark: SparkSession, name: str, compute: Callable[[], DataFrame]
+) -> DataFrame:
+    """:func:`materialize` what ``compute`` returns, and remove the tables it made on the way."""
+    work = OwnFolder(Files(spark), _scratch_folder(spark), f"{name}-work-")
+    token = _work_folder.set(work.path)
+    try:
+        rows = compute()
+    finally:
+        _work_folder.reset(token)
+    result = materialize(rows, name)
+    work.discard()
+    return result
+
+
 class Iterations:
     """The successive states of an iterative job. Saving one discards the one before it."""
 

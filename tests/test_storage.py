@@ -13,7 +13,7 @@ from postpulse.operators.ranking import sum_by_key
 from postpulse.plans import loads
 from postpulse.storage import tables
 from postpulse.storage.files import Files
-from postpulse.storage.scratch import Iterations, shared_folder
+from postpulse.storage.scratch import Iterations, materialize, materialize_result, shared_folder
 from postpulse.storage.tables import DailyTable, SnapshotTable
 from tests.helpers import assert_same_rows, english_posts, table, write_table
 
@@ -92,6 +92,17 @@ def test_iterations_keep_only_the_latest_state(spark):
     assert len(Files(spark).names_in(folder)) == 1
 
 
+def test_only_the_result_of_a_computation_stays(spark):
+    given, steps = materialize(spark.range(3), "given"), []
+
+    def compute():
+        steps.append(materialize(given.where("id > 0"), "step"))
+        return steps[0]
+
+    assert_same_rows(materialize_result(spark, "result", compute), [(1,), (2,)])
+    assert given.count() == 3 and not Files(spark).exists(steps[0].inputFiles()[0])
+
+
 def test_cluster_must_name_its_shared_folder():
     def cluster(settings):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
