@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postpulse.functions.columns import bind
 from postpulse.llm.arrays import offsets_of
 
 Span = tuple[int, int]
@@ -20,6 +21,27 @@ def total_length(spans: str) -> Column:
     return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span.end - span.start)
 
 
+def maximal_runs(spans: Column) -> Column:
+    """:func:`merged` for a non-empty array column.
+
+    With starts and ends each sorted, there is a gap wherever a start lies beyond the end before it.
+    """
+
+    def runs(edges: Column) -> Column:
+        def gap_before(place: Column) -> Column:
+            return F.coalesce(F.get(edges, place).start > F.get(edges, place - 1).end, F.lit(True))
+
+        starts = F.filter(edges, lambda _, place: gap_before(place)).start
+        ends = F.filter(edges, lambda _, place: gap_before(place + 1)).end
+        return F.zip_with(starts, ends, _span)
+
+    return bind(F.zip_with(F.sort_array(spans.start), F.sort_array(spans.end), _span), runs)
+
+
+def _span(start: Column, end: Column) -> Column:
+    return F.struct(start.alias("start"), end.alias("end"))
+
+
 def as_tuples(lists: pa.Array) -> Iterator[list[tuple]]:
     """Each row of an array of lists of structs as a list of tuples; null is empty."""
     offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())

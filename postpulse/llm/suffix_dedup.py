@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.functions.columns import bind
 from postpulse.llm.arrays import (
     TextBlock,
     eight_byte_words,
@@ -35,7 +36,7 @@ from postpulse.llm.corpus import (
     text_key,
     unboxed,
 )
-from postpulse.llm.spans import SPANS_DDL, SPANS_TYPE, as_tuples, merged, outside
+from postpulse.llm.spans import SPANS_DDL, SPANS_TYPE, as_tuples, maximal_runs, outside
 from postpulse.llm.suffix_array import common_prefixes, suffix_array
 
 MIN_LENGTH = 200
@@ -68,8 +69,7 @@ def remove_repeated_passages(
         raise ValueError("min_length must be at least 8 bytes")
     grams = sorted({max(8, min_length // 3), min_length - min_length // 12, min_length})
     texts = docs.select(*text_key(), text_bytes().alias("bytes"))
-    spans = _repeated_spans(texts, min_length, grams, max_anchor_bytes)
-    per_text = spans.groupBy(*TEXT_KEY).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    per_text = _repeated_spans(texts, min_length, grams, max_anchor_bytes)
 
     is_cut = F.col("spans").isNotNull()
     cut = F.arrow_udf(_cut, f"struct<text: string, kept: binary, removed: {SPANS_DDL}>")
@@ -85,7 +85,7 @@ def remove_repeated_passages(
 def _repeated_spans(
     texts: DataFrame, length: int, grams: Sequence[int], max_anchor_bytes: int
 ) -> DataFrame:
-    """The ``start`` and ``end`` of spans that together cover the repeated windows of each text."""
+    """For each text that has repeated windows, the maximal ``spans`` that they cover."""
     segments = _shared_segments(texts, length, grams[0])
     # Two copies of a segment prove as much as a million, and copies are counted before shuffling.
     distinct = store(
@@ -104,20 +104,19 @@ def _repeated_spans(
     )
     # At the longest gram an anchor stands for one window, which has few distinct segments.
     if counts["anchors"] and grams[1:]:
-        found = _search_shards(folded.join(crowded, "anchor", "left_anti"), length).union(
-            _repeated_spans(
-                store(folded.join(crowded, "anchor", "left_semi"), "crowded_segments"),
-                length,
-                grams[1:],
-                max_anchor_bytes,
-            )
+        refined = store(folded.join(crowded, "anchor", "left_semi"), "crowded_segments")
+        found = (
+            _repeated_spans(refined, length, grams[1:], max_anchor_bytes)
+            .select(*TEXT_KEY, F.inline("spans"))
+            .union(_search_shards(folded.join(crowded, "anchor", "left_anti"), length))
         )
     else:
         found = _search_shards(folded, length)
 
     found = store(found.distinct().toDF("segment_id", "segment_hash", "start", "end"), "found")
     in_text = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
-    return segments.join(found, ["segment_id", "segment_hash"]).select(*TEXT_KEY, *in_text)
+    per_text = segments.join(found, ["segment_id", "segment_hash"]).groupBy(*TEXT_KEY)
+    return per_text.agg(bind(F.collect_set(F.struct(*in_text)), maximal_runs).alias("spans"))
 
 
 def _content_key(*names: str) -> list[Column]:
@@ -246,7 +245,7 @@ def _repeated_windows(block: TextBlock, length: int) -> np.ndarray:
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    removed = [merged(found) for found in as_tuples(spans)]
+    removed = list(as_tuples(spans))
     kept = [outside(text.as_py() or b"", runs) for text, runs in zip(texts, removed, strict=True)]
     readable = ["".join(part.decode(errors="ignore") for part in parts) for parts in kept]
     columns = {
