@@ -68,7 +68,7 @@ def remove_repeated_passages(
     if min_length < 8:
         raise ValueError("min_length must be at least 8 bytes")
     grams = sorted({max(8, min_length // 3), min_length - min_length // 12, min_length})
-    texts = docs.select(*text_key(), text_bytes().alias("bytes"))
+    texts = docs.select(*text_key(), text_bytes().alias("bytes"), F.lit(1).alias("copies"))
     per_text = _repeated_spans(texts, min_length, grams, max_anchor_bytes)
 
     is_cut = F.col("spans").isNotNull()
@@ -88,20 +88,16 @@ def _repeated_spans(
     """For each text that has repeated windows, the maximal ``spans`` that they cover."""
     segments = _shared_segments(texts, length, grams[0])
     # Two copies of a segment prove as much as a million, and copies are counted before shuffling.
-    distinct = store(
-        segments.groupBy("anchor", "bytes").agg(F.least(F.count("*"), F.lit(2)).alias("copies")),
-        "distinct_segments",
-    )
+    copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+    distinct = store(segments.groupBy("anchor", "bytes").agg(copies), "distinct_segments")
     crowded, counts = store_and_measure(
         distinct.groupBy("anchor")
-        .agg(F.sum(F.length("bytes") * F.col("copies")).alias("size"))
+        .agg(F.sum(F.length("bytes")).alias("size"))
         .where(F.col("size") > max_anchor_bytes),
         "crowded_anchors",
         anchors=F.count("*"),
     )
-    folded = distinct.select(
-        *_content_key(*TEXT_KEY), "anchor", "bytes", F.explode(F.sequence(F.lit(1), "copies"))
-    )
+    folded = distinct.select(*_content_key(*TEXT_KEY), "anchor", "bytes", "copies")
     # At the longest gram an anchor stands for one window, which has few distinct segments.
     if counts["anchors"] and grams[1:]:
         refined = store(folded.join(crowded, "anchor", "left_semi"), "crowded_segments")
@@ -113,7 +109,7 @@ def _repeated_spans(
     else:
         found = _search_shards(folded, length)
 
-    found = store(found.distinct().toDF("segment_id", "segment_hash", "start", "end"), "found")
+    found = store(found.toDF("segment_id", "segment_hash", "start", "end"), "found")
     in_text = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     per_text = segments.join(found, ["segment_id", "segment_hash"]).groupBy(*TEXT_KEY)
     return per_text.agg(bind(F.collect_set(F.struct(*in_text)), maximal_runs).alias("spans"))
@@ -125,7 +121,7 @@ def _content_key(*names: str) -> list[Column]:
 
 def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     """The ``offset``, ``anchor`` and ``bytes`` of each segment whose anchor occurs twice."""
-    texts = texts.select(*TEXT_KEY, "bytes")
+    texts = texts.select(*TEXT_KEY, "copies", "bytes")
     anchors = store(
         texts.mapInArrow(
             partial(_find_anchors, length=length, gram=gram),
@@ -142,9 +138,9 @@ def _shared_segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     extract = F.arrow_udf(_extract, "array<binary>")
     segments = (
         texts.join(store(wanted, "wanted_segments"), TEXT_KEY)
-        .select(*TEXT_KEY, "places", extract("bytes", "places").alias("bytes"))
-        .select(*TEXT_KEY, F.inline(F.arrays_zip("places", "bytes")))
-        .select(*TEXT_KEY, "places.offset", "places.anchor", "bytes")
+        .select(*TEXT_KEY, "copies", "places", extract("bytes", "places").alias("bytes"))
+        .select(*TEXT_KEY, "copies", F.inline(F.arrays_zip("places", "bytes")))
+        .select(*TEXT_KEY, "copies", "places.offset", "places.anchor", "bytes")
     )
     return store(segments.select("*", *_content_key("segment_id", "segment_hash")), "segments")
 
@@ -162,9 +158,10 @@ def _find_anchors(
         stretches = range(0, len(texts.data) - length + 1, _SCAN_BYTES)
         found = [_segments_from(texts, first, length, gram) for first in stretches]
         if found:
-            owners, *columns = map(np.concatenate, zip(*found, strict=True))
-            keys = batch.select(TEXT_KEY).take(owners).columns
-            yield pa.record_batch([*keys, *columns], [*TEXT_KEY, "offset", "size", "anchor", "uses"])
+            owners, offset, size, anchor, uses = map(np.concatenate, zip(*found, strict=True))
+            *keys, copies = batch.select([*TEXT_KEY, "copies"]).take(owners).columns
+            columns = [*keys, offset, size, anchor, uses * copies.to_numpy()]
+            yield pa.record_batch(columns, [*TEXT_KEY, "offset", "size", "anchor", "uses"])
 
 
 def _segments_from(texts: TextBlock, first: int, length: int, gram: int) -> tuple[np.ndarray, ...]:
@@ -223,25 +220,28 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         segments, groups = TextBlock.of(batch["bytes"]), run_bounds(batch["anchor"].to_numpy())
         for first, last in portions(segments.offsets[groups], _SORT_BYTES):
             block = segments.part(groups[first], groups[last])
-            starts, ends = block.runs(_repeated_windows(block, length))
+            copies = batch["copies"].to_numpy()[groups[first] : groups[last]]
+            starts, ends = block.runs(_repeated_windows(block, copies, length))
             owners = block.owners(starts)
             spans = (np.stack((starts, ends + length - 1)) - block.offsets[owners]).astype(np.int32)
             keys = batch.select(TEXT_KEY).take(groups[first] + owners).columns
             yield pa.record_batch([*keys, *spans], [*TEXT_KEY, "start", "end"])
 
 
-def _repeated_windows(block: TextBlock, length: int) -> np.ndarray:
-    """Mark the positions whose window lies inside one text and equals another such window."""
-    is_window = np.zeros(len(block.data), bool)
-    is_window[ranges(block.offsets[:-1], np.diff(block.offsets) - length + 1)] = True
-    suffixes = suffix_array(block.data, length)
-    windows = suffixes[is_window[suffixes]]
-    equals_next = common_prefixes(block.data, windows, length) == length
+def _repeated_windows(block: TextBlock, copies: np.ndarray, length: int) -> np.ndarray:
+    """Mark the positions whose window lies inside one segment and occurs twice in the corpus.
 
-    is_repeated = np.zeros(len(block.data), bool)
-    is_repeated[windows[:-1][equals_next]] = True
-    is_repeated[windows[1:][equals_next]] = True
-    return is_repeated
+    Equal windows are an interval of the suffix array in which all common prefixes reach ``length``.
+    Each suffix in it stands for as many occurrences as its segment has ``copies``.
+    """
+    n_windows = np.diff(block.offsets) - length + 1
+    occurrences = np.zeros(len(block.data), np.int64)
+    occurrences[ranges(block.offsets[:-1], n_windows)] = np.repeat(copies, n_windows)
+    suffixes = suffix_array(block.data, length)
+    windows = suffixes[occurrences[suffixes] > 0]
+    interval = offsets_of(common_prefixes(block.data, windows, length) < length)
+    occurrences[windows] = np.bincount(interval, occurrences[windows])[interval]
+    return occurrences > 1
 
 
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
