@@ -85,7 +85,7 @@ def pack_documents(
 def padded_sequences(
     pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pad_id: int = 0
 ) -> DataFrame:
-    """One row per ``sequence_id``: its padded ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
+    """One row per ``sequence_id``: padded ``ids``, and the pieces' ``doc_ids`` and ``lengths``."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
     return (
@@ -190,8 +190,6 @@ class _Packer:
     end_id: int
 
     def pack(self, shard: pa.Table) -> pa.Table:
-        # Spark already runs one task per core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = TextBlock.of(shard["text"].combine_chunks())
         ids, offsets = self.encoder.encode(texts)
