@@ -10,7 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postpulse.llm.corpus import store
+from postpulse.llm.corpus import store, store_result
 
 BLOCK_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
@@ -32,9 +32,8 @@ def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     divided by ``block_turns``, give its ``part``: an ordinary conversation is all in part 0, and an
     endless one is kept whole in several rows.
     """
-    kept = _tidy_turns(turns, block_turns).join(
-        store(maximal_conversations(turns, block_turns), "maximal"), "conv_id"
-    )
+    maximal = store_result("maximal", maximal_conversations, turns, block_turns)
+    kept = _tidy_turns(turns, block_turns).join(maximal, "conv_id")
     head = F.concat(F.lit(TURN_START), _defused(F.translate("role", "\r\n", "  ")), F.lit("\n"))
     turn = F.struct(
         "turn",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from postpulse.session import using_settings
 from postpulse.sources.tables import table_path
-from postpulse.storage.scratch import materialize, materialize_and_measure
+from postpulse.storage.scratch import materialize, materialize_and_measure, materialize_result
 
 TEXT_KEY = ["text_id", "text_hash"]
 
@@ -45,6 +45,14 @@ def store_and_measure(
         return materialize_and_measure(rows, name, **measures)
 
 
+def store_result(
+    name: str, step: Callable[..., DataFrame], rows: DataFrame, *arguments
+) -> DataFrame:
+    """:func:`store` ``step(rows, *arguments)``, and remove the tables that the step stored."""
+    with step_settings(rows.sparkSession):
+        return materialize_result(rows.sparkSession, name, lambda: step(rows, *arguments))
+
+
 def text_bytes(text: str = "text") -> Column:
     """A text as UTF-8 bytes; null is empty."""
     return F.coalesce(text, F.lit("")).cast("binary")

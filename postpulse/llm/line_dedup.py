@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.llm.arrays import list_array
-from postpulse.llm.corpus import TEXT_KEY, boxed, store, text_key, unboxed, valid_text
+from postpulse.llm.corpus import TEXT_KEY, boxed, store, store_result, text_key, unboxed, valid_text
 from postpulse.llm.spans import SPANS_DDL, SPANS_TYPE, Span, as_tuples, merged, outside
 
 MIN_UNIT_CHARS = 30
@@ -64,10 +64,9 @@ def remove_repeated_units(
     ranks = [F.col(rank_by).isNull(), F.col(rank_by)] if rank_by else []
     ranked = [value.alias(f"rank_{n}") for n, value in enumerate(ranks)]
     units = docs.select(*ranked, *text_key(*ranks), F.inline(units_of(valid_text())))
-    repeats = _later_occurrences(store(units, "units")).groupBy(*TEXT_KEY)
-    per_text = repeats.agg(F.collect_set(F.struct("start", "end", "is_whole")).alias("repeats"))
+    per_text = store_result("repeats", _later_occurrences, units)
 
-    rows = boxed(docs, *ranks).join(store(per_text, "repeats"), TEXT_KEY, "left")
+    rows = boxed(docs, *ranks).join(per_text, TEXT_KEY, "left")
     touched = F.when(F.col("repeats").isNotNull(), valid_text("row.text"))
     return unboxed(
         rows.withColumn("cut", cut(touched, "repeats")),
@@ -81,11 +80,13 @@ def normalise(unit: str) -> str:
 
 
 def _later_occurrences(units: DataFrame) -> DataFrame:
-    """All but the first of each digest. Each task sends on one candidate for first per digest."""
+    """Each text's ``repeats``. A task sends on only one candidate for first per digest."""
+    units = store(units, "units")
     place = F.struct(*(name for name in units.columns if name not in _UNIT_FIELDS), "start")
     firsts = units.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n"))
     repeated = store(firsts.where(F.col("n") > 1).drop("n"), "first_units")
-    return units.join(repeated, _DIGEST).where(place != F.col("first"))
+    later = units.join(repeated, _DIGEST).where(place != F.col("first")).groupBy(*TEXT_KEY)
+    return later.agg(F.collect_set(F.struct("start", "end", "is_whole")).alias("repeats"))
 
 
 def _parts(text: str, separator: re.Pattern, start: int, end: int) -> list[Span]:

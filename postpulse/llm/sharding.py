@@ -18,6 +18,7 @@ from postpulse.llm.corpus import (
     step_settings,
     store,
     store_and_measure,
+    store_result,
     text_bytes,
     text_key,
     unboxed,
@@ -51,6 +52,12 @@ def assign_shards(
     """
     if not dimensions or target_bytes < 1 or shards is not None and shards < 1:
         raise ValueError("sharding needs a dimension and a positive size or number of shards")
+    return store_result("shard_places", _places, docs, dimensions, target_bytes, shards)
+
+
+def _places(
+    docs: DataFrame, dimensions: Sequence[str], target_bytes: int, shards: int | None
+) -> DataFrame:
     axes = [_Axis.of(docs, name, place) for place, name in enumerate(dimensions)]
     points, totals = store_and_measure(
         docs.select(
@@ -59,6 +66,7 @@ def assign_shards(
             F.monotonically_increasing_id().alias("copy"),
             (F.length(text_bytes()).cast("bigint") + 1).alias("size"),
             F.crc32(text_bytes()).alias("text_crc32"),
+            F.lit(0).alias("shard"),
             *(axis.source.alias(axis.name) for axis in axes),
         ),
         "points",
@@ -68,7 +76,7 @@ def assign_shards(
     extents = points.agg(*(axis.extent() for axis in axes)).first()
 
     # A node is the range of `leaves` shards from `shard`.
-    points = points.withColumns({"shard": F.lit(0), "leaves": F.lit(leaves)})
+    points = points.withColumn("leaves", F.lit(leaves))
     for _ in range((leaves - 1).bit_length()):
         points = store(_split(points, axes, extents), "points")
     slots = _with_weight_before(points, [*TEXT_KEY, "copy"], F.lit(1))

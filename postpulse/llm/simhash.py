@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.frames import join_lookup
-from postpulse.llm.corpus import (
-    TEXT_KEY,
-    boxed,
-    step_settings,
-    store,
-    text_bytes,
-    text_key,
-    unboxed,
-)
+from postpulse.llm.corpus import TEXT_KEY, boxed, store, store_result, text_bytes, text_key, unboxed
 from postpulse.llm.covering import link_fingerprints
 from postpulse.operators.graphs import connected_components
 
@@ -40,13 +32,16 @@ def near_copy_groups(
     least id that links lead to. Null, empty and blank texts have fingerprint 0 and link like any
     other. Rows with a null id link too; a component with no other rows has a null id.
     """
+    return store_result("near_copies", _members, docs, shingle_words, max_distance)
+
+
+def _members(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     prints = _fingerprints(docs, shingle_words)
     distinct = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("least"))
     grouped = _with_component(distinct, max_distance)
     names = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     named = store(join_lookup(grouped, names, "component"), "component_ids")
-    members = prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
-    return store(members, "near_copies")
+    return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_copies(
@@ -56,13 +51,18 @@ def drop_near_copies(
 
     Null ids rank last, and of rows with the same id and text only one stays.
     """
+    keepers = store_result("keepers", _keepers, docs, shingle_words, max_distance)
+    kept = boxed(docs).join(keepers, TEXT_KEY)
+    is_single = F.col("count") == 1
+    return unboxed(kept.where(is_single).union(kept.where(~is_single).dropDuplicates(TEXT_KEY)))
+
+
+def _keepers(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """The least key of each group, and the ``count`` of rows that have it."""
     rows = _fingerprints(docs, shingle_words).groupBy("fingerprint", *TEXT_KEY).count()
     distinct = rows.groupBy("fingerprint").agg(F.min(F.struct(*TEXT_KEY, "count")).alias("least"))
     grouped = _with_component(distinct, max_distance)
-    keepers = grouped.groupBy("component").agg(F.min("least").alias("least")).select("least.*")
-    kept = boxed(docs).join(store(keepers, "keepers"), TEXT_KEY)
-    is_single = F.col("count") == 1
-    return unboxed(kept.where(is_single).union(kept.where(~is_single).dropDuplicates(TEXT_KEY)))
+    return grouped.groupBy("component").agg(F.min("least").alias("least")).select("least.*")
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -105,7 +105,6 @@ def _with_component(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Add ``component``, the least linked fingerprint, to one row per ``fingerprint``."""
     distinct = store(distinct, "distinct_fingerprints")
     links = store(link_fingerprints(distinct, max_distance), "links")
-    with step_settings(distinct.sparkSession):
-        components = connected_components(links).toDF("fingerprint", "component")
+    components = connected_components(links).toDF("fingerprint", "component")
     grouped = distinct.join(components, "fingerprint", "left")
     return store(grouped.withColumn("component", F.coalesce("component", "fingerprint")), "groups")

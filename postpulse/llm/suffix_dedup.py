@@ -32,6 +32,7 @@ from postpulse.llm.corpus import (
     boxed,
     store,
     store_and_measure,
+    store_result,
     text_bytes,
     text_key,
     unboxed,
@@ -69,11 +70,11 @@ def remove_repeated_passages(
         raise ValueError("min_length must be at least 8 bytes")
     grams = sorted({max(8, min_length // 3), min_length - min_length // 12, min_length})
     texts = docs.select(*text_key(), text_bytes().alias("bytes"), F.lit(1).alias("copies"))
-    per_text = _repeated_spans(texts, min_length, grams, max_anchor_bytes)
+    per_text = store_result("repeats", _repeated_spans, texts, min_length, grams, max_anchor_bytes)
 
     is_cut = F.col("spans").isNotNull()
     cut = F.arrow_udf(_cut, f"struct<text: string, kept: binary, removed: {SPANS_DDL}>")
-    rows = boxed(docs).join(store(per_text, "repeats"), TEXT_KEY, "left")
+    rows = boxed(docs).join(per_text, TEXT_KEY, "left")
     return unboxed(
         rows.withColumn("cut", cut(F.when(is_cut, text_bytes("row.text")), "spans")),
         text=F.when(is_cut, F.col("cut.text")).otherwise(F.col("row.text")),
