@@ -49,7 +49,7 @@ def load_daily_hashtags(messages: DataFrame, table: DailyTable) -> list[date]:
     a load reads only its own counts and the days that they correct.
     """
     spark, parts_folder = messages.sparkSession, f"{table.path}/_parts"
-    schema = table.read().schema
+    schema = table.schema
     parts = [name for name in Files(spark).names_in(parts_folder) if not name.startswith(".")]
 
     def read_parts(*names: str) -> DataFrame:

@@ -22,14 +22,6 @@ def read_if_written(
     return read_paths(spark, [path] if Files(spark).exists(path) else [], schema, format, **options)
 
 
-def read_days(
-    spark: SparkSession, path: str, schema: str | StructType, days: Iterable[date]
-) -> DataFrame:
-    """Read some days of a table divided by ``day``, without listing the files of the others."""
-    present = {f"day={day}" for day in days}.intersection(Files(spark).names_in(path))
-    return read_paths(spark, [f"{path}/{name}" for name in present], schema, basePath=path)
-
-
 def read_paths(
     spark: SparkSession,
     paths: list[str],
@@ -44,21 +36,12 @@ def read_paths(
     return spark.read.load(paths, format, struct, **options).select(*struct.names)
 
 
-def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Write a table divided by ``columns``, replacing only the partitions that ``rows`` has.
-
-    Rebalancing gives a small partition one file and shares a hot one among many tasks. Opening
-    a file takes time however small it is, so tiny partitions are not gathered in one task.
-    """
-    writer = rows.hint("rebalance", *columns).write.partitionBy(*columns)
-    with using_settings(rows.sparkSession, {_MIN_TASK_BYTES: "1"}):
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
-
-
 def store_partitioned(rows: DataFrame, path: str, *columns: str) -> DataFrame:
     """Rebuild a whole table, divided by ``columns``, as its next version, and return that.
 
     A version appears only when it is complete. Earlier ones stay for those who still read them.
+    Rebalancing gives a small partition one file and shares a hot one among many tasks. Opening a
+    file takes time however small it is, so tiny partitions are not gathered in one task.
     """
     newest = _newest_version(rows.sparkSession, path)
     with using_settings(rows.sparkSession, {_MIN_TASK_BYTES: "1"}):
@@ -99,59 +82,50 @@ def write_once(
 class DailyTable:
     """A table divided by ``day`` that named loads are merged into, each exactly once.
 
-    ``combine`` reduces stored and new rows to one row per key. A load rewrites only the days it
-    touches. Their new content is staged before any of them is replaced, so a load that was cut
-    short is finished from the staged copy and not added a second time.
+    ``combine`` reduces stored and new rows to one row per key. A load writes the days that it
+    touches anew, into a numbered folder of its own that appears when it is complete. A day is read
+    from the last load that has it.
     """
 
     def __init__(
         self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
     ):
         self.path = path
+        self.schema = StructType.fromDDL(schema)
         self._spark = spark
-        self._schema = StructType.fromDDL(schema)
         self._combine = combine
         self._files = Files(spark)
-        self._staging = f"{path}/_staged"
-        self._ledger = f"{path}/_loads"
 
-    def read(self) -> DataFrame:
-        return read_if_written(self._spark, self.path, self._schema)
+    def read(self, days: Iterable[date] | None = None) -> DataFrame:
+        """The whole table, or only some days of it."""
+        newest = {
+            name.removeprefix("on="): f"{self.path}/{folder}/{name}"
+            for folder in self._folders()
+            for name in self._files.names_in(f"{self.path}/{folder}")
+            if name.startswith("on=")
+        }
+        wanted = newest.keys() if days is None else newest.keys() & map(str, days)
+        paths = [newest[day] for day in wanted]
+        return read_paths(self._spark, paths, self.schema, recursiveFileLookup=True)
 
     def loads(self) -> list[str]:
         """The names of the loads that are done."""
-        return self._files.names_in(self._ledger)
+        return [folder.partition("-")[2] for folder in self._folders()]
 
     def has_load(self, load: str) -> bool:
-        return self._files.exists(f"{self._ledger}/{load}")
+        return load in self.loads()
 
     def merge(self, load: str, changes: DataFrame, days: Iterable[date] | None = None) -> None:
         """Merge ``changes`` unless ``load`` is done. Pass their ``days`` if they are known."""
-        self._finish_staged_loads()
-        if self.has_load(load):
+        if load in (done := self.loads()):
             return
-        changes = changes.select(*self._schema.names)
-        try:
-            merged = changes
-            if self._files.exists(self.path):
-                if days is None:
-                    days = [row.day for row in changes.persist().select("day").distinct().collect()]
-                merged = changes.union(read_days(self._spark, self.path, self._schema, days))
-            staged = write_once(self._combine(merged), self._staging, load)
-        finally:
-            changes.unpersist()
-        self._publish(load)
-        staged.discard()
-
-    def _finish_staged_loads(self) -> None:
-        for load in self._files.names_in(self._staging):
-            if not load.startswith(".") and not self.has_load(load):
-                self._publish(load)
-
-    def _publish(self, load: str) -> None:
-        staged = self._spark.read.schema(self._schema).parquet(f"{self._staging}/{load}")
-        replace_partitions(staged, self.path, "day")
-        self._files.touch(f"{self._ledger}/{load}")
+        if days is None:
+            days = [row.day for row in changes.select("day").distinct().collect()]
+        merged = self._combine(changes.select(*self.schema.names).union(self.read(days)))
+        write_once(merged.withColumn("on", merged.day), self.path, f"{len(done):08d}-{load}", "on")
+
+    def _folders(self) -> list[str]:
+        return [name for name in self._files.names_in(self.path) if name[0].isdigit()]
 
 
 class SnapshotTable:

@@ -11,7 +11,6 @@ from postpulse import catalog
 from postpulse.frames import literal_table
 from postpulse.operators.ranking import sum_by_key
 from postpulse.plans import loads
-from postpulse.storage import tables
 from postpulse.storage.files import Files
 from postpulse.storage.scratch import Iterations, materialize, materialize_result, shared_folder
 from postpulse.storage.tables import DailyTable, SnapshotTable
@@ -35,30 +34,28 @@ def feed(spark, *arrivals):
     return table(spark, "raw_posts", rows)
 
 
-def test_load_updates_inserts_and_leaves_other_days_alone(spark, daily, tmp_path):
+def test_load_updates_inserts_and_leaves_other_days_alone(spark, daily):
     daily.merge("first", literal_table(spark, [(MONDAY, "a", 1), (TUESDAY, "a", 1)], SCHEMA))
-    monday_files = sorted((tmp_path / "daily" / f"day={MONDAY}").iterdir())
+    monday_files = daily.read([MONDAY]).inputFiles()
 
     for _ in range(2):
         daily.merge("second", literal_table(spark, [(TUESDAY, "a", 2), (TUESDAY, "b", 5)], SCHEMA))
     daily.merge("empty", literal_table(spark, [], SCHEMA))
 
     assert_same_rows(daily.read(), [(MONDAY, "a", 1), (TUESDAY, "a", 3), (TUESDAY, "b", 5)])
-    assert sorted((tmp_path / "daily" / f"day={MONDAY}").iterdir()) == monday_files
+    assert daily.read([MONDAY]).inputFiles() == monday_files
 
 
 @pytest.mark.parametrize("next_loads", [["cut", "other"], ["other", "cut"]])
 def test_load_that_was_cut_short_counts_once(spark, daily, monkeypatch, next_loads):
     both_days = literal_table(spark, [(MONDAY, "a", 1), (TUESDAY, "a", 1)], SCHEMA)
     daily.merge("first", both_days)
-    replace_partitions = tables.replace_partitions
 
-    def crash_after_monday(rows, path, column):
-        replace_partitions(rows.where(F.col("day") == MONDAY), path, column)
+    def crash(files, source, target):
         raise OSError("lost the file system")
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(tables, "replace_partitions", crash_after_monday)
+        patch.setattr(Files, "rename", crash)
         daily.merge("cut", both_days)
     assert not daily.has_load("cut")
 
