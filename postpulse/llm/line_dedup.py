@@ -24,6 +24,7 @@ MIN_PASSAGE_CHARS = 100
 
 _SEPARATORS = {"line": re.compile(r"\r\n?|\n"), "paragraph": re.compile(r"\n\s*\n")}
 _SENTENCE_END = re.compile(r"[.!?]\s+|[。！？]\s*")
+_MAYBE_CAPITAL = re.compile(r" [^ a-z]")
 _DIGEST = ["digest_high", "digest_low"]
 _UNIT_FIELDS = [*_DIGEST, "start", "end", "is_whole"]
 _UNITS_DDL = (
@@ -108,9 +109,17 @@ class _Rules:
                 continue
             yield whole, start, end, len(whole) >= self.min_unit_chars
             if self.min_passage_chars is not None:
-                sentences = _parts(text, _SENTENCE_END, start, end)
-                if len(sentences) > 1:
-                    yield from ((normalise(text[a:b]), a, b, False) for a, b in sentences)
+                inner = (span for span in self.sentences(text, start, end) if span != (start, end))
+                yield from ((normalise(text[a:b]), a, b, False) for a, b in inner)
+
+    def sentences(self, text: str, start: int, end: int) -> Iterator[Span]:
+        """Each sentence, and its part from an inner capital, where a pasted passage may begin."""
+        for first, last in _parts(text, _SENTENCE_END, start, end):
+            yield first, last
+            for space in _MAYBE_CAPITAL.finditer(text, first + 1, last - self.min_unit_chars):
+                if space[0].isupper() and not text[first : space.start()].isspace():
+                    yield space.start() + 1, last
+                    break
 
     def hashed_units(self, texts: pa.Array) -> pa.Array:
         digests, spans, offsets = bytearray(), [], [0]

@@ -26,7 +26,7 @@ def test_lines_go_as_in_one_pass_over_the_sample_documents(spark, sample_dir):
 
 def test_variants_and_pasted_passages_go_with_their_offsets(spark):
     chance = random.Random(0)
-    passage, before, after = prose(chance, 60), prose(chance, 9), prose(chance, 9)
+    passage, before, after = prose(chance, 60), prose(chance, 9)[:-1], prose(chance, 9)
     rows = [
         (2, f"😀 own\r\n  {NOTICE.upper().replace('FI', 'ﬁ')}\t\r\nYes.\nend"),
         (1, f"Yes.\n{NOTICE}\n{NOTICE}"),
