@@ -2,8 +2,8 @@
 
 A term is described by the terms around it in one language, weighted by positive pointwise mutual
 information (Levy, Goldberg and Dagan, "Improving Distributional Similarity with Lessons Learned
-from Word Embeddings", 2015). Two terms meet only through a context that is strong for both, in an
-equi-join (Riedl and Biemann, "Scaling to Large Data: Distributional Thesauri", 2013).
+from Word Embeddings", 2015). A term meets a candidate only through one of its strong contexts, in
+an equi-join (Riedl and Biemann, "Scaling to Large Data: Distributional Thesauri", 2013).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -40,7 +40,11 @@ def context_counts(posts: DataFrame, reach: int = 3) -> DataFrame:
 
 
 def term_profiles(counts: DataFrame, totals: DataFrame, terms: DataFrame, size: int) -> DataFrame:
-    """The ``size`` strongest contexts of each of the ``terms``, as a unit vector of ``weight``."""
+    """The ``size`` strongest contexts of each of the ``terms``, as a unit vector of ``weight``.
+
+    A context ``is_strong`` if it has at least half the weight of the term's strongest. The others
+    are mostly function words, through which every term would meet every other.
+    """
     smoothed = F.pow("n", _CONTEXT_SMOOTHING)
     languages = totals.groupBy("lang").agg(F.sum(smoothed).alias("overall"))
     chances = totals.join(languages, "lang").select(
@@ -56,9 +60,13 @@ def term_profiles(counts: DataFrame, totals: DataFrame, terms: DataFrame, size:
     )
     order = [F.desc("weight"), F.asc("context")]
     strongest = top_per_group(weighted, ["lang", "term"], order, size)
-    norm = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("lang", "term")))
-    kept = [name for name in terms.columns if name != "n"]
-    return strongest.select(*kept, "context", (F.col("weight") / norm).alias("weight"))
+    weight, same_term = F.col("weight"), Window.partitionBy("lang", "term")
+    return strongest.select(
+        *(name for name in terms.columns if name != "n"),
+        "context",
+        (weight >= F.max(weight).over(same_term) / 2).alias("is_strong"),
+        (weight / F.sqrt(F.sum(weight**2).over(same_term))).alias("weight"),
+    )
 
 
 def nearest_terms(wanted: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -103,7 +111,7 @@ def suggest_terms(
     profiles = materialize(term_profiles(counts, totals, terms, strong_contexts), "term_profiles")
     known = watched.select(F.col("term").alias("candidate"), F.lit(True).alias("is_watched"))
     return (
-        nearest_terms(profiles.where("is_asked"), profiles.where("is_candidate"), k)
+        nearest_terms(profiles.where("is_asked"), profiles.where("is_candidate AND is_strong"), k)
         .join(known, "candidate", "left")
         .fillna(False, ["is_watched"])
         .select("term", "lang", "rank", "candidate", "similarity", "is_watched")
