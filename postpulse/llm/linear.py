@@ -13,6 +13,7 @@ import numpy as np
 _SIGNIFICANT = 10.83
 _NEWTON_STEPS = 25
 _GRADIENT_STEPS = 30
+_ENTRIES_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,14 @@ class SparseRows:
         kept = np.flatnonzero(is_kept)
         return SparseRows(self.rows[kept], self.columns[kept], self.values[kept], self.shape)
 
+    def column_counts(self, is_member: np.ndarray) -> np.ndarray:
+        """The number of marked rows that have each column."""
+        counts = np.zeros(self.shape[1], np.int32)
+        for first in range(0, len(self.rows), _ENTRIES_AT_ONCE):
+            part = slice(first, first + _ENTRIES_AT_ONCE)
+            np.add.at(counts, self.columns[part][is_member[self.rows[part]]], np.int32(1))
+        return counts
+
     def times(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.shape[0])
 
@@ -85,10 +94,7 @@ def fit_logistic(
 
 def _log_count_ratios(sparse: SparseRows, *classes: np.ndarray) -> np.ndarray:
     """How much commoner each column is in the first class; 0 where chance would explain it."""
-    counts = [
-        np.bincount(sparse.columns[members[sparse.rows]], minlength=sparse.shape[1])
-        for members in classes
-    ]
+    counts = [sparse.column_counts(members) for members in classes]
     seen = np.flatnonzero(sum(counts) > 1)
     present = np.stack([count[seen] for count in counts])
     sizes = np.array([[members.sum()] for members in classes])

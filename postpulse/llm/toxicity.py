@@ -10,12 +10,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postpulse.functions.text import standalone_terms
-from postpulse.llm.arrays import TextBlock, count_terms, list_array, mix
+from postpulse.llm.arrays import TextBlock, count_terms, list_array, mix, offsets_of
 from postpulse.llm.corpus import labelled_sample, valid_text
 from postpulse.llm.linear import LinearModel, SparseRows, fit_logistic
 
@@ -67,8 +66,8 @@ def train_toxicity_chain(
     example has probability 0. The fit uses a repeatable sample of whole, distinct texts: at most
     ``max_examples``, with at most ``max_entries`` features in all.
     """
-    known = [F.col(name).cast("int") for name in categories]
-    marks = F.when(F.coalesce(*known).isNotNull(), F.array(*(F.nvl(k, F.lit(-1)) for k in known)))
+    given = [F.col(name).cast("int") for name in categories]
+    marks = F.when(F.coalesce(*given).isNotNull(), F.array(*(F.nvl(g, F.lit(-1)) for g in given)))
     cued = {name: words for name, words in cues.items() if name not in categories}
     hashed = F.arrow_udf(_feature_lists, "struct<columns: array<int>, values: array<float>>")
 
@@ -77,16 +76,11 @@ def train_toxicity_chain(
         return hashed(text).withField("has_cue", F.array(*has_cue).cast("array<int>"))
 
     examples = labels.select("doc_id", marks.alias("label"))
-    sample = _first_draws(labelled_sample(docs, examples, max_examples, describe), max_entries)
-    given = _flat(sample["label"]).reshape(len(sample), len(categories))
-    has_cue, verdict = _flat(sample["has_cue"]).reshape(len(sample), len(cued)), given[:, -1:]
-    targets = np.column_stack((np.where(verdict > 0, has_cue, verdict), given)).T
-    features = SparseRows(
-        pc.list_parent_indices(sample["columns"]).cast(pa.int32()).to_numpy(),
-        _flat(sample["columns"]),
-        _flat(sample["values"]),
-        (len(sample), 1 << _FEATURE_BITS),
-    )
+    sample = labelled_sample(docs, examples, max_examples, describe)
+    known_of = F.concat("features.has_cue", "label").alias("known")
+    features, known = _collect(sample.select("draw", "features.*", known_of), max_entries)
+    targets = np.array(known).reshape(-1, len(cued) + len(categories)).T
+    targets[: len(cued)] = np.where(targets[-1] > 0, targets[: len(cued)], targets[-1])
     return fit_chain(features, dict(zip([*cued, *categories], targets, strict=True)), folds)
 
 
@@ -162,14 +156,24 @@ def _feature_lists(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts)
 
 
-def _first_draws(sample: DataFrame, max_entries: int) -> pa.Table:
-    """Collect the first examples that have at most ``max_entries`` features together."""
-    sizes = sample.select("draw", F.size("features.columns").alias("n")).toArrow().sort_by("draw")
-    too_many = sizes["draw"].to_numpy()[np.cumsum(sizes["n"].to_numpy()) > max_entries]
-    if len(too_many):
-        sample = sample.where(F.col("draw") < int(too_many[0]))
-    return sample.select("draw", "label", "features.*").toArrow().sort_by("draw")
-
+def _collect(sample: DataFrame, max_entries: int) -> tuple[SparseRows, list[list[int]]]:
+    """The features of the first draws, ``max_entries`` at most, and what is ``known`` of them.
 
-def _flat(lists: pa.ChunkedArray) -> np.ndarray:
-    return pc.list_flatten(lists).to_numpy()
+    Each example is copied straight to its place, so that the sample is held only once.
+    """
+    sizes = sample.select("draw", F.size("columns").alias("n")).toArrow().sort_by("draw")
+    draws, lengths = sizes["draw"].to_numpy(), sizes["n"].to_numpy()
+    offsets = offsets_of(lengths)
+    n = np.count_nonzero(offsets[1:] <= max_entries)
+    if n < len(draws):
+        sample = sample.where(F.col("draw") < int(draws[n]))
+
+    columns, values = np.empty(offsets[n], np.int32), np.empty(offsets[n], np.float32)
+    known = [None] * n
+    for example in sample.toLocalIterator():
+        row = np.searchsorted(draws, example.draw)
+        entries = slice(offsets[row], offsets[row + 1])
+        columns[entries], values[entries] = example.columns, example.values
+        known[row] = example.known
+    rows = np.repeat(np.arange(n, dtype=np.int32), lengths[:n])
+    return SparseRows(rows, columns, values, (n, 1 << _FEATURE_BITS)), known
