@@ -76,7 +76,10 @@ def pack_documents(
             yield _shards(text, _draws(digest.to_pylist(), seen), route_starts, shard_bytes)
 
     def pack(shard: pa.Table) -> pa.Table:
-        return packer.pack(shard)
+        pieces = packer.pack(shard)
+        # Workers outlive their tasks, and Arrow would otherwise keep a shard's worth of buffers.
+        pa.default_memory_pool().release_unused()
+        return pieces
 
     routed = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
     return routed.groupBy("shard").applyInArrow(pack, _PIECES)
@@ -193,6 +196,7 @@ class _Packer:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         texts = TextBlock.of(shard["text"].combine_chunks())
         ids, offsets = self.encoder.encode(texts)
+        pa.default_memory_pool().release_unused()
         ids = np.insert(ids, offsets[1:], self.end_id)
         offsets += np.arange(len(offsets))
         sizes = np.diff(offsets)
