@@ -37,27 +37,31 @@ def find_leaks(
     different; of an inconsistent one, only the windows with unchanged values count.
 
     The result has ``doc_id``, ``item_id``, ``coverage`` (the share of the item's windows found)
-    and ``changed_slots`` (0 for a literal copy), and the document's key. Windows with fewer than
-    ``MIN_PLAIN_WORDS`` plain words say nothing about a text and never match, so neither do null or
-    empty texts. Items with equal texts are reported under their least id, and equal rows once.
+    and ``changed_slots`` (0 for a literal copy), and the document's key. A window with fewer than
+    ``MIN_PLAIN_WORDS`` plain words fits too many texts as a template, so it matches only literally,
+    and not at all in an item shorter than ``window``. Null and empty texts match nothing. Items
+    with equal texts are reported under their least id, and equal rows once.
     """
+    enough = max(1, min_tokens - window + 1)
     items, seen = store_and_measure(
-        _item_windows(benchmark, window), "item_windows", widths=F.collect_set("width")
+        _item_windows(benchmark, window, enough), "item_windows", widths=F.collect_set("width")
     )
     texts = _with_template(docs.select("doc_id", *text_key(), valid_text().alias("text")))
     widths = F.explode(F.lit(sorted(seen["widths"] or [window]))).alias("width")
     windows = keep_possible_matches(_windows(texts.select("*", widths)), items, "digest")
-    matches = windows.select("doc_id", *TEXT_KEY, "at", "digest", *_window_content()).join(
-        items.withColumnsRenamed({"at": "item_at", "values": "item_values"}), ["digest", "tokens"]
-    )
+    windows = _with_content(windows, "doc_id", *TEXT_KEY)
+    in_item = items.withColumnsRenamed({"at": "item_at", "values": "item_values"})
+    matches = keep_possible_matches(windows, items, "key").join(in_item, ["key", "tokens"])
 
-    pair = ["doc_id", *TEXT_KEY, "item_id", "variant", "n_windows"]
+    pair = ["doc_id", *TEXT_KEY, "item_id", "variant", "n_windows", "templates"]
+    has_templates = (F.size("templates") > 0) & (F.size(F.array_except("templates", "hits")) == 0)
     found = (
         _alignments(matches, pair)
         .select(*pair, "changed_slots", F.explode("accepted").alias("item_at"))
         .groupBy(*pair)
-        .agg(F.size(F.collect_set("item_at")).alias("n"), F.max("changed_slots").alias("changed"))
-        .where(F.col("n") >= F.least("n_windows", F.lit(min_tokens - window + 1)))
+        .agg(F.collect_set("item_at").alias("hits"), F.max("changed_slots").alias("changed"))
+        .withColumn("n", F.size("hits"))
+        .where((F.col("n") >= F.least("n_windows", F.lit(enough))) | has_templates)
     )
     best = F.max(F.struct((F.col("n") / F.col("n_windows")).alias("coverage"), "changed"))
     return found.groupBy("doc_id", "item_id", *TEXT_KEY).agg(
@@ -100,25 +104,37 @@ def _windows(texts: DataFrame) -> DataFrame:
     return placed.withColumn("digest", F.xxhash64(F.slice("template", "at", "width")))
 
 
-def _window_content() -> list[Column]:
-    return [
+def _with_content(windows: DataFrame, *kept: str) -> DataFrame:
+    """Each window's ``tokens`` and ``values``, and as ``key`` a hash of those that must match."""
+    content = windows.select(
+        *kept,
+        "at",
         F.slice("template", "at", "width").alias("tokens"),
         F.slice("lowered", "at", "width").alias("values"),
-    ]
+    )
+    decisive = F.when(_is_template(), F.col("tokens")).otherwise(F.col("values"))
+    return with_computed(content, key=F.xxhash64(decisive))
+
 
+def _is_template() -> Column:
+    return F.size(F.filter("tokens", lambda token: ~token.isin(*PLACEHOLDERS))) >= MIN_PLAIN_WORDS
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item as it is written, and as it reads when case shows no names."""
+
+def _item_windows(benchmark: DataFrame, window: int, enough: int) -> DataFrame:
+    """The windows of each item as it is written, and as it reads when case shows no names.
+
+    ``templates`` lists the first of the item's windows that can match with other values. Finding
+    all of them makes a leak, even where the item has fewer than ``enough``.
+    """
     distinct = benchmark.groupBy(valid_text().alias("text")).agg(F.min("item_id").alias("item_id"))
     spellings = F.explode(F.array_distinct(F.array("text", F.lower("text")))).alias("text")
     variants = distinct.select("item_id", spellings).withColumn("variant", F.xxhash64("text"))
     texts = _with_template(variants).withColumn("width", F.least(F.size("template"), F.lit(window)))
-    n_plain = F.size(F.filter("tokens", lambda token: ~token.isin(*PLACEHOLDERS)))
-    return (
-        _windows(texts)
-        .select("item_id", "variant", "at", "width", "digest", *_window_content())
-        .where(n_plain >= min(MIN_PLAIN_WORDS, window))
-        .withColumn("n_windows", F.count("*").over(Window.partitionBy("item_id", "variant")))
+    windows = _with_content(_windows(texts), "item_id", "variant", "width", "digest")
+    item = Window.partitionBy("item_id", "variant")
+    templates = F.sort_array(F.collect_set(F.when(_is_template(), F.col("at"))).over(item))
+    return windows.where(_is_template() | (F.col("width") == window)).withColumns(
+        {"n_windows": F.count("*").over(item), "templates": F.slice(templates, 1, enough)}
     )
 
 

@@ -54,6 +54,26 @@ def test_clean_rows_stay_as_they_are(inputs):
     assert keeps_other_columns(kept)
 
 
+def leaks_of(spark, item, texts):
+    """The ``changed_slots`` of each of the numbered texts that holds the item."""
+    docs = corpus(spark, [(i, f"so it begins: {text} so it ends") for i, text in enumerate(texts)])
+    leaks = find_leaks(docs, literal_table(spark, [(1, item)], "item_id bigint, text string"))
+    return {row.doc_id: row.changed_slots for row in leaks.collect()}
+
+
+def test_an_item_made_of_slots_is_found_only_literally(spark):
+    item = "Continue: 3, 8, 15, 24, 35, 48, 63, 80, 99, 120"
+    texts = [item, item.lower().replace(",", ";"), "Continue: 1, 2, 3, 4, 5, 6, 7, 8, 9, 10"]
+    assert leaks_of(spark, item, texts) == {0: 0, 1: 0}
+
+
+def test_a_list_of_numbers_neither_hides_nor_fakes_the_question_before_it(spark):
+    question = "what is the median: {}".format
+    item = question("1 2 3 4 5 6 7 8 9 10 11 12")
+    texts = [question("5 1 4 4 9 2 6 5 3 5 8 9"), "1 2 3 4 5 6 7 8 9 10"]
+    assert leaks_of(spark, item, texts).keys() == {0}
+
+
 def test_empty_benchmark_has_no_leaks(inputs):
     docs, benchmark = inputs
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
