@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from postpulse.functions.text import any_term_pattern
+
 NUMBER, NAME, UNIT = "<number>", "<name>", "<unit>"
 PLACEHOLDERS = (NUMBER, NAME, UNIT)
 
@@ -34,14 +36,28 @@ SENTENCE_OPENERS = """
     was we what when where which while who why with you
 """.split()
 
+_LISTED = [*NUMBER_WORDS, *UNIT_WORDS, *PRONOUNS, *SENTENCE_OPENERS]
+
 # A number with its separators, one Chinese or Japanese character, or a run of other letters.
 _IDEOGRAPHS = r"぀-ヿ一-鿿"
 _WORD = rf"[\p{{L}}\p{{M}}&&[^{_IDEOGRAPHS}]]+|\p{{N}}(?:[\p{{N}}.,]*\p{{N}})?|[{_IDEOGRAPHS}]"
 
+# Slot values of several words: "twenty-five", "3 million", "one hundred and six"; "Mary Ann Lee".
+_NUMERAL = rf"(?i:{any_term_pattern(NUMBER_WORDS)})(?!\p{{L}})"
+_NUMERAL_JOINT = "(?i:(?<=hundred|thousand) and)?[ -]"
+_LONG_NUMBER = rf"(?:\d++(?:\.\d++)?|{_NUMERAL})(?:{_NUMERAL_JOINT}{_NUMERAL}){{1,12}}"
+_CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
+_NAME = rf"(?!(?i:{any_term_pattern(_LISTED)})(?!\p{{L}})){_CAPITALISED}"
+_FULL_NAME = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME}(?:[ -]{_NAME}){{1,2}}"
+
 
 def words_of(text: Column) -> Column:
-    """The words and numbers as they are written; punctuation and symbols are left out."""
-    return F.regexp_extract_all(text, F.lit(_WORD), 0)
+    """The words and numbers as they are written; punctuation and symbols are left out.
+
+    A numeral of several words is one element, and so is a name of up to three.
+    """
+    spaced = F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
+    return F.regexp_extract_all(spaced, F.lit(f"{_LONG_NUMBER}|{_FULL_NAME}|{_WORD}"), 0)
 
 
 def canonical(word: Column, lowered: Column) -> Column:
@@ -49,15 +65,17 @@ def canonical(word: Column, lowered: Column) -> Column:
 
     A name is any other word with a capital first letter that is not wholly in capitals.
     """
-    is_listed = lowered.isin(*NUMBER_WORDS, *UNIT_WORDS, *PRONOUNS, *SENTENCE_OPENERS)
     listed = (
         F.when(lowered.isin(NUMBER_WORDS), NUMBER)
         .when(lowered.isin(UNIT_WORDS), UNIT)
         .when(lowered.isin(PRONOUNS), PRONOUNS[0])
         .otherwise(lowered)
     )
+    last_word = F.substring_index(F.substring_index(lowered, " ", -1), "-", -1)
+    phrase = F.when(last_word.isin(NUMBER_WORDS), NUMBER).otherwise(NAME)
     return (
-        F.when(is_listed, listed)
+        F.when(lowered.isin(_LISTED), listed)
+        .when(word.contains(" ") | word.contains("-"), phrase)
         # Most words start with a to z, and need no regular expression.
         .when((word >= "a") & (word < "{"), lowered)
         .when(word.rlike(r"^\p{Lu}\p{L}*?\p{Ll}"), NAME)

@@ -74,6 +74,17 @@ def test_a_list_of_numbers_neither_hides_nor_fakes_the_question_before_it(spark)
     assert leaks_of(spark, item, texts).keys() == {0}
 
 
+def test_a_slot_may_hold_several_words(spark):
+    first, second = "Mary Ann Lee", "Jean-Luc"
+    texts = [
+        QUESTION(first, second, "Twenty-five", "one hundred and six", "km", "km", second, first),
+        QUESTION("Cy", "Di\n Fox", "1.5 million", "two dozen", "km", "km", "Di Fox", "Cy"),
+        QUESTION(first, second, 4, 5, "km", "km", second, "Mary Ann Roe"),
+    ]
+    assert leaks_of(spark, ORIGINAL, texts) == {0: 5, 1: 5}
+    assert leaks_of(spark, texts[0], [ORIGINAL, texts[0].upper()]) == {0: 5, 1: 0}
+
+
 def test_empty_benchmark_has_no_leaks(inputs):
     docs, benchmark = inputs
     assert find_leaks(docs, benchmark.limit(0)).count() == 0
