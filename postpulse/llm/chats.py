@@ -2,7 +2,7 @@
 
 A service that logs the whole history with every request stores each conversation many times, one
 turn longer each time. A rolling hash over the turns finds these prefixes without comparing
-conversations. All of it is DataFrame functions, and no step holds more than one block of turns.
+conversations. All of it is DataFrame functions, and a long conversation is spread over many tasks.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from postpulse.llm.corpus import store, store_result
 
-BLOCK_TURNS = 1024
+PART_TURNS = 1024
 UNKNOWN_ROLE = "unknown"
 
 # The ChatML markers around a turn.
@@ -21,32 +21,34 @@ TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 # Two independent 64-bit hashes of a turn, and of the conversation up to a turn.
 _HASHES = ["hash_0", "hash_1"]
 _PREFIX = ["prefix_0", "prefix_1"]
+_TURN_KEY = ["conv_id", "turn", *_HASHES]
 
 
-def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+def format_chats(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Render the :func:`maximal_conversations` of ``conv_id``, ``turn``, ``role``, ``text`` rows.
 
     The result has ``conv_id``, ``n_copies``, ``n_turns``, the ChatML ``text``, and the
     ``assistant_spans`` to train on: ``start`` and ``end``, in characters, of each answer with its
-    end marker. Markers inside a turn are defused with a space. A row holds the turns whose numbers,
-    divided by ``block_turns``, give its ``part``: an ordinary conversation is all in part 0, and an
-    endless one is kept whole in several rows.
+    end marker. Markers inside a turn are defused with a space. A row holds ``part_turns`` turns at
+    most, whatever their numbers are: an ordinary conversation is all in ``part`` 0, and an endless
+    one is kept whole in several rows.
     """
-    maximal = store_result("maximal", maximal_conversations, turns, block_turns)
-    kept = _tidy_turns(turns, block_turns).join(maximal, "conv_id")
+    if part_turns < 1:
+        raise ValueError("part_turns must be positive")
+    kept = _tidy_turns(turns).join(store_result("kept_turns", _kept_turns, turns), _TURN_KEY)
     head = F.concat(F.lit(TURN_START), _defused(F.translate("role", "\r\n", "  ")), F.lit("\n"))
     turn = F.struct(
-        "turn",
-        *_HASHES,
+        "n",
         F.concat(head, _defused(F.col("text")), F.lit(f"{TURN_END}\n")).alias("rendered"),
         F.when(F.col("role") == "assistant", F.length(head)).alias("answer_at"),
     )
-    blocks = kept.groupBy("conv_id", "block", "n_copies").agg(
+    part = F.call_function("div", F.col("n") - 1, F.lit(part_turns)).alias("part")
+    parts = kept.groupBy("conv_id", part, "n_copies").agg(
         F.sort_array(F.collect_set(turn)).alias("turns")
     )
-    return blocks.select(
+    return parts.select(
         "conv_id",
-        F.col("block").alias("part"),
+        "part",
         "n_copies",
         F.size("turns").alias("n_turns"),
         F.array_join("turns.rendered", "").alias("text"),
@@ -54,7 +56,7 @@ def format_chats(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
     )
 
 
-def maximal_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> DataFrame:
+def maximal_conversations(turns: DataFrame) -> DataFrame:
     """The ``conv_id`` of each conversation that no longer one begins with, and its ``n_copies``.
 
     Conversations are compared by the roles and texts of their turns in order, whatever the turns'
@@ -63,14 +65,31 @@ def maximal_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> D
     counts once, different turns with one number are ordered by their hashes, and rows without a
     ``conv_id`` belong to no conversation. Other columns are ignored.
     """
-    hashed = store(_tidy_turns(turns, block_turns).drop("role", "text").distinct(), "turns")
+    return _maximal(_prefixes(turns))
+
+
+def _kept_turns(turns: DataFrame) -> DataFrame:
+    """The key and the position ``n`` of each turn of a maximal conversation."""
+    prefixes = _prefixes(turns)
+    return prefixes.select(*_TURN_KEY, "n").join(store(_maximal(prefixes), "maximal"), "conv_id")
+
+
+def _prefixes(turns: DataFrame) -> DataFrame:
+    """Each distinct turn's position ``n`` from 1, its rolling hashes and its chat's ``length``.
+
+    A ``block`` is one of the even ranges into which all turns are sorted; writing them fixes it.
+    """
+    ranged = _tidy_turns(turns).select(_TURN_KEY).distinct().repartitionByRange(*_TURN_KEY)
+    hashed = store(ranged.withColumn("block", F.spark_partition_id()), "turns")
     numbered = _running(hashed.withColumn("n", F.lit(1)), ["n"], F.sum, lambda a, b: a + b)
     # Each turn's hash includes its position, so their running XOR depends on the order.
     steps = numbered.withColumns({name: F.xxhash64(F.lit(name), "n", *_HASHES) for name in _PREFIX})
     prefixes = _running(steps, _PREFIX, F.bit_xor, lambda a, b: a.bitwiseXOR(b))
     lengths = hashed.groupBy("conv_id").agg(F.count("*").alias("length"))
-    prefixes = store(prefixes.join(store(lengths, "lengths"), "conv_id"), "prefixes")
+    return store(prefixes.join(store(lengths, "lengths"), "conv_id"), "prefixes")
+
 
+def _maximal(prefixes: DataFrame) -> DataFrame:
     is_whole = F.col("n") == F.col("length")
     wholes = prefixes.where(is_whole).groupBy(*_PREFIX)
     distinct = wholes.agg(F.min("conv_id").alias("conv_id"), F.count("*").alias("n_copies"))
@@ -78,7 +97,7 @@ def maximal_conversations(turns: DataFrame, block_turns: int = BLOCK_TURNS) -> D
     return distinct.join(continued, _PREFIX, "left_anti").drop(*_PREFIX)
 
 
-def _tidy_turns(turns: DataFrame, block_turns: int) -> DataFrame:
+def _tidy_turns(turns: DataFrame) -> DataFrame:
     number = F.col("turn").cast("bigint")
     tidy = turns.where(F.col("conv_id").isNotNull()).select(
         "conv_id",
@@ -86,9 +105,7 @@ def _tidy_turns(turns: DataFrame, block_turns: int) -> DataFrame:
         F.coalesce(F.lower(F.trim("role")), F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    hashes = {name: F.xxhash64(F.lit(name), "role", "text") for name in _HASHES}
-    block = F.call_function("div", "turn", F.lit(block_turns))
-    return tidy.withColumns({"block": block, **hashes})
+    return tidy.withColumns({name: F.xxhash64(F.lit(name), "role", "text") for name in _HASHES})
 
 
 def _running(

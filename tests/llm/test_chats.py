@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 from postpulse.frames import literal_table
 from postpulse.llm import queries
 from postpulse.llm.chats import format_chats
+from postpulse.session import using_settings
 from tests.helpers import read_rows
 
 SCHEMA = "conv_id bigint, turn bigint, role string, text string"
 
 
-@pytest.mark.parametrize("block_turns", [1024, 3])
-def test_only_maximal_conversations_are_rendered(spark, block_turns):
+@pytest.mark.parametrize("part_turns", [1024, 3])
+def test_only_maximal_conversations_are_rendered(spark, part_turns):
     chance = random.Random(0)
     turns = [("user", "a"), ("assistant", "a"), ("assistant", "😀\nb")]
     chats = [tuple(chance.choices(turns, k=chance.randint(1, 5))) for _ in range(200)]
@@ -23,7 +24,7 @@ def test_only_maximal_conversations_are_rendered(spark, block_turns):
     chance.shuffle(rows)
 
     rendered, answers = {}, Counter()
-    for row in sorted(format_chats(literal_table(spark, rows, SCHEMA), block_turns).collect()):
+    for row in sorted(format_chats(literal_table(spark, rows, SCHEMA), part_turns).collect()):
         key = row.conv_id, row.n_copies
         rendered[key] = rendered.get(key, "") + row.text
         answers.update(row.text[start:end] for start, end in row.assistant_spans)
@@ -35,6 +36,21 @@ def test_only_maximal_conversations_are_rendered(spark, block_turns):
     assert answers == Counter(f"{t}<|im_end|>" for c in maximal for r, t in c if r == "assistant")
 
 
+def test_parts_follow_positions_and_prefixes_run_across_tasks(spark):
+    timed = [(1, 1_700_000_000 + 5000 * n, "user", f"t{n}") for n in range(3)]
+    unnumbered = [(2, None, "user", f"u{n}") for n in range(250)]
+    snapshot = [(3, n, "user", f"s{n}") for n in range(200)]
+    longer = [(4, n - 50, "user", f"s{n}") for n in range(201)]
+    turns = literal_table(spark, timed + unnumbered + snapshot + longer, SCHEMA)
+    with using_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        found = sorted(format_chats(turns, part_turns=100).collect())
+    sizes = {1: [3], 2: [100, 100, 50], 4: [100, 100, 1]}
+    expected = [(i, part, n) for i in sizes for part, n in enumerate(sizes[i])]
+    assert [(row.conv_id, row.part, row.n_turns) for row in found] == expected
+    whole = "".join(f"<|im_start|>user\ns{n}<|im_end|>\n" for n in range(201))
+    assert "".join(row.text for row in found if row.conv_id == 4) == whole
+
+
 def test_odd_turns(spark):
     rows = [
         *[(1, 0, " User", "hi")] * 3,
