@@ -17,6 +17,9 @@ from postpulse.presets import BOARD_SIZE
 from postpulse.sources.tables import read_table
 from postpulse.storage.scratch import materialize
 
+# One day and language may hold most hashtags, so they meet the leaders in this many lanes.
+_RIVAL_LANES = 64
+
 
 def daily_leaders(posts: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     """The ``k`` most used hashtags per day and language, and their rank on the day before.
@@ -38,9 +41,12 @@ def daily_leaders(posts: DataFrame, k: int = BOARD_SIZE) -> DataFrame:
     is_not_behind = (F.col("rival_n") > F.col("n_before")) | (
         (F.col("rival_n") == F.col("n_before")) & (F.col("rival") <= F.col("hashtag"))
     )
+    rivals = day_before.toDF("day", "lang", "rival", "rival_n")
+    rivals = rivals.withColumn("lane", F.pmod(F.hash("rival"), _RIVAL_LANES))
     previous_ranks = (
         leaders.join(day_before, ["day", "lang", "hashtag"])
-        .join(day_before.toDF("day", "lang", "rival", "rival_n"), ["day", "lang"])
+        .withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(_RIVAL_LANES - 1))))
+        .join(rivals, ["day", "lang", "lane"])
         .where(is_not_behind)
         .groupBy("day", "lang", "hashtag")
         .agg(F.count("*").cast("int").alias("previous_rank"))
