@@ -22,20 +22,23 @@ _CONTEXT_SMOOTHING = 0.75
 
 
 def context_counts(posts: DataFrame, reach: int = 3) -> DataFrame:
-    """How often, in each ``lang``, each ``context`` stands within ``reach`` of each ``term``."""
+    """How often, in each ``lang``, each ``context`` stands within ``reach`` of each ``term``.
+
+    A text is much smaller than its pairs, so reposts and spam are counted first and paired once.
+    """
 
     def with_followers(term: Column, position: Column) -> Column:
         return F.struct(term.alias("a"), F.slice("terms", position + 2, reach).alias("followers"))
 
     ordered = (
-        posts.fillna("und", ["lang"])
-        .select("lang", content_terms("text").alias("terms"))
-        .select("lang", F.inline(F.transform("terms", with_followers)))
-        .select("lang", "a", F.explode("followers").alias("b"))
+        count_by_key(posts.fillna("und", ["lang"]), "lang", "text")
+        .select("lang", "n", content_terms("text").alias("terms"))
+        .select("lang", "n", F.inline(F.transform("terms", with_followers)))
+        .select("lang", "n", "a", F.explode("followers").alias("b"))
         .where(F.col("a") != F.col("b"))
     )
     ends = F.least("a", "b").alias("term"), F.greatest("a", "b").alias("context")
-    pairs = materialize(count_by_key(ordered, "lang", *ends), "context_pairs")
+    pairs = materialize(ordered.groupBy("lang", *ends).agg(F.sum("n").alias("n")), "context_pairs")
     return pairs.union(pairs.select("lang", "context", "term", "n"))
 
 

@@ -205,6 +205,12 @@ def test_theme_shares_add_up(spark, mixed_dir):
     assert sum(row.share for row in rows) == pytest.approx(1)
 
 
+def test_every_copy_of_a_text_counts_towards_its_contexts(spark):
+    posts = english_posts(spark, ["a b c"] * 3 + ["B a", "c", None])
+    pairs = [("a", "b", 4), ("b", "a", 4), ("b", "c", 3), ("c", "b", 3)]
+    assert_same_rows(related_terms.context_counts(posts, reach=1).drop("lang"), pairs)
+
+
 def test_related_terms_come_from_the_same_subject(spark, two_subjects):
     entries = [{"list_name": "l", "term": term} for term in ("Exam", "rent", "loan", "unused", "")]
     watch_terms = table(spark, "watch_terms", entries)
