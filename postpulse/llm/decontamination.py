@@ -106,11 +106,12 @@ def _windows(texts: DataFrame) -> DataFrame:
 
 def _with_content(windows: DataFrame, *kept: str) -> DataFrame:
     """Each window's ``tokens`` and ``values``, and as ``key`` a hash of those that must match."""
+    values = F.slice("lowered", "at", "width")
     content = windows.select(
         *kept,
         "at",
         F.slice("template", "at", "width").alias("tokens"),
-        F.slice("lowered", "at", "width").alias("values"),
+        F.transform(values, lambda word: F.regexp_replace(word, r"[\s-]+", " ")).alias("values"),
     )
     decisive = F.when(_is_template(), F.col("tokens")).otherwise(F.col("values"))
     return with_computed(content, key=F.xxhash64(decisive))

@@ -43,12 +43,13 @@ _IDEOGRAPHS = r"぀-ヿ一-鿿"
 _WORD = rf"[\p{{L}}\p{{M}}&&[^{_IDEOGRAPHS}]]+|\p{{N}}(?:[\p{{N}}.,]*\p{{N}})?|[{_IDEOGRAPHS}]"
 
 # Slot values of several words: "twenty-five", "3 million", "one hundred and six"; "Mary Ann Lee".
+_JOINT = r"(?:[ \n]++|-)"
 _NUMERAL = rf"(?i:{any_term_pattern(NUMBER_WORDS)})(?!\p{{L}})"
-_NUMERAL_JOINT = "(?i:(?<=hundred|thousand) and)?[ -]"
+_NUMERAL_JOINT = f"(?i:(?<=hundred|thousand){_JOINT}and)?{_JOINT}"
 _LONG_NUMBER = rf"(?:\d++(?:\.\d++)?|{_NUMERAL})(?:{_NUMERAL_JOINT}{_NUMERAL}){{1,12}}"
 _CAPITALISED = r"\p{Lu}\p{Ll}[\p{L}\p{M}]*+"
 _NAME = rf"(?!(?i:{any_term_pattern(_LISTED)})(?!\p{{L}})){_CAPITALISED}"
-_FULL_NAME = rf"(?={_CAPITALISED}[ -]\p{{Lu}}){_NAME}(?:[ -]{_NAME}){{1,2}}"
+_FULL_NAME = rf"(?={_CAPITALISED}{_JOINT}\p{{Lu}}){_NAME}(?:{_JOINT}{_NAME}){{1,2}}"
 
 
 def words_of(text: Column) -> Column:
@@ -56,8 +57,8 @@ def words_of(text: Column) -> Column:
 
     A numeral of several words is one element, and so is a name of up to three.
     """
-    spaced = F.regexp_replace(text, r"\s{2,}|[\t-\r]", " ")
-    return F.regexp_extract_all(spaced, F.lit(f"{_LONG_NUMBER}|{_FULL_NAME}|{_WORD}"), 0)
+    # Taking the common separators along saves trying every alternative at each of them.
+    return F.regexp_extract_all(text, F.lit(f"({_LONG_NUMBER}|{_FULL_NAME}|{_WORD})[ ,.]*+"), 1)
 
 
 def canonical(word: Column, lowered: Column) -> Column:
@@ -71,11 +72,10 @@ def canonical(word: Column, lowered: Column) -> Column:
         .when(lowered.isin(PRONOUNS), PRONOUNS[0])
         .otherwise(lowered)
     )
-    last_word = F.substring_index(F.substring_index(lowered, " ", -1), "-", -1)
-    phrase = F.when(last_word.isin(NUMBER_WORDS), NUMBER).otherwise(NAME)
+    phrase = F.when(word.rlike(rf"{_JOINT}{_NUMERAL}\z"), NUMBER).otherwise(NAME)
     return (
         F.when(lowered.isin(_LISTED), listed)
-        .when(word.contains(" ") | word.contains("-"), phrase)
+        .when(word.contains(" ") | word.contains("\n") | word.contains("-"), phrase)
         # Most words start with a to z, and need no regular expression.
         .when((word >= "a") & (word < "{"), lowered)
         .when(word.rlike(r"^\p{Lu}\p{L}*?\p{Ll}"), NAME)
