@@ -19,7 +19,7 @@ from postpulse.llm.arrays import list_array
 from postpulse.llm.corpus import TEXT_KEY, boxed, store, store_result, text_key, unboxed, valid_text
 from postpulse.llm.spans import SPANS_DDL, SPANS_TYPE, Span, as_tuples, merged, outside
 
-MIN_UNIT_CHARS = 30
+MIN_SENTENCE_CHARS = 30
 MIN_PASSAGE_CHARS = 100
 
 _SEPARATORS = {"line": re.compile(r"\r\n?|\n"), "paragraph": re.compile(r"\n\s*\n")}
@@ -36,15 +36,16 @@ def remove_repeated_units(
     docs: DataFrame,
     unit: str = "line",
     rank_by: str | None = None,
-    min_unit_chars: int = MIN_UNIT_CHARS,
+    min_sentence_chars: int = MIN_SENTENCE_CHARS,
     min_passage_chars: int | None = MIN_PASSAGE_CHARS,
 ) -> DataFrame:
     """Keep the earliest occurrence of each ``line`` or ``paragraph``, and cut out the others.
 
     Units are equal if they are so after NFKC, case folding and collapsing white space. Occurrences
     rank by the column ``rank_by``, if given, then by ``doc_id`` and position, with nulls last. A
-    unit goes with its line end. Units under ``min_unit_chars`` repeat by chance, and stay. Repeated
-    sentences go where they run for ``min_passage_chars``; None leaves parts of units alone.
+    later copy goes with its line end, however short it is; blank units stay. Repeated sentences go
+    where they run for ``min_passage_chars``, or where one of ``min_sentence_chars`` comes back as a
+    unit of its own. With None for ``min_passage_chars``, only whole units are compared.
 
     Every input row comes back, with ``text`` cleaned and ``removed`` added or replaced: the removed
     runs, as ``start`` and ``end`` in characters of the input text. Null and empty texts stay as
@@ -52,7 +53,7 @@ def remove_repeated_units(
     """
     if unit not in _SEPARATORS:
         raise ValueError(f"unit must be one of {sorted(_SEPARATORS)}")
-    rules = _Rules(_SEPARATORS[unit], min_unit_chars, min_passage_chars)
+    rules = _Rules(_SEPARATORS[unit], min_sentence_chars, min_passage_chars)
 
     @F.arrow_udf(_UNITS_DDL)
     def units_of(texts: pa.Array) -> pa.Array:
@@ -65,7 +66,7 @@ def remove_repeated_units(
     ranks = [F.col(rank_by).isNull(), F.col(rank_by)] if rank_by else []
     ranked = [value.alias(f"rank_{n}") for n, value in enumerate(ranks)]
     units = docs.select(*ranked, *text_key(*ranks), F.inline(units_of(valid_text())))
-    per_text = store_result("repeats", _later_occurrences, units)
+    per_text = store_result("repeats", _later_occurrences, units, min_sentence_chars)
 
     rows = boxed(docs, *ranks).join(per_text, TEXT_KEY, "left")
     touched = F.when(F.col("repeats").isNotNull(), valid_text("row.text"))
@@ -80,14 +81,20 @@ def normalise(unit: str) -> str:
     return " ".join(unicodedata.normalize("NFKC", unit).casefold().split())
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """Each text's ``repeats``. A task sends on only one candidate for first per digest."""
+def _later_occurrences(units: DataFrame, min_sentence_chars: int) -> DataFrame:
+    """Each text's ``repeats``. A task sends on only one row of candidates for first per digest."""
     units = store(units, "units")
     place = F.struct(*(name for name in units.columns if name not in _UNIT_FIELDS), "start")
-    firsts = units.groupBy(*_DIGEST).agg(F.min(place).alias("first"), F.count("*").alias("n"))
+    firsts = units.groupBy(*_DIGEST).agg(
+        F.min(place).alias("first"),
+        F.min(F.when(F.col("is_whole"), place)).alias("first_whole"),
+        F.count("*").alias("n"),
+    )
     repeated = store(firsts.where(F.col("n") > 1).drop("n"), "first_units")
     later = units.join(repeated, _DIGEST).where(place != F.col("first")).groupBy(*TEXT_KEY)
-    return later.agg(F.collect_set(F.struct("start", "end", "is_whole")).alias("repeats"))
+    is_long = F.col("end") - F.col("start") >= min_sentence_chars
+    is_whole = (F.col("is_whole") & ((place != F.col("first_whole")) | is_long)).alias("is_whole")
+    return later.agg(F.collect_set(F.struct("start", "end", is_whole)).alias("repeats"))
 
 
 def _parts(text: str, separator: re.Pattern, start: int, end: int) -> list[Span]:
@@ -99,15 +106,15 @@ def _parts(text: str, separator: re.Pattern, start: int, end: int) -> list[Span]
 @dataclass(frozen=True)
 class _Rules:
     separator: re.Pattern
-    min_unit_chars: int
+    min_sentence_chars: int
     min_passage_chars: int | None
 
     def units(self, text: str) -> Iterator[tuple[str, int, int, bool]]:
-        """The normal form and span of each unit, and whether it may be removed on its own."""
+        """The normal form and span of each unit and sentence, and whether it is a whole unit."""
         for start, end in _parts(text, self.separator, 0, len(text)):
             if not (whole := normalise(text[start:end])):
                 continue
-            yield whole, start, end, len(whole) >= self.min_unit_chars
+            yield whole, start, end, True
             if self.min_passage_chars is not None:
                 inner = (span for span in self.sentences(text, start, end) if span != (start, end))
                 yield from ((normalise(text[a:b]), a, b, False) for a, b in inner)
@@ -116,7 +123,7 @@ class _Rules:
         """Each sentence, and its part from an inner capital, where a pasted passage may begin."""
         for first, last in _parts(text, _SENTENCE_END, start, end):
             yield first, last
-            for space in _MAYBE_CAPITAL.finditer(text, first + 1, last - self.min_unit_chars):
+            for space in _MAYBE_CAPITAL.finditer(text, first + 1, last - self.min_sentence_chars):
                 if space[0].isupper() and not text[first : space.start()].isspace():
                     yield space.start() + 1, last
                     break

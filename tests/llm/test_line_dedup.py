@@ -15,7 +15,7 @@ def test_lines_go_as_in_one_pass_over_the_sample_documents(spark, sample_dir):
     for row in sorted(read_rows(sample_dir, "documents"), key=lambda row: row["doc_id"]):
         kept = []
         for line in re.findall(r"[^\r\n]*(?:\r\n?|\n|\Z)", row["text"]):
-            if normalise(line) not in seen or len(normalise(line)) < 30:
+            if normalise(line) not in seen or not normalise(line):
                 kept.append(line)
             seen.add(normalise(line))
         expected.append((row["doc_id"], "".join(kept)))
@@ -40,7 +40,7 @@ def test_variants_and_pasted_passages_go_with_their_offsets(spark):
     n, start = len(NOTICE), len(before) + 1
     assert changed == {
         1: (f"Yes.\n{NOTICE}\n", [(n + 6, 2 * n + 6)]),
-        2: ("😀 own\r\nYes.\nend", [(7, n + 11)]),
+        2: ("😀 own\r\nend", [(7, n + 16)]),
         None: ("", [(0, n)]),
         4: (f"{before} {after} Yes.", [(start, start + len(passage) + 1)]),
     }
@@ -50,8 +50,15 @@ def test_variants_and_pasted_passages_go_with_their_offsets(spark):
     assert keeps_other_columns(found)
 
 
+def test_a_short_line_stays_only_where_it_is_first_a_line(spark):
+    rows = [(0, "Ours. All rights reserved. Ask us.")]
+    rows += [(i, f"own {i}\n\nAll rights reserved.\n-\n") for i in (1, 2, 3)]
+    cleaned = remove_repeated_units(corpus(spark, rows)).select("doc_id", "text")
+    assert_same_rows(cleaned, [*rows[:2], (2, "own 2\n\n"), (3, "own 3\n\n")])
+
+
 def test_the_best_ranked_paragraph_stays(spark):
     rows = [(i, f"own {i}\n\n{NOTICE}\nand more\n \nrest") for i in range(3)] + [(3, NOTICE)]
     docs = corpus(spark, rows).withColumn("start", F.when(F.col("doc_id") > 0, -F.col("doc_id")))
     cleaned = remove_repeated_units(docs, "paragraph", rank_by="start").select("doc_id", "text")
-    assert_same_rows(cleaned, [(0, "own 0\n\nrest"), (1, "own 1\n\nrest"), *rows[2:]])
+    assert_same_rows(cleaned, [(0, "own 0\n\n"), (1, "own 1\n\n"), *rows[2:]])
