@@ -11,7 +11,6 @@ K1, B = 1.2, 0.75
 FREQUENCY_BUCKETS = 1 << 20
 
 _TERM_BITS = 40
-_FIRST_QUERY_TERMS = 32
 
 
 def term_counts(texts: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -51,25 +50,19 @@ class ShardIndex:
         list_size[by_term] = np.repeat(sizes, sizes)
         is_shared = list_size > 1
         self._list_start, self._list_size = list_start[is_shared], list_size[is_shared]
-        self._query_weights = weights[is_shared]
         self._query_bounds = np.searchsorted(docs[is_shared], np.arange(len(texts) + 1))
 
     def neighbours(self, seed: int, is_unused: np.ndarray) -> Iterator[int]:
         """The unused texts that share a term with ``seed``, best score first, ties in order.
 
-        The query is the seed's weightiest terms. When its hits run out it is widened, at last to
-        all terms. The caller marks each text that it takes as used.
+        The query is all of the seed's terms. The caller marks each text that it takes as used.
         """
         first, last = self._query_bounds[seed : seed + 2]
-        terms = first + np.argsort(-self._query_weights[first:last], kind="stable")
-        asked = 0
-        while asked < len(terms):
-            asked = max(_FIRST_QUERY_TERMS, 4 * asked)
-            hits = ranges(self._list_start[terms[:asked]], self._list_size[terms[:asked]])
-            hits = hits[is_unused[self._docs[hits]]]
-            scores = np.bincount(self._docs[hits], self._weights[hits])
-            found = np.flatnonzero(scores > 0)
-            yield from found[np.argsort(-scores[found], kind="stable")]
+        hits = ranges(self._list_start[first:last], self._list_size[first:last])
+        hits = hits[is_unused[self._docs[hits]]]
+        scores = np.bincount(self._docs[hits], self._weights[hits])
+        found = np.flatnonzero(scores > 0)
+        yield from found[np.argsort(-scores[found], kind="stable")]
 
 
 def _postings(texts: TextBlock, corpus: CorpusStatistics) -> Iterator[tuple[np.ndarray, ...]]:

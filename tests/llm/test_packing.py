@@ -58,9 +58,13 @@ def test_bulk_encoding_splits_at_the_same_characters_in_all_scripts():
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == plain_ids(texts)
 
 
-def test_neighbours_come_in_the_order_of_their_bm25_scores():
+@pytest.mark.parametrize(("n_terms", "lengths"), [(90, (3, 25)), (700, (300, 600))])
+def test_neighbours_come_in_the_order_of_their_bm25_scores(n_terms, lengths):
     chance = random.Random(0)
-    docs = [[f"w{chance.randrange(90)}" for _ in range(chance.randint(3, 25))] for _ in range(60)]
+    docs = [
+        [f"w{chance.randrange(n_terms)}" for _ in range(chance.randint(*lengths))]
+        for _ in range(60)
+    ]
     texts = TextBlock.of(pa.array([" ".join(words) for words in docs]))
     n_words, in_docs = sum(map(len, docs)), Counter(word for doc in docs for word in set(doc))
     buckets = term_counts(texts)[1] % FREQUENCY_BUCKETS
