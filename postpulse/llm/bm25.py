@@ -1,16 +1,30 @@
 """One shard of a BM25 inverted index (Robertson and Zaragoza, "BM25 and Beyond", 2009)."""
 
+import io
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-
-from postpulse.llm.arrays import TextBlock, count_terms, ranges, run_bounds
+import pyarrow as pa
+
+from postpulse.llm.arrays import (
+    TextBlock,
+    count_terms,
+    list_array,
+    offsets_of,
+    portions,
+    ranges,
+    run_bounds,
+)
 
 K1, B = 1.2, 0.75
 FREQUENCY_BUCKETS = 1 << 20
 
 _TERM_BITS = 40
+# These decide how a score is summed, never which terms it covers.
+_PRODUCTS_PER_POSTING = 400
+_MATRIX_CELLS = 1 << 23
+_CELLS_AT_ONCE = 1 << 20
 
 
 def term_counts(texts: TextBlock) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -35,34 +49,124 @@ class CorpusStatistics:
         return cls(idf.astype(np.float32), max(n_words, 1) / max(n_docs, 1))
 
 
+@dataclass(frozen=True)
+class Queries:
+    """Query ``i`` wants ``depths[i]`` hits for ``terms[uses[offsets[i] : offsets[i + 1]]]``."""
+
+    terms: np.ndarray
+    uses: np.ndarray
+    offsets: np.ndarray
+    depths: np.ndarray
+
+    @classmethod
+    def of(cls, term_lists: pa.Array, depths: np.ndarray) -> "Queries":
+        terms, uses = np.unique(term_lists.flatten().to_numpy(), return_inverse=True)
+        offsets = offsets_of(term_lists.value_lengths().to_numpy())
+        return cls(terms, uses.astype(np.int32), offsets, depths)
+
+
+def hit_texts(hits: np.ndarray) -> np.ndarray:
+    """A hit has its negated score above its text's number, so hits of all shards sort together."""
+    return hits & 0xFFFFFFFF
+
+
 class ShardIndex:
-    """Postings for every term that two of the shard's texts share."""
+    """Postings for every term of the shard's texts."""
 
     def __init__(self, texts: TextBlock, corpus: CorpusStatistics):
         docs, terms, weights = map(np.concatenate, zip(*_postings(texts, corpus), strict=True))
         by_term = np.argsort(terms)
-        bounds = run_bounds(terms[by_term]).astype(np.int32)
-        self._docs, self._weights = docs[by_term], weights[by_term]
+        self._bounds = run_bounds(terms[by_term]).astype(np.int32)
+        self._terms = terms[by_term[self._bounds[:-1]]]
+        self._docs = docs[by_term].astype(np.min_scalar_type(len(texts)))
+        self._weights = weights[by_term]
+        self.n_terms = np.bincount(docs, minlength=len(texts))
 
-        sizes = np.diff(bounds)
-        list_start, list_size = np.empty((2, len(docs)), np.int32)
-        list_start[by_term] = np.repeat(bounds[:-1], sizes)
-        list_size[by_term] = np.repeat(sizes, sizes)
-        is_shared = list_size > 1
-        self._list_start, self._list_size = list_start[is_shared], list_size[is_shared]
-        self._query_bounds = np.searchsorted(docs[is_shared], np.arange(len(texts) + 1))
+    def __len__(self) -> int:
+        return len(self.n_terms)
+
+    def to_bytes(self) -> bytes:
+        np.savez(buffer := io.BytesIO(), **vars(self))
+        return buffer.getvalue()
+
+    @classmethod
+    def from_bytes(cls, data: bytes) -> "ShardIndex":
+        index = cls.__new__(cls)
+        vars(index).update(np.load(io.BytesIO(data)))
+        return index
+
+    def terms_of(self, docs: np.ndarray) -> pa.Array:
+        """The list of all distinct terms for each of the ascending ``docs``."""
+        places = np.flatnonzero(np.isin(np.arange(len(self)), docs).take(self._docs))
+        terms = self._terms[np.searchsorted(self._bounds, places, "right") - 1]
+        by_doc = np.argsort(self._docs[places], kind="stable")
+        return list_array(terms[by_doc], offsets_of(self.n_terms[docs]))
 
     def neighbours(self, seed: int, is_unused: np.ndarray) -> Iterator[int]:
-        """The unused texts that share a term with ``seed``, best score first, ties in order.
+        """All texts that :meth:`search` finds for the shard's own text ``seed``."""
+        query = Queries.of(self.terms_of(np.array([seed])), np.array([len(self)]))
+        return iter(hit_texts(self.search(query, is_unused).flatten().to_numpy()))
+
+    def search(self, queries: Queries, is_unused: np.ndarray, first_number: int = 0) -> pa.Array:
+        """Each query's hits: unused texts that share a term, best score first, ties in order.
 
-        The query is all of the seed's terms. The caller marks each text that it takes as used.
+        Every term of a query counts. The texts are numbered from ``first_number``.
+        """
+        numbers = first_number + np.flatnonzero(is_unused)
+        found, counts = [], []
+        for rows, scores in self._scores(queries, is_unused):
+            # The bits of non-negative floats sort as the floats do.
+            hits = np.multiply(scores.view(np.int32), -1 << 32, dtype=np.int64)
+            hits += numbers
+            if (depth := queries.depths[rows].max()) < len(numbers):
+                hits.partition(depth)
+            hits = np.sort(hits[:, :depth])
+            is_hit = (hits < 0) & (np.arange(hits.shape[1]) < queries.depths[rows, None])
+            found.append(hits[is_hit])
+            counts.append(is_hit.sum(axis=1))
+        return list_array(np.concatenate(found), offsets_of(np.concatenate(counts)))
+
+    def _scores(
+        self, queries: Queries, is_unused: np.ndarray
+    ) -> Iterator[tuple[slice, np.ndarray]]:
+        """The scores of all unused texts, for a few queries at a time.
+
+        The terms that most pairs share are summed by a matrix product, the others by postings.
         """
-        first, last = self._query_bounds[seed : seed + 2]
-        hits = ranges(self._list_start[first:last], self._list_size[first:last])
-        hits = hits[is_unused[self._docs[hits]]]
-        scores = np.bincount(self._docs[hits], self._weights[hits])
-        found = np.flatnonzero(scores > 0)
-        yield from found[np.argsort(-scores[found], kind="stable")]
+        width, n_queries = int(is_unused.sum()), len(queries.depths)
+        docs, weights, starts, sizes = self._unused_postings(queries.terms, is_unused)
+        pairs = np.bincount(queries.uses, minlength=len(sizes)) * sizes
+        common = np.flatnonzero(pairs * _PRODUCTS_PER_POSTING > n_queries * width)
+        common = common[np.argsort(-pairs[common], kind="stable")][: _MATRIX_CELLS // (width + 1)]
+        matrix = np.zeros((len(common), width), np.float32)
+        places = ranges(starts[common], sizes[common])
+        matrix[np.repeat(np.arange(len(common)), sizes[common]), docs[places]] = weights[places]
+        matrix_row = np.full(len(sizes), -1)
+        matrix_row[common], sizes[common] = np.arange(len(common)), 0
+
+        work = offsets_of(sizes[queries.uses])[queries.offsets]
+        work += (width + len(common)) * np.arange(n_queries + 1)
+        for first, last in portions(work, _CELLS_AT_ONCE):
+            offsets = queries.offsets[first : last + 1]
+            uses = queries.uses[offsets[0] : offsets[-1]]
+            owners = np.repeat(np.arange(last - first), np.diff(offsets))
+            asked = np.zeros((last - first, len(common) + 1), np.float32)
+            asked[owners, matrix_row[uses]] = 1
+            scores = asked[:, :-1] @ matrix
+            places = ranges(starts[uses], sizes[uses])
+            cells = np.repeat(owners * width, sizes[uses]) + docs.take(places)
+            np.add.at(scores.reshape(-1), cells, weights.take(places))
+            yield slice(first, last), scores
+
+    def _unused_postings(self, terms: np.ndarray, is_unused: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The postings' places among the unused texts, their weights, and each term's range."""
+        kept = np.flatnonzero(is_unused.take(self._docs))
+        docs = (np.cumsum(is_unused, dtype=np.int32) - 1).take(self._docs.take(kept))
+        starts, ends = (
+            np.searchsorted(kept, self._bounds[np.searchsorted(self._terms, terms, side)])
+            for side in ("left", "right")
+        )
+        return docs, self._weights.take(kept), starts, ends - starts
 
 
 def _postings(texts: TextBlock, corpus: CorpusStatistics) -> Iterator[tuple[np.ndarray, ...]]:

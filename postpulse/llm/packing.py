@@ -1,8 +1,9 @@
 """Packing documents into training sequences, each filled with documents on the same subject.
 
 See Staniszewski et al., "Structured Packing in LLM Training Improves Long Context Utilization"
-(2023). Documents are routed to shards of bounded size by a min-hash of their words, so that related
-ones tend to meet. Each shard has its own BM25 index, weighted by statistics of the whole corpus.
+(2023). The BM25 index lies in shards of bounded size, weighted by statistics of the whole corpus,
+and every seed searches all of them. The search is exact, so its work grows with the square of the
+corpus. The submitting machine keeps the order, in a few numbers per document.
 """
 
 import math
@@ -19,9 +20,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postpulse.frames import literal_table
 from postpulse.llm.arrays import TextBlock, binary_array, list_array, mix, offsets_of, run_bounds
 from postpulse.llm.bm25 import FREQUENCY_BUCKETS, CorpusStatistics, ShardIndex, term_counts
-from postpulse.llm.corpus import step_settings, valid_text
+from postpulse.llm.corpus import step_settings, store, valid_text
+from postpulse.llm.filling import Filler, chains_per_shard
+from postpulse.llm.retrieval import CorpusIndex
 from postpulse.llm.tokens import BulkEncoder
 
 SEQUENCE_LENGTH = 2048
@@ -29,10 +33,14 @@ END_ID = 1
 SHARD_BYTES = 16 << 20
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_ROUTES = 1 << 16
 # What a row weighs besides its text, which bounds the rows of a shard of empty texts.
 _ROW_BYTES = 64
 _PAGE = 1 << 12
+_ENCODED = (
+    "doc_id bigint, position int, size int, weight int, has_words boolean, ids binary, "
+    "index binary, shard bigint"
+)
+_OUTLINE = ("size", "weight", "has_words")
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, "
     "offset bigint, ids binary"
@@ -48,9 +56,10 @@ def pack_documents(
 ) -> DataFrame:
     """Cut the documents' token ids into pieces that fill sequences of ``sequence_length``.
 
-    A sequence opens with a seed, whose unused BM25 neighbours fill it, best first. The neighbour
-    that does not fit is cut, and its rest seeds the next sequence, so only the last sequence of a
-    shard is short. Each id lies in exactly one piece. A piece has:
+    A sequence opens with a seed, whose unused BM25 neighbours in the whole corpus fill it, best
+    first. The neighbour that does not fit is cut, and its rest seeds the next sequence. A shard of
+    the result holds one or more such chains, whose short ends are joined, so only its last sequence
+    is short. Each id lies in exactly one piece. A piece has:
 
     - ``doc_id``, and ``doc_tokens``: its document's number of ids, ``end_id`` at the end included;
     - ``start`` in the document, ``length``, and the ``ids`` as little-endian unsigned 32-bit words;
@@ -65,24 +74,20 @@ def pack_documents(
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     encoder = BulkEncoder(path.read_text(encoding="utf-8"))
     texts = docs.select(F.col("doc_id").cast("bigint"), valid_text().alias("text"))
-    statistics, route_bytes = _measure(texts)
-    packer = _Packer(encoder, statistics, sequence_length, end_id)
-    route_starts = offsets_of(route_bytes)
-
-    @F.arrow_udf("bigint")
-    def shard_of(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        seen = defaultdict(count)
-        for text, digest in batches:
-            yield _shards(text, _draws(digest.to_pylist(), seen), route_starts, shard_bytes)
+    statistics, n_bytes = _measure(texts)
+    if not n_bytes:
+        return literal_table(docs.sparkSession, [], _PIECES)
+    n_shards = math.ceil(n_bytes / shard_bytes)
+    encoded = _encode_and_index(texts, n_shards, encoder, end_id, statistics)
+    placed = _place(encoded, n_shards, sequence_length)
 
     def pack(shard: pa.Table) -> pa.Table:
-        pieces = packer.pack(shard)
+        pieces = _pieces(shard, sequence_length)
         # Workers outlive their tasks, and Arrow would otherwise keep a shard's worth of buffers.
         pa.default_memory_pool().release_unused()
         return pieces
 
-    routed = texts.withColumn("shard", shard_of("text", F.xxhash64("doc_id", "text")))
-    return routed.groupBy("shard").applyInArrow(pack, _PIECES)
+    return placed.repartition(n_shards, "shard").groupBy("shard").applyInArrow(pack, _PIECES)
 
 
 def padded_sequences(
@@ -103,22 +108,22 @@ def padded_sequences(
     )
 
 
-def _measure(texts: DataFrame) -> tuple[CorpusStatistics, np.ndarray]:
-    """The BM25 statistics and the bytes on each route: counters of fixed size, summed by page."""
+def _measure(texts: DataFrame) -> tuple[CorpusStatistics, int]:
+    """The BM25 statistics and the bytes of all rows: counters of fixed size, summed by page."""
     schema = "page int, counters array<bigint>"
     partial_sums = texts.select("text").mapInArrow(_count, schema)
     with step_settings(texts.sparkSession):
         pages = partial_sums.repartition("page").mapInArrow(_add_pages, schema).toArrow()
-    counters, frequencies, route_bytes, totals = _new_counters()
+    counters, frequencies, totals = _new_counters()
     for page, values in _pages_in(pages.to_batches()):
         counters[page] = values
-    return CorpusStatistics.of(frequencies, *totals[:2]), route_bytes
+    return CorpusStatistics.of(frequencies, *totals[:2]), int(totals[2])
 
 
 def _new_counters() -> tuple[np.ndarray, ...]:
-    """Pages of zeros, and views of them: term frequencies, route sizes and totals."""
-    counters = np.zeros(FREQUENCY_BUCKETS + _ROUTES + _PAGE, np.int64)
-    return counters.reshape(-1, _PAGE), *np.split(counters, [FREQUENCY_BUCKETS, -_PAGE])
+    """Pages of zeros, and views of them: term frequencies and totals."""
+    counters = np.zeros(FREQUENCY_BUCKETS + _PAGE, np.int64)
+    return counters.reshape(-1, _PAGE), *np.split(counters, [FREQUENCY_BUCKETS])
 
 
 def _as_pages(counters: np.ndarray) -> pa.RecordBatch:
@@ -134,13 +139,11 @@ def _pages_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarr
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counters, frequencies, route_bytes, totals = _new_counters()
+    counters, frequencies, totals = _new_counters()
     for block in chain.from_iterable(TextBlock.of(batch["text"]).blocks() for batch in batches):
-        docs, terms, counts = term_counts(block)
+        _, terms, counts = term_counts(block)
         np.add.at(frequencies, terms % FREQUENCY_BUCKETS, 1)
-        routes = _routes(len(block), docs, terms)
-        np.add.at(route_bytes, routes, np.diff(block.offsets) + _ROW_BYTES)
-        totals[:2] += len(block), counts.sum()
+        totals[:3] += len(block), counts.sum(), len(block.data) + _ROW_BYTES * len(block)
     yield _as_pages(counters)
 
 
@@ -151,14 +154,6 @@ def _add_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield _as_pages(counters)
 
 
-def _routes(n_docs: int, docs: np.ndarray, terms: np.ndarray) -> np.ndarray:
-    """A min-hash of each document's words: the more two documents share, the likelier it agrees."""
-    least = run_bounds(docs)[:-1]
-    routes = np.zeros(n_docs, np.int64)
-    routes[docs[least]] = terms[least] % _ROUTES
-    return routes
-
-
 def _draws(digests: list[int], seen: defaultdict[int, count]) -> np.ndarray:
     """A non-negative random number for each row, which differs even between equal rows.
 
@@ -171,69 +166,98 @@ def _draws(digests: list[int], seen: defaultdict[int, count]) -> np.ndarray:
     return (mixed >> np.uint64(1)).astype(np.int64)
 
 
-def _shards(
-    texts: pa.Array, draws: np.ndarray, route_starts: np.ndarray, shard_bytes: int
-) -> pa.Array:
-    """Lay the routes end to end, cut them into equal shards, and scatter each route's documents.
-
-    A route that holds a third of the corpus thus spreads over a third of the shards.
-    """
-    found = [_routes(len(block), *term_counts(block)[:2]) for block in TextBlock.of(texts).blocks()]
-    routes = np.concatenate([np.empty(0, np.int64), *found])
-    places = route_starts[routes] + draws % np.maximum(np.diff(route_starts)[routes], 1)
-    total = max(int(route_starts[-1]), 1)
-    return pa.array(places // math.ceil(total / math.ceil(total / shard_bytes)))
-
+def _encode_and_index(
+    texts: DataFrame, n_shards: int, encoder: BulkEncoder, end_id: int, statistics: CorpusStatistics
+) -> DataFrame:
+    """Store each document's ``ids`` in a shard, and the shard's ``index`` in its first row."""
 
-@dataclass(frozen=True)
-class _Packer:
-    encoder: BulkEncoder
-    statistics: CorpusStatistics
-    sequence_length: int
-    end_id: int
+    @F.arrow_udf("bigint")
+    def shard_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        seen = defaultdict(count)
+        for digests in batches:
+            yield pa.array(_draws(digests.to_pylist(), seen) % n_shards)
 
-    def pack(self, shard: pa.Table) -> pa.Table:
+    def encode(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        texts = TextBlock.of(shard["text"].combine_chunks())
-        ids, offsets = self.encoder.encode(texts)
+        block = TextBlock.of(shard["text"].combine_chunks())
+        ids, offsets = encoder.encode(block)
         pa.default_memory_pool().release_unused()
-        ids = np.insert(ids, offsets[1:], self.end_id)
+        ids = np.insert(ids, offsets[1:], end_id)
         offsets += np.arange(len(offsets))
-        sizes = np.diff(offsets)
-
-        order = _fill_order(ShardIndex(texts, self.statistics), sizes, self.sequence_length)
-        stream = np.concatenate([ids[offsets[doc] : offsets[doc + 1]] for doc in order])
-        doc_starts = offsets_of(sizes[order])
-        cuts = np.union1d(doc_starts, np.arange(0, len(stream), self.sequence_length))
-        place = np.searchsorted(doc_starts, cuts[:-1], "right") - 1
-        sequence, offset = np.divmod(cuts[:-1], self.sequence_length)
+        index = ShardIndex(block, statistics)
         return pa.table(
             {
-                "doc_id": shard["doc_id"].take(order[place]),
-                "start": cuts[:-1] - doc_starts[place],
-                "length": np.diff(cuts),
-                "doc_tokens": sizes[order[place]],
-                "sequence_id": (shard["shard"][0].as_py() << 32) + sequence,
-                "offset": offset,
-                "ids": binary_array(stream, 4 * cuts),
+                "doc_id": shard["doc_id"],
+                "position": np.arange(len(block), dtype=np.int32),
+                "size": np.diff(offsets).astype(np.int32),
+                "weight": (np.diff(block.offsets) + _ROW_BYTES).astype(np.int32),
+                "has_words": index.n_terms > 0,
+                "ids": binary_array(ids, 4 * offsets),
+                "index": pa.array([index.to_bytes(), *[None] * (len(block) - 1)]),
+                "shard": shard["shard"],
             }
         )
 
+    dealt = texts.withColumn("shard", shard_of(F.xxhash64("doc_id", "text")))
+    shards = dealt.repartition(4 * n_shards, "shard").groupBy("shard")
+    return store(shards.applyInArrow(encode, _ENCODED), "encoded", "shard")
 
-def _fill_order(index: ShardIndex, sizes: np.ndarray, sequence_length: int) -> np.ndarray:
-    """The order in which documents enter the sequences.
 
-    A seed that has run out of neighbours gives way to the first unused document.
-    """
-    is_unused = np.ones(len(sizes), bool)
-    unused = (doc for doc in range(len(sizes)) if is_unused[doc])
-    order, filled, neighbours = [], 0, iter(())
-    for _ in sizes:
-        neighbour = next(neighbours, None)
-        doc = next(unused) if neighbour is None else neighbour
-        order.append(doc)
-        is_unused[doc] = False
-        if neighbour is None or filled == 0 or filled + sizes[doc] > sequence_length:
-            neighbours = index.neighbours(doc, is_unused)
-        filled = (filled + sizes[doc]) % sequence_length
-    return np.array(order)
+def _place(encoded: DataFrame, n_shards: int, sequence_length: int) -> DataFrame:
+    """Each document's ``place`` in a chain of sequences, and the ``shard`` of that chain."""
+    shards = encoded.where(F.col("position") == 0).select("shard", "index")
+    starts, sizes, weights, has_words = _outline(encoded, n_shards)
+    per_shard = chains_per_shard(sizes, sequence_length, n_shards)
+    filler = Filler(sizes, weights, has_words, sequence_length)
+    places = filler.places(n_shards * per_shard, CorpusIndex(shards, starts).search)
+    shared = encoded.sparkSession.sparkContext.broadcast(places)
+
+    @F.arrow_udf("bigint")
+    def place_of(shard: pa.Array, position: pa.Array) -> pa.Array:
+        return pa.array(shared.value[starts[shard.to_numpy()] + position.to_numpy()])
+
+    placed = encoded.select("doc_id", "ids", place_of("shard", "position").alias("place"))
+    return placed.withColumn("shard", F.floor(F.shiftright("place", 32) / per_shard))
+
+
+def _outline(encoded: DataFrame, n_shards: int) -> tuple[np.ndarray, ...]:
+    """The number of each shard's first document, and the ``_OUTLINE`` of all in that order."""
+    rows = F.sort_array(F.collect_list(F.struct("position", *_OUTLINE)))
+    per_shard = encoded.groupBy("shard").agg(*(rows[name].alias(name) for name in _OUTLINE))
+    with step_settings(encoded.sparkSession):
+        found = per_shard.toArrow().sort_by("shard")
+    lists = [found[name].combine_chunks() for name in _OUTLINE]
+    counts = np.zeros(n_shards, np.int64)
+    counts[found["shard"].to_numpy()] = lists[0].value_lengths()
+    return offsets_of(counts), *(each.flatten().to_numpy(zero_copy_only=False) for each in lists)
+
+
+def _pieces(shard: pa.Table, sequence_length: int) -> pa.Table:
+    """Lay out the full sequences of the shard's chains, and then their short ends, joined."""
+    shard = shard.sort_by("place")
+    block = TextBlock.of(shard["ids"].combine_chunks())
+    ids, doc_starts = block.data.view("<u4"), block.offsets // 4
+    chain_starts = doc_starts[run_bounds(shard["place"].to_numpy() >> 32)]
+    end_starts = chain_starts[1:] - np.diff(chain_starts) % sequence_length
+    parts = np.union1d(doc_starts, end_starts)
+    is_end = parts[:-1] >= end_starts[np.searchsorted(chain_starts, parts[:-1], "right") - 1]
+    order = np.argsort(is_end, kind="stable")
+
+    stream = np.concatenate([ids[parts[part] : parts[part + 1]] for part in order])
+    part_starts = offsets_of(np.diff(parts)[order])
+    cuts = np.union1d(part_starts, np.arange(0, len(stream), sequence_length))
+    part = np.searchsorted(part_starts, cuts[:-1], "right") - 1
+    sources = parts[order[part]] + cuts[:-1] - part_starts[part]
+    doc = np.searchsorted(doc_starts, sources, "right") - 1
+    sequence, offset = np.divmod(cuts[:-1], sequence_length)
+    return pa.table(
+        {
+            "doc_id": shard["doc_id"].take(doc),
+            "start": sources - doc_starts[doc],
+            "length": np.diff(cuts),
+            "doc_tokens": np.diff(doc_starts)[doc],
+            "sequence_id": (shard["shard"][0].as_py() << 32) + sequence,
+            "offset": offset,
+            "ids": binary_array(stream, 4 * cuts),
+        }
+    )

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from postpulse.llm import queries
+from postpulse.llm import filling, queries
 from postpulse.llm.arrays import TextBlock
 from postpulse.llm.bm25 import FREQUENCY_BUCKETS, CorpusStatistics, ShardIndex, term_counts
 from postpulse.llm.packing import DEFAULT_TOKENIZER, pack_documents, padded_sequences
@@ -111,6 +111,60 @@ def test_a_sequence_keeps_to_one_subject(spark):
     assert len(found) > 60 and sum(len(subjects) > 1 for subjects in found.values()) <= 6
 
 
+@pytest.mark.parametrize("shallow", [False, True])
+def test_each_neighbour_is_the_best_unused_one_of_all_shards(spark, monkeypatch, shallow):
+    if shallow:
+        sizes = {"_SEEDS_AT_ONCE": 24, "_LEAST_DEPTH": 4, "_LEAST_HITS": 96}
+        for name, value in (sizes | {"_SEQUENCES_PER_CHAIN": 1}).items():
+            monkeypatch.setattr(filling, name, value)
+    chance = random.Random(0)
+    docs = [[f"w{chance.randrange(300)}" for _ in range(20 + i)] for i in range(80)]
+    rows = [(i, " ".join(words).ljust(600 + i, ".")) for i, words in enumerate(docs)]
+    plans, plan = [], filling.Filler.places
+
+    def recorded(filler, *arguments):
+        places = plan(filler, *arguments)
+        plans.append(places[np.argsort(filler._weights)])
+        return places
+
+    monkeypatch.setattr(filling.Filler, "places", recorded)
+    pieces = pack_documents(corpus(spark, rows), sequence_length=512, shard_bytes=7500).collect()
+    ids = [[*ids, 1] for ids in plain_ids(text for _, text in rows)]
+    assert assert_gapless(pieces, "doc_id", "start") == dict(enumerate(map(len, ids)))
+    assert all(p.ids == np.uint32(ids[p.doc_id][p.start :][: p.length]).tobytes() for p in pieces)
+    filled = assert_gapless(pieces, "sequence_id", "offset")
+    assert all(n == 512 or sequence + 1 not in filled for sequence, n in filled.items())
+
+    counts = np.array([[doc.count(f"w{n}") for n in range(300)] for doc in docs])
+    in_docs, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log1p((80.5 - in_docs) / (in_docs + 0.5))
+    weights = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    scores = (counts > 0) @ weights.T
+    chains, turns = np.divmod(plans[0], 1 << 32)
+    offsets = {piece.doc_id: piece.offset for piece in pieces if piece.start == 0}
+    in_full_sequences = np.bincount(chains, list(map(len, ids))) // 512 * 512
+    seeds, taken = {}, Counter()
+    for doc in np.argsort(turns):
+        chain, offset = chains[doc], taken[chains[doc]] % 512
+        if chain in seeds:
+            assert scores[seeds[chain], doc] == pytest.approx(scores[seeds[chain]].max())
+        assert offsets[doc] == offset or taken[chain] >= in_full_sequences[chain]
+        if offset == 0 or offset + len(ids[doc]) > 512:
+            seeds[chain] = doc
+        taken[chain] += len(ids[doc])
+        scores[:, doc] = 0
+
+
+def test_a_seed_finds_its_copy_in_any_shard(spark):
+    rows = [(i, f"a{i // 2} b{i // 2} c{i // 2}") for i in range(400)]
+    rows = [(i, f"{text} {' '.join(f'w{n}' for n in range(40))}") for i, text in rows]
+    pieces = pack_documents(corpus(spark, rows), sequence_length=1 << 14, shard_bytes=10_000)
+    found = defaultdict(list)
+    for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
+        found[piece.sequence_id].append(piece.doc_id // 2)
+    assert len(found) >= 8 and all(texts[0] == texts[1] for texts in found.values())
+
+
 def test_copies_of_one_row_are_spread_over_the_shards(spark):
     pieces = pack_documents(corpus(spark, [(None, None)] * 900), shard_bytes=64 * 150).collect()
     sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
