@@ -39,8 +39,8 @@ def find_leaks(
     The result has ``doc_id``, ``item_id``, ``coverage`` (the share of the item's windows found)
     and ``changed_slots`` (0 for a literal copy), and the document's key. A window with fewer than
     ``MIN_PLAIN_WORDS`` plain words fits too many texts as a template, so it matches only literally,
-    and not at all in an item shorter than ``window``. Null and empty texts match nothing. Items
-    with equal texts are reported under their least id, and equal rows once.
+    however short its item is. Texts without words match nothing. Items with equal texts are
+    reported under their least id, and equal rows once.
     """
     enough = max(1, min_tokens - window + 1)
     items, seen = store_and_measure(
@@ -134,7 +134,7 @@ def _item_windows(benchmark: DataFrame, window: int, enough: int) -> DataFrame:
     windows = _with_content(_windows(texts), "item_id", "variant", "width", "digest")
     item = Window.partitionBy("item_id", "variant")
     templates = F.sort_array(F.collect_set(F.when(_is_template(), F.col("at"))).over(item))
-    return windows.where(_is_template() | (F.col("width") == window)).withColumns(
+    return windows.where(F.col("width") > 0).withColumns(
         {"n_windows": F.count("*").over(item), "templates": F.slice(templates, 1, enough)}
     )
 

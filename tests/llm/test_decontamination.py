@@ -67,6 +67,17 @@ def test_an_item_made_of_slots_is_found_only_literally(spark):
     assert leaks_of(spark, item, texts) == {0: 0, 1: 0}
 
 
+@pytest.mark.parametrize(
+    ("item", "other"),
+    [
+        ("Who painted Mona Lisa?", "Who painted Blue Harbour?"),
+        ("Convert 72 miles to kilometers", "Convert 15 miles to kilometers"),
+    ],
+)
+def test_a_short_item_with_few_plain_words_is_found_literally(spark, item, other):
+    assert leaks_of(spark, item, [item, item.lower(), other]) == {0: 0, 1: 0}
+
+
 def test_a_list_of_numbers_neither_hides_nor_fakes_the_question_before_it(spark):
     question = "what is the median: {}".format
     item = question("1 2 3 4 5 6 7 8 9 10 11 12")
