@@ -72,14 +72,27 @@ def term_profiles(counts: DataFrame, totals: DataFrame, terms: DataFrame, size:
     )
 
 
-def nearest_terms(wanted: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """For each profile in ``wanted``, the ``k`` other ones of the greatest cosine similarity."""
-    others = candidates.select("lang", "context", "term", "weight")
+def nearest_terms(
+    wanted: DataFrame, candidates: DataFrame, k: int, through: Column | None = None
+) -> DataFrame:
+    """For each profile in ``wanted``, the ``k`` other ones of the greatest cosine similarity.
+
+    ``through`` picks the contexts by which a candidate can be found; by default, all of them. A
+    pair that was found is scored over both whole profiles.
+    """
+    others = candidates.withColumnsRenamed({"term": "candidate", "weight": "other_weight"})
+    own = wanted.select("lang", "term", "context", "weight")
+    pairs = (
+        (others if through is None else others.where(through))
+        .join(own, ["lang", "context"])
+        .where(F.col("term") != F.col("candidate"))
+        .select("lang", "term", "candidate")
+        .distinct()
+    )
     similarity = F.round(F.sum(F.col("weight") * F.col("other_weight")), 6)
     scored = (
-        others.toDF("lang", "context", "candidate", "other_weight")
-        .join(wanted, ["lang", "context"])
-        .where(F.col("term") != F.col("candidate"))
+        pairs.join(own, ["lang", "term"])
+        .join(others, ["lang", "candidate", "context"])
         .groupBy("lang", "term", "candidate")
         .agg(similarity.alias("similarity"))
     )
@@ -113,8 +126,9 @@ def suggest_terms(
     terms = terms.where(F.col("is_asked") | F.col("is_candidate"))
     profiles = materialize(term_profiles(counts, totals, terms, strong_contexts), "term_profiles")
     known = watched.select(F.col("term").alias("candidate"), F.lit(True).alias("is_watched"))
+    wanted, candidates = profiles.where("is_asked"), profiles.where("is_candidate")
     return (
-        nearest_terms(profiles.where("is_asked"), profiles.where("is_candidate AND is_strong"), k)
+        nearest_terms(wanted, candidates, k, through=F.col("is_strong"))
         .join(known, "candidate", "left")
         .fillna(False, ["is_watched"])
         .select("term", "lang", "rank", "candidate", "similarity", "is_watched")

@@ -221,6 +221,16 @@ def test_related_terms_come_from_the_same_subject(spark, two_subjects):
         assert row.is_watched == (row.candidate in ("rent", "loan"))
 
 
+def test_terms_in_the_same_strong_and_weak_contexts_have_a_cosine_of_one(spark):
+    contexts = ["tomorrow"] * 30 + ["grade"]
+    texts = [f"{term} {context}" for term in ("exam", "quiz") for context in contexts]
+    rows = [("en", text) for text in texts + ["rent loan"] * 200]
+    posts = literal_table(spark, rows, "lang string, text string")
+    watch_terms = table(spark, "watch_terms", [{"list_name": "l", "term": "exam"}])
+    found = related_terms.suggest_terms(posts, watch_terms).select("candidate", "similarity")
+    assert_same_rows(found, [("quiz", 1.0)])
+
+
 def test_suggestions_keep_to_one_language_and_cover_rare_terms(spark, sample_dir):
     rows = related_terms.related_watch_terms(spark, sample_dir).collect()
     for_stress = {row.candidate for row in rows if row.term == "stress"}
