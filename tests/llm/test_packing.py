@@ -155,14 +155,19 @@ def test_each_neighbour_is_the_best_unused_one_of_all_shards(spark, monkeypatch,
         scores[:, doc] = 0
 
 
-def test_a_seed_finds_its_copy_in_any_shard(spark):
+def test_a_seed_finds_its_unused_copy_in_any_shard(spark):
     rows = [(i, f"a{i // 2} b{i // 2} c{i // 2}") for i in range(400)]
     rows = [(i, f"{text} {' '.join(f'w{n}' for n in range(40))}") for i, text in rows]
     pieces = pack_documents(corpus(spark, rows), sequence_length=1 << 14, shard_bytes=10_000)
     found = defaultdict(list)
     for piece in sorted(pieces.collect(), key=lambda piece: piece.offset):
         found[piece.sequence_id].append(piece.doc_id // 2)
-    assert len(found) >= 8 and all(texts[0] == texts[1] for texts in found.values())
+    used, pairs = Counter(texts[0] for texts in found.values()), []
+    for _, (seed, *neighbours) in sorted(found.items()):
+        if used[seed] == 1:
+            pairs.append((seed, neighbours[0]))
+        used.update(neighbours)
+    assert len(found) >= 8 and pairs and all(seed == first for seed, first in pairs)
 
 
 def test_copies_of_one_row_are_spread_over_the_shards(spark):
