@@ -11,10 +11,12 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from postpulse.llm import filling, queries
+from postpulse.frames import literal_table
+from postpulse.llm import filling, packing, queries
 from postpulse.llm.arrays import TextBlock
 from postpulse.llm.bm25 import FREQUENCY_BUCKETS, CorpusStatistics, ShardIndex, term_counts
 from postpulse.llm.packing import DEFAULT_TOKENIZER, pack_documents, padded_sequences
+from postpulse.llm.retrieval import CorpusIndex
 from postpulse.llm.tokens import BulkEncoder
 from tests.helpers import read_rows
 from tests.llm.corpora import corpus, odd_rows, prose
@@ -170,6 +172,46 @@ def test_a_seed_finds_its_unused_copy_in_any_shard(spark):
     assert len(found) >= 8 and pairs and all(seed == first for seed, first in pairs)
 
 
+@pytest.mark.parametrize("language_of", [lambda i: i % 3, lambda i: i // 200])
+def test_hits_from_shares_of_all_shards_have_no_gaps(spark, language_of):
+    chance = np.random.default_rng(0)
+    docs = [
+        [0, *(300 * language_of(i) + chance.zipf(1.3, 20 + i % 150) % 300)] for i in range(600)
+    ]
+    texts = TextBlock.of(pa.array([" ".join(f"w{n}" for n in doc) for doc in docs]))
+    frequencies = np.bincount(term_counts(texts)[1] % FREQUENCY_BUCKETS, None, FREQUENCY_BUCKETS)
+    statistics = CorpusStatistics.of(frequencies, 600, sum(map(len, docs)))
+    indexes = [ShardIndex(texts.part(n, n + 100), statistics) for n in range(0, 600, 100)]
+    rows = [(shard, index.to_bytes()) for shard, index in enumerate(indexes)]
+    shards = literal_table(spark, rows, "shard bigint, index binary")
+    is_unused = np.arange(600) % 2 == 1
+    depths = {seed: 301 if seed % 100 == 0 else 60 for seed in range(0, 600, 2)}
+    found = CorpusIndex(shards, np.arange(0, 601, 100)).search(depths, is_unused)
+
+    counts = np.array([np.bincount(doc, minlength=900) for doc in docs])
+    in_docs, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log1p((600.5 - in_docs) / (in_docs + 0.5))
+    weights = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    scores = (counts > 0) @ weights.T
+    assert found.keys() == depths.keys()
+    for seed, (hits, are_all) in found.items():
+        best = np.sort(scores[seed, is_unused])[::-1]
+        assert scores[seed, hits] == pytest.approx(best[: len(hits)])
+        assert is_unused[hits].all() and 10 < len(set(hits)) == len(hits) <= depths[seed]
+        assert are_all == (len(hits) == 300) == (depths[seed] == 301)
+
+
+@pytest.mark.parametrize(("end_id", "stored_bytes"), [(1, 2), (1 << 16, 4)])
+def test_ids_are_stored_no_wider_than_they_need(spark, monkeypatch, end_id, stored_bytes):
+    tables, store = [], packing.store
+    monkeypatch.setattr(packing, "store", lambda *given: tables.append(store(*given)) or tables[-1])
+    text = prose(random.Random(0), 100)
+    ids = [*plain_ids([text])[0], end_id]
+    (piece,) = pack_documents(corpus(spark, [(0, text)]), end_id=end_id).collect()
+    assert np.frombuffer(piece.ids, "<u4").tolist() == ids
+    assert len(tables[0].first().ids) == stored_bytes * len(ids)
+
+
 def test_copies_of_one_row_are_spread_over_the_shards(spark):
     pieces = pack_documents(corpus(spark, [(None, None)] * 900), shard_bytes=64 * 150).collect()
     sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
