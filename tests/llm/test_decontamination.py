@@ -6,7 +6,8 @@ import pytest
 
 from postpulse.frames import literal_table
 from postpulse.llm import queries
-from postpulse.llm.decontamination import drop_contaminated, find_leaks
+from postpulse.llm.decontamination import drop_contaminated, find_leaks, mark_contaminated
+from postpulse.session import using_settings
 from tests.helpers import read_rows
 from tests.llm.corpora import corpus, keeps_other_columns, odd_rows, prose
 
@@ -54,6 +55,24 @@ def test_clean_rows_stay_as_they_are(inputs):
     assert keeps_other_columns(kept)
 
 
+def shuffled_bytes(plan):
+    own = plan.metrics().apply("dataSize").value() if plan.nodeName() == "Exchange" else 0
+    children = plan.children()
+    return own + sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+
+
+@pytest.mark.parametrize(("step", "n_rows"), [(mark_contaminated, 51), (drop_contaminated, 50)])
+def test_clean_texts_are_not_shuffled_when_leaks_cannot_be_broadcast(spark, inputs, step, n_rows):
+    chance = random.Random(0)
+    rows = [(i, prose(chance, 500)) for i in range(50)] + [(50, ORIGINAL)]
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with using_settings(spark, settings):
+        result = step(corpus(spark, rows), inputs[1])
+        assert len(result.collect()) == n_rows
+    plan = result._jdf.queryExecution().executedPlan()
+    assert 0 < shuffled_bytes(plan) < len(rows[0][1])
+
+
 def leaks_of(spark, item, texts):
     """The ``changed_slots`` of each of the numbered texts that holds the item."""
     docs = corpus(spark, [(i, f"so it begins: {text} so it ends") for i, text in enumerate(texts)])
