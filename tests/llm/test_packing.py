@@ -201,6 +201,66 @@ def test_hits_from_shares_of_all_shards_have_no_gaps(spark, language_of):
         assert are_all == (len(hits) == 300) == (depths[seed] == 301)
 
 
+def test_later_searches_read_fewer_shards_and_stay_exact(spark, monkeypatch):
+    for name, value in {"_SEEDS_AT_ONCE": 60, "_LEAST_DEPTH": 30, "_LEAST_HITS": 1800}.items():
+        monkeypatch.setattr(filling, name, value)
+    chance = np.random.default_rng(0)
+    docs = [chance.zipf(1.2, i % 50 * 8) % 500 for i in range(300)]
+    rows = [(i, " ".join(f"w{n}" for n in doc).ljust(2000 + i, ".")) for i, doc in enumerate(docs)]
+    counts = np.array([np.bincount(doc, minlength=500) for doc in docs])
+    in_docs, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log1p((300.5 - in_docs) / (in_docs + 0.5))
+    weights = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    scores = (counts > 0) @ weights.T
+    read, plan, search_shards = [], filling.Filler.places, CorpusIndex.search
+
+    def measured(index, *arguments):
+        stored = [ShardIndex.from_bytes(row["index"]) for row in index.shards.collect()]
+        read.append((len(stored), sum(shard.n_terms.sum() for shard in stored)))
+        return search_shards(index, *arguments)
+
+    def checked(filler, n_chains, search):
+        doc_ids = filler._weights - filler._weights.min()
+
+        def checked_search(depths, is_unused):
+            found = search(depths, is_unused)
+            assert found.keys() == depths.keys()
+            for seed, (hits, are_all) in found.items():
+                own = scores[doc_ids[seed], doc_ids] * is_unused
+                assert own[hits] == pytest.approx(np.sort(own)[::-1][: len(hits)])
+                assert own[hits].all() and len(set(hits)) == len(hits)
+                assert not are_all or len(hits) == np.count_nonzero(own)
+            return found
+
+        return plan(filler, n_chains, checked_search)
+
+    monkeypatch.setattr(CorpusIndex, "search", measured)
+    monkeypatch.setattr(filling.Filler, "places", checked)
+    pieces = pack_documents(corpus(spark, rows), sequence_length=256, shard_bytes=42_000).collect()
+    sizes = [len(ids) + 1 for ids in plain_ids(text for _, text in rows)]
+    assert assert_gapless(pieces, "doc_id", "start") == dict(enumerate(sizes))
+    n_shards, n_postings = zip(*read, strict=True)
+    assert n_shards[0] == 16 and n_shards[-1] < 12 and n_postings[-1] < 0.6 * n_postings[0]
+
+
+def test_joined_parts_of_an_index_rank_their_texts_as_the_whole_does():
+    chance = random.Random(0)
+    texts = TextBlock.of(pa.array([prose(chance, i % 90) + " ka" * i for i in range(500)]))
+    _, terms, counts = term_counts(texts)
+    frequencies = np.bincount(terms % FREQUENCY_BUCKETS, None, FREQUENCY_BUCKETS)
+    statistics = CorpusStatistics.of(frequencies, 500, counts.sum())
+    whole, is_kept = ShardIndex(texts, statistics), np.arange(500) % 3 > 0
+    kept = np.flatnonzero(is_kept)
+    # Each half numbers its texts in one byte, and only the second needs two for its counts.
+    halves = [ShardIndex(texts.part(n, n + 250), statistics) for n in (0, 250)]
+    parts = [half.only(own) for half, own in zip(halves, np.split(is_kept, 2), strict=True)]
+    joined = ShardIndex.from_bytes(ShardIndex.joined(parts).to_bytes())
+    assert joined.n_terms.tolist() == whole.n_terms[kept].tolist()
+    for seed in range(0, len(kept), 37):
+        found = kept[list(joined.neighbours(seed, np.ones(len(kept), bool)))]
+        assert found.tolist() == list(whole.neighbours(kept[seed], is_kept))
+
+
 @pytest.mark.parametrize(("end_id", "stored_bytes"), [(1, 2), (1 << 16, 4)])
 def test_ids_are_stored_no_wider_than_they_need(spark, monkeypatch, end_id, stored_bytes):
     tables, store = [], packing.store
@@ -228,6 +288,22 @@ def test_long_seeds_are_searched_a_bounded_number_of_terms_at_a_time():
     assert filling.chains_per_shard(sizes, n_terms, 2048, n_shards=1) > 1
 
 
+def test_full_searches_ask_for_few_hits_while_few_are_read():
+    sizes, asked = np.full(6000, 3000), []
+
+    def search(depths, is_unused):
+        asked.append(depths)
+        unused = np.flatnonzero(is_unused)
+        return {
+            seed: (np.random.default_rng(seed).permutation(unused)[:depth], False)
+            for seed, depth in depths.items()
+        }
+
+    places = filling.Filler(sizes, sizes, sizes, 2048).places(1000, search)
+    assert sorted(places & 0xFFFFFFFF) == list(range(6000))
+    assert len(asked) <= 10 and all(set(depths.values()) == {64} for depths in asked[:5])
+
+
 def test_copies_of_one_row_are_spread_over_the_shards(spark):
     pieces = pack_documents(corpus(spark, [(None, None)] * 900), shard_bytes=64 * 150).collect()
     sizes = Counter(piece.sequence_id >> 32 for piece in pieces)
