@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from postpulse.frames import literal_table
-from postpulse.llm import filling, packing, queries
+from postpulse.llm import filling, packing, queries, retrieval
 from postpulse.llm.arrays import TextBlock
 from postpulse.llm.bm25 import FREQUENCY_BUCKETS, CorpusStatistics, ShardIndex, term_counts
 from postpulse.llm.packing import DEFAULT_TOKENIZER, pack_documents, padded_sequences
@@ -201,6 +201,26 @@ def test_hits_from_shares_of_all_shards_have_no_gaps(spark, language_of):
         assert are_all == (len(hits) == 300) == (depths[seed] == 301)
 
 
+def test_a_short_seed_of_common_words_does_not_merge_the_languages():
+    chance = np.random.default_rng(0)
+    seeds = [np.append(0, 1 + 100 * (i % 3) + chance.permutation(40)) for i in range(300)]
+    groups = list(retrieval._alike([*seeds, np.array([0])]))
+    assert sorted(np.concatenate(groups)) == list(range(301))
+    assert sorted(group[group < 300].tolist() for group in groups) == [
+        list(range(language, 300, 3)) for language in range(3)
+    ]
+
+
+@pytest.mark.parametrize(
+    ("texts", "expected"),
+    [(["", "a"], []), (["a", "b"], []), (["a b", "a c", "b"], [2, 1]), (["a"] * 3, [1, 2])],
+)
+def test_neighbours_by_terms_with_few_or_no_postings(texts, expected):
+    statistics = CorpusStatistics.of(np.ones(FREQUENCY_BUCKETS), 3, 5)
+    index = ShardIndex(TextBlock.of(pa.array(texts)), statistics)
+    assert list(index.neighbours(0, np.arange(len(texts)) > 0)) == expected
+
+
 def test_later_searches_read_fewer_shards_and_stay_exact(spark, monkeypatch):
     for name, value in {"_SEEDS_AT_ONCE": 60, "_LEAST_DEPTH": 30, "_LEAST_HITS": 1800}.items():
         monkeypatch.setattr(filling, name, value)
