@@ -12,7 +12,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from postpulse.frames import literal_table
-from postpulse.llm import filling, packing, queries, retrieval
+from postpulse.llm import bm25, filling, packing, queries, retrieval
 from postpulse.llm.arrays import TextBlock
 from postpulse.llm.bm25 import FREQUENCY_BUCKETS, CorpusStatistics, ShardIndex, term_counts
 from postpulse.llm.packing import DEFAULT_TOKENIZER, pack_documents, padded_sequences
@@ -263,6 +263,82 @@ def test_later_searches_read_fewer_shards_and_stay_exact(spark, monkeypatch):
     assert n_shards[0] == 16 and n_shards[-1] < 12 and n_postings[-1] < 0.6 * n_postings[0]
 
 
+def plain_scores(docs, n_terms):
+    """The BM25 score of each document (column) for each seed (row). Words are numbers."""
+    counts = np.array([np.bincount(doc, minlength=n_terms) for doc in docs])
+    in_docs, lengths = (counts > 0).sum(axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log1p((len(docs) + 0.5 - in_docs) / (in_docs + 0.5))
+    weights = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T
+
+
+def test_most_full_searches_scan_the_index_once_and_stay_exact(spark, monkeypatch):
+    for name, value in {"_SEEDS_AT_ONCE": 60, "_TERMS_AT_ONCE": 500}.items():
+        monkeypatch.setattr(filling, name, value)
+    chance = np.random.default_rng(0)
+    docs = [chance.zipf(1.2, 80) % 500 for _ in range(120)]
+    rows = [(i, " ".join(f"w{n}" for n in doc).ljust(500 + i, ".")) for i, doc in enumerate(docs)]
+    scores, scans, plan, scan = plain_scores(docs, 500), [], filling.Filler.places, retrieval._scan
+
+    def counted(*arguments):
+        scans[-1] += 1
+        return scan(*arguments)
+
+    def checked(filler, n_chains, search):
+        doc_ids = filler._weights - filler._weights.min()
+
+        def checked_search(depths, is_unused):
+            scans.append(0)
+            found = search(depths, is_unused)
+            assert found.keys() == depths.keys()
+            for seed, (hits, _) in found.items():
+                own = scores[doc_ids[seed], doc_ids] * is_unused
+                assert len(hits) and own[hits] == pytest.approx(np.sort(own)[::-1][: len(hits)])
+            return found
+
+        return plan(filler, n_chains, checked_search)
+
+    monkeypatch.setattr(retrieval, "_scan", counted)
+    monkeypatch.setattr(filling.Filler, "places", checked)
+    pieces = pack_documents(corpus(spark, rows), sequence_length=32, shard_bytes=30_000).collect()
+    sizes = [len(ids) + 1 for ids in plain_ids(text for _, text in rows)]
+    assert assert_gapless(pieces, "doc_id", "start") == dict(enumerate(sizes))
+    assert scans.count(1) > len(scans) / 2
+
+
+def test_nothing_is_searched_once_all_documents_are_placed():
+    sizes, weights, n_unused = np.full(4, 3000), np.array([1, 1, 1, 100]), []
+
+    def search(depths, is_unused):
+        n_unused.append(is_unused.sum())
+        return {seed: (np.flatnonzero(is_unused), False) for seed in depths}
+
+    places = filling.Filler(sizes, weights, np.full(4, 1 << 20), 2048).places(2, search)
+    assert sorted(places & 0xFFFFFFFF) == list(range(4)) and n_unused == [2]
+
+
+@pytest.mark.parametrize("cells", [5000, 1 << 21])
+def test_one_pass_over_a_shard_serves_all_groups_and_depths(monkeypatch, cells):
+    monkeypatch.setattr(bm25, "_CELLS_AT_ONCE", cells)
+    chance = np.random.default_rng(0)
+    # No two of these words share a frequency bucket, so each has its own idf.
+    docs = [[0, *(300 * (i // 150) + chance.zipf(1.2, 5 + i % 150 * 4) % 600)] for i in range(450)]
+    docs += [[1, 301, 601]] * 60
+    texts = TextBlock.of(pa.array([" ".join(f"w{n}" for n in doc) for doc in docs]))
+    frequencies = np.bincount(term_counts(texts)[1] % FREQUENCY_BUCKETS, None, FREQUENCY_BUCKETS)
+    index = ShardIndex(texts, CorpusStatistics.of(frequencies, 510, sum(map(len, docs))))
+    depths = chance.choice([1, 5, 30, 600], 450, p=[0.4, 0.4, 0.19, 0.01])
+    is_unused = np.arange(510) % 3 > 0
+    asked = bm25.Queries.of(index.terms_of(np.arange(450)), depths, [150] * 3)
+    found = index.search(asked, is_unused, first_number=1000)
+    scores = plain_scores(docs, 1200)[:450] * is_unused
+    for hits, depth, own in zip(found, depths, scores, strict=True):
+        hits = bm25.hit_texts(hits.values.to_numpy()) - 1000
+        assert own[hits] == pytest.approx(np.sort(own[own > 0])[::-1][:depth])
+        copies = hits[hits >= 450].tolist()
+        assert copies == [n for n in range(450, 510) if n % 3][: len(copies)]
+
+
 def test_joined_parts_of_an_index_rank_their_texts_as_the_whole_does():
     chance = random.Random(0)
     texts = TextBlock.of(pa.array([prose(chance, i % 90) + " ka" * i for i in range(500)]))
